@@ -48,7 +48,7 @@ def split_log_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def file_date(file_name: str = "file_name") -> F.Column:
     """Calendar date that a daily file is named for (``YYYY-MM-DD.txt``)."""
-    return F.try_to_date(F.regexp_extract(F.col(file_name), FILE_DATE_PATTERN, 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(F.col(file_name), FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
 
 
 def type_log_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
