@@ -35,6 +35,8 @@ def read_header_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(paths)
     )

@@ -11,6 +11,8 @@ from fleetlens.schema import MESSAGE_SCHEMA
 def _as_glob(path: str) -> str:
     """A glob matching exactly ``path``, so a single file and a folder stream alike."""
     path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
