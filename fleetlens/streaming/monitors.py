@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators import windows
-from fleetlens.operators.areas import valid_areas
+from fleetlens.operators.areas import pings_in_areas
 from fleetlens.operators.cleaning import clean_pings
 from fleetlens.operators.ranking import cell_order, top_n_per_group
 from fleetlens.operators.scope import STANDARD_BOX, Box
@@ -74,17 +74,10 @@ def area_stats_query(typed: DataFrame, sink_path: str, checkpoint: str, box: Box
 def areas_window_stats(typed: DataFrame, areas: DataFrame, size: str = windows.STATS_WINDOW) -> DataFrame:
     """Speed statistics per valid area and window; a ping in overlapping areas counts in each.
 
-    The area table is a small, fixed dimension joined to the stream by broadcast.
+    The static area table is counted once: a small one is broadcast to the
+    stream, a large one is joined on grid buckets (see ``pings_in_areas``).
     """
-    areas = valid_areas(areas).select("area_id", "min_lon", "max_lon", "min_lat", "max_lat")
-    pings = clean_pings(typed)
-    inside = (
-        (pings["longitude"] > areas["min_lon"])
-        & (pings["longitude"] < areas["max_lon"])
-        & (pings["latitude"] > areas["min_lat"])
-        & (pings["latitude"] < areas["max_lat"])
-    )
-    joined = pings.join(F.broadcast(areas), inside, "inner")
+    joined = pings_in_areas(clean_pings(typed), areas)
     agg = joined.groupBy("area_id", windows.time_window(size)).agg(
         F.avg("speed").alias("mean_speed"),
         F.min("speed").alias("min_speed"),
@@ -121,7 +114,7 @@ def top_cells_query(typed: DataFrame, sink_path: str, checkpoint: str, n: int =
         spark = batch.sparkSession
         if sink.landed(spark, batch_id):
             return
-        previous = sink.read_latest_batch(spark, before=batch_id).select(*cols)
+        previous = sink.read_previous(spark, batch_id).select(*cols)
         candidates = batch.select(*cols).unionByName(previous).groupBy(*keys).agg(F.max("freq").alias("freq"))
         ranked = windows.window_top_cells(candidates, n)
         sink.write(ranked, batch_id)

@@ -59,6 +59,24 @@ class BatchFolderSink:
         )
         return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*self.schema.fieldNames())
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Rows of one landed batch (empty when the batch did not land)."""
+        if not self.landed(spark, batch_id):
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(self.batch_path(batch_id))
+
+    def read_previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Rows of the newest batch before ``batch_id``.
+
+        Micro-batch ids are consecutive and every batch lands, so this is
+        normally batch ``batch_id - 1`` and needs no listing of the history.
+        """
+        if batch_id <= 0:
+            return spark.createDataFrame([], self.schema)
+        if self.landed(spark, batch_id - 1):
+            return self.read_batch(spark, batch_id - 1)
+        return self.read_latest_batch(spark, before=batch_id)
+
     def read_latest_batch(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         rows = self._read(spark)
         if before is not None:
