@@ -47,6 +47,11 @@ def with_split(typed_with_raw: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return rows.select(*PING_COLUMNS, split_label(split_key(raw), seed).alias("split"))
 
 
+def random_split(rows: DataFrame, weights=(0.8, 0.2), seed: int = SPLIT_SEED) -> list[DataFrame]:
+    """Spark's seeded random split; unlike ``with_split`` it depends on the input's partitioning."""
+    return rows.randomSplit(list(weights), seed)
+
+
 def with_time_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("seconds_of_day", seconds_of_day("event_time").cast("double")).withColumn(
         "time_key", time_key("event_time")

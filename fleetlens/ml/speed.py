@@ -3,7 +3,7 @@
 The indexes, the scaler and the regression form one ``PipelineModel`` that is
 saved as a single versioned artifact; batch tables and streams are scored by
 loading it and calling ``transform``, with no state and no Python UDF.
-A plain least-squares fit of speed on time of day serves as a reference.
+A plain least-squares fit of speed on time of day serves as a baseline.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from fleetlens.sources.landing import land_once, read_landed
 from fleetlens.sources.logs import file_date, log_fields, read_log_lines, type_log_lines
 from fleetlens.sources.pings import typed_columns
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _SPLIT_LINES_SQL = (
     "SELECT file_name, line, "

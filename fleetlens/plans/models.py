@@ -34,7 +34,7 @@ from fleetlens.operators.cleaning import region_pings as _region_pings
 from fleetlens.plans.pings import COMPLETE_PINGS_SQL, TYPED_PINGS_WITH_RAW_SQL, typed_pings
 from fleetlens.sources.logs import read_log_lines, type_log_lines
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _COMPLETE_WITH_RAW_SQL = (
     f"SELECT * FROM ({TYPED_PINGS_WITH_RAW_SQL}) AS t WHERE speed <= 120 AND latitude BETWEEN -28 AND -18 "

@@ -4,7 +4,7 @@ Every job reads the table once, types it (see ``fleetlens.sources.pings``) and
 applies the operators; cleaning rules follow the consumer (reports and
 monitors drop impossible speeds; training also drops positions outside the
 city and incomplete rows).  The ``*_SQL`` constants state the same results in
-plain SQL over a ``ping_records`` view, as references for the tests.
+plain SQL over a ``ping_records`` view, for the tests.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from fleetlens.sources.messages import encode_messages, write_message_files
 from fleetlens.sources.pings import read_ping_records, type_pings
 from fleetlens.sources.tables import read_areas
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 # Typing of wire text in SQL: a decimal number or the text NaN, else null.
 DECIMAL_REGEX = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"

@@ -32,7 +32,7 @@ from fleetlens.streaming.scoring import points_query, scoring_query
 from fleetlens.streaming.sources import message_file_stream
 from fleetlens.streaming.validation import validation_query
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _CLOSED_SQL = "window_end <= (SELECT CAST(max(arrival_time) AS TIMESTAMP) - INTERVAL 30 MINUTE FROM ping_messages)"
 STREAM_AREA_WINDOW_STATS_SQL = WINDOW_SPEED_STATS_SQL

@@ -27,6 +27,16 @@ def read_daily_logs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def union_days(*frames: DataFrame) -> DataFrame:
+    """Concatenate daily frames already read, keeping duplicates (UNION ALL by column name)."""
+    if not frames:
+        raise ValueError("union_days needs at least one frame")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read daily log lines already gathered into a ``(file_name, line)`` table."""
     return spark.read.parquet(path).select("file_name", "line")
