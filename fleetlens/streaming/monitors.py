@@ -52,9 +52,23 @@ def start_foreach_batch(df: DataFrame, mode: str, handler, checkpoint: str, trig
     return writer.start()
 
 
-def upsert_handler(sink: BatchFolderSink):
+COMPACT_EVERY = 100
+
+
+def append_handler(sink: BatchFolderSink):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sink.write(batch, batch_id)
+
+    return handle
+
+
+def upsert_handler(sink: BatchFolderSink, keys: list[str], compact_every: int = COMPACT_EVERY):
+    """Land each batch of changed rows; every ``compact_every`` batches, compact the sink."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         sink.write(batch, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            sink.compact(batch.sparkSession, keys, batch_id)
 
     return handle
 
@@ -68,7 +82,8 @@ def area_stats_query(typed: DataFrame, sink_path: str, checkpoint: str, box: Box
     """
     stats = windows.window_speed_stats(typed, box, size)
     sink = BatchFolderSink(sink_path, stats.schema)
-    return start_foreach_batch(stats, "update", upsert_handler(sink), checkpoint, trigger, "area_window_stats"), sink
+    handler = upsert_handler(sink, AREA_WINDOW_KEYS)
+    return start_foreach_batch(stats, "update", handler, checkpoint, trigger, "area_window_stats"), sink
 
 
 def areas_window_stats(typed: DataFrame, areas: DataFrame, size: str = windows.STATS_WINDOW) -> DataFrame:
@@ -91,7 +106,8 @@ def areas_stats_query(typed: DataFrame, areas: DataFrame, sink_path: str, checkp
                       size: str = windows.STATS_WINDOW, trigger: dict | None = None):
     stats = areas_window_stats(typed, areas, size)
     sink = BatchFolderSink(sink_path, stats.schema)
-    return start_foreach_batch(stats, "update", upsert_handler(sink), checkpoint, trigger, "areas_window_stats"), sink
+    handler = upsert_handler(sink, AREAS_WINDOW_KEYS)
+    return start_foreach_batch(stats, "update", handler, checkpoint, trigger, "areas_window_stats"), sink
 
 
 def top_cells_query(typed: DataFrame, sink_path: str, checkpoint: str, n: int = 5,
@@ -137,7 +153,7 @@ def line_stats_query(strict: DataFrame, sink_path: str, checkpoint: str, box: Bo
     """Per line and window in ``box``, appended once when the window closes."""
     stats = windows.line_window_stats(strict.withWatermark(TIME_COLUMN, close_after), box, size)
     sink = BatchFolderSink(sink_path, stats.schema)
-    return start_foreach_batch(stats, "append", upsert_handler(sink), checkpoint, trigger, "line_window_stats"), sink
+    return start_foreach_batch(stats, "append", append_handler(sink), checkpoint, trigger, "line_window_stats"), sink
 
 
 def rank_line_cells(counts: DataFrame, n: int = 3) -> DataFrame:

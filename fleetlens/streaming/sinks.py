@@ -9,16 +9,27 @@ contents from the batch folders:
 * ``read_all``: every row of every batch (append sinks);
 * ``read_latest_per_key``: for each key, the row of the newest batch (upserts);
 * ``read_latest_batch``: the rows of the newest batch (full snapshots).
+
+Upsert sinks are compacted every so many batches: the newest row per key
+through batch ``n`` is written once to ``<sink>/_compacted/through=<n>``, and
+readers start from the newest compaction plus the batches after it, so reading
+costs the current state plus recent changes, not the whole history.  Older
+folders stay in place; nothing is deleted.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+COMPACTED = "_compacted"
+_THROUGH = re.compile(r"/through=(\d+)/")
+_BATCH = re.compile(r"/batch_id=(\d+)/")
 
 
 class BatchFolderSink:
@@ -52,13 +63,51 @@ class BatchFolderSink:
     def read_all(self, spark: SparkSession) -> DataFrame:
         return self._read(spark).select(*self.schema.fieldNames())
 
-    def read_latest_per_key(self, spark: SparkSession, keys: list[str]) -> DataFrame:
+    def _ids(self, spark: SparkSession, folder: str, pattern: re.Pattern) -> list[int]:
+        """Ids named in the file paths below ``folder`` (a listing; no data is read)."""
+        try:
+            files = spark.read.schema(self.schema).parquet(folder).inputFiles()
+        except AnalysisException:
+            return []
+        return sorted({int(m.group(1)) for f in files for m in [pattern.search(f)] if m})
+
+    def latest_compaction(self, spark: SparkSession) -> int | None:
+        ids = self._ids(spark, f"{self.path}/{COMPACTED}", _THROUGH)
+        return ids[-1] if ids else None
+
+    def _upserts(self, spark: SparkSession, through: int | None = None) -> DataFrame:
+        """Batch rows (with batch ids) after the newest compaction, plus that compaction."""
+        base = self.latest_compaction(spark)
+        if base is not None and through is not None and base > through:
+            base = None
+        rows = self._read(spark)
+        if through is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) <= through)
+        if base is None:
+            return rows
+        snapshot = spark.read.schema(self.schema).parquet(f"{self.path}/{COMPACTED}/through={base}")
+        return rows.where(F.col(BATCH_COLUMN) > base).unionByName(
+            snapshot.withColumn(BATCH_COLUMN, F.lit(base).cast("long"))
+        )
+
+    def read_latest_per_key(self, spark: SparkSession, keys: list[str], through: int | None = None) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in keys]
-        latest = self._read(spark).groupBy(*keys).agg(
+        latest = self._upserts(spark, through).groupBy(*keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
         )
         return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*self.schema.fieldNames())
 
+    def compact(self, spark: SparkSession, keys: list[str], through: int) -> bool:
+        """Write the newest row per key through batch ``through`` once; True when written."""
+        target = f"{self.path}/{COMPACTED}/through={int(through)}"
+        try:
+            if spark.read.schema(self.schema).parquet(target).inputFiles():
+                return False
+        except AnalysisException:
+            pass
+        self.read_latest_per_key(spark, keys, through).write.mode("append").parquet(target)
+        return True
+
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Rows of one landed batch (empty when the batch did not land)."""
         if not self.landed(spark, batch_id):
@@ -81,7 +130,7 @@ class BatchFolderSink:
         rows = self._read(spark)
         if before is not None:
             rows = rows.where(F.col(BATCH_COLUMN) < before)
-        newest = rows.agg(F.max(BATCH_COLUMN)).first()[0]
-        if newest is None:
+        ids = [i for i in self._ids(spark, self.path, _BATCH) if before is None or i < before]
+        if not ids:
             return spark.createDataFrame([], self.schema)
-        return rows.where(F.col(BATCH_COLUMN) == newest).select(*self.schema.fieldNames())
+        return self.read_batch(spark, ids[-1])

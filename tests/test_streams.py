@@ -112,3 +112,34 @@ def test_message_stream_reads_single_file_table(spark, table):
     src = os.path.join(FOLDER, "ping_messages.parquet")
     df = message_file_stream(spark, src)
     assert df.isStreaming and df.schema == MESSAGE_SCHEMA
+
+
+def test_compaction_keeps_latest_rows_per_key(spark, tmp_dir):
+    schema = "k int, v double"
+    sink = BatchFolderSink(f"{tmp_dir}/sink", spark.createDataFrame([], schema).schema)
+    for batch_id in range(6):
+        sink.write(spark.createDataFrame([(batch_id % 3, float(batch_id)), (9, -1.0)], schema), batch_id)
+        if batch_id == 3:
+            assert sink.compact(spark, ["k"], 3)
+            assert not sink.compact(spark, ["k"], 3)
+    assert sink.latest_compaction(spark) == 3
+    latest = {r.k: r.v for r in sink.read_latest_per_key(spark, ["k"]).collect()}
+    assert latest == {0: 3.0, 1: 4.0, 2: 5.0, 9: -1.0}
+    through = {r.k: r.v for r in sink.read_latest_per_key(spark, ["k"], through=2).collect()}
+    assert through == {0: 0.0, 1: 1.0, 2: 2.0, 9: -1.0}
+    assert {r.v for r in sink.read_latest_batch(spark).collect()} == {5.0, -1.0}
+
+
+def test_area_stats_with_frequent_compaction_equals_batch(spark, table, tmp_dir):
+    src = f"{tmp_dir}/source"
+    write_parts(table, src, range(PARTS))
+    stats = windows.window_speed_stats(typed(stream(spark, src)))
+    sink = BatchFolderSink(f"{tmp_dir}/sink", stats.schema)
+    query = monitors.start_foreach_batch(
+        stats, "update", monitors.upsert_handler(sink, monitors.AREA_WINDOW_KEYS, compact_every=2),
+        f"{tmp_dir}/ck", None,
+    )
+    query.awaitTermination()
+    assert sink.latest_compaction(spark) is not None
+    got = sink.read_latest_per_key(spark, monitors.AREA_WINDOW_KEYS).collect()
+    assert close_rows(got, windows.window_speed_stats(typed(table)).collect())
