@@ -78,6 +78,34 @@ def vehicle_speed_stats(pings: DataFrame) -> DataFrame:
     )
 
 
+def line_speed_percentiles(pings: DataFrame, percentages: tuple[float, ...] = (0.5, 0.9),
+                           accuracy: int = 10_000) -> DataFrame:
+    """Speed percentiles per line from mergeable quantile sketches.
+
+    Each value is the speed at rank ``ceil(p * n)`` of the line's pings, up to
+    a rank error of ``n / accuracy``; the sketches combine map-side, so the
+    hot line costs no more than any other.  Columns: ``bus_line``, ``pings``
+    and ``p50_speed``, ``p90_speed``, ... for the requested percentages.
+    """
+    names = [f"p{round(p * 100):d}_speed" for p in percentages]
+    agg = pings.where(F.col("speed").isNotNull()).groupBy("bus_line").agg(
+        F.count(F.lit(1)).alias("pings"),
+        F.percentile_approx("speed", list(percentages), accuracy).alias("_q"),
+    )
+    return agg.select("bus_line", "pings", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def line_daily_activity(pings: DataFrame) -> DataFrame:
+    """Per line and calendar day: reports, distinct active vehicles, mean speed, stopped reports."""
+    dated = pings.where(F.col("event_time").isNotNull()).withColumn("event_date", F.to_date("event_time"))
+    return dated.groupBy("bus_line", "event_date").agg(
+        F.count(F.lit(1)).alias("pings"),
+        F.count_distinct("bus_id").alias("vehicles"),
+        F.avg("speed").alias("mean_speed"),
+        stopped_count(),
+    )
+
+
 def date_bounds(pings: DataFrame) -> DataFrame:
     """One row: calendar dates of the earliest and latest non-null ``event_time``."""
     return pings.agg(

@@ -118,6 +118,11 @@ VEHICLE_SPEED_STATS_SQL = (
     "avg(speed) AS mean_speed, max(speed) AS max_speed, count(*) FILTER (WHERE speed = 0) AS stopped, "
     f"count(DISTINCT bus_line) AS lines FROM ({CLEAN_PINGS_SQL}) AS c GROUP BY bus_id"
 )
+LINE_DAILY_ACTIVITY_SQL = (
+    "SELECT bus_line, CAST(event_time AS DATE) AS event_date, count(*) AS pings, count(DISTINCT bus_id) AS vehicles, "
+    "avg(speed) AS mean_speed, count(*) FILTER (WHERE speed = 0) AS stopped "
+    f"FROM ({CLEAN_PINGS_SQL}) AS c WHERE event_time IS NOT NULL GROUP BY 1, 2"
+)
 # Three-decimal cells, halves away from zero on the decimal text of the coordinate.
 CELL3_LAT_SQL = "CAST(round(CAST(latitude AS DECIMAL(18, 6)), 3) AS DOUBLE)"
 CELL3_LON_SQL = "CAST(round(CAST(longitude AS DECIMAL(18, 6)), 3) AS DOUBLE)"
@@ -330,6 +335,16 @@ def daily_speed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.daily_speed_stats(cleaning.clean_pings(typed_pings(spark, data_dir)))
 
 
+def line_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th-percentile speed per line, robust to depots and outliers."""
+    return stats.line_speed_percentiles(cleaning.clean_pings(typed_pings(spark, data_dir)))
+
+
+def line_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line and day: reports, active vehicles, mean speed and stopped reports."""
+    return stats.line_daily_activity(cleaning.clean_pings(typed_pings(spark, data_dir)))
+
+
 def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.grid_cells(cleaning.clean_pings(typed_pings(spark, data_dir)), 3, cells.HALF_UP)
 

@@ -268,3 +268,23 @@ def test_log_lines_split_by_position(spark):
     assert len(typed) == 4
     assert typed[0].speed is None and typed[1].speed == 10.0 and typed[2].bus_line is None
     assert typed[3].event_time is None and typed[3].event_date is None
+
+
+def test_line_speed_percentiles_match_exact_ranks(spark):
+    import math
+
+    from fleetlens.plans.pings import clean_pings as clean_job
+    from tests.conftest import data_dir
+
+    pings = clean_job(spark, data_dir("sf0.001"))
+    got = {r.bus_line: r for r in stats.line_speed_percentiles(pings).collect()}
+    speeds = {}
+    for r in pings.select("bus_line", "speed").collect():
+        speeds.setdefault(r.bus_line, []).append(r.speed)
+    for line, values in speeds.items():
+        values.sort()
+        n = len(values)
+        assert got[line].pings == n
+        for p, name in ((0.5, "p50_speed"), (0.9, "p90_speed")):
+            # Small groups lie within the sketch's exact range: the value at rank ceil(p * n).
+            assert getattr(got[line], name) == values[max(math.ceil(p * n), 1) - 1]
