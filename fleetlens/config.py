@@ -40,6 +40,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = _configured_checkpoint_dir(spark)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder in shared storage: jobs keep checkpoints, "
+                "stream state and landed tables there, and a machine-local folder is not visible to executors"
+            )
         configured = tempfile.mkdtemp(prefix="fleetlens-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
