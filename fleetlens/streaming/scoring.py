@@ -10,6 +10,7 @@ are written in whole batches as line-protocol text and as a table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +97,13 @@ def scoring_query(model: PipelineModel, messages: DataFrame, sink_path: str, che
     return start_foreach_batch(scored, "append", handle, checkpoint, trigger, "speed_scoring"), sink
 
 
+def _text_landed(spark, folder: str) -> bool:
+    try:
+        return bool(spark.read.text(folder).inputFiles())
+    except AnalysisException:
+        return False
+
+
 def points_query(model: PipelineModel, messages: DataFrame, points_path: str, text_path: str, checkpoint: str,
                  trigger: dict | None = None):
     """Write time-series points per batch: a table of points and their line-protocol text."""
@@ -103,11 +111,15 @@ def points_query(model: PipelineModel, messages: DataFrame, points_path: str, te
     sink = BatchFolderSink(points_path, points.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if sink.landed(batch.sparkSession, batch_id):
+        spark = batch.sparkSession
+        text_folder = f"{text_path.rstrip('/')}/batch_id={int(batch_id)}"
+        text_done = _text_landed(spark, text_folder)
+        if text_done and sink.landed(spark, batch_id):
             return
         batch.persist()
         try:
-            line_protocol(batch).write.mode("append").text(f"{text_path.rstrip('/')}/batch_id={int(batch_id)}")
+            if not text_done:
+                line_protocol(batch).write.mode("append").text(text_folder)
             sink.write(batch, batch_id)
         finally:
             batch.unpersist()

@@ -288,3 +288,26 @@ def test_line_speed_percentiles_match_exact_ranks(spark):
         for p, name in ((0.5, "p50_speed"), (0.9, "p90_speed")):
             # Small groups lie within the sketch's exact range: the value at rank ceil(p * n).
             assert getattr(got[line], name) == values[max(math.ceil(p * n), 1) - 1]
+
+
+def test_points_of_two_vehicles_in_one_second_stay_two(spark):
+    from fleetlens.streaming.scoring import line_protocol
+
+    # Two made-up points in the same second; tag values need escaping.
+    schema = (
+        "msg_offset bigint, measurement string, measure string, bus_id string, bus_line string, bus_index double, "
+        "line_index double, latitude double, longitude double, seconds_of_day double, speed double, "
+        "prediction_speed double, point_time timestamp"
+    )
+    at = dt.datetime(2025, 3, 15, 0, 0, 1)
+    pts = spark.createDataFrame(
+        [
+            (1, "bus-positions", "bus-positions", "B 1", "30,1", 3.0, 1.0, -22.9, -43.2, 30.0, 10.0, 12.5, at),
+            (2, "bus-positions", "bus-positions", "B2", None, 4.0, 2.0, -22.9, -43.2, 30.0, 10.0, 12.5, at),
+        ],
+        schema,
+    )
+    lines = sorted(r.value for r in line_protocol(pts).collect())
+    assert lines[0].startswith("bus-positions,measure=bus-positions,bus_id=B\\ 1,bus_line=30\\,1 bus_index=3.0,")
+    assert lines[1].startswith("bus-positions,measure=bus-positions,bus_id=B2 bus_index=4.0,")
+    assert all(line.endswith(" 1741996801000000000") for line in lines)
