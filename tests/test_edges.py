@@ -307,7 +307,7 @@ def test_points_of_two_vehicles_in_one_second_stay_two(spark):
         ],
         schema,
     )
-    lines = sorted(r.value for r in line_protocol(pts).collect())
+    lines = [r.value for r in line_protocol(pts).orderBy("msg_offset").collect()]
     assert lines[0].startswith("bus-positions,measure=bus-positions,bus_id=B\\ 1,bus_line=30\\,1 bus_index=3.0,")
     assert lines[1].startswith("bus-positions,measure=bus-positions,bus_id=B2 bus_index=4.0,")
     assert all(line.endswith(" 1741996801000000000") for line in lines)
