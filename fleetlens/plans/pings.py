@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import prepare_session, run_folder, table_path
 from fleetlens.functions.timekeys import congestion_flag, seconds_of_day, time_key
-from fleetlens.operators import cells, cleaning, profile, stats
+from fleetlens.operators import cells, cleaning, episodes, profile, stats
 from fleetlens.operators.areas import area_line_mean_speed as _area_line_mean_speed
 from fleetlens.operators.areas import area_speed_stats as _area_speed_stats
 from fleetlens.operators.areas import report_invalid_areas
@@ -345,6 +345,11 @@ def line_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.line_daily_activity(cleaning.clean_pings(typed_pings(spark, data_dir)))
 
 
+def vehicle_stop_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of consecutive zero-speed reports of a vehicle: when, how long, where it began."""
+    return episodes.stop_episodes(cleaning.clean_pings(typed_pings(spark, data_dir)))
+
+
 def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.grid_cells(cleaning.clean_pings(typed_pings(spark, data_dir)), 3, cells.HALF_UP)
 
