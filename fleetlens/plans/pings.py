@@ -123,6 +123,25 @@ LINE_DAILY_ACTIVITY_SQL = (
     "avg(speed) AS mean_speed, count(*) FILTER (WHERE speed = 0) AS stopped "
     f"FROM ({CLEAN_PINGS_SQL}) AS c WHERE event_time IS NOT NULL GROUP BY 1, 2"
 )
+_STOP_SECONDS_SQL = (
+    "SELECT bus_id, event_time, count(*) AS n, max(abs(speed)) = 0 AS stopped, min(latitude) AS lat, "
+    f"min(longitude) AS lon FROM ({CLEAN_PINGS_SQL}) AS c "
+    "WHERE bus_id IS NOT NULL AND event_time IS NOT NULL AND speed IS NOT NULL GROUP BY 1, 2"
+)
+_STOP_ISLANDS_SQL = (
+    "SELECT *, sum(CASE WHEN stopped AND (pt IS NULL OR NOT ps OR epoch(event_time) - epoch(pt) > 600) "
+    "THEN 1 ELSE 0 END) OVER (PARTITION BY bus_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS episode "
+    "FROM (SELECT *, lag(event_time) OVER (PARTITION BY bus_id ORDER BY event_time) AS pt, "
+    f"lag(stopped) OVER (PARTITION BY bus_id ORDER BY event_time) AS ps FROM ({_STOP_SECONDS_SQL}) AS s) AS l"
+)
+VEHICLE_STOP_EPISODES_SQL = (
+    "SELECT bus_id, min(event_time) AS start_time, max(event_time) AS end_time, "
+    "CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS duration_seconds, "
+    "CAST(sum(n) AS BIGINT) AS reports, "
+    "CAST(round(CAST(arg_min_null(lat, event_time) AS DECIMAL(18, 6)), 3) AS DOUBLE) AS latitude_rounded, "
+    "CAST(round(CAST(arg_min_null(lon, event_time) AS DECIMAL(18, 6)), 3) AS DOUBLE) AS longitude_rounded "
+    f"FROM ({_STOP_ISLANDS_SQL}) AS m WHERE stopped GROUP BY bus_id, episode"
+)
 # Three-decimal cells, halves away from zero on the decimal text of the coordinate.
 CELL3_LAT_SQL = "CAST(round(CAST(latitude AS DECIMAL(18, 6)), 3) AS DOUBLE)"
 CELL3_LON_SQL = "CAST(round(CAST(longitude AS DECIMAL(18, 6)), 3) AS DOUBLE)"
