@@ -25,7 +25,7 @@ from fleetlens.plans.messages import (
     _TYPED_MESSAGES_SQL,
     _window_start_sql,
 )
-from fleetlens.sources.messages import decode_messages, decode_strict, typed_messages
+from fleetlens.sources.messages import decode_messages, typed_messages
 from fleetlens.sources.tables import read_areas
 from fleetlens.streaming import monitors
 from fleetlens.streaming.scoring import points_query, scoring_query
@@ -96,8 +96,7 @@ def stream_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_line_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-line statistics of each closed 10-second window, appended once."""
     sink_path, checkpoint = _folders(spark, "stream_line_window_stats")
-    strict = decode_strict(messages_stream(spark, data_dir))
-    query, sink = monitors.line_stats_query(strict, sink_path, checkpoint)
+    query, sink = monitors.line_stats_query(messages_stream(spark, data_dir), sink_path, checkpoint)
     query.awaitTermination()
     return sink.read_all(spark)
 
@@ -105,8 +104,7 @@ def stream_line_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_line_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line and closed 30-second window, its three busiest cells as a ranking text."""
     sink_path, checkpoint = _folders(spark, "stream_line_top_cells")
-    strict = decode_strict(messages_stream(spark, data_dir))
-    query, sink = monitors.line_top_cells_query(strict, sink_path, checkpoint)
+    query, sink = monitors.line_top_cells_query(messages_stream(spark, data_dir), sink_path, checkpoint)
     query.awaitTermination()
     return sink.read_all(spark)
 
@@ -114,7 +112,7 @@ def stream_line_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_top_cells_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per closed 10-second window, its five busiest three-decimal cells."""
     sink_path, checkpoint = _folders(spark, "stream_window_top_cells_closed")
-    query, sink = monitors.closed_top_cells_query(_typed_stream(spark, data_dir), sink_path, checkpoint)
+    query, sink = monitors.closed_top_cells_query(messages_stream(spark, data_dir), sink_path, checkpoint)
     query.awaitTermination()
     return sink.read_all(spark)
 

@@ -18,6 +18,12 @@ the batch in which the watermark passes it, and the ranking is then done by
 the batch operator inside ``foreachBatch``: no second stateful operator, and
 no list of a window's cells is ever held in state.
 
+A window closes when it ends 30 minutes before the latest record seen, any
+record.  Spark moves filters below the watermark, so filtering first would
+let only kept records advance it; instead every record goes through the
+closed-window aggregations, the out-of-scope ones collapse into one extra
+group per window, and that group is dropped after the aggregation.
+
 The global hot-spot ranking uses that counts only grow: the new top n lies
 within the previous top n plus the (window, cell) counts this batch changed,
 so each batch ranks at most n + changed rows and never rescans the history.
@@ -25,16 +31,18 @@ so each batch ranks at most n + changed rows and never rescans the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators import windows
 from fleetlens.operators.areas import pings_in_areas
-from fleetlens.operators.cleaning import clean_pings
+from fleetlens.operators.cells import HALF_EVEN, HALF_UP, with_cell
+from fleetlens.operators.cleaning import clean_pings, usable_speed
 from fleetlens.operators.ranking import cell_order, top_n_per_group
 from fleetlens.operators.scope import STANDARD_BOX, Box
 from fleetlens.functions.grid import ranking_text
+from fleetlens.sources.messages import classify_messages, decode_messages, typed_messages
 from fleetlens.streaming.sinks import BatchFolderSink
 
 CLOSE_AFTER = "30 minutes"
@@ -147,11 +155,28 @@ def closed_window_handler(sink: BatchFolderSink, rank_batch):
     return handle
 
 
-def line_stats_query(strict: DataFrame, sink_path: str, checkpoint: str, box: Box = STANDARD_BOX,
+def _in_scope(cond: Column) -> Column:
+    return F.coalesce(cond, F.lit(False))
+
+
+def line_stats_query(messages: DataFrame, sink_path: str, checkpoint: str, box: Box = STANDARD_BOX,
                      close_after: str = CLOSE_AFTER, size: str = windows.STATS_WINDOW,
                      trigger: dict | None = None):
-    """Per line and window in ``box``, appended once when the window closes."""
-    stats = windows.line_window_stats(strict.withWatermark(TIME_COLUMN, close_after), box, size)
+    """Per line and window in ``box`` (strictly decoded records), appended once when the window closes."""
+    records = classify_messages(messages.withWatermark(TIME_COLUMN, close_after))
+    scope = _in_scope(F.col("reason").isNull() & box.contains())
+    speed = F.when(scope, F.col("speed"))
+    agg = records.groupBy(
+        windows.time_window(size), F.when(scope, F.col("bus_line")).alias("bus_line"), scope.alias("_in_scope")
+    ).agg(
+        F.min(speed).alias("min_speed"),
+        F.max(speed).alias("max_speed"),
+        F.avg(speed).alias("mean_speed"),
+        F.count_if(scope).alias("count"),
+    )
+    stats = agg.where(F.col("count") > 0).select(
+        *windows.flat_window(), "bus_line", "min_speed", "max_speed", "mean_speed", "count"
+    )
     sink = BatchFolderSink(sink_path, stats.schema)
     return start_foreach_batch(stats, "append", append_handler(sink), checkpoint, trigger, "line_window_stats"), sink
 
@@ -165,23 +190,44 @@ def rank_line_cells(counts: DataFrame, n: int = 3) -> DataFrame:
     return grouped.select("window_start", "window_end", "bus_line", ranking_text("cells").alias("ranking"))
 
 
-def line_top_cells_query(strict: DataFrame, sink_path: str, checkpoint: str, n: int = 3,
+def line_top_cells_query(messages: DataFrame, sink_path: str, checkpoint: str, n: int = 3,
                          close_after: str = CLOSE_AFTER, size: str = windows.LINE_CELLS_WINDOW,
                          trigger: dict | None = None):
-    """Each line's n busiest two-decimal cells per closed window, as a ranking text."""
-    counts = windows.line_window_cell_counts(strict.withWatermark(TIME_COLUMN, close_after), 2, size)
-    counts = counts.select(*windows.flat_window(), "bus_line", "latitude_rounded", "longitude_rounded", "freq")
+    """Each line's n busiest two-decimal cells per closed window (strictly decoded records)."""
+    records = with_cell(classify_messages(messages.withWatermark(TIME_COLUMN, close_after)), 2, HALF_EVEN)
+    scope = _in_scope(F.col("reason").isNull())
+    agg = records.groupBy(
+        windows.time_window(size),
+        F.when(scope, F.col("bus_line")).alias("bus_line"),
+        F.when(scope, F.col("latitude_rounded")).alias("latitude_rounded"),
+        F.when(scope, F.col("longitude_rounded")).alias("longitude_rounded"),
+        scope.alias("_in_scope"),
+    ).agg(F.count_if(scope).alias("freq"))
+    counts = agg.where(F.col("freq") > 0).select(
+        *windows.flat_window(), "bus_line", "latitude_rounded", "longitude_rounded", "freq"
+    )
     out_schema = rank_line_cells(counts.sparkSession.createDataFrame([], counts.schema), n).schema
     sink = BatchFolderSink(sink_path, out_schema)
     handler = closed_window_handler(sink, lambda batch: rank_line_cells(batch, n))
     return start_foreach_batch(counts, "append", handler, checkpoint, trigger, "line_top_cells"), sink
 
 
-def closed_top_cells_query(typed: DataFrame, sink_path: str, checkpoint: str, n: int = 5,
+def closed_top_cells_query(messages: DataFrame, sink_path: str, checkpoint: str, n: int = 5,
                            close_after: str = CLOSE_AFTER, size: str = windows.STATS_WINDOW,
                            trigger: dict | None = None):
-    """Each closed window's n busiest three-decimal cells, appended once."""
-    counts = windows.window_cell_counts(typed.withWatermark(TIME_COLUMN, close_after), 3, size)
+    """Each closed window's n busiest three-decimal cells of clean pings, appended once."""
+    typed = typed_messages(decode_messages(messages.withWatermark(TIME_COLUMN, close_after)))
+    records = with_cell(typed, 3, HALF_UP)
+    scope = _in_scope(usable_speed())
+    agg = records.groupBy(
+        windows.time_window(size),
+        F.when(scope, F.col("latitude_rounded")).alias("latitude_rounded"),
+        F.when(scope, F.col("longitude_rounded")).alias("longitude_rounded"),
+        scope.alias("_in_scope"),
+    ).agg(F.count(F.when(scope, F.col("latitude"))).alias("freq"), F.count_if(scope).alias("_rows"))
+    counts = agg.where(F.col("_rows") > 0).select(
+        *windows.flat_window(), "latitude_rounded", "longitude_rounded", "freq"
+    )
     empty = counts.sparkSession.createDataFrame([], counts.schema)
     sink = BatchFolderSink(sink_path, windows.window_top_cells_per_window(empty, n).schema)
     handler = closed_window_handler(sink, lambda batch: windows.window_top_cells_per_window(batch, n))

@@ -71,8 +71,7 @@ def test_top_cells_snapshot_equals_batch_ranking(spark, table, tmp_dir):
 def test_closed_line_windows_are_emitted_once(spark, table, tmp_dir):
     src = f"{tmp_dir}/source"
     write_parts(table, src, range(PARTS))
-    strict = msg.decode_strict(stream(spark, src))
-    query, sink = monitors.line_stats_query(strict, f"{tmp_dir}/sink", f"{tmp_dir}/ck")
+    query, sink = monitors.line_stats_query(stream(spark, src), f"{tmp_dir}/sink", f"{tmp_dir}/ck")
     query.awaitTermination()
     got = sink.read_all(spark)
     assert got.groupBy("window_start", "bus_line").count().where("count > 1").count() == 0
@@ -143,3 +142,23 @@ def test_area_stats_with_frequent_compaction_equals_batch(spark, table, tmp_dir)
     assert sink.latest_compaction(spark) is not None
     got = sink.read_latest_per_key(spark, monitors.AREA_WINDOW_KEYS).collect()
     assert close_rows(got, windows.window_speed_stats(typed(table)).collect())
+
+
+def test_rejected_records_still_close_windows(spark, tmp_dir):
+    import datetime as dt
+
+    # Made-up feed: one valid report in the area, then 31 minutes later only a broken body.
+    good = (
+        '{"date":"03-15-2025","time":"00:00:00","busID":"B1","busLine":"301","latitude":"-22.89",'
+        '"longitude":"-43.25","speed":"12.5","ts":1741996800}'
+    )
+    start = dt.datetime(2025, 3, 15, 0, 0, 1)
+    rows = [
+        (0, 0, "bus-positions", start, 0, None, good.encode()),
+        (1, 0, "bus-positions", start + dt.timedelta(minutes=31), 0, None, b'{"date":"03-15'),
+    ]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/source/part-0")
+    query, sink = monitors.line_stats_query(stream(spark, f"{tmp_dir}/source"), f"{tmp_dir}/sink", f"{tmp_dir}/ck")
+    query.awaitTermination()
+    got = sink.read_all(spark).collect()
+    assert [(r.bus_line, r["count"]) for r in got] == [("301", 1)]
