@@ -29,22 +29,31 @@ def _assembler(include_speed: bool, time_feature: str) -> VectorAssembler:
     return VectorAssembler(inputCols=names, outputCol="features", handleInvalid="skip")
 
 
-def classifier_pipeline(kind: str, include_speed: bool = False, time_feature: str = TIME_SECONDS,
-                        reg_param: float = 0.3, elastic_net_param: float = 0.8) -> Pipeline:
-    prep = [indexer(time_feature), _assembler(include_speed, time_feature)]
+def preparation(kinds, include_speed: bool = False, time_feature: str = TIME_SECONDS) -> Pipeline:
+    """Indexes and assembly, plus the scalers the requested classifiers need."""
+    unknown = set(kinds) - set(MODELS)
+    if unknown:
+        raise ValueError(f"unknown classifiers {sorted(unknown)}; expected some of {MODELS}")
+    stages = [indexer(time_feature), _assembler(include_speed, time_feature)]
+    if LOGISTIC in kinds or TREE in kinds:
+        stages.append(scaler())
+    if BAYES in kinds:
+        stages.append(MinMaxScaler(inputCol="features", outputCol="minmax_features"))
+    return Pipeline(stages=stages)
+
+
+def classifier(kind: str, reg_param: float = 0.3, elastic_net_param: float = 0.8):
     if kind == LOGISTIC:
-        model = LogisticRegression(
+        return LogisticRegression(
             featuresCol="scaled_features", labelCol="congestion", maxIter=10, regParam=reg_param,
             elasticNetParam=elastic_net_param, threshold=0.5, family="binomial",
         )
-        return Pipeline(stages=prep + [scaler(), model])
     if kind == TREE:
-        model = DecisionTreeClassifier(
+        return DecisionTreeClassifier(
             featuresCol="scaled_features", labelCol="congestion", maxDepth=5, impurity="gini", seed=42
         )
-        return Pipeline(stages=prep + [scaler(), model])
     if kind == BAYES:
-        return Pipeline(stages=prep + [MinMaxScaler(inputCol="features", outputCol="minmax_features")])
+        return NaiveBayes(featuresCol="unit_features", labelCol="congestion", smoothing=1.0, modelType="multinomial")
     raise ValueError(f"unknown classifier {kind!r}; expected one of {MODELS}")
 
 
@@ -54,39 +63,46 @@ def clamp_unit(df: DataFrame, source: str = "minmax_features", target: str = "un
     return df.withColumn(target, array_to_vector(clamped))
 
 
+def _prepared(prep: PipelineModel, rows: DataFrame, kinds) -> DataFrame:
+    out = prep.transform(rows)
+    return clamp_unit(out) if BAYES in kinds else out
+
+
 class CongestionModel:
-    """A fitted classifier: its preparation pipeline and, for Bayes, the separate model."""
+    """A fitted classifier with the feature preparation it was trained on."""
 
-    def __init__(self, kind: str, prep: PipelineModel, bayes=None):
-        self.kind, self.prep, self.bayes = kind, prep, bayes
+    def __init__(self, kind: str, prep: PipelineModel, model):
+        self.kind, self.prep, self.model = kind, prep, model
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        out = self.prep.transform(rows)
-        if self.kind == BAYES:
-            out = self.bayes.transform(clamp_unit(out))
+        out = self.model.transform(_prepared(self.prep, rows, [self.kind]))
         return out.withColumn("prediction", F.col("prediction").cast("int"))
 
     def save(self, path: str) -> None:
-        self.prep.write().save(f"{path}/pipeline")
-        if self.bayes is not None:
-            self.bayes.write().save(f"{path}/bayes")
+        self.prep.write().save(f"{path}/preparation")
+        self.model.write().save(f"{path}/model")
 
     @classmethod
     def load(cls, kind: str, path: str) -> "CongestionModel":
-        from pyspark.ml.classification import NaiveBayesModel
+        from pyspark.ml.classification import (
+            DecisionTreeClassificationModel,
+            LogisticRegressionModel,
+            NaiveBayesModel,
+        )
+
+        loader = {LOGISTIC: LogisticRegressionModel, BAYES: NaiveBayesModel, TREE: DecisionTreeClassificationModel}
+        return cls(kind, PipelineModel.load(f"{path}/preparation"), loader[kind].load(f"{path}/model"))
+
 
-        prep = PipelineModel.load(f"{path}/pipeline")
-        bayes = NaiveBayesModel.load(f"{path}/bayes") if kind == BAYES else None
-        return cls(kind, prep, bayes)
+def fit_congestion_models(train: DataFrame, kinds=MODELS, include_speed: bool = False,
+                          time_feature: str = TIME_SECONDS) -> dict:
+    """Fit the preparation once on the train rows, then each requested classifier on it."""
+    kinds = list(kinds)
+    prep = preparation(kinds, include_speed, time_feature).fit(train)
+    prepared = _prepared(prep, train, kinds)
+    return {kind: CongestionModel(kind, prep, classifier(kind).fit(prepared)) for kind in kinds}
 
 
 def fit_congestion_model(train: DataFrame, kind: str, include_speed: bool = False,
                          time_feature: str = TIME_SECONDS) -> CongestionModel:
-    prep = classifier_pipeline(kind, include_speed, time_feature).fit(train)
-    if kind != BAYES:
-        return CongestionModel(kind, prep)
-    unit = clamp_unit(prep.transform(train))
-    bayes = NaiveBayes(
-        featuresCol="unit_features", labelCol="congestion", smoothing=1.0, modelType="multinomial"
-    ).fit(unit)
-    return CongestionModel(kind, prep, bayes)
+    return fit_congestion_models(train, [kind], include_speed, time_feature)[kind]

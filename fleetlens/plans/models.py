@@ -242,12 +242,15 @@ def congestion_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three classifiers on held-out rows: per-label precision, recall, F-measure, accuracy."""
+    """The three classifiers on held-out rows: per-label precision, recall, F-measure, accuracy.
+
+    The feature preparation is fitted once and shared by the three classifiers.
+    """
     rows = labelled_rows(spark, data_dir)
     test = rows.where(F.col("split") == "test")
+    fitted = cg.fit_congestion_models(_train(rows), cg.MODELS)
     scored = None
-    for kind in cg.MODELS:
-        model, _ = train_congestion_model(spark, data_dir, kind, rows)
+    for kind, model in fitted.items():
         part = model.transform(test).select(F.lit(kind).alias("model"), "congestion", "prediction")
         scored = part if scored is None else scored.unionByName(part)
     return per_label_quality(scored)

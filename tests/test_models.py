@@ -88,8 +88,8 @@ def test_batch_table_scoring_matches_stream_for_same_values(spark):
 def test_classifier_quality_laws(spark):
     rows = models.labelled_rows(spark, FOLDER)
     train = rows.where(F.col("split") == "train")
-    for kind in cg.MODELS:
-        scored = cg.fit_congestion_model(train, kind).transform(rows)
+    for kind, model in cg.fit_congestion_models(train).items():
+        scored = model.transform(rows)
         for r in binary_quality(scored).collect():
             assert 0 <= r.accuracy <= 1 and 0 <= r.f1_label0 <= 1 and 0 <= r.f1_label1 <= 1
         labels = per_label_quality(scored.withColumn("model", F.lit(kind))).collect()
@@ -100,6 +100,7 @@ def test_bayes_sees_no_negative_feature(spark):
     rows = models.labelled_rows(spark, FOLDER)
     model = cg.fit_congestion_model(rows.where(F.col("split") == "train"), cg.BAYES)
     unit = cg.clamp_unit(model.prep.transform(rows))
+    assert unit.count() == rows.count()
     from pyspark.ml.functions import vector_to_array
 
     low = unit.select(F.array_min(vector_to_array("unit_features")).alias("m")).agg(F.min("m")).first()[0]
@@ -113,3 +114,12 @@ def test_seeded_sample_bounds(spark):
     assert models.seeded_sample(spark, FOLDER, 0.0).count() == 0
     half = models.seeded_sample(spark, FOLDER, 0.5).count()
     assert abs(half - n * 0.5) <= 4 * math.sqrt(n * 0.25) + 1
+
+
+def test_saved_classifier_predicts_as_before(spark, tmp_dir):
+    rows = models.labelled_rows(spark, FOLDER)
+    for kind, model in cg.fit_congestion_models(rows.where(F.col("split") == "train")).items():
+        model.save(f"{tmp_dir}/{kind}")
+        loaded = cg.CongestionModel.load(kind, f"{tmp_dir}/{kind}")
+        before = model.transform(rows).select("prediction").collect()
+        assert loaded.transform(rows).select("prediction").collect() == before
