@@ -49,12 +49,16 @@ def _inside(lat: Column, lon: Column) -> Column:
     return (lon > F.col("min_lon")) & (lon < F.col("max_lon")) & (lat > F.col("min_lat")) & (lat < F.col("max_lat"))
 
 
-def report_invalid_areas(areas: DataFrame) -> list:
-    """Log the invalid areas (the area table is a small dimension) and return their ids."""
-    ids = [r["area_id"] for r in invalid_areas(areas).select("area_id").collect()]
-    if ids:
-        log.warning("ignoring %d invalid areas (missing or inverted bounds): %s", len(ids), ids)
-    return ids
+def report_invalid_areas(areas: DataFrame, path: str | None = None) -> int:
+    """Count the invalid areas, write them to ``path`` when given, and log the count."""
+    invalid = invalid_areas(areas)
+    count = invalid.count()
+    if count:
+        if path:
+            invalid.write.mode("append").parquet(path)
+        log.warning("ignoring %d invalid areas (missing or inverted bounds)%s", count,
+                    f"; listed in {path}" if path else "")
+    return count
 
 
 def pings_in_areas(pings: DataFrame, areas: DataFrame, broadcast_limit: int = BROADCAST_AREA_LIMIT,

@@ -392,7 +392,7 @@ def top_cells_per_line(spark: SparkSession, data_dir: str, n: int = 3) -> DataFr
 def area_speed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed statistics for every valid named area in one job; invalid areas are logged."""
     areas = read_areas(spark, data_dir)
-    report_invalid_areas(areas)
+    report_invalid_areas(areas, f"{run_folder(spark, 'invalid_areas')}/areas")
     return _area_speed_stats(cleaning.clean_pings(typed_pings(spark, data_dir)), areas)
 
 
