@@ -67,3 +67,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def recommended_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024**2) -> dict:
+    """Session settings for a cluster run over about ``input_bytes`` of input.
+
+    Shuffle partitions are sized so a partition holds roughly ``partition_bytes``
+    of input (AQE coalesces them when aggregation shrinks the data, and splits
+    skewed join partitions); streaming state goes to RocksDB so large window
+    state spills to local disk instead of the executor heap.  The shuffle
+    partition count of a stateful stream is fixed at its first start.
+    """
+    partitions = max(2 * total_cores, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.session.timeZone": TIME_ZONE,
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.parsing import blank_to_null, parse_decimal, parse_event_time
-from fleetlens.schema import MESSAGE_KEYS, WIRE_FIELDS
+from fleetlens.schema import MESSAGE_KEYS
 
 CORRUPT_FIELD = "_corrupt_body"
 BODY_SCHEMA = T.StructType(
@@ -253,7 +253,6 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) ->
 
 
 __all__ = [
-    "WIRE_FIELDS",
     "decode_coerce",
     "decode_messages",
     "decode_strict",
