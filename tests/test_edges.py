@@ -311,3 +311,22 @@ def test_points_of_two_vehicles_in_one_second_stay_two(spark):
     assert lines[0].startswith("bus-positions,measure=bus-positions,bus_id=B\\ 1,bus_line=30\\,1 bus_index=3.0,")
     assert lines[1].startswith("bus-positions,measure=bus-positions,bus_id=B2 bus_index=4.0,")
     assert all(line.endswith(" 1741996801000000000") for line in lines)
+
+
+def test_distinct_estimates_exact_when_small_and_close_when_large(spark):
+    import random
+
+    from fleetlens.operators.profile import approx_distinct_counts
+
+    rng = random.Random(7)
+    checks = {}
+    for n in (1, 2, 17, 64, 99, 150, 3000, 40000):
+        values = [f"v{rng.getrandbits(48)}" for _ in range(n)]
+        df = spark.createDataFrame([(v, float(i) / 7.0) for i, v in enumerate(values)], "s string, d double")
+        a = {r.column_name: r.distinct_estimate for r in approx_distinct_counts(df.repartition(8), ["s", "d"]).collect()}
+        b = {r.column_name: r.distinct_estimate for r in approx_distinct_counts(df.repartition(3), ["s", "d"]).collect()}
+        assert a == b
+        checks[n] = a
+    for n, est in checks.items():
+        for value in est.values():
+            assert value == n if n < 100 else abs(value - n) <= 0.1 * n
