@@ -13,7 +13,11 @@ from pyspark.sql import types as T
 
 from fleetlens.functions.timekeys import seconds_of_day
 
-HLL_LG_K = 12
+# A theta sketch of 2^10 entries is exact for up to 1,024 distinct values;
+# switch to HyperLogLog++ well before that.
+THETA_LG_K = 10
+EXACT_BELOW = 500
+HLL_RELATIVE_SD = 0.02
 
 
 def _long_form(wide: DataFrame, columns: list[str], fields: list[tuple[str, str]]) -> DataFrame:
@@ -52,22 +56,25 @@ def sketch_key(c: Column, data_type: T.DataType) -> Column:
     return c.cast("string")
 
 
-def approx_distinct_counts(df: DataFrame, columns: list[str], lg_k: int = HLL_LG_K) -> DataFrame:
-    """Mergeable HLL sketch estimate of distinct values per column.
+def approx_distinct_counts(df: DataFrame, columns: list[str], exact_below: int = EXACT_BELOW,
+                           relative_sd: float = HLL_RELATIVE_SD) -> DataFrame:
+    """Cheap distinct-value estimates per column, the same for any split or order of the input.
 
-    With ``lg_k = 12`` the relative error is about 1.6%; small sets are kept as
-    exact coupon lists inside the sketch, so counts below a few hundred come
-    out exact, and the result does not depend on row order or partitioning.
+    Two mergeable sketches are kept per column in one pass: a theta sketch,
+    which holds every hash and so counts exactly while a column has fewer
+    than ``exact_below`` distinct values, and Spark's HyperLogLog++, whose
+    registers merge by maximum, for larger columns (relative error about
+    ``relative_sd``).  Which one answers depends only on the exact small count,
+    so the result never depends on partitioning.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    wide = df.agg(
-        *[
-            F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key(F.col(c), types[c]), lg_k)).alias(
-                f"{c}__distinct_estimate"
-            )
-            for c in columns
-        ]
-    )
+    aggs = []
+    for c in columns:
+        key = sketch_key(F.col(c), types[c])
+        small = F.theta_sketch_estimate(F.theta_sketch_agg(key, THETA_LG_K))
+        large = F.approx_count_distinct(key, relative_sd)
+        aggs.append(F.when(small < exact_below, small).otherwise(large).cast("bigint").alias(f"{c}__distinct_estimate"))
+    wide = df.agg(*aggs)
     return _long_form(wide, columns, [("distinct_estimate", "bigint")])
 
 
