@@ -104,3 +104,20 @@ def test_window_counts_sum_to_scoped_rows(spark):
     assert total == scoped(cleaning.clean_pings(typed), STANDARD_BOX).count()
     freq = windows.window_cell_counts(typed).agg(F.sum("freq")).first()[0]
     assert freq == cleaning.clean_pings(typed).where(F.col("latitude").isNotNull()).count()
+
+
+def test_encoded_messages_decode_back_to_the_same_pings(spark):
+    from fleetlens.sources import messages as msg
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    pings_in = cleaning.clean_pings(pings.typed_pings(spark, folder)).where(F.col("event_time").isNotNull())
+    encoded = msg.encode_messages(pings_in)
+    records = encoded.select(
+        F.monotonically_increasing_id().alias("msg_offset"),
+        F.current_timestamp().alias("arrival_time"),
+        F.col("msg_value").cast("binary").alias("msg_value"),
+    )
+    back = msg.typed_messages(msg.decode_messages(records)).select(*pings_in.columns)
+    assert back.exceptAll(pings_in).count() == 0 and pings_in.exceptAll(back).count() == 0
+    ts = encoded.select(F.get_json_object("msg_value", "$.ts").cast("bigint").alias("ts"), "sent_at")
+    assert ts.where(~F.col("ts").eqNullSafe(F.col("sent_at"))).count() == 0
