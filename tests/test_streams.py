@@ -162,3 +162,24 @@ def test_rejected_records_still_close_windows(spark, tmp_dir):
     query.awaitTermination()
     got = sink.read_all(spark).collect()
     assert [(r.bus_line, r["count"]) for r in got] == [("301", 1)]
+
+
+def test_late_record_within_lateness_still_counts(spark, tmp_dir):
+    import datetime as dt
+
+    def record(offset, minute, speed):
+        # A made-up valid report inside the standard area.
+        body = (
+            '{"date":"03-15-2025","time":"00:00:00","busID":"B1","busLine":"301","latitude":"-22.89",'
+            f'"longitude":"-43.25","speed":"{speed}","ts":1741996800}}'
+        )
+        at = dt.datetime(2025, 3, 15, 0, 0, 0) + dt.timedelta(minutes=minute, seconds=1)
+        return (offset, 0, "bus-positions", at, 0, None, body.encode())
+
+    batches = [[record(0, 20, 10.0)], [record(1, 1, 30.0)], [record(2, 60, 50.0)]]
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/source/part-{k}")
+    query, sink = monitors.line_stats_query(stream(spark, f"{tmp_dir}/source"), f"{tmp_dir}/sink", f"{tmp_dir}/ck")
+    query.awaitTermination()
+    got = sorted((r.window_start.minute, r.max_speed) for r in sink.read_all(spark).collect())
+    assert got == [(1, 30.0), (20, 10.0)]
