@@ -15,9 +15,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.ml.features import TIME_SECONDS, feature_stages
+from fleetlens.ml.features import TIME_SECONDS, feature_stages, with_time_features
 from fleetlens.ml.metrics import regression_metrics
 from fleetlens.ml.store import latest_version, save_version
+from fleetlens.operators.cleaning import region_pings
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,16 @@ class SpeedModelSettings:
     time_feature: str = TIME_SECONDS
 
 
+def scorable_pings(typed: DataFrame) -> DataFrame:
+    """Pings the speed model can score: clean speed, inside the region, with a GPS time.
+
+    Table and stream scoring both go through this, so the same values always
+    get the same features and the same prediction.
+    """
+    kept = region_pings(typed).where(F.col("event_time").isNotNull())
+    return with_time_features(kept)
+
+
 def speed_pipeline(settings: SpeedModelSettings = SpeedModelSettings()) -> Pipeline:
     regression = LinearRegression(
         featuresCol="scaled_features",

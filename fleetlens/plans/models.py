@@ -27,10 +27,9 @@ from fleetlens.ml.features import (
     with_time_features,
 )
 from fleetlens.ml.metrics import binary_quality, per_label_quality, regression_metrics
-from fleetlens.ml.speed import baseline_fit, fit_speed_model, load_speed_model, save_speed_model
-from fleetlens.ml.store import latest_version, save_version
+from fleetlens.ml.speed import baseline_fit, fit_speed_model, load_speed_model, save_speed_model, scorable_pings
+from fleetlens.ml.store import LAYOUT, latest_version, save_version
 from fleetlens.operators.cleaning import complete_pings
-from fleetlens.operators.cleaning import region_pings as _region_pings
 from fleetlens.plans.pings import COMPLETE_PINGS_SQL, TYPED_PINGS_WITH_RAW_SQL, typed_pings
 from fleetlens.sources.logs import read_log_lines, type_log_lines
 
@@ -80,7 +79,8 @@ def _digest(text: str) -> str:
 
 def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """Versioned model store for models fitted on this folder's ``ping_records``."""
-    return f"{work_root(spark)}/fleetlens/models/{name}/{_digest(table_path(data_dir, 'ping_records'))}"
+    digest = _digest(table_path(data_dir, "ping_records"))
+    return f"{work_root(spark)}/fleetlens/models/{name}/{LAYOUT}/{digest}"
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,11 +189,6 @@ def speed_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_fit(fit_rows(spark, data_dir))
 
 
-def scorable(pings: DataFrame) -> DataFrame:
-    """Clean pings inside the region with a time: what the speed model can score."""
-    return with_time_features(_region_pings(pings).where(F.col("event_time").isNotNull()))
-
-
 SCORED_COLUMNS = ("event_time", "bus_id", "bus_line", "latitude", "longitude", "speed", "prediction")
 
 
@@ -202,7 +197,7 @@ def score_table_speed(spark: SparkSession, data_dir: str, target: str | None = N
     model = speed_model(spark, data_dir)
     target = target or run_folder(spark, "scored_pings")
     pings = type_log_lines(read_log_lines(spark, table_path(data_dir, "log_lines")))
-    scored = model.transform(scorable(pings)).select(*SCORED_COLUMNS)
+    scored = model.transform(scorable_pings(pings)).select(*SCORED_COLUMNS)
     scored.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
@@ -221,6 +216,15 @@ def train_congestion_model(spark: SparkSession, data_dir: str, kind: str, rows:
     return model, rows
 
 
+def congestion_model(spark: SparkSession, data_dir: str, kind: str):
+    """The latest saved classifier of ``kind`` for this folder, trained first if none was saved."""
+    rows = labelled_rows(spark, data_dir)
+    path = latest_version(spark, model_dir(spark, data_dir, f"congestion-{kind}"))
+    if path is None:
+        return train_congestion_model(spark, data_dir, kind, rows)
+    return cg.CongestionModel.load(kind, path), rows
+
+
 def _congestion_quality(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     model, rows = train_congestion_model(spark, data_dir, kind)
     return binary_quality(model.transform(rows))
@@ -257,8 +261,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def true_positives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out rows where the logistic classifier correctly flags congestion."""
-    model, rows = train_congestion_model(spark, data_dir, cg.LOGISTIC)
+    """Held-out rows where the saved logistic classifier correctly flags congestion."""
+    model, rows = congestion_model(spark, data_dir, cg.LOGISTIC)
     test = rows.where(F.col("split") == "test")
     hits = model.transform(test).where((F.col("congestion") == 1) & (F.col("prediction") == 1))
     return hits.select("event_time", "bus_id", "bus_line", "speed")

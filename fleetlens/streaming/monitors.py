@@ -35,13 +35,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.functions.grid import ranking_text
 from fleetlens.operators import windows
 from fleetlens.operators.areas import pings_in_areas
 from fleetlens.operators.cells import HALF_EVEN, HALF_UP, with_cell
 from fleetlens.operators.cleaning import clean_pings, usable_speed
 from fleetlens.operators.ranking import cell_order, top_n_per_group
 from fleetlens.operators.scope import STANDARD_BOX, Box
-from fleetlens.functions.grid import ranking_text
 from fleetlens.sources.messages import classify_messages, decode_messages, typed_messages
 from fleetlens.streaming.sinks import BatchFolderSink
 
@@ -52,7 +52,13 @@ AREAS_WINDOW_KEYS = ["area_id", "window_start"]
 
 
 def start_foreach_batch(df: DataFrame, mode: str, handler, checkpoint: str, trigger: dict | None,
-           name: str | None = None) -> StreamingQuery:
+                        name: str | None = None) -> StreamingQuery:
+    """Start ``df`` with a ``foreachBatch`` handler and a checkpoint.
+
+    ``trigger`` holds keyword arguments of ``DataStreamWriter.trigger``; the
+    default, ``availableNow``, consumes what the source holds and stops.  A
+    live monitor passes e.g. ``{"processingTime": "10 seconds"}``.
+    """
     writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -91,7 +97,7 @@ def area_stats_query(typed: DataFrame, sink_path: str, checkpoint: str, box: Box
     stats = windows.window_speed_stats(typed, box, size)
     sink = BatchFolderSink(sink_path, stats.schema)
     handler = upsert_handler(sink, AREA_WINDOW_KEYS)
-    return start_foreach_batch(stats, "update", handler, checkpoint, trigger, "area_window_stats"), sink
+    return start_foreach_batch(stats, "update", handler, checkpoint, trigger), sink
 
 
 def areas_window_stats(typed: DataFrame, areas: DataFrame, size: str = windows.STATS_WINDOW) -> DataFrame:
@@ -115,7 +121,7 @@ def areas_stats_query(typed: DataFrame, areas: DataFrame, sink_path: str, checkp
     stats = areas_window_stats(typed, areas, size)
     sink = BatchFolderSink(sink_path, stats.schema)
     handler = upsert_handler(sink, AREAS_WINDOW_KEYS)
-    return start_foreach_batch(stats, "update", handler, checkpoint, trigger, "areas_window_stats"), sink
+    return start_foreach_batch(stats, "update", handler, checkpoint, trigger), sink
 
 
 def top_cells_query(typed: DataFrame, sink_path: str, checkpoint: str, n: int = 5,
@@ -143,7 +149,7 @@ def top_cells_query(typed: DataFrame, sink_path: str, checkpoint: str, n: int =
         ranked = windows.window_top_cells(candidates, n)
         sink.write(ranked, batch_id)
 
-    return start_foreach_batch(counts, "update", handle, checkpoint, trigger, "top_cells"), sink
+    return start_foreach_batch(counts, "update", handle, checkpoint, trigger), sink
 
 
 def closed_window_handler(sink: BatchFolderSink, rank_batch):
@@ -178,7 +184,7 @@ def line_stats_query(messages: DataFrame, sink_path: str, checkpoint: str, box:
         *windows.flat_window(), "bus_line", "min_speed", "max_speed", "mean_speed", "count"
     )
     sink = BatchFolderSink(sink_path, stats.schema)
-    return start_foreach_batch(stats, "append", append_handler(sink), checkpoint, trigger, "line_window_stats"), sink
+    return start_foreach_batch(stats, "append", append_handler(sink), checkpoint, trigger), sink
 
 
 def rank_line_cells(counts: DataFrame, n: int = 3) -> DataFrame:
@@ -209,7 +215,7 @@ def line_top_cells_query(messages: DataFrame, sink_path: str, checkpoint: str, n
     out_schema = rank_line_cells(counts.sparkSession.createDataFrame([], counts.schema), n).schema
     sink = BatchFolderSink(sink_path, out_schema)
     handler = closed_window_handler(sink, lambda batch: rank_line_cells(batch, n))
-    return start_foreach_batch(counts, "append", handler, checkpoint, trigger, "line_top_cells"), sink
+    return start_foreach_batch(counts, "append", handler, checkpoint, trigger), sink
 
 
 def closed_top_cells_query(messages: DataFrame, sink_path: str, checkpoint: str, n: int = 5,
@@ -231,7 +237,7 @@ def closed_top_cells_query(messages: DataFrame, sink_path: str, checkpoint: str,
     empty = counts.sparkSession.createDataFrame([], counts.schema)
     sink = BatchFolderSink(sink_path, windows.window_top_cells_per_window(empty, n).schema)
     handler = closed_window_handler(sink, lambda batch: windows.window_top_cells_per_window(batch, n))
-    return start_foreach_batch(counts, "append", handler, checkpoint, trigger, "closed_top_cells"), sink
+    return start_foreach_batch(counts, "append", handler, checkpoint, trigger), sink
 
 
 __all__ = [

@@ -15,8 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.ml.features import with_time_features
-from fleetlens.operators.cleaning import region_pings
+from fleetlens.ml.speed import scorable_pings
 from fleetlens.sources.messages import decode_messages, typed_messages
 from fleetlens.streaming.monitors import start_foreach_batch
 from fleetlens.streaming.sinks import BatchFolderSink
@@ -33,9 +32,7 @@ POINT_COLUMNS = (
 
 def scorable_messages(messages: DataFrame) -> DataFrame:
     """Decoded, typed, clean, in-region messages with a GPS time, plus time features."""
-    typed = typed_messages(decode_messages(messages))
-    kept = region_pings(typed).where(F.col("event_time").isNotNull())
-    return with_time_features(kept)
+    return scorable_pings(typed_messages(decode_messages(messages)))
 
 
 def score_messages(model: PipelineModel, messages: DataFrame) -> DataFrame:
@@ -94,7 +91,7 @@ def scoring_query(model: PipelineModel, messages: DataFrame, sink_path: str, che
     def handle(batch: DataFrame, batch_id: int) -> None:
         sink.write(batch, batch_id)
 
-    return start_foreach_batch(scored, "append", handle, checkpoint, trigger, "speed_scoring"), sink
+    return start_foreach_batch(scored, "append", handle, checkpoint, trigger), sink
 
 
 def _text_landed(spark, folder: str) -> bool:
@@ -124,4 +121,4 @@ def points_query(model: PipelineModel, messages: DataFrame, points_path: str, te
         finally:
             batch.unpersist()
 
-    return start_foreach_batch(points, "append", handle, checkpoint, trigger, "prediction_points"), sink
+    return start_foreach_batch(points, "append", handle, checkpoint, trigger), sink

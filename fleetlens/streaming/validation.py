@@ -37,4 +37,4 @@ def validation_query(messages: DataFrame, valid_path: str, quarantine_path: str,
         finally:
             batch.unpersist()
 
-    return start_foreach_batch(classified, "append", handle, checkpoint, trigger, "message_validation"), valid_sink, quarantine_sink
+    return start_foreach_batch(classified, "append", handle, checkpoint, trigger), valid_sink, quarantine_sink
