@@ -112,3 +112,35 @@ def line_window_rankings(cell_counts: DataFrame, n: int = 3, regroup_window: str
 def line_window_top_cells(strict: DataFrame, n: int = 3, places: int = 2, size: str = LINE_CELLS_WINDOW,
                           time_col: str = TIME_COLUMN) -> DataFrame:
     return line_window_rankings(line_window_cell_counts(strict, places, size, time_col), n)
+
+
+def feed_health_counts(classified: DataFrame, size: str = STATS_WINDOW, time_col: str = TIME_COLUMN) -> DataFrame:
+    """Per window and distinct record (body hash, record time, reason): how many copies arrived.
+
+    ``classified`` holds ``reason`` (null when valid) and ``raw_value``, as
+    from ``classify_messages``.  A redelivery repeats the bytes and the record
+    time of an earlier record, so its copies fall into the same window.
+    """
+    key = F.xxhash64(F.col("raw_value")).alias("body_hash")
+    # The record time as plain microseconds: a second event-time column is not allowed in a stream.
+    at = F.unix_micros(F.col(time_col)).alias("record_micros")
+    return classified.groupBy(time_window(size, time_col), key, at, F.col("reason")).agg(
+        F.count(F.lit(1)).alias("copies")
+    ).select(*flat_window(), "body_hash", "reason", "copies")
+
+
+def feed_health(counts: DataFrame) -> DataFrame:
+    """Per window: records, valid ones, rejections by reason and redelivered copies."""
+    copies = F.col("copies")
+    return counts.groupBy("window_start", "window_end").agg(
+        F.sum(copies).alias("records"),
+        F.sum(F.when(F.col("reason").isNull(), copies).otherwise(0)).alias("valid"),
+        F.sum(F.when(F.col("reason") == "malformed", copies).otherwise(0)).alias("malformed"),
+        F.sum(F.when(F.col("reason") == "missing_key", copies).otherwise(0)).alias("missing_key"),
+        F.sum(F.when(F.col("reason") == "bad_measure", copies).otherwise(0)).alias("bad_measure"),
+        F.sum(copies - 1).alias("redelivered"),
+    ).select(
+        "window_start", "window_end",
+        *[F.col(c).cast("bigint").alias(c) for c in ("records", "valid", "malformed", "missing_key", "bad_measure",
+                                                      "redelivered")],
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetlens.config import prepare_session, run_folder, table_path
 from fleetlens.plans import models
 from fleetlens.plans.messages import (
+    FEED_HEALTH_SQL,
     LINE_WINDOW_STATS_SQL,
     LINE_WINDOW_TOP_CELLS_SQL,
     MESSAGE_DECODE_STRICT_SQL,
@@ -41,6 +42,7 @@ STREAM_MESSAGE_VALIDATION_SQL = MESSAGE_DECODE_STRICT_SQL
 STREAM_LINE_WINDOW_STATS_SQL = f"SELECT * FROM ({LINE_WINDOW_STATS_SQL}) AS s WHERE {_CLOSED_SQL}"
 STREAM_LINE_TOP_CELLS_SQL = f"SELECT * FROM ({LINE_WINDOW_TOP_CELLS_SQL}) AS s WHERE {_CLOSED_SQL}"
 STREAM_WINDOW_TOP_CELLS_CLOSED_SQL = f"SELECT * FROM ({WINDOW_TOP_CELLS_PER_WINDOW_SQL}) AS s WHERE {_CLOSED_SQL}"
+STREAM_FEED_HEALTH_SQL = f"SELECT * FROM ({FEED_HEALTH_SQL}) AS s WHERE {_CLOSED_SQL}"
 STREAM_AREAS_WINDOW_STATS_SQL = (
     "SELECT a.area_id, window_start, window_start + INTERVAL 10 SECOND AS window_end, avg(speed) AS mean_speed, "
     "min(speed) AS min_speed, max(speed) AS max_speed, count(speed) AS count_speed FROM ("
@@ -117,6 +119,14 @@ def stream_window_top_cells_closed(spark: SparkSession, data_dir: str) -> DataFr
     return sink.read_all(spark)
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per closed 10-second window of the live feed: records, rejections by reason, redeliveries."""
+    sink_path, checkpoint = _folders(spark, "stream_feed_health")
+    query, sink = monitors.feed_health_query(messages_stream(spark, data_dir), sink_path, checkpoint)
+    query.awaitTermination()
+    return sink.read_all(spark)
+
+
 def stream_message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed valid records (returned) and rejected records with a reason (quarantined)."""
     base = run_folder(spark, "stream_message_validation")

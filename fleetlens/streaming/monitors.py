@@ -11,7 +11,8 @@ Closed windows (append mode, emitted once when the watermark passes them):
 
 * ``line_stats_query``: statistics per line and 10-second window;
 * ``line_top_cells_query``: each line's three busiest cells per 30-second window;
-* ``closed_top_cells_query``: each 10-second window's five busiest cells.
+* ``closed_top_cells_query``: each 10-second window's five busiest cells;
+* ``feed_health_query``: records, rejections and redeliveries per 10-second window.
 
 For closed windows the stateful aggregation emits all cells of a window in
 the batch in which the watermark passes it, and the ranking is then done by
@@ -240,10 +241,26 @@ def closed_top_cells_query(messages: DataFrame, sink_path: str, checkpoint: str,
     return start_foreach_batch(counts, "append", handler, checkpoint, trigger), sink
 
 
+def feed_health_query(messages: DataFrame, sink_path: str, checkpoint: str, close_after: str = CLOSE_AFTER,
+                      size: str = windows.STATS_WINDOW, trigger: dict | None = None):
+    """Per closed window: records, valid, rejected by reason, redelivered; appended once.
+
+    The stateful step keeps one small row per distinct record (hash of the
+    body, record time, reason) of the open windows; when a window closes all
+    its rows are emitted together and summed by the batch operator.
+    """
+    counts = windows.feed_health_counts(classify_messages(messages.withWatermark(TIME_COLUMN, close_after)), size)
+    empty = counts.sparkSession.createDataFrame([], counts.schema)
+    sink = BatchFolderSink(sink_path, windows.feed_health(empty).schema)
+    handler = closed_window_handler(sink, windows.feed_health)
+    return start_foreach_batch(counts, "append", handler, checkpoint, trigger), sink
+
+
 __all__ = [
     "area_stats_query",
     "areas_stats_query",
     "closed_top_cells_query",
+    "feed_health_query",
     "line_stats_query",
     "line_top_cells_query",
     "top_cells_query",
