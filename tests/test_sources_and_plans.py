@@ -121,3 +121,14 @@ def test_encoded_messages_decode_back_to_the_same_pings(spark):
     assert back.exceptAll(pings_in).count() == 0 and pings_in.exceptAll(back).count() == 0
     ts = encoded.select(F.get_json_object("msg_value", "$.ts").cast("bigint").alias("ts"), "sent_at")
     assert ts.where(~F.col("ts").eqNullSafe(F.col("sent_at"))).count() == 0
+
+
+def test_daily_logs_land_rows_without_date_in_null_partition(spark, tmp_dir):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    landed = logs.daily_log_ingest(spark, folder, target=f"{tmp_dir}/landed")
+    typed = logs.typed_log_pings(spark, folder)
+    assert landed.count() == typed.count()
+    missing = typed.where(F.col("event_date").isNull()).count()
+    assert missing > 0
+    assert landed.where(F.col("event_date").isNull()).count() == missing
+    assert os.path.isdir(f"{tmp_dir}/landed/event_date=__HIVE_DEFAULT_PARTITION__")
