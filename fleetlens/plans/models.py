@@ -107,7 +107,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle and line indexes by frequency in the train rows, most frequent first."""
-    train = _train(training_rows(spark, data_dir))
+    train = _train(fit_rows(spark, data_dir))
     model = indexer().fit(train)
     entries = [
         (feature, value, float(i))
