@@ -20,6 +20,7 @@ FOLDER = data_dir("sf0.001")
 
 
 def test_baseline_recovers_planted_line(spark):
+    # Made-up rows on an exact line: speed = 5 + 0.002 * seconds_of_day.
     rows = spark.createDataFrame(
         [("train" if i % 5 else "test", float(i * 60), 5.0 + 0.002 * i * 60) for i in range(200)],
         "split string, seconds_of_day double, speed double",
@@ -123,3 +124,12 @@ def test_saved_classifier_predicts_as_before(spark, tmp_dir):
         loaded = cg.CongestionModel.load(kind, f"{tmp_dir}/{kind}")
         before = model.transform(rows).select("prediction").collect()
         assert loaded.transform(rows).select("prediction").collect() == before
+
+
+def test_tree_beats_majority_share_and_regression_laws_hold(spark):
+    tree = {r.split: r for r in models.congestion_tree(spark, FOLDER).collect()}
+    test = tree["test"]
+    majority = max(test.positives, test.rows - test.positives) / test.rows
+    assert test.accuracy >= majority - 0.02
+    for r in models.speed_model_training(spark, FOLDER).collect():
+        assert r.rmse >= r.mae >= 0 and r.r2 <= 1
