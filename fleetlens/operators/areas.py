@@ -5,11 +5,12 @@ its maximum; other rows are reported, not fatal.  A ping belongs to every
 valid area it lies strictly inside, so overlapping areas each count it.
 
 Joining pings to areas is a range join.  The area table is counted first:
-when it is small (a few thousand rectangles) it is broadcast and each task
-tests its pings against every area; beyond that limit both sides are keyed
-by coarse grid buckets (each area exploded into the buckets it overlaps, each
-ping in exactly one) so the join becomes an equi-join Spark can shuffle and
-split by skew, and no ping is compared with far-away areas.
+with a few dozen rectangles it is broadcast and each ping is tested against
+every area; beyond that, testing every pair would cost rows x areas, so both
+sides are keyed by coarse grid buckets (each area exploded into the buckets it
+overlaps, each ping in exactly one) and the join becomes an equi-join: Spark
+broadcasts or shuffles the bucket table by its size, splits skewed buckets,
+and a ping is only compared with the areas of its own bucket.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from fleetlens.operators.stats import speed_stat_columns
 
 log = logging.getLogger(__name__)
 
-BROADCAST_AREA_LIMIT = 5_000
+BROADCAST_AREA_LIMIT = 64
 BUCKET_DEGREES = 0.05
 BOUNDS = ("min_lon", "max_lon", "min_lat", "max_lat")
 
