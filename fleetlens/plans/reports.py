@@ -95,12 +95,19 @@ def data_dates(pings: DataFrame) -> tuple[dt.date | None, dt.date | None]:
 
 
 def clock_report(pings: DataFrame, t1: str = "15:43:20", t2: str = "17:44:20") -> DataFrame:
-    """Report over one continuous period: ``t1`` on the first date to ``t2`` on the last date."""
-    first, last = data_dates(pings)
+    """Report over one continuous period: ``t1`` on the first date to ``t2`` on the last date.
+
+    The period depends on the data's own first and last dates, so the clean
+    pings are narrowed to the report's columns and checkpointed first; the
+    dates and the scope are then both taken from that copy and the input is
+    parsed once.
+    """
+    narrow = clean_pings(pings).select("bus_line", "event_time", "speed").checkpoint(eager=True)
+    first, last = data_dates(narrow)
     try:
         period = None if first is None else clock_period(first, last, t1, t2)
     except ValueError:
         period = None  # the clock times leave no time between the two dates
     if period is None:
-        return speed_report(pings.where(F.lit(False)))
-    return period_report(pings, period)
+        return stack_sections(narrow.where(F.lit(False)), PERIOD_SECTIONS)
+    return stack_sections(scoped(narrow, period=period), PERIOD_SECTIONS)
