@@ -25,29 +25,44 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None in a session without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = _context(spark)
+    value = context.getConf().get("spark.checkpoint.dir", None) if context is not None else None
     return value or None
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only if none is set."""
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if context is None:
+        configured = _configured_checkpoint_dir(spark)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder in shared storage")
+        return configured
+    current = context.getCheckpointDir()
     if current:
         return current
     configured = _configured_checkpoint_dir(spark)
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder in shared storage: jobs keep checkpoints, "
                 "stream state and landed tables there, and a machine-local folder is not visible to executors"
             )
         configured = tempfile.mkdtemp(prefix="fleetlens-checkpoints-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    context.setCheckpointDir(configured)
+    return context.getCheckpointDir() or configured
 
 
 def work_root(spark: SparkSession) -> str:
