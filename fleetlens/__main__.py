@@ -30,11 +30,11 @@ def find_job(name: str):
 
 
 def job_names() -> list[str]:
-    names = []
+    names = set()
     for module in MODULES:
         for name, obj in vars(module).items():
             if find_job(name) is obj:
-                names.append(name)
+                names.add(name)
     return sorted(names)
 
 
@@ -53,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing data_dir; run 'python -m fleetlens list'")
     spark = SparkSession.builder.appName(f"fleetlens-{args.job}").getOrCreate()
     result = job(spark, args.data_dir)
+    if result.isStreaming:
+        parser.error(f"{args.job} returns a stream; start it from Python with a sink")
     if args.output:
         result.write.mode("append").parquet(args.output)
     else:
