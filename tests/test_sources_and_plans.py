@@ -132,3 +132,11 @@ def test_daily_logs_land_rows_without_date_in_null_partition(spark, tmp_dir):
     assert missing > 0
     assert landed.where(F.col("event_date").isNull()).count() == missing
     assert os.path.isdir(f"{tmp_dir}/landed/event_date=__HIVE_DEFAULT_PARTITION__")
+
+
+def test_command_line_runs_a_job_into_parquet(spark, tmp_dir):
+    from fleetlens.__main__ import find_job, main
+
+    assert find_job("line_mean_speed") is pings.line_mean_speed and find_job("typed_pings_x") is None
+    assert main(["line_mean_speed", FOLDER, "--output", f"{tmp_dir}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_dir}/out").count() == pings.line_mean_speed(spark, FOLDER).count()
