@@ -23,14 +23,13 @@ def test_feature_vectors_use_the_category_index(spark):
     sizes = {f: sum(1 for k in index if k[0] == f) for f in ("bus_id", "bus_line")}
     for r in models.feature_vectors(spark, FOLDER).collect():
         t = r.event_time
+        # Time of day, vehicle index and line index; unseen values take the next free index.
         expected = [
-            None,
-            None,
             float(t.hour * 3600 + t.minute * 60 + t.second),
             index.get(("bus_id", r.bus_id), float(sizes["bus_id"])),
             index.get(("bus_line", r.bus_line), float(sizes["bus_line"])),
         ]
-        assert r.features[2:] == expected[2:]
+        assert len(r.features) == 5 and r.features[2:] == expected
 
 
 def test_scaled_features_divide_by_train_deviation(spark):
