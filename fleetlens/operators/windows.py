@@ -81,37 +81,30 @@ def line_window_stats(strict: DataFrame, box: Box = STANDARD_BOX, size: str = ST
 
 def line_window_cell_counts(strict: DataFrame, places: int = 2, size: str = LINE_CELLS_WINDOW,
                             time_col: str = TIME_COLUMN) -> DataFrame:
-    """Pings (not vehicles) per window, line and two-decimal half-even cell; keeps the window struct."""
+    """Pings (not vehicles) per window, line and two-decimal half-even cell."""
     cells = with_cell(strict, places, HALF_EVEN)
-    return cells.groupBy(time_window(size, time_col), "bus_line", "latitude_rounded", "longitude_rounded").agg(
+    agg = cells.groupBy(time_window(size, time_col), "bus_line", "latitude_rounded", "longitude_rounded").agg(
         F.count(F.lit(1)).alias("freq")
     )
+    return agg.select(*flat_window(), "bus_line", "latitude_rounded", "longitude_rounded", "freq")
 
 
-def line_window_rankings(cell_counts: DataFrame, n: int = 3, regroup_window: str | None = None) -> DataFrame:
-    """Per window and line, its n busiest cells as a ranking text.
+def rank_line_cells(counts: DataFrame, n: int = 3) -> DataFrame:
+    """Per window and line, its n busiest cells rendered as one ranking text.
 
-    Each group holds one row per cell, a number bounded by the grid, so the
-    ordered list is built with ``collect_list`` and ``sort_array`` in the
-    aggregation itself; this also runs as a chained streaming aggregation,
-    where ``regroup_window`` re-windows the first aggregation's ``window``.
+    Rows beyond n per group are cut before the shuffle (``WindowGroupLimit``),
+    so only n cells per group are ever collected.
     """
-    window_key = F.col("window") if regroup_window is None else F.window("window", regroup_window)
-    ordered = F.struct(
-        (-F.col("freq")).alias("neg_freq"),
-        F.col("latitude_rounded"),
-        F.col("longitude_rounded"),
-        F.col("freq"),
+    ranked = top_n_per_group(counts, ["window_start", "bus_line"], cell_order(), n)
+    grouped = ranked.groupBy("window_start", "window_end", "bus_line").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "latitude_rounded", "longitude_rounded", "freq"))).alias("cells")
     )
-    agg = cell_counts.groupBy(window_key.alias("window"), "bus_line").agg(
-        F.slice(F.sort_array(F.collect_list(ordered)), 1, n).alias("cells")
-    )
-    return agg.select(*flat_window(), "bus_line", ranking_text("cells").alias("ranking"))
+    return grouped.select("window_start", "window_end", "bus_line", ranking_text("cells").alias("ranking"))
 
 
 def line_window_top_cells(strict: DataFrame, n: int = 3, places: int = 2, size: str = LINE_CELLS_WINDOW,
                           time_col: str = TIME_COLUMN) -> DataFrame:
-    return line_window_rankings(line_window_cell_counts(strict, places, size, time_col), n)
+    return rank_line_cells(line_window_cell_counts(strict, places, size, time_col), n)
 
 
 def feed_health_counts(classified: DataFrame, size: str = STATS_WINDOW, time_col: str = TIME_COLUMN) -> DataFrame:

@@ -36,12 +36,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.grid import ranking_text
 from fleetlens.operators import windows
 from fleetlens.operators.areas import pings_in_areas
 from fleetlens.operators.cells import HALF_EVEN, HALF_UP, with_cell
 from fleetlens.operators.cleaning import clean_pings, usable_speed
-from fleetlens.operators.ranking import cell_order, top_n_per_group
 from fleetlens.operators.scope import STANDARD_BOX, Box
 from fleetlens.sources.messages import classify_messages, decode_messages, typed_messages
 from fleetlens.streaming.sinks import BatchFolderSink
@@ -188,15 +186,6 @@ def line_stats_query(messages: DataFrame, sink_path: str, checkpoint: str, box:
     return start_foreach_batch(stats, "append", append_handler(sink), checkpoint, trigger), sink
 
 
-def rank_line_cells(counts: DataFrame, n: int = 3) -> DataFrame:
-    """Batch ranking of finalized (window, line, cell) counts into ranking texts."""
-    ranked = top_n_per_group(counts, ["window_start", "bus_line"], cell_order(), n)
-    grouped = ranked.groupBy("window_start", "window_end", "bus_line").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "latitude_rounded", "longitude_rounded", "freq"))).alias("cells")
-    )
-    return grouped.select("window_start", "window_end", "bus_line", ranking_text("cells").alias("ranking"))
-
-
 def line_top_cells_query(messages: DataFrame, sink_path: str, checkpoint: str, n: int = 3,
                          close_after: str = CLOSE_AFTER, size: str = windows.LINE_CELLS_WINDOW,
                          trigger: dict | None = None):
@@ -213,9 +202,9 @@ def line_top_cells_query(messages: DataFrame, sink_path: str, checkpoint: str, n
     counts = agg.where(F.col("freq") > 0).select(
         *windows.flat_window(), "bus_line", "latitude_rounded", "longitude_rounded", "freq"
     )
-    out_schema = rank_line_cells(counts.sparkSession.createDataFrame([], counts.schema), n).schema
+    out_schema = windows.rank_line_cells(counts.sparkSession.createDataFrame([], counts.schema), n).schema
     sink = BatchFolderSink(sink_path, out_schema)
-    handler = closed_window_handler(sink, lambda batch: rank_line_cells(batch, n))
+    handler = closed_window_handler(sink, lambda batch: windows.rank_line_cells(batch, n))
     return start_foreach_batch(counts, "append", handler, checkpoint, trigger), sink
 
 
