@@ -84,6 +84,8 @@ def test_jobs_run_without_python_evaluation(spark):
 def test_grid_ranking_limits_before_shuffle(spark):
     plan = plan_text(pings.top_cells_per_line(spark, FOLDER))
     assert "WindowGroupLimit" in plan
+    assert "WindowGroupLimit" in plan_text(messages.line_window_top_cells(spark, FOLDER))
+    assert "WindowGroupLimit" in plan_text(messages.window_top_cells_per_window(spark, FOLDER))
     assert "TakeOrderedAndProject" in plan_text(pings.top_cells(spark, FOLDER))
 
 
