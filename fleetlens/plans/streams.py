@@ -23,8 +23,8 @@ from fleetlens.plans.messages import (
     WINDOW_SPEED_STATS_SQL,
     WINDOW_TOP_CELLS_PER_WINDOW_SQL,
     WINDOW_TOP_CELLS_SQL,
-    _TYPED_MESSAGES_SQL,
-    _window_start_sql,
+    TYPED_MESSAGES_SQL,
+    window_start_sql,
 )
 from fleetlens.sources.messages import decode_messages, typed_messages
 from fleetlens.sources.tables import read_areas
@@ -46,7 +46,7 @@ STREAM_FEED_HEALTH_SQL = f"SELECT * FROM ({FEED_HEALTH_SQL}) AS s WHERE {_CLOSED
 STREAM_AREAS_WINDOW_STATS_SQL = (
     "SELECT a.area_id, window_start, window_start + INTERVAL 10 SECOND AS window_end, avg(speed) AS mean_speed, "
     "min(speed) AS min_speed, max(speed) AS max_speed, count(speed) AS count_speed FROM ("
-    f"SELECT *, {_window_start_sql(10)} AS window_start FROM ({_TYPED_MESSAGES_SQL}) AS t WHERE speed <= 120) AS p "
+    f"SELECT *, {window_start_sql(10)} AS window_start FROM ({TYPED_MESSAGES_SQL}) AS t WHERE speed <= 120) AS p "
     "JOIN (SELECT * FROM areas WHERE min_lon IS NOT NULL AND max_lon IS NOT NULL AND min_lat IS NOT NULL "
     "AND max_lat IS NOT NULL AND min_lon < max_lon AND min_lat < max_lat) AS a "
     "ON p.longitude > a.min_lon AND p.longitude < a.max_lon AND p.latitude > a.min_lat AND p.latitude < a.max_lat "
