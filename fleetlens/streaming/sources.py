@@ -25,8 +25,13 @@ def message_file_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                         starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Stream a Kafka topic with the column names used here (needs the Kafka connector)."""
+                         starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
+                         min_partitions: int | None = None) -> DataFrame:
+    """Stream a Kafka topic with the column names used here (needs the Kafka connector).
+
+    ``max_offsets_per_trigger`` bounds a micro-batch; ``min_partitions`` splits
+    the offset ranges of a topic with few partitions over more tasks.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -35,6 +40,8 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", int(min_partitions))
     return reader.load().select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("msg_partition"),
