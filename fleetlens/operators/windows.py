@@ -2,8 +2,10 @@
 
 Windows are ``[start, start + size)`` with starts at multiples of ``size``
 since the epoch, on ``arrival_time`` (the record time of the message bus),
-never on GPS time.  Every function works on a batch table and on a streaming
-DataFrame; the streaming monitors in ``fleetlens.streaming`` reuse them.
+never on GPS time.  The windowed aggregations work on batch tables and on
+streaming DataFrames alike; the rankings run on batches, which is how the
+streaming monitors in ``fleetlens.streaming`` use them, inside
+``foreachBatch`` on the counts of closed windows.
 """
 
 from __future__ import annotations
