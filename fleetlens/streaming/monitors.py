@@ -87,12 +87,17 @@ def upsert_handler(sink: BatchFolderSink, keys: list[str], compact_every: int =
 
 
 def area_stats_query(typed: DataFrame, sink_path: str, checkpoint: str, box: Box = STANDARD_BOX,
-                     size: str = windows.STATS_WINDOW, trigger: dict | None = None) -> tuple[StreamingQuery, BatchFolderSink]:
+                     size: str = windows.STATS_WINDOW, trigger: dict | None = None,
+                     allowed_lateness: str | None = None) -> tuple[StreamingQuery, BatchFolderSink]:
     """Running speed statistics in ``box`` per window, upserted by ``window_start``.
 
-    No watermark: a late record still updates its window.  The state holds one
-    row per window, so it grows by 8,640 small rows a day.
+    By default there is no watermark: a late record still updates its window,
+    and the state grows by one small row per window (8,640 a day).  A long-
+    running monitor that trusts the feed's lateness bound passes
+    ``allowed_lateness`` so windows older than that leave the state.
     """
+    if allowed_lateness:
+        typed = typed.withWatermark(TIME_COLUMN, allowed_lateness)
     stats = windows.window_speed_stats(typed, box, size)
     sink = BatchFolderSink(sink_path, stats.schema)
     handler = upsert_handler(sink, AREA_WINDOW_KEYS)
@@ -116,7 +121,11 @@ def areas_window_stats(typed: DataFrame, areas: DataFrame, size: str = windows.S
 
 
 def areas_stats_query(typed: DataFrame, areas: DataFrame, sink_path: str, checkpoint: str,
-                      size: str = windows.STATS_WINDOW, trigger: dict | None = None):
+                      size: str = windows.STATS_WINDOW, trigger: dict | None = None,
+                      allowed_lateness: str | None = None):
+    """Running statistics per valid area and window, upserted by (area, window); see ``area_stats_query``."""
+    if allowed_lateness:
+        typed = typed.withWatermark(TIME_COLUMN, allowed_lateness)
     stats = areas_window_stats(typed, areas, size)
     sink = BatchFolderSink(sink_path, stats.schema)
     handler = upsert_handler(sink, AREAS_WINDOW_KEYS)

@@ -183,3 +183,14 @@ def test_late_record_within_lateness_still_counts(spark, tmp_dir):
     query.awaitTermination()
     got = sorted((r.window_start.minute, r.max_speed) for r in sink.read_all(spark).collect())
     assert got == [(1, 30.0), (20, 10.0)]
+
+
+def test_area_stats_with_lateness_bound_equal_batch(spark, table, tmp_dir):
+    src = f"{tmp_dir}/source"
+    write_parts(table, src, range(PARTS))
+    query, sink = monitors.area_stats_query(
+        typed(stream(spark, src)), f"{tmp_dir}/sink", f"{tmp_dir}/ck", allowed_lateness="30 minutes"
+    )
+    query.awaitTermination()
+    got = sink.read_latest_per_key(spark, monitors.AREA_WINDOW_KEYS).collect()
+    assert close_rows(got, windows.window_speed_stats(typed(table)).collect())
