@@ -95,14 +95,24 @@ class CongestionModel:
 
 
 def fit_congestion_models(train: DataFrame, kinds=MODELS, include_speed: bool = False,
-                          time_feature: str = TIME_SECONDS) -> dict:
-    """Fit the preparation once on the train rows, then each requested classifier on it."""
+                          time_feature: str = TIME_SECONDS, reg_param: float = 0.3,
+                          elastic_net_param: float = 0.8) -> dict:
+    """Fit the preparation once on the train rows, then each requested classifier on it.
+
+    ``reg_param`` and ``elastic_net_param`` set the logistic penalty; the
+    defaults are strong enough to zero every coefficient on weak features,
+    which gives a model that always predicts 0.
+    """
     kinds = list(kinds)
     prep = preparation(kinds, include_speed, time_feature).fit(train)
     prepared = _prepared(prep, train, kinds)
-    return {kind: CongestionModel(kind, prep, classifier(kind).fit(prepared)) for kind in kinds}
+    return {
+        kind: CongestionModel(kind, prep, classifier(kind, reg_param, elastic_net_param).fit(prepared))
+        for kind in kinds
+    }
 
 
 def fit_congestion_model(train: DataFrame, kind: str, include_speed: bool = False,
-                         time_feature: str = TIME_SECONDS) -> CongestionModel:
-    return fit_congestion_models(train, [kind], include_speed, time_feature)[kind]
+                         time_feature: str = TIME_SECONDS, reg_param: float = 0.3,
+                         elastic_net_param: float = 0.8) -> CongestionModel:
+    return fit_congestion_models(train, [kind], include_speed, time_feature, reg_param, elastic_net_param)[kind]

@@ -133,3 +133,11 @@ def test_tree_beats_majority_share_and_regression_laws_hold(spark):
     assert test.accuracy >= majority - 0.02
     for r in models.speed_model_training(spark, FOLDER).collect():
         assert r.rmse >= r.mae >= 0 and r.r2 <= 1
+
+
+def test_weaker_penalty_and_speed_feature_let_logistic_find_congestion(spark):
+    rows = models.labelled_rows(spark, FOLDER)
+    train = rows.where(F.col("split") == "train")
+    model = cg.fit_congestion_model(train, cg.LOGISTIC, include_speed=True, reg_param=0.0)
+    quality = {r.split: r for r in binary_quality(model.transform(rows)).collect()}
+    assert quality["test"].f1_label1 > 0
