@@ -35,10 +35,10 @@ def flat_window() -> list[Column]:
 
 
 def window_speed_stats(typed: DataFrame, box: Box = STANDARD_BOX, size: str = STATS_WINDOW,
-                       time_col: str = TIME_COLUMN) -> DataFrame:
-    """Mean, min, max and count of clean speeds inside ``box`` per tumbling window."""
+                       time_col: str = TIME_COLUMN, slide: str | None = None) -> DataFrame:
+    """Mean, min, max and count of clean speeds inside ``box`` per window (tumbling unless ``slide``)."""
     scoped = clean_pings(within_box(typed, box))
-    agg = scoped.groupBy(time_window(size, time_col)).agg(
+    agg = scoped.groupBy(time_window(size, time_col, slide)).agg(
         F.avg("speed").alias("mean_speed"),
         F.min("speed").alias("min_speed"),
         F.max("speed").alias("max_speed"),
@@ -48,10 +48,10 @@ def window_speed_stats(typed: DataFrame, box: Box = STANDARD_BOX, size: str = ST
 
 
 def window_cell_counts(typed: DataFrame, places: int = 3, size: str = STATS_WINDOW,
-                       time_col: str = TIME_COLUMN) -> DataFrame:
+                       time_col: str = TIME_COLUMN, slide: str | None = None) -> DataFrame:
     """Clean pings per window and three-decimal cell; freq counts non-null latitudes."""
     cells = with_cell(clean_pings(typed), places, HALF_UP)
-    agg = cells.groupBy(time_window(size, time_col), "latitude_rounded", "longitude_rounded").agg(
+    agg = cells.groupBy(time_window(size, time_col, slide), "latitude_rounded", "longitude_rounded").agg(
         F.count("latitude").alias("freq")
     )
     return agg.select(*flat_window(), "latitude_rounded", "longitude_rounded", "freq")
@@ -70,9 +70,9 @@ def window_top_cells_per_window(counts: DataFrame, n: int = 5) -> DataFrame:
 
 
 def line_window_stats(strict: DataFrame, box: Box = STANDARD_BOX, size: str = STATS_WINDOW,
-                      time_col: str = TIME_COLUMN) -> DataFrame:
+                      time_col: str = TIME_COLUMN, slide: str | None = None) -> DataFrame:
     """Min, max, mean and count of speed per line and window inside ``box``; no speed limit."""
-    agg = within_box(strict, box).groupBy(time_window(size, time_col), "bus_line").agg(
+    agg = within_box(strict, box).groupBy(time_window(size, time_col, slide), "bus_line").agg(
         F.min("speed").alias("min_speed"),
         F.max("speed").alias("max_speed"),
         F.avg("speed").alias("mean_speed"),
@@ -82,10 +82,12 @@ def line_window_stats(strict: DataFrame, box: Box = STANDARD_BOX, size: str = ST
 
 
 def line_window_cell_counts(strict: DataFrame, places: int = 2, size: str = LINE_CELLS_WINDOW,
-                            time_col: str = TIME_COLUMN) -> DataFrame:
+                            time_col: str = TIME_COLUMN, slide: str | None = None) -> DataFrame:
     """Pings (not vehicles) per window, line and two-decimal half-even cell."""
     cells = with_cell(strict, places, HALF_EVEN)
-    agg = cells.groupBy(time_window(size, time_col), "bus_line", "latitude_rounded", "longitude_rounded").agg(
+    agg = cells.groupBy(
+        time_window(size, time_col, slide), "bus_line", "latitude_rounded", "longitude_rounded"
+    ).agg(
         F.count(F.lit(1)).alias("freq")
     )
     return agg.select(*flat_window(), "bus_line", "latitude_rounded", "longitude_rounded", "freq")

@@ -330,3 +330,11 @@ def test_distinct_estimates_exact_when_small_and_close_when_large(spark):
     for n, est in checks.items():
         for value in est.values():
             assert value == n if n < 100 else abs(value - n) <= 0.1 * n
+
+
+def test_sliding_windows_count_each_ping_in_every_window_it_falls_in(spark):
+    bodies = [(0, body()), (4000, body()), (12000, body())]
+    typed = msg.typed_messages(msg.decode_messages(_messages(spark, bodies)))
+    tumbling = windows.window_speed_stats(typed).agg(F.sum("count_speed")).first()[0]
+    sliding = windows.window_speed_stats(typed, slide="5 seconds").agg(F.sum("count_speed")).first()[0]
+    assert tumbling == 3 and sliding == 6
