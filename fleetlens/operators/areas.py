@@ -20,7 +20,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.stats import speed_stat_columns
+from fleetlens.operators.stats import exact_mean, speed_stat_columns
 
 log = logging.getLogger(__name__)
 
@@ -118,5 +118,5 @@ def area_line_mean_speed(pings: DataFrame, areas: DataFrame, broadcast_limit: in
     """Per valid area and line with pings inside it: count and unweighted mean speed."""
     inside = pings_in_areas(pings, areas, broadcast_limit)
     return inside.groupBy("area_id", "bus_line").agg(
-        F.count(F.lit(1)).alias("pings"), F.avg("speed").alias("mean_speed")
+        F.count(F.lit(1)).alias("pings"), exact_mean("speed").alias("mean_speed")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.timekeys import seconds_of_day
+from fleetlens.operators.stats import exact_mean
 
 # A theta sketch of 2^10 entries is exact for up to 1,024 distinct values;
 # switch to HyperLogLog++ well before that.
@@ -85,7 +86,7 @@ def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
         x = F.col(c).cast("double")
         aggs += [
             F.count(x).alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
+            exact_mean(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__stddev"),
             F.min(x).alias(f"{c}__min"),
             F.max(x).alias(f"{c}__max"),

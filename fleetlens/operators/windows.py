@@ -18,6 +18,7 @@ from fleetlens.operators.cells import HALF_EVEN, HALF_UP, with_cell
 from fleetlens.operators.cleaning import clean_pings
 from fleetlens.operators.ranking import cell_order, top_n, top_n_per_group
 from fleetlens.operators.scope import STANDARD_BOX, Box, within_box
+from fleetlens.operators.stats import exact_mean
 
 STATS_WINDOW = "10 seconds"
 LINE_CELLS_WINDOW = "30 seconds"
@@ -39,7 +40,7 @@ def window_speed_stats(typed: DataFrame, box: Box = STANDARD_BOX, size: str = ST
     """Mean, min, max and count of clean speeds inside ``box`` per window (tumbling unless ``slide``)."""
     scoped = clean_pings(within_box(typed, box))
     agg = scoped.groupBy(time_window(size, time_col, slide)).agg(
-        F.avg("speed").alias("mean_speed"),
+        exact_mean("speed").alias("mean_speed"),
         F.min("speed").alias("min_speed"),
         F.max("speed").alias("max_speed"),
         F.count("speed").alias("count_speed"),
@@ -75,7 +76,7 @@ def line_window_stats(strict: DataFrame, box: Box = STANDARD_BOX, size: str = ST
     agg = within_box(strict, box).groupBy(time_window(size, time_col, slide), "bus_line").agg(
         F.min("speed").alias("min_speed"),
         F.max("speed").alias("max_speed"),
-        F.avg("speed").alias("mean_speed"),
+        exact_mean("speed").alias("mean_speed"),
         F.count(F.lit(1)).alias("count"),
     )
     return agg.select(*flat_window(), "bus_line", "min_speed", "max_speed", "mean_speed", "count")

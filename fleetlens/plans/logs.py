@@ -58,9 +58,9 @@ def report_sql(scope_where: str, row_sections) -> str:
     scope = f"(SELECT bus_line, event_time, speed FROM ({_CLEAN_LOG_PINGS_SQL}) AS c WHERE {scope_where})"
     parts = [
         "SELECT 'stats' AS section, CAST(NULL AS VARCHAR) AS bus_line, CAST(NULL AS TIMESTAMP) AS event_time, "
-        "CAST(NULL AS DOUBLE) AS speed, avg(speed) AS mean_speed, var_samp(speed) AS variance_speed, "
+        "CAST(NULL AS DOUBLE) AS speed, avg(CAST(speed AS DECIMAL(38, 6))) AS mean_speed, var_samp(speed) AS variance_speed, "
         f"stddev_samp(speed) AS stddev_speed, min(speed) AS min_speed, max(speed) AS max_speed FROM {scope} AS s",
-        "SELECT 'line_mean', bus_line, NULL, NULL, avg(speed), NULL, NULL, NULL, NULL "
+        "SELECT 'line_mean', bus_line, NULL, NULL, avg(CAST(speed AS DECIMAL(38, 6))), NULL, NULL, NULL, NULL "
         f"FROM {scope} AS s GROUP BY bus_line",
     ]
     for name, op, threshold in row_sections:

@@ -44,7 +44,7 @@ STREAM_LINE_TOP_CELLS_SQL = f"SELECT * FROM ({LINE_WINDOW_TOP_CELLS_SQL}) AS s W
 STREAM_WINDOW_TOP_CELLS_CLOSED_SQL = f"SELECT * FROM ({WINDOW_TOP_CELLS_PER_WINDOW_SQL}) AS s WHERE {_CLOSED_SQL}"
 STREAM_FEED_HEALTH_SQL = f"SELECT * FROM ({FEED_HEALTH_SQL}) AS s WHERE {_CLOSED_SQL}"
 STREAM_AREAS_WINDOW_STATS_SQL = (
-    "SELECT a.area_id, window_start, window_start + INTERVAL 10 SECOND AS window_end, avg(speed) AS mean_speed, "
+    "SELECT a.area_id, window_start, window_start + INTERVAL 10 SECOND AS window_end, avg(CAST(speed AS DECIMAL(38, 6))) AS mean_speed, "
     "min(speed) AS min_speed, max(speed) AS max_speed, count(speed) AS count_speed FROM ("
     f"SELECT *, {window_start_sql(10)} AS window_start FROM ({TYPED_MESSAGES_SQL}) AS t WHERE speed <= 120) AS p "
     "JOIN (SELECT * FROM areas WHERE min_lon IS NOT NULL AND max_lon IS NOT NULL AND min_lat IS NOT NULL "

@@ -41,6 +41,7 @@ from fleetlens.operators.areas import pings_in_areas
 from fleetlens.operators.cells import HALF_EVEN, HALF_UP, with_cell
 from fleetlens.operators.cleaning import clean_pings, usable_speed
 from fleetlens.operators.scope import STANDARD_BOX, Box
+from fleetlens.operators.stats import exact_mean
 from fleetlens.sources.messages import classify_messages, decode_messages, typed_messages
 from fleetlens.streaming.sinks import BatchFolderSink
 
@@ -112,7 +113,7 @@ def areas_window_stats(typed: DataFrame, areas: DataFrame, size: str = windows.S
     """
     joined = pings_in_areas(clean_pings(typed), areas)
     agg = joined.groupBy("area_id", windows.time_window(size)).agg(
-        F.avg("speed").alias("mean_speed"),
+        exact_mean("speed").alias("mean_speed"),
         F.min("speed").alias("min_speed"),
         F.max("speed").alias("max_speed"),
         F.count("speed").alias("count_speed"),
@@ -185,7 +186,7 @@ def line_stats_query(messages: DataFrame, sink_path: str, checkpoint: str, box:
     ).agg(
         F.min(speed).alias("min_speed"),
         F.max(speed).alias("max_speed"),
-        F.avg(speed).alias("mean_speed"),
+        exact_mean(speed).alias("mean_speed"),
         F.count_if(scope).alias("count"),
     )
     stats = agg.where(F.col("count") > 0).select(
