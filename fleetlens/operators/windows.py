@@ -35,6 +35,14 @@ def flat_window() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
+def flatten_window(df: DataFrame, column: str = "window") -> DataFrame:
+    """Replace a window struct column by ``window_start`` and ``window_end`` in front."""
+    rest = [c for c in df.columns if c != column]
+    return df.select(
+        F.col(f"{column}.start").alias("window_start"), F.col(f"{column}.end").alias("window_end"), *rest
+    )
+
+
 def window_speed_stats(typed: DataFrame, box: Box = STANDARD_BOX, size: str = STATS_WINDOW,
                        time_col: str = TIME_COLUMN, slide: str | None = None) -> DataFrame:
     """Mean, min, max and count of clean speeds inside ``box`` per window (tumbling unless ``slide``)."""

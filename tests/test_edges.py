@@ -338,3 +338,11 @@ def test_sliding_windows_count_each_ping_in_every_window_it_falls_in(spark):
     tumbling = windows.window_speed_stats(typed).agg(F.sum("count_speed")).first()[0]
     sliding = windows.window_speed_stats(typed, slide="5 seconds").agg(F.sum("count_speed")).first()[0]
     assert tumbling == 3 and sliding == 6
+
+
+def test_flatten_window(spark):
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 15, 0, 0, 1), 1.0)], "t timestamp, v double")
+    agg = df.groupBy(F.window("t", "10 seconds")).agg(F.sum("v").alias("v"))
+    flat = windows.flatten_window(agg)
+    assert flat.columns == ["window_start", "window_end", "v"]
+    assert flat.first().window_end - flat.first().window_start == dt.timedelta(seconds=10)
