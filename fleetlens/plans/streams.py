@@ -163,6 +163,8 @@ def run_monitors(spark: SparkSession, messages: DataFrame, base: str, trigger: d
     Returns both queries and sinks; the caller waits with ``await_monitors``.
     """
     typed = typed_messages(decode_messages(messages))
+    # Forget queries that ended earlier in this session, so waiting sees only these two.
+    spark.streams.resetTerminated()
     stats = monitors.area_stats_query(typed, f"{base}/area_stats", f"{base}/checkpoints/area_stats", trigger=trigger)
     cells = monitors.top_cells_query(typed, f"{base}/top_cells", f"{base}/checkpoints/top_cells", trigger=trigger)
     return {"area_window_stats": stats, "top_cells": cells}
