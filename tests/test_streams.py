@@ -194,3 +194,24 @@ def test_area_stats_with_lateness_bound_equal_batch(spark, table, tmp_dir):
     query.awaitTermination()
     got = sink.read_latest_per_key(spark, monitors.AREA_WINDOW_KEYS).collect()
     assert close_rows(got, windows.window_speed_stats(typed(table)).collect())
+
+
+def test_scoring_and_validation_resume_without_loss_or_duplicates(spark, table, tmp_dir):
+    from fleetlens.plans import models
+    from fleetlens.streaming.scoring import score_messages, scoring_query
+
+    model = models.speed_model(spark, FOLDER)
+    src = f"{tmp_dir}/source"
+    for parts in (range(0, 2), range(2, PARTS)):
+        write_parts(table, src, parts)
+        q1, scored = scoring_query(model, stream(spark, src), f"{tmp_dir}/scored", f"{tmp_dir}/ck1")
+        q1.awaitTermination()
+        q2, valid, rejected = validation_query(
+            stream(spark, src), f"{tmp_dir}/valid", f"{tmp_dir}/rejected", f"{tmp_dir}/ck2"
+        )
+        q2.awaitTermination()
+    got = scored.read_all(spark)
+    assert got.count() == got.select("msg_offset").distinct().count()
+    assert got.count() == score_messages(model, table).count()
+    offsets = valid.read_all(spark).select("msg_offset").unionByName(rejected.read_all(spark).select("msg_offset"))
+    assert offsets.count() == offsets.distinct().count() == table.count()
