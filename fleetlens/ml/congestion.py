@@ -9,14 +9,13 @@ rows' extremes and clamped to [0, 1] for unseen rows.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.ml.features import TIME_SECONDS, feature_names, indexer, scaler
+from fleetlens.ml.features import TIME_SECONDS, IndexedModel, feature_names, fit_indexed, scaler
 
 LOGISTIC = "logistic"
 BAYES = "bayes"
@@ -29,17 +28,17 @@ def _assembler(include_speed: bool, time_feature: str) -> VectorAssembler:
     return VectorAssembler(inputCols=names, outputCol="features", handleInvalid="skip")
 
 
-def preparation(kinds, include_speed: bool = False, time_feature: str = TIME_SECONDS) -> Pipeline:
-    """Indexes and assembly, plus the scalers the requested classifiers need."""
+def preparation(kinds, include_speed: bool = False, time_feature: str = TIME_SECONDS) -> list:
+    """Assembly plus the scalers the requested classifiers need (after the indexes)."""
     unknown = set(kinds) - set(MODELS)
     if unknown:
         raise ValueError(f"unknown classifiers {sorted(unknown)}; expected some of {MODELS}")
-    stages = [indexer(time_feature), _assembler(include_speed, time_feature)]
+    stages = [_assembler(include_speed, time_feature)]
     if LOGISTIC in kinds or TREE in kinds:
         stages.append(scaler())
     if BAYES in kinds:
         stages.append(MinMaxScaler(inputCol="features", outputCol="minmax_features"))
-    return Pipeline(stages=stages)
+    return stages
 
 
 def classifier(kind: str, reg_param: float = 0.3, elastic_net_param: float = 0.8):
@@ -63,7 +62,7 @@ def clamp_unit(df: DataFrame, source: str = "minmax_features", target: str = "un
     return df.withColumn(target, array_to_vector(clamped))
 
 
-def _prepared(prep: PipelineModel, rows: DataFrame, kinds) -> DataFrame:
+def _prepared(prep: IndexedModel, rows: DataFrame, kinds) -> DataFrame:
     out = prep.transform(rows)
     return clamp_unit(out) if BAYES in kinds else out
 
@@ -71,7 +70,7 @@ def _prepared(prep: PipelineModel, rows: DataFrame, kinds) -> DataFrame:
 class CongestionModel:
     """A fitted classifier with the feature preparation it was trained on."""
 
-    def __init__(self, kind: str, prep: PipelineModel, model):
+    def __init__(self, kind: str, prep: IndexedModel, model):
         self.kind, self.prep, self.model = kind, prep, model
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -79,11 +78,11 @@ class CongestionModel:
         return out.withColumn("prediction", F.col("prediction").cast("int"))
 
     def save(self, path: str) -> None:
-        self.prep.write().save(f"{path}/preparation")
+        self.prep.save(f"{path}/preparation")
         self.model.write().save(f"{path}/model")
 
     @classmethod
-    def load(cls, kind: str, path: str) -> "CongestionModel":
+    def load(cls, spark, kind: str, path: str) -> "CongestionModel":
         from pyspark.ml.classification import (
             DecisionTreeClassificationModel,
             LogisticRegressionModel,
@@ -91,7 +90,7 @@ class CongestionModel:
         )
 
         loader = {LOGISTIC: LogisticRegressionModel, BAYES: NaiveBayesModel, TREE: DecisionTreeClassificationModel}
-        return cls(kind, PipelineModel.load(f"{path}/preparation"), loader[kind].load(f"{path}/model"))
+        return cls(kind, IndexedModel.load(spark, f"{path}/preparation"), loader[kind].load(f"{path}/model"))
 
 
 def fit_congestion_models(train: DataFrame, kinds=MODELS, include_speed: bool = False,
@@ -104,7 +103,7 @@ def fit_congestion_models(train: DataFrame, kinds=MODELS, include_speed: bool =
     which gives a model that always predicts 0.
     """
     kinds = list(kinds)
-    prep = preparation(kinds, include_speed, time_feature).fit(train)
+    prep = fit_indexed(train, preparation(kinds, include_speed, time_feature), time_feature)
     prepared = _prepared(prep, train, kinds)
     return {
         kind: CongestionModel(kind, prep, classifier(kind, reg_param, elastic_net_param).fit(prepared))

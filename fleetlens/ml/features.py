@@ -7,19 +7,25 @@
 * Features, in order: latitude, longitude, time of day (seconds since
   midnight by default, or a frequency index of the per-second text key),
   vehicle index and line index.  Indexes rank values by frequency in the
-  training rows (most frequent 0, ties by text); unseen or null values take
-  the next free index, so scoring never stops on a new vehicle.
+  training rows (most frequent 0, ties by code point); unseen or null values
+  take the next free index, so scoring never stops on a new vehicle.
+
+The index is a table, not a dictionary on the driver: it is ranked with a
+distributed sort (``dense_index``), saved beside the fitted stages, and
+attached to rows by a join that Spark broadcasts when its size allows and
+shuffles otherwise, so the number of vehicles may grow without bound.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timekeys import congestion_flag, seconds_of_day, time_key
 from fleetlens.operators.cleaning import complete_pings
+from fleetlens.operators.ranking import dense_index
 from fleetlens.schema import PING_COLUMNS, RAW_COLUMNS
 
 SPLIT_SEED = 42
@@ -67,14 +73,70 @@ def feature_names(time_feature: str = TIME_SECONDS) -> list[str]:
     return ["latitude", "longitude", time_col, "bus_index", "line_index"]
 
 
-def indexer(time_feature: str = TIME_SECONDS) -> StringIndexer:
-    inputs, outputs = list(CATEGORY_COLUMNS), list(CATEGORY_COLUMNS.values())
+def category_columns(time_feature: str = TIME_SECONDS) -> dict:
+    """Categorical input columns and the index columns they become."""
+    columns = dict(CATEGORY_COLUMNS)
     if time_feature == TIME_INDEXED:
-        inputs.append("time_key")
-        outputs.append("time_index")
-    return StringIndexer(
-        inputCols=inputs, outputCols=outputs, handleInvalid="keep", stringOrderType="frequencyDesc"
+        columns["time_key"] = "time_index"
+    return columns
+
+
+def category_table(train: DataFrame, columns=tuple(CATEGORY_COLUMNS)) -> DataFrame:
+    """Per feature, each distinct non-null value with its train frequency and its index."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns])
+    counts = (
+        train.select(F.inline(pairs))
+        .where(F.col("value").isNotNull())
+        .groupBy("feature", "value")
+        .agg(F.count(F.lit(1)).alias("frequency"))
     )
+    return dense_index(counts, "feature", [F.col("frequency").desc(), F.col("value").asc()])
+
+
+class IndexedModel:
+    """Category indexes attached by a join, followed by fitted pipeline stages."""
+
+    def __init__(self, indexes: DataFrame, sizes: dict, columns: dict, pipeline: PipelineModel):
+        self.indexes, self.sizes, self.columns, self.pipeline = indexes, sizes, columns, pipeline
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add one index column per category; absent values get the next free index."""
+        for column, out in self.columns.items():
+            key = f"_key_{column}"
+            table = self.indexes.where(F.col("feature") == column).select(
+                F.col("value").alias(key), F.col("idx").alias(out)
+            )
+            rows = rows.join(table, rows[column].cast("string") == table[key], "left").drop(key)
+            rows = rows.withColumn(out, F.coalesce(F.col(out), F.lit(float(self.sizes.get(column, 0)))))
+        return rows
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.transform(self.attach(rows))
+
+    def save(self, path: str) -> None:
+        spark = self.indexes.sparkSession
+        self.indexes.select("feature", "value", "frequency", "idx").write.parquet(f"{path}/indexes")
+        meta = [(c, out, int(self.sizes.get(c, 0))) for c, out in self.columns.items()]
+        spark.createDataFrame(meta, "feature string, output string, size bigint").coalesce(1).write.json(f"{path}/categories")
+        self.pipeline.write().save(f"{path}/pipeline")
+
+    @classmethod
+    def load(cls, spark, path: str) -> "IndexedModel":
+        meta = spark.read.schema("feature string, output string, size bigint").json(f"{path}/categories").collect()
+        columns = {r.feature: r.output for r in meta}
+        sizes = {r.feature: r.size for r in meta}
+        indexes = spark.read.parquet(f"{path}/indexes")
+        return cls(indexes, sizes, columns, PipelineModel.load(f"{path}/pipeline"))
+
+
+def fit_indexed(train: DataFrame, stages: list, time_feature: str = TIME_SECONDS) -> IndexedModel:
+    """Rank categories on the train rows, attach them, and fit ``stages`` on the result."""
+    columns = category_columns(time_feature)
+    table = category_table(train, tuple(columns)).checkpoint(eager=True)
+    sizes = {r.feature: r["count"] for r in table.groupBy("feature").count().collect()}
+    shell = IndexedModel(table, sizes, columns, None)
+    pipeline = Pipeline(stages=stages).fit(shell.attach(train))
+    return IndexedModel(table, sizes, columns, pipeline)
 
 
 def assembler(time_feature: str = TIME_SECONDS) -> VectorAssembler:
@@ -87,11 +149,11 @@ def scaler() -> StandardScaler:
 
 
 def feature_stages(time_feature: str = TIME_SECONDS, scaled: bool = True) -> list:
-    stages = [indexer(time_feature), assembler(time_feature)]
+    stages = [assembler(time_feature)]
     if scaled:
         stages.append(scaler())
     return stages
 
 
-def fit_features(train: DataFrame, time_feature: str = TIME_SECONDS, scaled: bool = True):
-    return Pipeline(stages=feature_stages(time_feature, scaled)).fit(train)
+def fit_features(train: DataFrame, time_feature: str = TIME_SECONDS, scaled: bool = True) -> IndexedModel:
+    return fit_indexed(train, feature_stages(time_feature, scaled), time_feature)

@@ -1,8 +1,9 @@
 """Speed regression: an elastic-net linear model on the five scaled features.
 
-The indexes, the scaler and the regression form one ``PipelineModel`` that is
-saved as a single versioned artifact; batch tables and streams are scored by
-loading it and calling ``transform``, with no state and no Python UDF.
+The category indexes, the scaler and the regression are saved together as one
+versioned artifact; batch tables and streams are scored by loading it and
+calling ``transform`` (a join for the indexes, then the fitted stages), with no
+state and no Python UDF.
 A plain least-squares fit of speed on time of day serves as a baseline.
 """
 
@@ -10,12 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.ml.features import TIME_SECONDS, feature_stages, with_time_features
+from fleetlens.ml.features import TIME_SECONDS, IndexedModel, feature_stages, fit_indexed, with_time_features
 from fleetlens.ml.metrics import regression_metrics
 from fleetlens.ml.store import latest_version, save_version
 from fleetlens.operators.cleaning import region_pings
@@ -39,7 +39,8 @@ def scorable_pings(typed: DataFrame) -> DataFrame:
     return with_time_features(kept)
 
 
-def speed_pipeline(settings: SpeedModelSettings = SpeedModelSettings()) -> Pipeline:
+def speed_stages(settings: SpeedModelSettings = SpeedModelSettings()) -> list:
+    """Assembler, scaler and the regression, fitted after the category indexes are attached."""
     regression = LinearRegression(
         featuresCol="scaled_features",
         labelCol="speed",
@@ -50,23 +51,24 @@ def speed_pipeline(settings: SpeedModelSettings = SpeedModelSettings()) -> Pipel
         standardization=False,
         fitIntercept=True,
     )
-    return Pipeline(stages=feature_stages(settings.time_feature) + [regression])
+    return feature_stages(settings.time_feature) + [regression]
 
 
-def fit_speed_model(train: DataFrame, settings: SpeedModelSettings = SpeedModelSettings()) -> PipelineModel:
-    return speed_pipeline(settings).fit(train)
+def fit_speed_model(train: DataFrame, settings: SpeedModelSettings = SpeedModelSettings()) -> IndexedModel:
+    """Indexes, scaling and regression, every stage fitted on ``train`` only."""
+    return fit_indexed(train, speed_stages(settings), settings.time_feature)
 
 
-def save_speed_model(spark: SparkSession, model: PipelineModel, model_dir: str) -> str:
-    return save_version(spark, model_dir, lambda path: model.write().save(path))
+def save_speed_model(spark: SparkSession, model: IndexedModel, model_dir: str) -> str:
+    return save_version(spark, model_dir, model.save)
 
 
-def load_speed_model(spark: SparkSession, model_dir: str) -> PipelineModel | None:
+def load_speed_model(spark: SparkSession, model_dir: str) -> IndexedModel | None:
     path = latest_version(spark, model_dir)
-    return None if path is None else PipelineModel.load(path)
+    return None if path is None else IndexedModel.load(spark, path)
 
 
-def speed_quality(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def speed_quality(model: IndexedModel, rows: DataFrame) -> DataFrame:
     """RMSE, MAE and R^2 of the model's predictions per split."""
     return regression_metrics(model.transform(rows))
 

@@ -28,3 +28,25 @@ def cell_order(count: str = "freq", lat: str = "latitude_rounded", lon: str = "l
                leading: list[str] = ()) -> list[Column]:
     """Count descending, then the leading columns and the cell ascending, nulls last."""
     return [F.col(count).desc()] + [F.col(c).asc_nulls_last() for c in (*leading, lat, lon)]
+
+
+def dense_index(df: DataFrame, group: str, order: list[Column], index_col: str = "idx") -> DataFrame:
+    """0-based position of each row within its ``group`` under ``order``, computed without one big task.
+
+    The rows are range-partitioned and sorted once; each row's position inside
+    its partition comes from its generated id, and the rows of each group in
+    earlier partitions are counted in a table of one row per partition and
+    group.  The sorted rows are checkpointed so both steps see the same
+    partitions.  Nothing is gathered in one task or on the driver.
+    """
+    ordered = df.orderBy(F.col(group), *order)
+    tagged = ordered.select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    ).checkpoint(eager=True)
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    sizes = tagged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"), F.min(local).alias("_first"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = tagged.join(F.broadcast(offsets), ["_pid", group])
+    position = F.col("_offset") + local - F.col("_first")
+    return joined.withColumn(index_col, position.cast("double")).drop("_pid", "_mid", "_first", "_offset")

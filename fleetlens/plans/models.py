@@ -20,8 +20,8 @@ from fleetlens.ml import congestion as cg
 from fleetlens.ml.features import (
     CATEGORY_COLUMNS,
     TIME_SECONDS,
+    category_table,
     fit_features,
-    indexer,
     with_congestion,
     with_split,
     with_time_features,
@@ -107,21 +107,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle and line indexes by frequency in the train rows, most frequent first."""
-    train = _train(fit_rows(spark, data_dir))
-    model = indexer().fit(train)
-    entries = [
-        (feature, value, float(i))
-        for feature, values in zip(CATEGORY_COLUMNS, model.labelsArray)
-        for i, value in enumerate(values)
-    ]
-    index = spark.createDataFrame(entries, "feature string, value string, idx double")
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in CATEGORY_COLUMNS]
-    )
-    frequency = train.select(F.inline(pairs)).groupBy("feature", "value").agg(
-        F.count(F.lit(1)).alias("frequency")
-    )
-    return index.join(frequency, ["feature", "value"]).select("feature", "value", "frequency", "idx")
+    table = category_table(_train(fit_rows(spark, data_dir)), tuple(CATEGORY_COLUMNS))
+    return table.select("feature", "value", "frequency", "idx")
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, time_feature: str = TIME_SECONDS) -> DataFrame:
@@ -222,7 +209,7 @@ def congestion_model(spark: SparkSession, data_dir: str, kind: str):
     path = latest_version(spark, model_dir(spark, data_dir, f"congestion-{kind}"))
     if path is None:
         return train_congestion_model(spark, data_dir, kind, rows)
-    return cg.CongestionModel.load(kind, path), rows
+    return cg.CongestionModel.load(spark, kind, path), rows
 
 
 def _congestion_quality(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

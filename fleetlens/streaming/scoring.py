@@ -1,8 +1,8 @@
 """Scoring the live feed with the saved speed model, and time-series points.
 
 Each record is scored alone: decode, type, clean, drop rows without a GPS
-time, then the saved ``PipelineModel`` (indexes, assembler, scaler,
-regression) adds ``prediction``.  There is no state, so the stream scales
+time, then the saved model (category indexes joined on, then assembler,
+scaler and regression) adds ``prediction``.  There is no state, so the stream scales
 with its partitions.  Points carry the real vehicle and line as tags and the
 record's own time, so two vehicles in the same second stay two points; they
 are written in whole batches as line-protocol text and as a table.
@@ -11,10 +11,10 @@ are written in whole batches as line-protocol text and as a table.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.ml.features import IndexedModel
 from fleetlens.ml.speed import scorable_pings
 from fleetlens.sources.messages import decode_messages, typed_messages
 from fleetlens.streaming.monitors import start_foreach_batch
@@ -35,7 +35,7 @@ def scorable_messages(messages: DataFrame) -> DataFrame:
     return scorable_pings(typed_messages(decode_messages(messages)))
 
 
-def score_messages(model: PipelineModel, messages: DataFrame) -> DataFrame:
+def score_messages(model: IndexedModel, messages: DataFrame) -> DataFrame:
     """Every usable message with the model's category indexes and predicted speed."""
     return model.transform(scorable_messages(messages))
 
@@ -82,7 +82,7 @@ def line_protocol(points: DataFrame) -> DataFrame:
     return points.select(F.concat_ws(" ", F.concat_ws(",", F.col("measurement"), tags), fields, nanos).alias("value"))
 
 
-def scoring_query(model: PipelineModel, messages: DataFrame, sink_path: str, checkpoint: str,
+def scoring_query(model: IndexedModel, messages: DataFrame, sink_path: str, checkpoint: str,
                   trigger: dict | None = None):
     """Append one scored row per usable message, keyed by offset."""
     scored = score_messages(model, messages).select(*SCORED_COLUMNS)
@@ -101,7 +101,7 @@ def _text_landed(spark, folder: str) -> bool:
         return False
 
 
-def points_query(model: PipelineModel, messages: DataFrame, points_path: str, text_path: str, checkpoint: str,
+def points_query(model: IndexedModel, messages: DataFrame, points_path: str, text_path: str, checkpoint: str,
                  trigger: dict | None = None):
     """Write time-series points per batch: a table of points and their line-protocol text."""
     points = prediction_points(score_messages(model, messages))

@@ -51,7 +51,7 @@ def test_scaled_features_divide_by_train_deviation(spark):
 
 def test_predictions_are_linear_in_scaled_features(spark):
     model = models.speed_model(spark, FOLDER)
-    regression = model.stages[-1]
+    regression = model.pipeline.stages[-1]
     rows = models.fit_rows(spark, FOLDER).where(F.col("split") == "test")
     scored = model.transform(rows).select(vector_to_array("scaled_features").alias("x"), "prediction").collect()
     coef, b = list(regression.coefficients), regression.intercept

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from fleetlens.ml import congestion as cg
-from fleetlens.ml.features import indexer, with_time_features
+from fleetlens.ml.features import CATEGORY_COLUMNS, IndexedModel, category_table, with_time_features
 from fleetlens.ml.metrics import binary_quality, per_label_quality
 from fleetlens.ml.speed import baseline_fit, fit_speed_model, load_speed_model, save_speed_model
 from fleetlens.plans import models
@@ -40,11 +40,15 @@ def test_baseline_with_constant_time_is_null(spark):
 
 
 def test_indexes_by_frequency_and_unseen_take_next_index(spark):
+    # Made-up categories: fitted on b, a, c, c.
     train = spark.createDataFrame([("b", "1"), ("a", "1"), ("c", "1"), ("c", "1")], "bus_id string, bus_line string")
-    model = indexer().fit(train)
-    assert list(model.labelsArray[0]) == ["c", "a", "b"]
-    scored = model.transform(spark.createDataFrame([("z", "9"), (None, None)], "bus_id string, bus_line string"))
-    assert [(r.bus_index, r.line_index) for r in scored.collect()] == [(3.0, 1.0), (3.0, 1.0)]
+    table = category_table(train)
+    ranked = {r.value: r.idx for r in table.where("feature = 'bus_id'").collect()}
+    assert ranked == {"c": 0.0, "a": 1.0, "b": 2.0}
+    model = IndexedModel(table, {"bus_id": 3, "bus_line": 1}, dict(CATEGORY_COLUMNS), None)
+    scored = model.attach(spark.createDataFrame([("z", "9"), (None, None), ("a", "1")], "bus_id string, bus_line string"))
+    got = sorted((r.bus_id or "", r.bus_index, r.line_index) for r in scored.collect())
+    assert got == [("", 3.0, 1.0), ("a", 1.0, 0.0), ("z", 3.0, 1.0)]
 
 
 def test_split_does_not_depend_on_partitioning(spark):
@@ -121,7 +125,7 @@ def test_saved_classifier_predicts_as_before(spark, tmp_dir):
     rows = models.labelled_rows(spark, FOLDER)
     for kind, model in cg.fit_congestion_models(rows.where(F.col("split") == "train")).items():
         model.save(f"{tmp_dir}/{kind}")
-        loaded = cg.CongestionModel.load(kind, f"{tmp_dir}/{kind}")
+        loaded = cg.CongestionModel.load(spark, kind, f"{tmp_dir}/{kind}")
         before = model.transform(rows).select("prediction").collect()
         assert loaded.transform(rows).select("prediction").collect() == before
 
