@@ -132,6 +132,7 @@ class IndexedModel:
 def fit_indexed(train: DataFrame, stages: list, time_feature: str = TIME_SECONDS) -> IndexedModel:
     """Rank categories on the train rows, attach them, and fit ``stages`` on the result."""
     columns = category_columns(time_feature)
+    # Cut the table's lineage: every pass of an iterative fit joins it again.
     table = category_table(train, tuple(columns)).checkpoint(eager=True)
     sizes = {r.feature: r["count"] for r in table.groupBy("feature").count().collect()}
     shell = IndexedModel(table, sizes, columns, None)
