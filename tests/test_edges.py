@@ -346,3 +346,19 @@ def test_flatten_window(spark):
     flat = windows.flatten_window(agg)
     assert flat.columns == ["window_start", "window_end", "v"]
     assert flat.first().window_end - flat.first().window_start == dt.timedelta(seconds=10)
+
+
+def test_grid_rounding_matches_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
+
+    rng = random.Random(11)
+    values = [round(rng.uniform(-43.8, -22.7), rng.choice([3, 4, 5, 6])) for _ in range(3000)]
+    values += [-22.8885, -43.2505, -43.125, -22.885, 0.0, -0.0005]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = df.select("x", snap_half_up("x", 3).alias("up"), snap_half_even("x", 2).alias("even")).collect()
+    for r in got:
+        up = float(Decimal(repr(r.x)).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP))
+        even = float(Decimal(r.x).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
+        assert r.up == up, r.x
+        assert r.even == (0.0 if even == 0 else even), r.x
