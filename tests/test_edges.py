@@ -362,3 +362,31 @@ def test_grid_rounding_matches_decimal_arithmetic(spark):
         even = float(Decimal(r.x).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
         assert r.up == up, r.x
         assert r.even == (0.0 if even == 0 else even), r.x
+
+
+def test_decimal_text_rule_against_python_reference(spark):
+    import math
+    import random
+    import re
+
+    from fleetlens.functions.parsing import DECIMAL_PATTERN, parse_decimal
+
+    rng = random.Random(5)
+    # Made-up numeric text, including forms a plain cast would accept but the rule rejects.
+    texts = ["", " ", "NaN", "nan", "inf", "-Infinity", "1.5d", "0x10", "1e3", "-0.0", ".5", "5.", "+7",
+             "1_000", "12,5", "--1", "1e", "abc", "n/a", " 42 "]
+    for _ in range(2000):
+        sign = rng.choice(["", "-", "+"])
+        whole = str(rng.randint(0, 99999))
+        frac = rng.choice(["", "." + str(rng.randint(0, 999999)).zfill(rng.randint(1, 6))])
+        exp = rng.choice(["", "", "", f"e{rng.randint(-5, 5)}", f"E+{rng.randint(0, 3)}"])
+        texts.append(sign + whole + frac + exp)
+    pattern = re.compile(DECIMAL_PATTERN)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for r in df.select("t", parse_decimal("t").alias("v")).collect():
+        if r.t == "NaN":
+            assert math.isnan(r.v)
+        elif pattern.match(r.t):
+            assert r.v == float(r.t), r.t
+        else:
+            assert r.v is None, r.t
