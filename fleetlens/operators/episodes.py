@@ -103,3 +103,38 @@ def stop_episodes(pings: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> D
         F.min_by(F.col("_first"), F.col("start_time")).alias("_first"),
     )
     return _finish(interior).unionByName(_finish(stitched))
+
+
+GAP_SECONDS = 600
+
+
+def report_gaps(pings: DataFrame, min_gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Silences longer than ``min_gap_seconds`` between consecutive reports of a vehicle.
+
+    Gaps inside a day come from ``lag`` over the vehicle-day's distinct report
+    times; gaps that cross midnight (also over days without any report) come
+    from one summary row per vehicle-day (first and last report), so no window
+    partition grows with the data.
+    """
+    times = (
+        pings.where(F.col("bus_id").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("bus_id", "event_time")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("event_date", F.to_date("event_time"))
+    )
+    day = Window.partitionBy("bus_id", "event_date").orderBy("event_time")
+    within = times.select(
+        "bus_id", F.lag("event_time").over(day).alias("gap_start"), F.col("event_time").alias("gap_end")
+    )
+    days = times.groupBy("bus_id", "event_date").agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last")
+    )
+    by_vehicle = Window.partitionBy("bus_id").orderBy("event_date")
+    across = days.select(
+        "bus_id", F.lag("_last").over(by_vehicle).alias("gap_start"), F.col("_first").alias("gap_end")
+    )
+    gaps = within.unionByName(across).where(F.col("gap_start").isNotNull())
+    length = F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
+    return gaps.select("bus_id", "gap_start", "gap_end", length.alias("gap_seconds")).where(
+        F.col("gap_seconds") > min_gap_seconds
+    )

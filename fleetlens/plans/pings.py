@@ -145,6 +145,13 @@ VEHICLE_STOP_EPISODES_SQL = (
     "CAST(round(CAST(arg_min_null(lon, event_time) AS DECIMAL(18, 6)), 3) AS DOUBLE) AS longitude_rounded "
     f"FROM ({_STOP_ISLANDS_SQL}) AS m WHERE stopped GROUP BY bus_id, episode"
 )
+VEHICLE_REPORT_GAPS_SQL = (
+    "SELECT bus_id, gap_start, gap_end, CAST(epoch(gap_end) - epoch(gap_start) AS BIGINT) AS gap_seconds FROM ("
+    "SELECT bus_id, lag(event_time) OVER (PARTITION BY bus_id ORDER BY event_time) AS gap_start, "
+    "event_time AS gap_end FROM (SELECT DISTINCT bus_id, event_time FROM ("
+    f"{CLEAN_PINGS_SQL}) AS c WHERE bus_id IS NOT NULL AND event_time IS NOT NULL) AS d) AS l "
+    "WHERE gap_start IS NOT NULL AND epoch(gap_end) - epoch(gap_start) > 600"
+)
 # Three-decimal cells, halves away from zero on the decimal text of the coordinate.
 CELL3_LAT_SQL = "CAST(round(CAST(latitude AS DECIMAL(18, 6)), 3) AS DOUBLE)"
 CELL3_LON_SQL = "CAST(round(CAST(longitude AS DECIMAL(18, 6)), 3) AS DOUBLE)"
@@ -373,6 +380,11 @@ def vehicle_stop_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.stop_episodes(cleaning.clean_pings(typed_pings(spark, data_dir)))
 
 
+def vehicle_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of more than ten minutes between a vehicle's consecutive clean reports."""
+    return episodes.report_gaps(cleaning.clean_pings(typed_pings(spark, data_dir)))
+
+
 def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.grid_cells(cleaning.clean_pings(typed_pings(spark, data_dir)), 3, cells.HALF_UP)
 

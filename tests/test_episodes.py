@@ -77,3 +77,17 @@ def test_stop_across_midnight_is_one_episode(spark):
     assert got == brute_force(df.collect())
     assert got[0][1] == base + dt.timedelta(minutes=5) and got[0][2] == base + dt.timedelta(minutes=15)
     assert got[0][4] == 5 and len(got) == 2
+
+
+def test_report_gaps_cross_days_without_reports(spark):
+    from fleetlens.operators.episodes import report_gaps
+
+    # Made-up reports of one vehicle: a 30-minute silence, then three days without reports.
+    t0 = dt.datetime(2025, 3, 1, 8, 0, 0)
+    times = [t0, t0 + dt.timedelta(minutes=5), t0 + dt.timedelta(minutes=35), t0 + dt.timedelta(days=3, hours=1)]
+    rows = [(t, "B1", "1", -22.9, -43.2, 10.0) for t in times] + [(times[1], "B1", "1", -22.9, -43.2, 10.0)]
+    got = sorted((r.gap_start, r.gap_end, r.gap_seconds) for r in report_gaps(spark.createDataFrame(rows, PING_SCHEMA)).collect())
+    assert got == [
+        (times[1], times[2], 1800),
+        (times[2], times[3], int((times[3] - times[2]).total_seconds())),
+    ]
