@@ -215,3 +215,19 @@ def test_scoring_and_validation_resume_without_loss_or_duplicates(spark, table,
     assert got.count() == score_messages(model, table).count()
     offsets = valid.read_all(spark).select("msg_offset").unionByName(rejected.read_all(spark).select("msg_offset"))
     assert offsets.count() == offsets.distinct().count() == table.count()
+
+
+def test_areas_monitor_through_grid_buckets_equals_broadcast(spark, table, tmp_dir):
+    from fleetlens.sources.tables import read_areas
+
+    areas = read_areas(spark, FOLDER)
+    src = f"{tmp_dir}/source"
+    write_parts(table, src, range(PARTS))
+    results = []
+    for limit in (0, 1000):
+        query, sink = monitors.areas_stats_query(
+            typed(stream(spark, src)), areas, f"{tmp_dir}/sink{limit}", f"{tmp_dir}/ck{limit}", broadcast_limit=limit
+        )
+        query.awaitTermination()
+        results.append(sink.read_latest_per_key(spark, monitors.AREAS_WINDOW_KEYS).collect())
+    assert results[0] and close_rows(results[0], results[1])
