@@ -142,3 +142,9 @@ def test_command_line_runs_a_job_into_parquet(spark, tmp_dir):
     assert find_job("line_mean_speed") is pings.line_mean_speed and find_job("typed_pings_x") is None
     assert main(["line_mean_speed", FOLDER, "--output", f"{tmp_dir}/out"]) == 0
     assert spark.read.parquet(f"{tmp_dir}/out").count() == pings.line_mean_speed(spark, FOLDER).count()
+
+
+def test_reports_read_their_input_once(spark):
+    for job in (logs.area_report, logs.period_report, logs.clock_report):
+        plan = plan_text(job(spark, FOLDER))
+        assert "FileScan" not in plan and "Scan ExistingRDD" in plan, job.__name__
