@@ -145,6 +145,6 @@ def test_command_line_runs_a_job_into_parquet(spark, tmp_dir):
 
 
 def test_reports_read_their_input_once(spark):
-    for job in (logs.area_report, logs.period_report, logs.clock_report):
+    for job in (logs.area_report, logs.period_report, logs.clock_report, pings.vehicle_stop_episodes):
         plan = plan_text(job(spark, FOLDER))
         assert "FileScan" not in plan and "Scan ExistingRDD" in plan, job.__name__
