@@ -48,6 +48,18 @@ def read_ping_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*RAW_COLUMNS)
 
 
+def with_event_time(raw: DataFrame, date: str = "ping_date", time: str = "ping_time") -> DataFrame:
+    """Replace the GPS date and time text columns by one ``event_time`` timestamp."""
+    return raw.withColumn("event_time", parse_event_time(date, time)).drop(date, time)
+
+
+def with_measures(raw: DataFrame, columns: tuple[str, ...] = ("latitude", "longitude", "speed")) -> DataFrame:
+    """Read coordinate and speed text as doubles (bad text null, NaN text NaN)."""
+    for c in columns:
+        raw = raw.withColumn(c, parse_decimal(c))
+    return raw
+
+
 def typed_columns() -> list:
     return [
         parse_event_time("ping_date", "ping_time").alias("event_time"),

@@ -390,3 +390,13 @@ def test_decimal_text_rule_against_python_reference(spark):
             assert r.v == float(r.t), r.t
         else:
             assert r.v is None, r.t
+
+
+def test_event_time_and_measure_helpers_match_full_typing(spark):
+    from fleetlens.sources.pings import with_event_time, with_measures
+
+    rows = [ping(), ping(speed="NaN", date="02-30-2025"), ping(lat="abc", bus="B2")]
+    raw = raw_rows(spark, rows)
+    stepwise = with_measures(with_event_time(raw)).select("event_time", "bus_id", "latitude", "longitude", "speed")
+    full = type_pings(raw).select("event_time", "bus_id", "latitude", "longitude", "speed")
+    assert [tuple(map(str, r)) for r in stepwise.collect()] == [tuple(map(str, r)) for r in full.collect()]
