@@ -103,3 +103,16 @@ def test_distinct_estimates_against_exact_counts(spark, folder):
     estimate = {r.column_name: r.distinct_estimate for r in pings.approx_distinct_counts(spark, path).collect()}
     for column, n in exact.items():
         assert estimate[column] == n if n < 100 else abs(estimate[column] - n) <= 0.1 * n
+
+
+def test_indexed_time_feature_uses_the_per_second_key(spark):
+    from fleetlens.ml.features import TIME_INDEXED, category_table
+
+    rows = models.fit_rows(spark, FOLDER)
+    out = models.feature_vectors(spark, FOLDER, time_feature=TIME_INDEXED)
+    table = category_table(rows.where(F.col("split") == "train"), ("time_key",))
+    index = {r.value: r.idx for r in table.collect()}
+    size = float(len(index))
+    for r in out.collect():
+        key = r.event_time.strftime("%m-%d-%Y %H:%M:%S")
+        assert r.features[2] == index.get(key, size)
