@@ -56,7 +56,11 @@ STREAM_AREAS_WINDOW_STATS_SQL = (
 # ---------------------------------------------------------------- jobs
 
 
-def messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+FILES_PER_TRIGGER = 1000
+
+
+def messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """The message table as a stream; a folder of many files is consumed in bounded micro-batches."""
     prepare_session(spark)
     return message_file_stream(spark, table_path(data_dir, "ping_messages"), max_files_per_trigger)
 
