@@ -231,3 +231,21 @@ def test_areas_monitor_through_grid_buckets_equals_broadcast(spark, table, tmp_d
         query.awaitTermination()
         results.append(sink.read_latest_per_key(spark, monitors.AREAS_WINDOW_KEYS).collect())
     assert results[0] and close_rows(results[0], results[1])
+
+
+def test_closed_window_rankings_over_batches_equal_batch(spark, table, tmp_dir):
+    src = f"{tmp_dir}/source"
+    write_parts(table, src, range(PARTS))
+    latest = table.agg(F.max("arrival_time")).first()[0]
+    closed = F.col("window_end") <= F.lit(latest) - F.expr("INTERVAL 30 MINUTES")
+
+    q1, cells = monitors.closed_top_cells_query(stream(spark, src), f"{tmp_dir}/cells", f"{tmp_dir}/ck1")
+    q1.awaitTermination()
+    expected = windows.window_top_cells_per_window(windows.window_cell_counts(typed(table))).where(closed)
+    assert len(q1.recentProgress) >= PARTS
+    assert close_rows(cells.read_all(spark).collect(), expected.collect())
+
+    q2, lines = monitors.line_top_cells_query(stream(spark, src), f"{tmp_dir}/lines", f"{tmp_dir}/ck2")
+    q2.awaitTermination()
+    expected = windows.line_window_top_cells(msg.decode_strict(table)).where(closed)
+    assert close_rows(lines.read_all(spark).collect(), expected.collect())
