@@ -46,3 +46,24 @@ def test_clock_report_with_times_leaving_no_period(spark):
     one_day = pings.where(F.to_date("event_time") == F.lit(first))
     rows = reports.clock_report(one_day, t1="18:00:00", t2="06:00:00").collect()
     assert [r.section for r in rows] == ["stats"] and rows[0].max_speed is None
+
+
+def test_dense_index_equals_row_number_for_any_partitioning(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from fleetlens.operators.ranking import dense_index
+
+    rng = random.Random(5)
+    # Made-up categories with repeated frequencies, so ties are broken by value.
+    rows = {(rng.choice("abc"), f"v{rng.randint(0, 3000)}"): rng.randint(1, 30) for _ in range(6000)}
+    df = spark.createDataFrame([(f, v, n) for (f, v), n in rows.items()], "feature string, value string, frequency int")
+    order = [F.col("frequency").desc(), F.col("value").asc()]
+    w = Window.partitionBy("feature").orderBy(*order)
+    expected = sorted(
+        tuple(r) for r in df.select("feature", "value", (F.row_number().over(w) - 1).cast("double")).collect()
+    )
+    for parts in (1, 7, 23):
+        got = dense_index(df.repartition(parts), "feature", order).select("feature", "value", "idx").collect()
+        assert sorted(tuple(r) for r in got) == expected
