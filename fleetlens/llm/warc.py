@@ -103,6 +103,8 @@ def _sound_record(data: bytes, at: int) -> tuple[dict, int] | str:
         return "no version line"
     fields, end = {}, version.end()
     while field := _FIELD.match(data, end):
+        if field[1].lower() == b"warc-type" and b"warc-type" in fields:
+            return "incomplete header"  # cut short, and run into the next record's
         fields[field[1].lower()] = field[2].strip()
         end = field.end()
     if data[end : end + 2] != b"\r\n" or not fields.get(b"content-length", b"").isdigit():

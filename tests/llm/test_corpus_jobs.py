@@ -285,7 +285,7 @@ def test_salvage(spark):
     assert ids(b"".join(records)) == [0, 1, 2, 3, 4, 5]
     broken = records[1][:-30] + b"!" + records[1][-29:]
     data = b"".join([records[0], broken, b"junk", records[2], records[3][:200], records[4], records[5][:-9]])
-    assert ids(data) == [0, "wrong payload digest", 2, "wrong length", 4, "wrong length"]
+    assert ids(data) == [0, "wrong payload digest", 2, "incomplete header", 4, "wrong length"]
     assert sum(length for _, length, _, _ in warc.salvage_archive(data)) == len(data)
     import gzip
 
