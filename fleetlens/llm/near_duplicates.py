@@ -132,9 +132,12 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
 
 
 def _possible(percent: int):
-    """Whether sizes and places of a shared shingle of sides x and y allow enough common shingles."""
+    """Whether sides x and y can be similar enough if this is the first shingle they share.
+
+    A similar pair passes at the first one, so it doesn't matter that it may fail at others.
+    """
     x, y = F.col("x.size"), F.col("y.size")
-    still = F.least(x - F.col("x.place"), y - F.col("y.place")) + F.least("x.place", "y.place")
+    still = F.least(x - F.col("x.place"), y - F.col("y.place"))
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * still >= percent * (x + y))
 
 
@@ -157,7 +160,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     entries = written(groups.select("group", "size", F.explode(F.arrays_zip("prefix", "places")).alias("e")).select("group", "size", F.col("e.prefix").alias("shingle"), F.col("e.places").alias("place")), "prefix-entries")
 
     # Round 1: each group meets three hubs of each of its prefix shingles, and each set a hub of its group.
-    one = F.struct("group", "size", "place")
+    # One hub is where the shingle comes first: a text with few rare shingles is the likeliest origin of the others.
+    one = F.struct("place", "group", "size")
     hubs = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.array_distinct(F.array(F.min(one), F.max(one), F.min_by(one, F.xxhash64("group")))).alias("hubs"))
     hubs = hubs.where("n > 1").select("shingle", F.inline("hubs"))
     met = entries.alias("x").join(hubs.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & _possible(percent))
