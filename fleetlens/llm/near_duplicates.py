@@ -110,25 +110,37 @@ def _wanted_sets(wanted, size: int):
     return run
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs of sets (``a``, ``b``) that are similar enough, by their whole sets.
+class _Verifier:
+    """Tells which pairs of sets are similar enough, by their whole sets.
 
-    The sets are made again from the texts, only for those in ``pairs``: a bitmap
-    of fixed size tells the tasks which ones (and a few more by chance).
+    The sets are made again from the texts, only for those asked for and not made
+    before: a bitmap of fixed size tells the tasks which (and a few more by chance).
     """
-    pairs = written(pairs, "set-pairs")
-    bits = np.zeros(1 << 24, dtype=bool)
-    names = pairs.select(F.explode(F.array("a", "b")).alias("set"))
-    bits[names.select(F.pmod("set", F.lit(len(bits))).alias("bit")).distinct().toArrow().column("bit").to_numpy()] = True
-    if not bits.any():
-        return pairs
-    wanted = docs.sparkSession.sparkContext.broadcast(bits)
-    sets = written(docs.select("text").mapInArrow(_wanted_sets(wanted, size), "set long, shingles array<long>").dropDuplicates(["set"]), "shingle-sets")
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    return both.select("a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("sizes")).where(
-        100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))
-    ).select("a", "b")
+
+    def __init__(self, docs: DataFrame, size: int, percent: int):
+        self.texts, self.size, self.percent = docs.select("text"), size, percent
+        self.sets: DataFrame | None = None
+        self.made = np.zeros(1 << 24, dtype=bool)
+
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` (``a``, ``b``) that link."""
+        pairs = written(pairs, "set-pairs")
+        bits = np.zeros_like(self.made)
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).select(F.pmod("set", F.lit(len(bits))).alias("bit"))
+        bits[asked.distinct().toArrow().column("bit").to_numpy()] = True
+        bits &= ~self.made
+        if bits.any():
+            wanted = self.texts.sparkSession.sparkContext.broadcast(bits)
+            sets = self.texts.mapInArrow(_wanted_sets(wanted, self.size), "set long, shingles array<long>").dropDuplicates(["set"])
+            sets = written(sets, "shingle-sets")
+            self.sets = sets if self.sets is None else self.sets.unionByName(sets)
+            self.made |= bits
+        if self.sets is None:
+            return pairs
+        both = pairs.join(self.sets.toDF("a", "x"), "a").join(self.sets.toDF("b", "y"), "b")
+        common = F.size(F.array_intersect("x", "y"))
+        counted = both.select("a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("sizes"))
+        return counted.where(100 * F.col("common") >= self.percent * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
 def _possible(percent: int):
@@ -159,6 +171,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     groups = rows.where("size > 0").dropDuplicates(["group"])
     entries = written(groups.select("group", "size", F.explode(F.arrays_zip("prefix", "places")).alias("e")).select("group", "size", F.col("e.prefix").alias("shingle"), F.col("e.places").alias("place")), "prefix-entries")
 
+    verifier = _Verifier(docs, shingle, percent)
+
     # Round 1: each group meets three hubs of each of its prefix shingles, and each set a hub of its group.
     # One hub is where the shingle comes first: a text with few rare shingles is the likeliest origin of the others.
     one = F.struct("place", "group", "size")
@@ -169,7 +183,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     hub_sets = sets.groupBy("group").agg(F.min("set").alias("hub"), F.count("*").alias("n"))
     between = group_pairs.join(hub_sets.select(F.col("group").alias("x"), F.col("hub").alias("a")), "x").join(hub_sets.select(F.col("group").alias("y"), F.col("hub").alias("b")), "y").select("a", "b")
     within = sets.join(hub_sets.where("n > 1"), "group").where("set != hub").select(F.col("hub").alias("a"), F.col("set").alias("b"))
-    links = written(_linked(between.unionByName(within), docs, shingle, percent), "set-links")
+    links = written(verifier.similar(between.unionByName(within)), "set-links")
     roots = connected_components(links)
 
     # Round 2: all other pairs of sets in different components.
@@ -179,7 +193,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     placed = written(placed.join(mixed, "shingle"), "open-entries")
     rest = placed.alias("x").join(placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.root") != F.col("y.root")) & _possible(percent))
     rest = rest.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
-    links = links.unionByName(_linked(rest, docs, shingle, percent))
+    links = links.unionByName(verifier.similar(rest))
     roots = connected_components(links)
 
     named = rows.select("doc_id", "set", "size").join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
