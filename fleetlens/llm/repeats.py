@@ -3,6 +3,8 @@
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts in a
 document with a smaller ``doc_id``.  Equal strings are found with suffix arrays:
 
+0. Of equal texts only that with the smallest ``doc_id`` takes part; the others lose
+   everything if they have ``LENGTH`` bytes.
 1. Each string's key is the smallest hash of the short strings in it, so equal
    strings have equal keys wherever they stand, and neighbours mostly share one.  A
    *segment* is a stretch of text whose strings have the same key.
@@ -37,6 +39,7 @@ from fleetlens.llm.tables import written
 LENGTH = 50
 KEY_LENGTH = 18
 SHARD_BYTES = 4 << 20
+FIRST_COPY_BITS = 1 << 24
 
 
 def _segments(chunk: tx.Chunk, length: int) -> tuple[np.ndarray, ...]:
@@ -67,9 +70,15 @@ def _names(chunk: tx.Chunk, first: np.ndarray, count: np.ndarray, length: int) -
     return tx.span_hashes(tx.CASED[chunk.data], first, first + count + length - 1).view(np.int64)
 
 
-def _send_segments(counts, length: int):
+def _first_copies(batches: Iterator[pa.RecordBatch], first) -> Iterator[pa.RecordBatch]:
+    """Rows whose last column, a place in the bitmap ``first``, is set there."""
+    for batch in batches:
+        yield batch.filter(pa.array(first.value[batch.column(batch.num_columns - 1).to_numpy()]))
+
+
+def _send_segments(counts, first_copies, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _first_copies(batches, first_copies):
             for chunk in tx.chunks(batch.column(1), 2 * tx.CHUNK_BYTES):
                 row, first, count, keys = _segments(chunk, length)
                 shared = counts.value.shared(keys)
@@ -214,9 +223,9 @@ def _owners(length: int):
     return run
 
 
-def _places(counts, length: int):
+def _places(counts, first_copies, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _first_copies(batches, first_copies):
             for chunk in tx.chunks(batch.column(1)):
                 row, first, count, keys = _segments(chunk, length)
                 shared = counts.value.shared(keys)
@@ -253,18 +262,35 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """For each row of ``docs`` what stays of it (``kept``, as bytes) and what was removed."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    size = F.octet_length(F.coalesce("text", F.lit("")))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"), size.cast("long").alias("size"))
     context = docs.sparkSession.sparkContext
-    known = docs.where("doc_id is not null and text is not null")
-    counts = context.broadcast(count_hashes(known.select("text"), lambda texts: (_segments(c, length)[3] for c in tx.chunks(texts))))
-    segments = written(known.select("doc_id", "text").mapInArrow(_send_segments(counts, length), "key long, segment long, bytes binary, least long, most long"), "text-segments")
+    known = docs.where(F.col("doc_id").isNotNull() & (F.col("size") >= length))
+    ids = written(known.select("doc_id", "text_hash", "size"), "text-hashes")
+    firsts = ids.groupBy("text_hash", "size").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    copies = firsts.where("doc_id < last").select("text_hash", "size", F.col("doc_id").alias("first"))
+    # A bitmap of fixed size tells the tasks which rows are first copies (and by chance a few that aren't, which does no harm).
+    bit = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(FIRST_COPY_BITS)).alias("bit")
+    first_copy = np.zeros(FIRST_COPY_BITS, dtype=bool)
+    first_copy[firsts.select(bit).distinct().toArrow().column("bit").to_numpy()] = True
+    first_copy = context.broadcast(first_copy)
+
+    def keys_of(column: pa.Array) -> Iterator[np.ndarray]:
+        texts = column.field(0).filter(pa.array(first_copy.value[column.field(1).to_numpy()]))
+        return (_segments(chunk, length)[3] for chunk in tx.chunks(texts))
+
+    counts = context.broadcast(count_hashes(known.select(F.struct("text", bit)), keys_of))
+    known = known.select("doc_id", "text", "text_hash", bit)
+    segments = written(known.mapInArrow(_send_segments(counts, first_copy, length), "key long, segment long, bytes binary, least long, most long"), "text-segments")
     size = segments.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     shards = F.pmod(F.xxhash64("key"), F.lit(-(-size // SHARD_BYTES) or 1))
     owners = segments.groupBy(shards.alias("shard")).applyInPandas(_owners(length), "segment long, from long, until long, owner long")
     owners = written(owners, "string-owners")
-    places = known.mapInArrow(_places(counts, length), "doc_id long, text_hash long, segment long, start long")
-    spans = places.join(owners, "segment").where(F.col("owner") < F.col("doc_id")).groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct((F.col("start") + F.col("from")).alias("a"), (F.col("start") + F.col("until") + length - 1).alias("b"))).alias("spans")
+    places = known.mapInArrow(_places(counts, first_copy, length), "doc_id long, text_hash long, segment long, start long")
+    found = places.join(owners, "segment").where(F.col("owner") < F.col("doc_id")).select(
+        "doc_id", "text_hash", F.struct((F.col("start") + F.col("from")).alias("a"), (F.col("start") + F.col("until") + length - 1).alias("b")).alias("span")
     )
+    whole = ids.join(copies, ["text_hash", "size"]).where("doc_id > first").select("doc_id", "text_hash", F.struct(F.lit(0).cast("long").alias("a"), F.col("size").alias("b")).alias("span"))
+    spans = found.unionByName(whole).groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("spans"))
     joined = docs.join(spans, ["doc_id", "text_hash"], "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
