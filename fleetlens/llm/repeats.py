@@ -194,7 +194,15 @@ def _owners(length: int):
     """For each segment of a shard, the smallest document that has each of its strings."""
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.groupby("segment", as_index=False).agg({"bytes": "first", "least": "min", "most": "max"})
+        frame = frame.groupby("segment", as_index=False).agg({"key": "first", "bytes": "first", "least": "min", "most": "max"})
+        # A key's only segment shares strings with its own copies alone.
+        alone = ~frame["key"].duplicated(keep=False)
+        copied = frame[alone & (frame["least"] < frame["most"])]
+        found = list(zip(copied["segment"], [0] * len(copied), copied["bytes"].str.len() - length + 1, copied["least"], strict=True))
+        frame = frame[~alone]
+        return pd.DataFrame(found + (compared(frame) if len(frame) else []), columns=["segment", "from", "until", "owner"]).astype("int64")
+
+    def compared(frame: pd.DataFrame) -> list[tuple]:
         sizes = frame["bytes"].str.len().to_numpy()
         data = np.frombuffer(b"".join(frame["bytes"]), dtype=np.uint8)
         starts = np.cumsum(sizes) - sizes
@@ -218,7 +226,7 @@ def _owners(length: int):
             if own.min() < most:
                 edges = [0, *(np.flatnonzero(np.diff(own)) + 1).tolist(), len(own)]
                 found += [(name, a, b, int(own[a])) for a, b in zip(edges, edges[1:]) if own[a] < most]
-        return pd.DataFrame(found, columns=["segment", "from", "until", "owner"]).astype("int64")
+        return found
 
     return run
 
@@ -281,9 +289,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     counts = context.broadcast(count_hashes(known.select(F.struct("text", bit)), keys_of))
     known = known.select("doc_id", "text", "text_hash", bit)
-    segments = written(known.mapInArrow(_send_segments(counts, first_copy, length), "key long, segment long, bytes binary, least long, most long"), "text-segments")
-    size = segments.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    shards = F.pmod(F.xxhash64("key"), F.lit(-(-size // SHARD_BYTES) or 1))
+    segments = known.mapInArrow(_send_segments(counts, first_copy, length), "key long, segment long, bytes binary, least long, most long")
+    total = ids.agg(F.sum("size")).first()[0] or 0
+    shards = F.pmod(F.xxhash64("key"), F.lit(total // SHARD_BYTES + 1))
     owners = segments.groupBy(shards.alias("shard")).applyInPandas(_owners(length), "segment long, from long, until long, owner long")
     owners = written(owners, "string-owners")
     places = known.mapInArrow(_places(counts, first_copy, length), "doc_id long, text_hash long, segment long, start long")
