@@ -15,7 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 RANGE_BITS = 9
 REST_BITS = 32
@@ -97,3 +98,13 @@ def count_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.n
         frequent.append(np.frombuffer(part.hashes, dtype=np.uint32).astype(np.uint64) | np.uint64(part.part << REST_BITS))
         classes.append(np.frombuffer(part.classes, dtype=np.uint8))
     return HashCounts(bitmap, np.concatenate(frequent), np.concatenate(classes))
+
+
+def bitmap_of(rows: DataFrame, value: Column, size: int = 1 << 24) -> np.ndarray:
+    """A bitmap with the bit ``value`` modulo ``size`` set for each row.
+
+    It has a fixed size; with very many rows more bits are set by chance.
+    """
+    bits = np.zeros(size, dtype=bool)
+    bits[rows.select(F.pmod(value, F.lit(size)).alias("bit")).distinct().toArrow().column("bit").to_numpy()] = True
+    return bits

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import text as tx
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.hashcounts import HashCounts, count_hashes
+from fleetlens.llm.hashcounts import HashCounts, bitmap_of, count_hashes
 from fleetlens.llm.tables import written
 
 SETS_SCHEMA = "doc_id long, set long, size int, group long, places array<int>, prefix array<long>"
@@ -125,10 +125,7 @@ class _Verifier:
     def similar(self, pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` (``a``, ``b``) that link."""
         pairs = written(pairs, "set-pairs")
-        bits = np.zeros_like(self.made)
-        asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).select(F.pmod("set", F.lit(len(bits))).alias("bit"))
-        bits[asked.distinct().toArrow().column("bit").to_numpy()] = True
-        bits &= ~self.made
+        bits = bitmap_of(pairs.select(F.explode(F.array("a", "b")).alias("set")), F.col("set"), len(self.made)) & ~self.made
         if bits.any():
             wanted = self.texts.sparkSession.sparkContext.broadcast(bits)
             sets = self.texts.mapInArrow(_wanted_sets(wanted, self.size), "set long, shingles array<long>").dropDuplicates(["set"])

@@ -8,9 +8,9 @@ document with a smaller ``doc_id``.  Equal strings are found with suffix arrays:
 1. Each string's key is the smallest hash of the short strings in it, so equal
    strings have equal keys wherever they stand, and neighbours mostly share one.  A
    *segment* is a stretch of text whose strings have the same key.
-2. Keys that only one document has are left out (``hashcounts``), and equal
-   segments that a task finds are sent once, with their smallest ``doc_id``.
-3. Segments meet by key in shards.  A shard sorts all suffixes of its segments by
+2. Keys that only one document has are left out (``hashcounts``).  A key's only
+   segment shares strings with its own copies alone, so its smallest ``doc_id`` owns them all.
+3. The segments of all other keys meet in shards.  A shard sorts all suffixes of its segments by
    induced sorting: suffixes are classified, the leftmost smaller ones are sorted by
    their substrings' names, and their order induces that of all others.  Common prefixes,
    computed in text order up to ``LENGTH``, give the groups of equal strings and the
@@ -33,13 +33,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import text as tx
-from fleetlens.llm.hashcounts import count_hashes
+from fleetlens.llm.hashcounts import bitmap_of, count_hashes
 from fleetlens.llm.tables import written
 
 LENGTH = 50
 KEY_LENGTH = 18
 SHARD_BYTES = 4 << 20
-FIRST_COPY_BITS = 1 << 24
+BITMAP = 1 << 24
 
 
 def _segments(chunk: tx.Chunk, length: int) -> tuple[np.ndarray, ...]:
@@ -76,24 +76,32 @@ def _first_copies(batches: Iterator[pa.RecordBatch], first) -> Iterator[pa.Recor
         yield batch.filter(pa.array(first.value[batch.column(batch.num_columns - 1).to_numpy()]))
 
 
-def _send_segments(counts, first_copies, length: int):
+def _send_segments(counts, first_copies, length: int, mixed=None):
+    """Each distinct segment of a chunk with its smallest and largest document.
+
+    With ``mixed``, a bitmap of keys, only those keys' segments, and their bytes.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _first_copies(batches, first_copies):
             for chunk in tx.chunks(batch.column(1), 2 * tx.CHUNK_BYTES):
                 row, first, count, keys = _segments(chunk, length)
-                shared = counts.value.shared(keys)
-                row, first, count, keys = row[shared], first[shared], count[shared], keys[shared]
+                wanted = counts.value.shared(keys)
+                if mixed is not None:
+                    wanted &= mixed.value[(keys % np.uint64(len(mixed.value))).astype(np.int64)]
+                row, first, count, keys = row[wanted], first[wanted], count[wanted], keys[wanted]
+                if not len(row):
+                    continue
                 docs = batch.column(0).to_numpy()[chunk.first_row + row]
                 names = _names(chunk, first, count, length)
                 order = np.lexsort([docs, names])
-                new = np.flatnonzero(np.diff(names[order], prepend=names[order][:1] ^ 1)) if len(order) else order
-                last = np.append(new[1:], len(order)) - 1
-                one, data = order[new], chunk.data
-                texts = [data[a:b].tobytes() for a, b in zip(first[one].tolist(), (first[one] + count[one] + length - 1).tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[one].view(np.int64)), pa.array(names[one]), pa.array(texts, pa.binary()), pa.array(docs[one]), pa.array(docs[order[last]] if len(order) else docs)],
-                    names=["key", "segment", "bytes", "least", "most"],
-                )
+                new = np.flatnonzero(np.diff(names[order], prepend=names[order][:1] ^ 1))
+                one, last = order[new], order[np.append(new[1:], len(order)) - 1]
+                columns = {"key": keys[one].view(np.int64), "segment": names[one], "strings": count[one], "least": docs[one], "most": docs[last]}
+                if mixed is not None:
+                    spans = zip(first[one].tolist(), (first[one] + count[one] + length - 1).tolist(), strict=True)
+                    columns["bytes"] = [chunk.data[a:b].tobytes() for a, b in spans]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
 
     return run
 
@@ -194,15 +202,7 @@ def _owners(length: int):
     """For each segment of a shard, the smallest document that has each of its strings."""
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.groupby("segment", as_index=False).agg({"key": "first", "bytes": "first", "least": "min", "most": "max"})
-        # A key's only segment shares strings with its own copies alone.
-        alone = ~frame["key"].duplicated(keep=False)
-        copied = frame[alone & (frame["least"] < frame["most"])]
-        found = list(zip(copied["segment"], [0] * len(copied), copied["bytes"].str.len() - length + 1, copied["least"], strict=True))
-        frame = frame[~alone]
-        return pd.DataFrame(found + (compared(frame) if len(frame) else []), columns=["segment", "from", "until", "owner"]).astype("int64")
-
-    def compared(frame: pd.DataFrame) -> list[tuple]:
+        frame = frame.groupby("segment", as_index=False).agg({"bytes": "first", "least": "min", "most": "max"})
         sizes = frame["bytes"].str.len().to_numpy()
         data = np.frombuffer(b"".join(frame["bytes"]), dtype=np.uint8)
         starts = np.cumsum(sizes) - sizes
@@ -226,21 +226,26 @@ def _owners(length: int):
             if own.min() < most:
                 edges = [0, *(np.flatnonzero(np.diff(own)) + 1).tolist(), len(own)]
                 found += [(name, a, b, int(own[a])) for a, b in zip(edges, edges[1:]) if own[a] < most]
-        return found
+        return pd.DataFrame(found, columns=["segment", "from", "until", "owner"]).astype("int64")
 
     return run
 
 
-def _places(counts, first_copies, length: int):
+def _places(counts, first_copies, owned, length: int):
+    """Where segments flagged in the bitmap ``owned`` stand."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _first_copies(batches, first_copies):
             for chunk in tx.chunks(batch.column(1)):
                 row, first, count, keys = _segments(chunk, length)
                 shared = counts.value.shared(keys)
                 row, first, count = row[shared], first[shared], count[shared]
+                names = _names(chunk, first, count, length)
+                wanted = owned.value[names % len(owned.value)]
+                row, first, names = row[wanted], first[wanted], names[wanted]
                 whole = pa.array(chunk.first_row + row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(whole), batch.column(2).take(whole), pa.array(_names(chunk, first, count, length)), pa.array(first - chunk.offsets[row])],
+                    [batch.column(0).take(whole), batch.column(2).take(whole), pa.array(names), pa.array(first - chunk.offsets[row])],
                     names=["doc_id", "text_hash", "segment", "start"],
                 )
 
@@ -277,11 +282,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ids = written(known.select("doc_id", "text_hash", "size"), "text-hashes")
     firsts = ids.groupBy("text_hash", "size").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
     copies = firsts.where("doc_id < last").select("text_hash", "size", F.col("doc_id").alias("first"))
-    # A bitmap of fixed size tells the tasks which rows are first copies (and by chance a few that aren't, which does no harm).
-    bit = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(FIRST_COPY_BITS)).alias("bit")
-    first_copy = np.zeros(FIRST_COPY_BITS, dtype=bool)
-    first_copy[firsts.select(bit).distinct().toArrow().column("bit").to_numpy()] = True
-    first_copy = context.broadcast(first_copy)
+    # A bitmap tells the tasks which rows are first copies (and by chance a few that aren't, which does no harm).
+    row = F.xxhash64("doc_id", "text_hash")
+    first_copy = context.broadcast(bitmap_of(firsts, row, BITMAP))
+    bit = F.pmod(row, F.lit(BITMAP)).alias("bit")
 
     def keys_of(column: pa.Array) -> Iterator[np.ndarray]:
         texts = column.field(0).filter(pa.array(first_copy.value[column.field(1).to_numpy()]))
@@ -289,12 +293,20 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     counts = context.broadcast(count_hashes(known.select(F.struct("text", bit)), keys_of))
     known = known.select("doc_id", "text", "text_hash", bit)
-    segments = known.mapInArrow(_send_segments(counts, first_copy, length), "key long, segment long, bytes binary, least long, most long")
+    schema = "key long, segment long, strings long, least long, most long"
+    keys = known.mapInArrow(_send_segments(counts, first_copy, length), schema).groupBy("key").agg(
+        F.min("segment").alias("segment"), F.max("segment").alias("other"), F.max("strings").alias("strings"), F.min("least").alias("least"), F.max("most").alias("most")
+    )
+    keys = written(keys.where("least < most"), "string-keys")
+    alone = keys.where("segment = other").select("segment", F.lit(0).cast("long").alias("from"), F.col("strings").alias("until"), F.col("least").alias("owner"))
+    mixed = context.broadcast(bitmap_of(keys.where("segment != other"), F.col("key"), BITMAP))
+    segments = known.mapInArrow(_send_segments(counts, first_copy, length, mixed), schema + ", bytes binary")
     total = ids.agg(F.sum("size")).first()[0] or 0
     shards = F.pmod(F.xxhash64("key"), F.lit(total // SHARD_BYTES + 1))
     owners = segments.groupBy(shards.alias("shard")).applyInPandas(_owners(length), "segment long, from long, until long, owner long")
-    owners = written(owners, "string-owners")
-    places = known.mapInArrow(_places(counts, first_copy, length), "doc_id long, text_hash long, segment long, start long")
+    owners = written(owners.unionByName(alone), "string-owners")
+    owned = context.broadcast(bitmap_of(owners, F.col("segment"), BITMAP))
+    places = known.mapInArrow(_places(counts, first_copy, owned, length), "doc_id long, text_hash long, segment long, start long")
     found = places.join(owners, "segment").where(F.col("owner") < F.col("doc_id")).select(
         "doc_id", "text_hash", F.struct((F.col("start") + F.col("from")).alias("a"), (F.col("start") + F.col("until") + length - 1).alias("b")).alias("span")
     )
