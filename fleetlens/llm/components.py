@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     that grows with the logarithm of the number of nodes.  No step gathers a component in one place.
     """
     edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    state = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()  # noqa
+    state = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     last = state(edges)
     while last[0]:
         edges = written(_to_smallest(_to_smallest(edges, True), False), "links")

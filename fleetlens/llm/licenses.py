@@ -101,7 +101,7 @@ def notice_lines(text: Column, notices: dict[str, str] = NOTICES, containment: f
     """Lines of a text with enough notice words to match any notice, as numbers and distinct notice words."""
     known = sorted(set().union(*map(_notice_words, notices.values())))
     least = min(_needed(_notice_words(n), containment) for n in notices.values())
-    shared = lambda line: F.array_intersect(F.split(spaced_words(line), " +"), _strings(known))  # noqa
+    shared = lambda line: F.array_intersect(F.split(spaced_words(line), " +"), _strings(known))
     lines = F.transform(F.split(text, "\n", -1), lambda line, k: F.struct(k.alias("line"), shared(line).alias("words")))
     return F.filter(lines, lambda x: F.size(x["words"]) >= least)
 

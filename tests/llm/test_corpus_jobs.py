@@ -175,7 +175,7 @@ def test_similar_documents_in_chains(spark):
 def test_toxicity_on_held_out_rows(spark):
     """Insults mark toxic texts here; the words around them are random."""
     random = np.random.default_rng(5)
-    word = lambda: "".join(random.choice(list("abcdefghij"), 5))  # noqa
+    word = lambda: "".join(random.choice(list("abcdefghij"), 5))
     texts = []
     for i in range(900):
         words = [word() for _ in range(40)]
@@ -281,7 +281,7 @@ def test_archives(spark, folder):
 def test_salvage(spark):
     """Damage made for this test: a flipped byte, cut ends and bytes between records."""
     records = [(warc._record(i, "http://example.com/ä b\r\n", f"<p>{i}</p>" * 50, None, "2025-01-01T00:00:00Z") + "\r\n\r\n").encode() for i in range(6)]
-    ids = lambda data: [f.get("page_id") if p is None else p for _, _, p, f in warc.salvage_archive(data)]  # noqa
+    ids = lambda data: [f.get("page_id") if p is None else p for _, _, p, f in warc.salvage_archive(data)]
     assert ids(b"".join(records)) == [0, 1, 2, 3, 4, 5]
     broken = records[1][:-30] + b"!" + records[1][-29:]
     data = b"".join([records[0], broken, b"junk", records[2], records[3][:200], records[4], records[5][:-9]])
@@ -299,7 +299,7 @@ def test_salvage(spark):
 def test_likelihoods(spark, folder, docs):
     found = jobs.text_likelihoods(spark, folder).collect()
     texts = [(d, [*spaced(t), None]) for d, t in docs.itertuples(index=False)]
-    held = lambda d: zlib.crc32(("" if d is None else str(d)).encode()) % 7 == 2  # noqa
+    held = lambda d: zlib.crc32(("" if d is None else str(d)).encode()) % 7 == 2
     counts = Counter(w for d, t in texts if not held(d) for w in t)
     total = sum(counts.values())
     expected = Counter((d, held(d), len(t), sum(w in counts for w in t), total, round(sum(log10((counts[w] + 1) / (total + len(counts) + 1)) for w in t), 4)) for d, t in texts)
