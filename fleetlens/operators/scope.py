@@ -48,7 +48,7 @@ class Box:
 
 def _parse_time(value: str | dt.datetime | dt.date) -> dt.datetime:
     if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None)
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None) if value.tzinfo else value
     if isinstance(value, dt.date):
         return dt.datetime(value.year, value.month, value.day)
     text = str(value).strip()
@@ -71,7 +71,7 @@ class Period:
         if self.start is None or self.end is None:
             raise ValueError("a period needs both a start and an end")
         start, end = _parse_time(self.start), _parse_time(self.end)
-        if not start < end:
+        if end < start:
             raise ValueError(f"period ends before it starts: {self.start} .. {self.end}")
         object.__setattr__(self, "start", start.strftime(TIME_FORMAT))
         object.__setattr__(self, "end", end.strftime(TIME_FORMAT))

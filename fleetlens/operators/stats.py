@@ -5,11 +5,7 @@ aggregate partially on the map side, so a hot group (line ``0`` holds about a
 tenth of all reports, depots a third of zero speeds) shrinks to one partial
 row per task before the shuffle and never lands whole in one task.
 Variances are sample variances (divisor n - 1): null for a single row.
-
-Means are summed exactly as decimals of micro-units (six places, the
-precision of the feed's coordinates and far beyond that of its speeds) and
-only then turned into a double, so a mean does not depend on the order in
-which partial sums meet, and equal inputs give the same double everywhere.
+Means are arithmetic means of the doubles, whatever their size.
 """
 
 from __future__ import annotations
@@ -18,19 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-MEAN_SCALE = 6
-
-
-def exact_mean(c: Column | str) -> Column:
-    """Arithmetic mean from an exact decimal sum (values taken to six decimals)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.avg(c.try_cast(f"decimal(38,{MEAN_SCALE})")).cast("double")
-
-
 def speed_stat_columns(speed: str = "speed") -> list[Column]:
     s = F.col(speed)
     return [
-        exact_mean(s).alias("mean_speed"),
+        F.avg(s).alias("mean_speed"),
         F.var_samp(s).alias("variance_speed"),
         F.stddev_samp(s).alias("stddev_speed"),
         F.min(s).alias("min_speed"),
@@ -50,7 +37,7 @@ def speed_stats(pings: DataFrame) -> DataFrame:
 def mean_speed_by(pings: DataFrame, keys: list[str] | str) -> DataFrame:
     """Unweighted mean speed per group; null keys form their own group."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return pings.groupBy(*keys).agg(exact_mean("speed").alias("mean_speed"))
+    return pings.groupBy(*keys).agg(F.avg("speed").alias("mean_speed"))
 
 
 def line_mean_speed(pings: DataFrame) -> DataFrame:
@@ -75,7 +62,7 @@ def line_hour_mean_speed(pings: DataFrame) -> DataFrame:
     """Mean speed per line and hour of day, pooled over all dates."""
     timed = pings.where(F.col("event_time").isNotNull()).withColumn("hour", F.hour("event_time"))
     return timed.groupBy("bus_line", "hour").agg(
-        F.count(F.lit(1)).alias("pings"), exact_mean("speed").alias("mean_speed"), stopped_count()
+        F.count(F.lit(1)).alias("pings"), F.avg("speed").alias("mean_speed"), stopped_count()
     )
 
 
@@ -85,7 +72,7 @@ def vehicle_speed_stats(pings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pings"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
-        exact_mean("speed").alias("mean_speed"),
+        F.avg("speed").alias("mean_speed"),
         F.max("speed").alias("max_speed"),
         stopped_count(),
         F.count_distinct("bus_line").alias("lines"),
@@ -115,7 +102,7 @@ def line_daily_activity(pings: DataFrame) -> DataFrame:
     return dated.groupBy("bus_line", "event_date").agg(
         F.count(F.lit(1)).alias("pings"),
         F.count_distinct("bus_id").alias("vehicles"),
-        exact_mean("speed").alias("mean_speed"),
+        F.avg("speed").alias("mean_speed"),
         stopped_count(),
     )
 

@@ -86,11 +86,11 @@ CONGESTION_LABELS_SQL = (
     f"THEN 1 ELSE 0 END AS INTEGER) AS congestion FROM ({COMPLETE_PINGS_SQL}) AS p"
 )
 SPEED_STATS_SQL = (
-    "SELECT avg(CAST(speed AS DECIMAL(38, 6))) AS mean_speed, var_samp(speed) AS variance_speed, stddev_samp(speed) AS stddev_speed, "
+    "SELECT avg(speed) AS mean_speed, var_samp(speed) AS variance_speed, stddev_samp(speed) AS stddev_speed, "
     f"min(speed) AS min_speed, max(speed) AS max_speed FROM ({CLEAN_PINGS_SQL}) AS c"
 )
 LINE_MEAN_SPEED_SQL = (
-    f"SELECT bus_line, avg(CAST(speed AS DECIMAL(38, 6))) AS mean_speed FROM ({CLEAN_PINGS_SQL}) AS c "
+    f"SELECT bus_line, avg(speed) AS mean_speed FROM ({CLEAN_PINGS_SQL}) AS c "
     "WHERE longitude > -43.26 AND longitude < -43.24 AND latitude > -22.9 AND latitude < -22.875 "
     "AND event_time > TIMESTAMP '2025-03-02 15:43:20' AND event_time < TIMESTAMP '2025-03-05 17:44:20' "
     "GROUP BY bus_line"
@@ -99,7 +99,7 @@ SLOW_PINGS_SQL = f"SELECT bus_line, event_time, speed FROM ({CLEAN_PINGS_SQL}) A
 FAST_PINGS_SQL = f"SELECT bus_line, event_time, speed FROM ({CLEAN_PINGS_SQL}) AS c WHERE speed > 50"
 STOPPED_PINGS_SQL = f"SELECT bus_line, event_time, speed FROM ({CLEAN_PINGS_SQL}) AS c WHERE speed = 0"
 _STATS_COLUMNS_SQL = (
-    "avg(CAST(speed AS DECIMAL(38, 6))) AS mean_speed, var_samp(speed) AS variance_speed, stddev_samp(speed) AS stddev_speed, "
+    "avg(speed) AS mean_speed, var_samp(speed) AS variance_speed, stddev_samp(speed) AS stddev_speed, "
     "min(speed) AS min_speed, max(speed) AS max_speed"
 )
 LINE_SPEED_STATS_SQL = (
@@ -112,18 +112,18 @@ DAILY_SPEED_STATS_SQL = (
     "WHERE event_time IS NOT NULL GROUP BY 1"
 )
 LINE_HOUR_MEAN_SPEED_SQL = (
-    "SELECT bus_line, CAST(hour(event_time) AS INTEGER) AS hour, count(*) AS pings, avg(CAST(speed AS DECIMAL(38, 6))) AS mean_speed, "
+    "SELECT bus_line, CAST(hour(event_time) AS INTEGER) AS hour, count(*) AS pings, avg(speed) AS mean_speed, "
     f"count(*) FILTER (WHERE speed = 0) AS stopped FROM ({CLEAN_PINGS_SQL}) AS c "
     "WHERE event_time IS NOT NULL GROUP BY 1, 2"
 )
 VEHICLE_SPEED_STATS_SQL = (
     "SELECT bus_id, count(*) AS pings, min(event_time) AS first_time, max(event_time) AS last_time, "
-    "avg(CAST(speed AS DECIMAL(38, 6))) AS mean_speed, max(speed) AS max_speed, count(*) FILTER (WHERE speed = 0) AS stopped, "
+    "avg(speed) AS mean_speed, max(speed) AS max_speed, count(*) FILTER (WHERE speed = 0) AS stopped, "
     f"count(DISTINCT bus_line) AS lines FROM ({CLEAN_PINGS_SQL}) AS c GROUP BY bus_id"
 )
 LINE_DAILY_ACTIVITY_SQL = (
     "SELECT bus_line, CAST(event_time AS DATE) AS event_date, count(*) AS pings, count(DISTINCT bus_id) AS vehicles, "
-    "avg(CAST(speed AS DECIMAL(38, 6))) AS mean_speed, count(*) FILTER (WHERE speed = 0) AS stopped "
+    "avg(speed) AS mean_speed, count(*) FILTER (WHERE speed = 0) AS stopped "
     f"FROM ({CLEAN_PINGS_SQL}) AS c WHERE event_time IS NOT NULL GROUP BY 1, 2"
 )
 _STOP_SECONDS_SQL = (
@@ -202,7 +202,7 @@ AREA_SPEED_STATS_SQL = (
     "GROUP BY area_id) AS s ON a.area_id = s.area_id"
 )
 AREA_LINE_MEAN_SPEED_SQL = (
-    "SELECT area_id, bus_line, count(*) AS pings, avg(CAST(speed AS DECIMAL(38, 6))) AS mean_speed "
+    "SELECT area_id, bus_line, count(*) AS pings, avg(speed) AS mean_speed "
     f"FROM ({_PINGS_IN_AREAS_SQL}) AS i GROUP BY area_id, bus_line"
 )
 NULL_COUNTS_SQL = " UNION ALL ".join(
@@ -215,7 +215,7 @@ DISTINCT_COUNTS_SQL = " UNION ALL ".join(
     for c in PING_COLUMNS
 )
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS column_name, count({expr}) AS count, avg(CAST({expr} AS DECIMAL(38, 6))) AS mean, "
+    f"SELECT '{name}' AS column_name, count({expr}) AS count, avg({expr}) AS mean, "
     f"stddev_samp({expr}) AS stddev, "
     f"CAST(min({expr}) AS DOUBLE) AS min, CAST(max({expr}) AS DOUBLE) AS max FROM ({COMPLETE_PINGS_SQL}) AS p"
     for name, expr in (

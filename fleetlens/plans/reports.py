@@ -100,14 +100,13 @@ def clock_report(pings: DataFrame, t1: str = "15:43:20", t2: str = "17:44:20") -
     The period depends on the data's own first and last dates, so the clean
     pings are narrowed to the report's columns and checkpointed first; the
     dates and the scope are then both taken from that copy and the input is
-    parsed once.
+    parsed once.  Clock text other than ``HH:mm:ss`` raises; on a single date, a
+    ``t2`` before ``t1`` leaves an empty report.
     """
+    start, end = (dt.datetime.strptime(t, "%H:%M:%S").time() for t in (t1, t2))
     narrow = clean_pings(pings).select("bus_line", "event_time", "speed").checkpoint(eager=True)
     first, last = data_dates(narrow)
-    try:
-        period = None if first is None else clock_period(first, last, t1, t2)
-    except ValueError:
-        period = None  # the clock times leave no time between the two dates
-    if period is None:
+    if first is None or (first == last and start > end):
         return stack_sections(narrow.where(F.lit(False)), PERIOD_SECTIONS)
+    period = clock_period(first, last, t1, t2)
     return stack_sections(scoped(narrow, period=period), PERIOD_SECTIONS)

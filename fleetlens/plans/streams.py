@@ -44,7 +44,7 @@ STREAM_LINE_TOP_CELLS_SQL = f"SELECT * FROM ({LINE_WINDOW_TOP_CELLS_SQL}) AS s W
 STREAM_WINDOW_TOP_CELLS_CLOSED_SQL = f"SELECT * FROM ({WINDOW_TOP_CELLS_PER_WINDOW_SQL}) AS s WHERE {_CLOSED_SQL}"
 STREAM_FEED_HEALTH_SQL = f"SELECT * FROM ({FEED_HEALTH_SQL}) AS s WHERE {_CLOSED_SQL}"
 STREAM_AREAS_WINDOW_STATS_SQL = (
-    "SELECT a.area_id, window_start, window_start + INTERVAL 10 SECOND AS window_end, avg(CAST(speed AS DECIMAL(38, 6))) AS mean_speed, "
+    "SELECT a.area_id, window_start, window_start + INTERVAL 10 SECOND AS window_end, avg(speed) AS mean_speed, "
     "min(speed) AS min_speed, max(speed) AS max_speed, count(speed) AS count_speed FROM ("
     f"SELECT *, {window_start_sql(10)} AS window_start FROM ({TYPED_MESSAGES_SQL}) AS t WHERE speed <= 120) AS p "
     "JOIN (SELECT * FROM areas WHERE min_lon IS NOT NULL AND max_lon IS NOT NULL AND min_lat IS NOT NULL "
@@ -174,17 +174,21 @@ def run_monitors(spark: SparkSession, messages: DataFrame, base: str, trigger: d
     return {"area_window_stats": stats, "top_cells": cells}
 
 
-def await_monitors(spark: SparkSession, running: dict) -> None:
-    """Wait until either monitor stops; a failure stops the other and is raised."""
-    spark.streams.awaitAnyTermination()
-    failed = [q for q, _ in running.values() if q.exception() is not None]
-    if failed:
-        for q, _ in running.values():
-            if q.isActive:
-                q.stop()
-        raise failed[0].exception()
-    for q, _ in running.values():
-        q.awaitTermination()
+def await_monitors(spark: SparkSession, running: dict, finite: bool = True) -> None:
+    """Wait until either monitor stops, then stop the other; a failure is raised.
+
+    With ``finite``, for triggers that end by themselves, both may finish first.
+    """
+    queries = [query for query, _ in running.values()]
+    try:
+        spark.streams.awaitAnyTermination()
+        if finite:
+            for query in queries:
+                query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
 
 
 def stream_monitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """Landing typed pings once into shared storage, partitioned by event date.
 
 A landed folder is written in one job and never rewritten: when the target
-already holds data the write is skipped, so a second run changes nothing.
+holds a complete table the write is skipped, so a second run changes nothing,
+and what an interrupted run left there is ignored.
 Rows without a date go to Spark's null partition and are read back as null.
 Reading the landed table with an ``event_date`` filter prunes whole folders.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.schema import LANDED_SCHEMA
+from fleetlens.sources.attempts import complete_attempts, new_attempt
 
 PARTITION_COLUMN = "event_date"
 
@@ -24,11 +25,8 @@ def with_event_date(pings: DataFrame) -> DataFrame:
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` already holds a readable Parquet table."""
-    try:
-        return bool(spark.read.schema(LANDED_SCHEMA).parquet(path).inputFiles())
-    except AnalysisException:
-        return False
+    """True when ``path`` already holds a completely written table."""
+    return bool(complete_attempts(spark, path))
 
 
 def land_once(pings: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> bool:
@@ -43,14 +41,14 @@ def land_once(pings: DataFrame, path: str, max_records_per_file: int = 5_000_000
     (
         with_event_date(pings)
         .select(*LANDED_SCHEMA.fieldNames())
-        .write.mode("append")
+        .write
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
+        .parquet(new_attempt(path))
     )
     return True
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Read a landed table with its declared types (dates stay dates)."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(path)
+    return spark.read.schema(LANDED_SCHEMA).parquet(*complete_attempts(spark, path))

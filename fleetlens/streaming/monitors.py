@@ -41,7 +41,6 @@ from fleetlens.operators.areas import BROADCAST_AREA_LIMIT, pings_in_areas
 from fleetlens.operators.cells import HALF_EVEN, HALF_UP, with_cell
 from fleetlens.operators.cleaning import clean_pings, usable_speed
 from fleetlens.operators.scope import STANDARD_BOX, Box
-from fleetlens.operators.stats import exact_mean
 from fleetlens.sources.messages import classify_messages, decode_messages, typed_messages
 from fleetlens.streaming.sinks import BatchFolderSink
 
@@ -114,7 +113,7 @@ def areas_window_stats(typed: DataFrame, areas: DataFrame, size: str = windows.S
     """
     joined = pings_in_areas(clean_pings(typed), areas, broadcast_limit)
     agg = joined.groupBy("area_id", windows.time_window(size)).agg(
-        exact_mean("speed").alias("mean_speed"),
+        F.avg("speed").alias("mean_speed"),
         F.min("speed").alias("min_speed"),
         F.max("speed").alias("max_speed"),
         F.count("speed").alias("count_speed"),
@@ -135,12 +134,13 @@ def areas_stats_query(typed: DataFrame, areas: DataFrame, sink_path: str, checkp
 
 
 def top_cells_query(typed: DataFrame, sink_path: str, checkpoint: str, n: int = 5,
-                    allowed_lateness: str | None = CLOSE_AFTER, size: str = windows.STATS_WINDOW,
+                    allowed_lateness: str | None = None, size: str = windows.STATS_WINDOW,
                     trigger: dict | None = None):
     """After each batch, land the complete current top-n ranking of (window, cell) pairs.
 
-    ``allowed_lateness`` bounds the state: (window, cell) counts older than the
-    feed's promise of lateness are final, already ranked, and evicted.
+    Records count however late they come.  A feed that promises a bound on
+    lateness can name it in ``allowed_lateness``; older counts are then final and
+    leave the state, and records later than that are dropped.
     """
     if allowed_lateness:
         typed = typed.withWatermark(TIME_COLUMN, allowed_lateness)
@@ -187,7 +187,7 @@ def line_stats_query(messages: DataFrame, sink_path: str, checkpoint: str, box:
     ).agg(
         F.min(speed).alias("min_speed"),
         F.max(speed).alias("max_speed"),
-        exact_mean(speed).alias("mean_speed"),
+        F.avg(speed).alias("mean_speed"),
         F.count_if(scope).alias("count"),
     )
     stats = agg.where(F.col("count") > 0).select(

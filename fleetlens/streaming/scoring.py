@@ -10,12 +10,12 @@ are written in whole batches as line-protocol text and as a table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.ml.features import IndexedModel
 from fleetlens.ml.speed import scorable_pings
+from fleetlens.sources.attempts import complete_attempts, new_attempt
 from fleetlens.sources.messages import decode_messages, typed_messages
 from fleetlens.streaming.monitors import start_foreach_batch
 from fleetlens.streaming.sinks import BatchFolderSink
@@ -94,13 +94,6 @@ def scoring_query(model: IndexedModel, messages: DataFrame, sink_path: str, chec
     return start_foreach_batch(scored, "append", handle, checkpoint, trigger), sink
 
 
-def _text_landed(spark, folder: str) -> bool:
-    try:
-        return bool(spark.read.text(folder).inputFiles())
-    except AnalysisException:
-        return False
-
-
 def points_query(model: IndexedModel, messages: DataFrame, points_path: str, text_path: str, checkpoint: str,
                  trigger: dict | None = None):
     """Write time-series points per batch: a table of points and their line-protocol text."""
@@ -110,13 +103,13 @@ def points_query(model: IndexedModel, messages: DataFrame, points_path: str, tex
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         text_folder = f"{text_path.rstrip('/')}/batch_id={int(batch_id)}"
-        text_done = _text_landed(spark, text_folder)
+        text_done = bool(complete_attempts(spark, text_folder))
         if text_done and sink.landed(spark, batch_id):
             return
         batch.persist()
         try:
             if not text_done:
-                line_protocol(batch).write.mode("append").text(text_folder)
+                line_protocol(batch).write.text(new_attempt(text_folder))
             sink.write(batch, batch_id)
         finally:
             batch.unpersist()

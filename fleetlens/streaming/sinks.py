@@ -1,9 +1,9 @@
 """Idempotent micro-batch sinks in shared storage.
 
 Each micro-batch lands in its own folder, ``<sink>/batch_id=<n>``.  A batch is
-written once: when Spark replays a batch after a restart, the folder already
-holds the batch's files and the write is skipped, so replays change nothing
-and no file is ever overwritten or deleted.  Readers derive the current
+written once: when Spark replays a batch after a restart and a complete attempt
+is there, the write is skipped; what an interrupted attempt left is ignored
+and written anew.  No file is ever overwritten or deleted.  Readers derive the current
 contents from the batch folders:
 
 * ``read_all``: every row of every batch (append sinks);
@@ -21,11 +21,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.sources.attempts import complete_attempts, new_attempt
+
 BATCH_COLUMN = "batch_id"
 COMPACTED = "_compacted"
 _THROUGH = re.compile(r"/through=(\d+)/")
@@ -41,38 +42,31 @@ class BatchFolderSink:
         return f"{self.path}/{BATCH_COLUMN}={int(batch_id)}"
 
     def landed(self, spark: SparkSession, batch_id: int) -> bool:
-        try:
-            return bool(spark.read.schema(self.schema).parquet(self.batch_path(batch_id)).inputFiles())
-        except AnalysisException:
-            return False
+        return bool(complete_attempts(spark, self.batch_path(batch_id)))
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Land one micro-batch unless it already landed; returns True when written."""
         if self.landed(df.sparkSession, batch_id):
             return False
-        df.select(*self.schema.fieldNames()).write.mode("append").parquet(self.batch_path(batch_id))
+        df.select(*self.schema.fieldNames()).write.parquet(new_attempt(self.batch_path(batch_id)))
         return True
 
     def _read(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
-        try:
-            return spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
+        folders = complete_attempts(spark, f"{self.path}/{BATCH_COLUMN}=*")
+        if not folders:
             return spark.createDataFrame([], full)
+        return spark.read.schema(full).option("basePath", self.path).parquet(*folders).select(*full.fieldNames())
 
     def read_all(self, spark: SparkSession) -> DataFrame:
         return self._read(spark).select(*self.schema.fieldNames())
 
-    def _ids(self, spark: SparkSession, folder: str, pattern: re.Pattern) -> list[int]:
-        """Ids named in the file paths below ``folder`` (a listing; no data is read)."""
-        try:
-            files = spark.read.schema(self.schema).parquet(folder).inputFiles()
-        except AnalysisException:
-            return []
-        return sorted({int(m.group(1)) for f in files for m in [pattern.search(f)] if m})
+    def _ids(self, spark: SparkSession, folders: str, pattern: re.Pattern) -> list[int]:
+        """Ids of the complete folders that ``folders`` matches (a listing; no data is read)."""
+        return sorted(int(m.group(1)) for f in complete_attempts(spark, folders) for m in [pattern.search(f)] if m)
 
     def latest_compaction(self, spark: SparkSession) -> int | None:
-        ids = self._ids(spark, f"{self.path}/{COMPACTED}", _THROUGH)
+        ids = self._ids(spark, f"{self.path}/{COMPACTED}/through=*", _THROUGH)
         return ids[-1] if ids else None
 
     def _upserts(self, spark: SparkSession, through: int | None = None) -> DataFrame:
@@ -85,7 +79,7 @@ class BatchFolderSink:
             rows = rows.where(F.col(BATCH_COLUMN) <= through)
         if base is None:
             return rows
-        snapshot = spark.read.schema(self.schema).parquet(f"{self.path}/{COMPACTED}/through={base}")
+        snapshot = spark.read.schema(self.schema).parquet(*complete_attempts(spark, f"{self.path}/{COMPACTED}/through={base}"))
         return rows.where(F.col(BATCH_COLUMN) > base).unionByName(
             snapshot.withColumn(BATCH_COLUMN, F.lit(base).cast("long"))
         )
@@ -100,19 +94,16 @@ class BatchFolderSink:
     def compact(self, spark: SparkSession, keys: list[str], through: int) -> bool:
         """Write the newest row per key through batch ``through`` once; True when written."""
         target = f"{self.path}/{COMPACTED}/through={int(through)}"
-        try:
-            if spark.read.schema(self.schema).parquet(target).inputFiles():
-                return False
-        except AnalysisException:
-            pass
-        self.read_latest_per_key(spark, keys, through).write.mode("append").parquet(target)
+        if complete_attempts(spark, target):
+            return False
+        self.read_latest_per_key(spark, keys, through).write.parquet(new_attempt(target))
         return True
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Rows of one landed batch (empty when the batch did not land)."""
         if not self.landed(spark, batch_id):
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self.batch_path(batch_id))
+        return spark.read.schema(self.schema).parquet(*complete_attempts(spark, self.batch_path(batch_id)))
 
     def read_previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Rows of the newest batch before ``batch_id``.
@@ -130,7 +121,7 @@ class BatchFolderSink:
         rows = self._read(spark)
         if before is not None:
             rows = rows.where(F.col(BATCH_COLUMN) < before)
-        ids = [i for i in self._ids(spark, self.path, _BATCH) if before is None or i < before]
+        ids = [i for i in self._ids(spark, f"{self.path}/{BATCH_COLUMN}=*", _BATCH) if before is None or i < before]
         if not ids:
             return spark.createDataFrame([], self.schema)
         return self.read_batch(spark, ids[-1])

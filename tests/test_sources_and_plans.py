@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -133,7 +134,7 @@ def test_daily_logs_land_rows_without_date_in_null_partition(spark, tmp_dir):
     missing = typed.where(F.col("event_date").isNull()).count()
     assert missing > 0
     assert landed.where(F.col("event_date").isNull()).count() == missing
-    assert os.path.isdir(f"{tmp_dir}/landed/event_date=__HIVE_DEFAULT_PARTITION__")
+    assert glob.glob(f"{tmp_dir}/landed/attempt=*/event_date=__HIVE_DEFAULT_PARTITION__")
 
 
 def test_command_line_runs_a_job_into_parquet(spark, tmp_dir):
