@@ -98,19 +98,29 @@ def _examples(wanted):
     return run
 
 
-def _logistic(row: np.ndarray, column: np.ndarray, scale: np.ndarray, target: np.ndarray, penalty: float = 1.0, steps: int = 200) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a ridge-penalised logistic regression, by accelerated gradient steps."""
-    value = scale[column]
+def _logistic(slots: list[np.ndarray], scale: np.ndarray, target: np.ndarray, penalty: float = 1.0, steps: int = 200, block: int = 1000) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a ridge-penalised logistic regression, by accelerated gradient steps.
+
+    ``slots`` holds the features of each row.  A step goes through the rows in
+    blocks, so its memory hardly exceeds that of the features.
+    """
     size = len(scale)
-    norms = np.bincount(row, value**2, minlength=len(target)) + 1
+    blocks = []
+    for first in range(0, len(slots), block):
+        own = slots[first : first + block]
+        blocks.append((slice(first, first + len(own)), np.repeat(np.arange(len(own), dtype=np.int32), [len(x) for x in own]), np.concatenate(own)))
+    norms = np.concatenate([np.bincount(row, scale[column] ** 2, minlength=part.stop - part.start) for part, row, column in blocks]) + 1
     rate = 4 / (norms.max() + penalty / len(target))
     share = np.clip(target.mean(), 1e-6, 1 - 1e-6)
     w, b = np.zeros(size), float(np.log(share / (1 - share)))
     near_w, near_b = w, b
     for step in range(steps):
-        sums = np.bincount(row, value * near_w[column], minlength=len(target)) + near_b
-        wrong = 1 / (1 + np.exp(-np.clip(sums, -50, 50))) - target
-        new_w = near_w - rate * (np.bincount(column, value * wrong[row], minlength=size) + penalty * near_w) / len(target)
+        scaled, slope, wrong = scale * near_w, penalty * near_w, np.empty(len(target))
+        for part, row, column in blocks:
+            sums = np.bincount(row, scaled[column], minlength=part.stop - part.start) + near_b
+            wrong[part] = 1 / (1 + np.exp(-np.clip(sums, -50, 50))) - target[part]
+            slope = slope + scale * np.bincount(column, wrong[part][row], minlength=size)
+        new_w = near_w - rate * slope / len(target)
         new_b = near_b - rate * wrong.mean()
         push = step / (step + 3)
         near_w, near_b = new_w + push * (new_w - w), new_b + push * (new_b - b)
@@ -141,12 +151,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 15_000) ->
     wanted = clear >= limit
     context = docs.sparkSession.sparkContext
     found = sample.coalesce(FIT_PARTS).mapInArrow(_examples(context.broadcast(wanted)), "toxic int, slots binary").toArrow()
-    slots = [np.frombuffer(x, dtype=np.int32) for x in found.column("slots").to_pylist()]
     kept = np.flatnonzero(wanted)
-    row = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
-    column = np.searchsorted(kept, np.concatenate(slots))
+    place = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+    place[kept] = np.arange(len(kept))
+    slots = [place[np.frombuffer(x.as_buffer(), dtype=np.int32)] for x in found.column("slots")]
+    target = found.column("toxic").to_numpy().astype(float)
+    del found
     weights = np.zeros(1 << SLOT_BITS)
-    weights[kept], intercept = _logistic(row, column, ratio[kept], found.column("toxic").to_numpy().astype(float))
+    weights[kept], intercept = _logistic(slots, ratio[kept], target)
     return ToxicityModel(weights, intercept)
 
 
