@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import text as tx
+from fleetlens.llm.tables import written
 
 LENGTH = 5
 SLOT_BITS = 20
@@ -134,6 +135,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 15_000) ->
     chosen = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows) for k in (0, 1)]
     # At most two times most_rows ids, so the texts needn't be shuffled to meet them.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic")
+    sample = written(sample, "labelled-texts")  # all tasks search the documents, few read what was found
     parts = sample.coalesce(FIT_PARTS).mapInArrow(_count, "rows binary, held binary").toLocalIterator()
     rows, held = np.zeros(2, dtype=np.int64), np.zeros((2, 1 << SLOT_BITS))
     for part in parts:
