@@ -9,6 +9,7 @@ costs time but never loses a shared hash) and the most frequent hashes of each r
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 RANGE_BITS = 9
 REST_BITS = 32
-BITMAP_BITS = 18  # for each range
+BITMAP_BITS = 19  # for each range
+SEEN_BITS = 27
 FREQUENT_IN_RANGE = 2_048
 FREQUENT = 8
 SENT_TOGETHER = 4_000_000
@@ -61,21 +63,41 @@ def _count(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
     often = np.flatnonzero(counts >= FREQUENT)
     often = np.sort(often[np.argsort(-counts[often], kind="stable")[:FREQUENT_IN_RANGE]])
     classes = np.log2(counts[often]).astype(np.uint8)
-    return pd.DataFrame({"part": [key[0]], "bits": [np.packbits(bits).tobytes()], "hashes": [hashes[often].tobytes()], "classes": [classes.tobytes()]})
+    return pd.DataFrame({"part": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()], "hashes": [hashes[often].tobytes()], "classes": [classes.tobytes()]})
+
+
+def _unpacked(packed: bytes) -> Bitmap:
+    return Bitmap(np.frombuffer(zlib.decompress(packed), dtype=np.uint8))
+
+
+@dataclass
+class Bitmap:
+    """Which 64-bit values were seen, by their remainder: never false if a value was.
+
+    It travels compressed, as most are nearly empty.
+    """
+
+    packed: np.ndarray
+
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        at = values.astype(np.int64, copy=False) & (8 * len(self.packed) - 1)
+        return (self.packed[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
+
+    def __reduce__(self):
+        return _unpacked, (zlib.compress(self.packed, 1),)
 
 
 @dataclass
 class HashCounts:
     """``bitmap`` of shared hashes; ``frequent`` hashes, sorted, with the binary logarithm of their counts."""
 
-    bitmap: np.ndarray
+    bitmap: Bitmap
     frequent: np.ndarray
     classes: np.ndarray
 
     def shared(self, hashes: np.ndarray) -> np.ndarray:
         """Whether two documents may hold each hash; never false if they do."""
-        at = (hashes >> np.uint64(64 - RANGE_BITS - BITMAP_BITS)).astype(np.int64)
-        return (self.bitmap[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 > 0
+        return self.bitmap.holds(hashes >> np.uint64(64 - RANGE_BITS - BITMAP_BITS))
 
     def frequency_class(self, hashes: np.ndarray) -> np.ndarray:
         """0 for all but frequent hashes; the same for equal hashes anywhere."""
@@ -97,14 +119,20 @@ def count_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.n
         bitmap[part.part * size : (part.part + 1) * size] = np.frombuffer(part.bits, dtype=np.uint8)
         frequent.append(np.frombuffer(part.hashes, dtype=np.uint32).astype(np.uint64) | np.uint64(part.part << REST_BITS))
         classes.append(np.frombuffer(part.classes, dtype=np.uint8))
-    return HashCounts(bitmap, np.concatenate(frequent), np.concatenate(classes))
+    return HashCounts(Bitmap(bitmap), np.concatenate(frequent), np.concatenate(classes))
 
 
-def bitmap_of(rows: DataFrame, value: Column, size: int = 1 << 24) -> np.ndarray:
-    """A bitmap with the bit ``value`` modulo ``size`` set for each row.
+def bitmap_of(rows: DataFrame, value: Column) -> Bitmap:
+    """The ``value`` of each row, in 2^27 bits.
 
-    It has a fixed size; with very many rows more bits are set by chance.
+    The size is fixed; with very many rows more bits are set by chance.
     """
-    bits = np.zeros(size, dtype=bool)
-    bits[rows.select(F.pmod(value, F.lit(size)).alias("bit")).distinct().toArrow().column("bit").to_numpy()] = True
-    return bits
+    # Spark's bitmaps count from 1.
+    place = value.bitwiseAND(F.lit((1 << SEEN_BITS) - 1)) + 1
+    parts = rows.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    packed = np.zeros((1 << SEEN_BITS) // 8, dtype=np.uint8)
+    found = parts.toArrow()
+    for bucket, bits in zip(found.column("bucket").to_pylist(), found.column("bits"), strict=True):
+        own = np.frombuffer(bits.as_buffer(), dtype=np.uint8)
+        packed[(bucket - 1) * len(own) : bucket * len(own)] = own
+    return Bitmap(packed)

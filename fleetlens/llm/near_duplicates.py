@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import text as tx
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.hashcounts import HashCounts, bitmap_of, count_hashes
+from fleetlens.llm.hashcounts import Bitmap, HashCounts, bitmap_of, count_hashes
 from fleetlens.llm.tables import written
 
 SETS_SCHEMA = "doc_id long, set long, size int, group long, places array<int>, prefix array<long>"
@@ -99,11 +99,12 @@ def _wanted_sets(wanted, size: int):
             for chunk in tx.chunks(batch.column(0)):
                 hashes, bounds = _shingles(chunk, size)
                 found = []
-                for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
-                    name = _digest(hashes[a:b])
-                    if b > a and name not in sent and bits[name % len(bits)]:
+                names = np.array([_digest(hashes[a:b]) for a, b in zip(bounds.tolist(), bounds[1:].tolist())], dtype=np.int64)
+                for k in np.flatnonzero(bits.holds(names) & (np.diff(bounds) > 0)).tolist():
+                    name = int(names[k])
+                    if name not in sent:
                         sent.add(name)
-                        found.append((name, hashes[a:b].view(np.int64)))
+                        found.append((name, hashes[bounds[k] : bounds[k + 1]].view(np.int64)))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found]), pa.array([x for _, x in found], pa.list_(pa.int64()))], names=["set", "shingles"])
 
@@ -120,18 +121,18 @@ class _Verifier:
     def __init__(self, docs: DataFrame, size: int, percent: int):
         self.texts, self.size, self.percent = docs.select("text"), size, percent
         self.sets: DataFrame | None = None
-        self.made = np.zeros(1 << 24, dtype=bool)
+        self.made = np.zeros(1, dtype=np.uint8)
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` (``a``, ``b``) that link."""
         pairs = written(pairs, "set-pairs")
-        bits = bitmap_of(pairs.select(F.explode(F.array("a", "b")).alias("set")), F.col("set"), len(self.made)) & ~self.made
+        bits = bitmap_of(pairs.select(F.explode(F.array("a", "b")).alias("set")), F.col("set")).packed & ~self.made
         if bits.any():
-            wanted = self.texts.sparkSession.sparkContext.broadcast(bits)
+            wanted = self.texts.sparkSession.sparkContext.broadcast(Bitmap(bits))
             sets = self.texts.mapInArrow(_wanted_sets(wanted, self.size), "set long, shingles array<long>").dropDuplicates(["set"])
             sets = written(sets, "shingle-sets")
             self.sets = sets if self.sets is None else self.sets.unionByName(sets)
-            self.made |= bits
+            self.made = self.made | bits
         if self.sets is None:
             return pairs
         both = pairs.join(self.sets.toDF("a", "x"), "a").join(self.sets.toDF("b", "y"), "b")

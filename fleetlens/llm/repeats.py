@@ -39,7 +39,6 @@ from fleetlens.llm.tables import written
 LENGTH = 50
 KEY_LENGTH = 18
 SHARD_BYTES = 4 << 20
-BITMAP = 1 << 24
 
 
 def _segments(chunk: tx.Chunk, length: int) -> tuple[np.ndarray, ...]:
@@ -71,9 +70,9 @@ def _names(chunk: tx.Chunk, first: np.ndarray, count: np.ndarray, length: int) -
 
 
 def _first_copies(batches: Iterator[pa.RecordBatch], first) -> Iterator[pa.RecordBatch]:
-    """Rows whose last column, a place in the bitmap ``first``, is set there."""
+    """Rows whose last column is in the bitmap ``first``."""
     for batch in batches:
-        yield batch.filter(pa.array(first.value[batch.column(batch.num_columns - 1).to_numpy()]))
+        yield batch.filter(pa.array(first.value.holds(batch.column(batch.num_columns - 1).to_numpy())))
 
 
 def _send_segments(counts, first_copies, length: int, mixed=None):
@@ -84,11 +83,11 @@ def _send_segments(counts, first_copies, length: int, mixed=None):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _first_copies(batches, first_copies):
-            for chunk in tx.chunks(batch.column(1), 2 * tx.CHUNK_BYTES):
+            for chunk in tx.chunks(batch.column(1)):
                 row, first, count, keys = _segments(chunk, length)
                 wanted = counts.value.shared(keys)
                 if mixed is not None:
-                    wanted &= mixed.value[(keys % np.uint64(len(mixed.value))).astype(np.int64)]
+                    wanted &= mixed.value.holds(keys.view(np.int64))
                 row, first, count, keys = row[wanted], first[wanted], count[wanted], keys[wanted]
                 if not len(row):
                     continue
@@ -241,7 +240,7 @@ def _places(counts, first_copies, owned, length: int):
                 shared = counts.value.shared(keys)
                 row, first, count = row[shared], first[shared], count[shared]
                 names = _names(chunk, first, count, length)
-                wanted = owned.value[names % len(owned.value)]
+                wanted = owned.value.holds(names)
                 row, first, names = row[wanted], first[wanted], names[wanted]
                 whole = pa.array(chunk.first_row + row)
                 yield pa.RecordBatch.from_arrays(
@@ -284,28 +283,27 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     copies = firsts.where("doc_id < last").select("text_hash", "size", F.col("doc_id").alias("first"))
     # A bitmap tells the tasks which rows are first copies (and by chance a few that aren't, which does no harm).
     row = F.xxhash64("doc_id", "text_hash")
-    first_copy = context.broadcast(bitmap_of(firsts, row, BITMAP))
-    bit = F.pmod(row, F.lit(BITMAP)).alias("bit")
+    first_copy = context.broadcast(bitmap_of(firsts, row))
 
     def keys_of(column: pa.Array) -> Iterator[np.ndarray]:
-        texts = column.field(0).filter(pa.array(first_copy.value[column.field(1).to_numpy()]))
+        texts = column.field(0).filter(pa.array(first_copy.value.holds(column.field(1).to_numpy())))
         return (_segments(chunk, length)[3] for chunk in tx.chunks(texts))
 
-    counts = context.broadcast(count_hashes(known.select(F.struct("text", bit)), keys_of))
-    known = known.select("doc_id", "text", "text_hash", bit)
+    counts = context.broadcast(count_hashes(known.select(F.struct("text", row)), keys_of))
+    known = known.select("doc_id", "text", "text_hash", row)
     schema = "key long, segment long, strings long, least long, most long"
     keys = known.mapInArrow(_send_segments(counts, first_copy, length), schema).groupBy("key").agg(
         F.min("segment").alias("segment"), F.max("segment").alias("other"), F.max("strings").alias("strings"), F.min("least").alias("least"), F.max("most").alias("most")
     )
     keys = written(keys.where("least < most"), "string-keys")
     alone = keys.where("segment = other").select("segment", F.lit(0).cast("long").alias("from"), F.col("strings").alias("until"), F.col("least").alias("owner"))
-    mixed = context.broadcast(bitmap_of(keys.where("segment != other"), F.col("key"), BITMAP))
+    mixed = context.broadcast(bitmap_of(keys.where("segment != other"), F.col("key")))
     segments = known.mapInArrow(_send_segments(counts, first_copy, length, mixed), schema + ", bytes binary")
     total = ids.agg(F.sum("size")).first()[0] or 0
     shards = F.pmod(F.xxhash64("key"), F.lit(total // SHARD_BYTES + 1))
     owners = segments.groupBy(shards.alias("shard")).applyInPandas(_owners(length), "segment long, from long, until long, owner long")
     owners = written(owners.unionByName(alone), "string-owners")
-    owned = context.broadcast(bitmap_of(owners, F.col("segment"), BITMAP))
+    owned = context.broadcast(bitmap_of(owners, F.col("segment")))
     places = known.mapInArrow(_places(counts, first_copy, owned, length), "doc_id long, text_hash long, segment long, start long")
     found = places.join(owners, "segment").where(F.col("owner") < F.col("doc_id")).select(
         "doc_id", "text_hash", F.struct((F.col("start") + F.col("from")).alias("a"), (F.col("start") + F.col("until") + length - 1).alias("b")).alias("span")

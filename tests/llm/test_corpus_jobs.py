@@ -12,9 +12,11 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetlens.llm import decontaminate, jobs, language_model, near_duplicates, packing, quality, repeats, secrets, tables, toxicity, warc
+from fleetlens.llm.hashcounts import bitmap_of
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -148,6 +150,13 @@ def components(docs, size, percent):
     return Counter((d, len(own), min(least[find(i)], default=None)) for i, (d, own) in enumerate(sets))
 
 
+def test_bitmap_holds_its_values(spark):
+    values = [0, 1, 7, 8, 32767, 32768, 2**27 - 1, 2**27 + 5, -1, -(2**63), 2**63 - 1]
+    seen = bitmap_of(spark.createDataFrame([(v,) for v in values], "v long"), F.col("v"))
+    assert seen.holds(np.array(values)).all()
+    assert not seen.holds(np.array([2, 6, 9, 32766, 32769, -3])).any()
+
+
 def test_similar_documents(spark, folder, docs):
     assert rows(jobs.similar_documents(spark, folder)) == components(list(docs.itertuples(index=False)), 4, 85)
 
