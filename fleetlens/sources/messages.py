@@ -60,11 +60,17 @@ def _with_body(messages: DataFrame, with_keys: bool) -> DataFrame:
 
 
 def _malformed() -> Column:
+    """Whether the body is anything but one complete JSON object, white space around it aside."""
     body = F.col("_body")
+    # The parser stops after the first object.  Only if nothing follows is the body both a list's one item and a field's value.
+    items = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    fields = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))
     return (
         F.col("_m").isNull()
         | F.col(f"_m.{CORRUPT_FIELD}").isNotNull()
-        | ~F.rtrim(body).endswith("}")
+        | ~F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
+        | ~items.eqNullSafe(1)
+        | fields.isNull()
     )
 
 
@@ -74,7 +80,7 @@ def _missing_key() -> Column:
 
 
 def _finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c)
+    return c.isNotNull() & (F.abs(c) < float("inf"))  # NaN counts as larger
 
 
 def _bad_measure() -> Column:
