@@ -13,11 +13,8 @@ from pyspark.sql import types as T
 
 from fleetlens.functions.timekeys import seconds_of_day
 
-# A theta sketch of 2^10 entries is exact for up to 1,024 distinct values;
-# switch to HyperLogLog++ well before that.
-THETA_LG_K = 10
-EXACT_BELOW = 500
-HLL_RELATIVE_SD = 0.02
+# A theta sketch of 2^12 entries is exact for up to 4,096 distinct values and about 1.6 % off beyond.
+THETA_LG_K = 12
 
 
 def _long_form(wide: DataFrame, columns: list[str], fields: list[tuple[str, str]]) -> DataFrame:
@@ -56,24 +53,17 @@ def sketch_key(c: Column, data_type: T.DataType) -> Column:
     return c.cast("string")
 
 
-def approx_distinct_counts(df: DataFrame, columns: list[str], exact_below: int = EXACT_BELOW,
-                           relative_sd: float = HLL_RELATIVE_SD) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Cheap distinct-value estimates per column, the same for any split or order of the input.
 
-    Two mergeable sketches are kept per column in one pass: a theta sketch,
-    which holds every hash and so counts exactly while a column has fewer
-    than ``exact_below`` distinct values, and Spark's HyperLogLog++, whose
-    registers merge by maximum, for larger columns (relative error about
-    ``relative_sd``).  Which one answers depends only on the exact small count,
-    so the result never depends on partitioning.
+    One mergeable theta sketch is kept per column, all in one pass.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs = []
     for c in columns:
         key = sketch_key(F.col(c), types[c])
-        small = F.theta_sketch_estimate(F.theta_sketch_agg(key, THETA_LG_K))
-        large = F.approx_count_distinct(key, relative_sd)
-        aggs.append(F.when(small < exact_below, small).otherwise(large).cast("bigint").alias(f"{c}__distinct_estimate"))
+        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(key, THETA_LG_K))
+        aggs.append(estimate.cast("bigint").alias(f"{c}__distinct_estimate"))
     wide = df.agg(*aggs)
     return _long_form(wide, columns, [("distinct_estimate", "bigint")])
 

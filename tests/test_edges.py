@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.grid import ranking_text, snap_half_even, snap_half_up
 from fleetlens.functions.timekeys import congestion_flag
 from fleetlens.operators import cells, cleaning, stats, windows
+from fleetlens.operators.profile import approx_distinct_counts
 from fleetlens.operators.scope import STANDARD_BOX, Box, Period, day_period, scoped
 from fleetlens.plans import reports
 from fleetlens.schema import RAW_COLUMNS
@@ -204,6 +205,13 @@ def test_message_decoders(spark):
     assert reasons == {1: "malformed", 2: "missing_key", 3: "bad_measure", 5: "malformed"}
 
 
+def test_distinct_estimates_for_any_split(spark):
+    for size in (50, 3_000, 60_000):
+        rows = spark.range(3 * size).select((F.col("id") % size).alias("n"))
+        found = {approx_distinct_counts(df, ["n"]).first().distinct_estimate for df in (rows.coalesce(1), rows.repartition(3), rows.repartition(17), rows.orderBy(F.desc("n")))}
+        assert len(found) == 1 and abs(found.pop() - size) <= (0.1 * size if size > 4_000 else 0)
+
+
 def test_complete_message_bodies(spark):
     # Message bodies below are made up for the test, including the broken ones.
     whole = [body() + "\n", body() + "\t \r\n", " " + body()]
