@@ -4,13 +4,11 @@ An area is valid when all four bounds are present and each minimum is below
 its maximum; other rows are reported, not fatal.  A ping belongs to every
 valid area it lies strictly inside, so overlapping areas each count it.
 
-Joining pings to areas is a range join.  The area table is counted first:
-with a few dozen rectangles it is broadcast and each ping is tested against
-every area; beyond that, testing every pair would cost rows x areas, so both
-sides are keyed by coarse grid buckets (each area exploded into the buckets it
-overlaps, each ping in exactly one) and the join becomes an equi-join: Spark
-broadcasts or shuffles the bucket table by its size, splits skewed buckets,
-and a ping is only compared with the areas of its own bucket.
+Joining pings to areas is a range join, done as an equi-join on grid buckets.
+Each area is keyed by buckets about as large as itself, so it lies in a few of
+them whatever its size; an area too large for any grid, or without finite
+bounds, lies in one bucket that covers everything.  A ping is looked up once
+for each bucket size in use, and compared only with the areas of those buckets.
 """
 
 from __future__ import annotations
@@ -24,8 +22,8 @@ from fleetlens.operators.stats import speed_stat_columns
 
 log = logging.getLogger(__name__)
 
-BROADCAST_AREA_LIMIT = 64
-BUCKET_DEGREES = 0.05
+SMALLEST_BUCKET = 0.01  # degrees; each level doubles it
+WHOLE_LEVEL = 16  # one bucket for everything
 BOUNDS = ("min_lon", "max_lon", "min_lat", "max_lat")
 
 
@@ -62,45 +60,40 @@ def report_invalid_areas(areas: DataFrame, path: str | None = None) -> int:
     return count
 
 
-def pings_in_areas(pings: DataFrame, areas: DataFrame, broadcast_limit: int = BROADCAST_AREA_LIMIT,
-                   bucket_degrees: float = BUCKET_DEGREES, area_count: int | None = None) -> DataFrame:
+def _bucket(value: Column, level: Column) -> Column:
+    """Number of the bucket of ``level`` that holds a latitude or longitude."""
+    return F.when(level < WHOLE_LEVEL, F.floor(value / (F.pow(F.lit(2.0), level) * SMALLEST_BUCKET))).otherwise(0)
+
+
+def _with_level(areas: DataFrame) -> DataFrame:
+    """Add the level whose buckets are at least as large as the area."""
+    extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
+    level = F.ceil(F.log2(F.greatest(extent / SMALLEST_BUCKET, F.lit(1.0))))
+    return areas.withColumn("bucket_level", F.least(level, F.lit(WHOLE_LEVEL)).cast("int"))
+
+
+def pings_in_areas(pings: DataFrame, areas: DataFrame) -> DataFrame:
     """Each ping joined to every valid area it lies strictly inside (area_id, area_name added)."""
-    valid = valid_areas(areas).select("area_id", "area_name", *BOUNDS)
-    if area_count is None:
-        area_count = valid.count()
-    lat, lon = F.col("latitude"), F.col("longitude")
-    if area_count <= broadcast_limit:
-        joined = pings.join(F.broadcast(valid), _inside(lat, lon), "inner")
-        return joined.drop(*BOUNDS)
-    size = float(bucket_degrees)
-    buckets = valid.withColumn(
-        "bucket_lat", F.explode(F.sequence(F.floor(F.col("min_lat") / size), F.floor(F.col("max_lat") / size)))
-    ).withColumn(
-        "bucket_lon", F.explode(F.sequence(F.floor(F.col("min_lon") / size), F.floor(F.col("max_lon") / size)))
-    )
-    keyed = pings.withColumn("bucket_lat", F.floor(lat / size)).withColumn("bucket_lon", F.floor(lon / size))
-    cond = (
-        (keyed["bucket_lat"] == buckets["bucket_lat"])
-        & (keyed["bucket_lon"] == buckets["bucket_lon"])
-        & (keyed["longitude"] > buckets["min_lon"])
-        & (keyed["longitude"] < buckets["max_lon"])
-        & (keyed["latitude"] > buckets["min_lat"])
-        & (keyed["latitude"] < buckets["max_lat"])
-    )
-    joined = keyed.join(buckets, cond, "inner")
-    return joined.drop(keyed["bucket_lat"]).drop(keyed["bucket_lon"]).drop(
-        "bucket_lat", "bucket_lon", *BOUNDS
+    leveled = _with_level(valid_areas(areas).select("area_id", "area_name", *BOUNDS))
+    levels = sorted(r.bucket_level for r in leveled.select("bucket_level").distinct().collect())  # at most 17
+    level = F.col("bucket_level")
+    buckets = leveled
+    for axis in ("lat", "lon"):
+        covered = F.sequence(_bucket(F.col(f"min_{axis}"), level), _bucket(F.col(f"max_{axis}"), level))
+        buckets = buckets.withColumn(f"bucket_{axis}", F.explode(covered))
+    keyed = (
+        pings.withColumn("bucket_level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
+        .withColumn("bucket_lat", _bucket(F.col("latitude"), level))
+        .withColumn("bucket_lon", _bucket(F.col("longitude"), level))
     )
+    keys = ["bucket_level", "bucket_lat", "bucket_lon"]
+    return keyed.join(buckets, keys).where(_inside(F.col("latitude"), F.col("longitude"))).drop(*keys, *BOUNDS)
 
 
-def area_speed_stats(pings: DataFrame, areas: DataFrame, broadcast_limit: int = BROADCAST_AREA_LIMIT) -> DataFrame:
+def area_speed_stats(pings: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per valid area: pings (0 if none) and speed statistics of the pings inside it."""
     valid = valid_areas(areas).select("area_id", "area_name")
-    area_count = valid.count()
-    inside = pings_in_areas(pings, areas, broadcast_limit, area_count=area_count)
-    stats = inside.groupBy("area_id").agg(F.count(F.lit(1)).alias("pings"), *speed_stat_columns())
-    if area_count <= broadcast_limit:
-        stats = F.broadcast(stats)
+    stats = pings_in_areas(pings, areas).groupBy("area_id").agg(F.count(F.lit(1)).alias("pings"), *speed_stat_columns())
     joined = valid.join(stats, "area_id", "left")
     return joined.select(
         "area_id",
@@ -114,9 +107,9 @@ def area_speed_stats(pings: DataFrame, areas: DataFrame, broadcast_limit: int =
     )
 
 
-def area_line_mean_speed(pings: DataFrame, areas: DataFrame, broadcast_limit: int = BROADCAST_AREA_LIMIT) -> DataFrame:
+def area_line_mean_speed(pings: DataFrame, areas: DataFrame) -> DataFrame:
     """Per valid area and line with pings inside it: count and unweighted mean speed."""
-    inside = pings_in_areas(pings, areas, broadcast_limit)
+    inside = pings_in_areas(pings, areas)
     return inside.groupBy("area_id", "bus_line").agg(
         F.count(F.lit(1)).alias("pings"), F.avg("speed").alias("mean_speed")
     )

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators import windows
-from fleetlens.operators.areas import BROADCAST_AREA_LIMIT, pings_in_areas
+from fleetlens.operators.areas import pings_in_areas
 from fleetlens.operators.cells import HALF_EVEN, HALF_UP, with_cell
 from fleetlens.operators.cleaning import clean_pings, usable_speed
 from fleetlens.operators.scope import STANDARD_BOX, Box
@@ -104,14 +104,9 @@ def area_stats_query(typed: DataFrame, sink_path: str, checkpoint: str, box: Box
     return start_foreach_batch(stats, "update", handler, checkpoint, trigger), sink
 
 
-def areas_window_stats(typed: DataFrame, areas: DataFrame, size: str = windows.STATS_WINDOW,
-                       broadcast_limit: int = BROADCAST_AREA_LIMIT) -> DataFrame:
-    """Speed statistics per valid area and window; a ping in overlapping areas counts in each.
-
-    The static area table is counted once: a small one is broadcast to the
-    stream, a large one is joined on grid buckets (see ``pings_in_areas``).
-    """
-    joined = pings_in_areas(clean_pings(typed), areas, broadcast_limit)
+def areas_window_stats(typed: DataFrame, areas: DataFrame, size: str = windows.STATS_WINDOW) -> DataFrame:
+    """Speed statistics per valid area and window; a ping in overlapping areas counts in each."""
+    joined = pings_in_areas(clean_pings(typed), areas)
     agg = joined.groupBy("area_id", windows.time_window(size)).agg(
         F.avg("speed").alias("mean_speed"),
         F.min("speed").alias("min_speed"),
@@ -123,11 +118,11 @@ def areas_window_stats(typed: DataFrame, areas: DataFrame, size: str = windows.S
 
 def areas_stats_query(typed: DataFrame, areas: DataFrame, sink_path: str, checkpoint: str,
                       size: str = windows.STATS_WINDOW, trigger: dict | None = None,
-                      allowed_lateness: str | None = None, broadcast_limit: int = BROADCAST_AREA_LIMIT):
+                      allowed_lateness: str | None = None):
     """Running statistics per valid area and window, upserted by (area, window); see ``area_stats_query``."""
     if allowed_lateness:
         typed = typed.withWatermark(TIME_COLUMN, allowed_lateness)
-    stats = areas_window_stats(typed, areas, size, broadcast_limit)
+    stats = areas_window_stats(typed, areas, size)
     sink = BatchFolderSink(sink_path, stats.schema)
     handler = upsert_handler(sink, AREAS_WINDOW_KEYS)
     return start_foreach_batch(stats, "update", handler, checkpoint, trigger), sink

@@ -217,20 +217,17 @@ def test_scoring_and_validation_resume_without_loss_or_duplicates(spark, table,
     assert offsets.count() == offsets.distinct().count() == table.count()
 
 
-def test_areas_monitor_through_grid_buckets_equals_broadcast(spark, table, tmp_dir):
+def test_areas_monitor_equals_batch(spark, table, tmp_dir):
     from fleetlens.sources.tables import read_areas
 
     areas = read_areas(spark, FOLDER)
     src = f"{tmp_dir}/source"
     write_parts(table, src, range(PARTS))
-    results = []
-    for limit in (0, 1000):
-        query, sink = monitors.areas_stats_query(
-            typed(stream(spark, src)), areas, f"{tmp_dir}/sink{limit}", f"{tmp_dir}/ck{limit}", broadcast_limit=limit
-        )
-        query.awaitTermination()
-        results.append(sink.read_latest_per_key(spark, monitors.AREAS_WINDOW_KEYS).collect())
-    assert results[0] and close_rows(results[0], results[1])
+    query, sink = monitors.areas_stats_query(typed(stream(spark, src)), areas, f"{tmp_dir}/sink", f"{tmp_dir}/ck")
+    query.awaitTermination()
+    expected = monitors.areas_window_stats(typed(table), areas)
+    found = sink.read_latest_per_key(spark, monitors.AREAS_WINDOW_KEYS).select(*expected.columns).collect()
+    assert found and close_rows(found, expected.collect())
 
 
 def test_closed_window_rankings_over_batches_equal_batch(spark, table, tmp_dir):
