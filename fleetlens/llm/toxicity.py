@@ -85,20 +85,56 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()]), pa.array([held.tobytes()])], names=["rows", "held"])
 
 
-def _examples(wanted):
+def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the counts of all tasks, and name the slots whose frequencies differ clearly with their log-count ratios."""
+    rows, held = np.zeros(2, dtype=np.int64), np.zeros((2, 1 << SLOT_BITS))
+    for batch in batches:
+        for own_rows, own_held in zip(*batch.columns, strict=True):
+            rows += np.frombuffer(own_rows.as_buffer(), dtype=np.int64)
+            held += np.frombuffer(own_held.as_buffer(), dtype=np.uint32).reshape(2, -1)
+    slots, ratio = np.empty(0, dtype=np.int64), np.empty(0)
+    if rows.all():
+        shares = (held + 0.5) / (rows[:, None] + 1)
+        clear = np.abs(shares[1] - shares[0]) / np.sqrt((shares * (1 - np.minimum(shares, 0.999)) / rows[:, None]).sum(axis=0))
+        limit = max(CLEAR_DIFFERENCE, np.partition(clear, -MOST_FEATURES)[-MOST_FEATURES])
+        if (clear >= limit).sum() < 20:  # few labels: take the clearest there are
+            limit = np.partition(clear, -200)[-200]
+        slots = np.flatnonzero(clear >= limit)
+        ratio = np.log(shares[1, slots] / shares[0, slots])
+    yield pa.RecordBatch.from_pydict({"rows": [rows.tolist()], "slots": [slots.tobytes()], "ratio": [ratio.tobytes()]})
+
+
+def _examples(slots):
+    """The class of each text, and its features as places in ``slots``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(1 << SLOT_BITS, dtype=bool)
+        wanted[slots.value] = True
         for batch in batches:
             for chunk in tx.chunks(batch.column(0)):
-                row, slot = _features(chunk, wanted.value)
-                parts = np.split(slot.astype(np.int32), np.searchsorted(row, np.arange(1, chunk.rows)))
+                row, slot = _features(chunk, wanted)
+                places = np.searchsorted(slots.value, slot).astype(np.int32)
+                parts = np.split(places, np.searchsorted(row, np.arange(1, chunk.rows)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1)[chunk.first_row : chunk.first_row + chunk.rows], pa.array([p.tobytes() for p in parts], pa.binary())],
-                    names=["toxic", "slots"],
+                    names=["toxic", "places"],
                 )
 
     return run
 
 
+def _fit(ratio):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, toxic = [], []
+        for batch in batches:
+            toxic.append(batch.column(0).to_numpy())
+            places += [np.frombuffer(x.as_buffer(), dtype=np.int32) for x in batch.column(1)]
+        weights, intercept = _logistic(places, ratio.value, np.concatenate(toxic).astype(float))
+        yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "intercept": [intercept]})
+
+    return run
+
+
 def _logistic(slots: list[np.ndarray], scale: np.ndarray, target: np.ndarray, penalty: float = 1.0, steps: int = 200, block: int = 1000) -> tuple[np.ndarray, float]:
     """Weights and intercept of a ridge-penalised logistic regression, by accelerated gradient steps.
 
@@ -136,32 +172,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 15_000) ->
     # At most two times most_rows ids, so the texts needn't be shuffled to meet them.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic")
     sample = written(sample, "labelled-texts")  # all tasks search the documents, few read what was found
-    parts = sample.coalesce(FIT_PARTS).mapInArrow(_count, "rows binary, held binary").toLocalIterator()
-    rows, held = np.zeros(2, dtype=np.int64), np.zeros((2, 1 << SLOT_BITS))
-    for part in parts:
-        rows += np.frombuffer(part.rows, dtype=np.int64)
-        held += np.frombuffer(part.held, dtype=np.uint32).reshape(2, -1)
-    if not rows.all():
-        share = rows[1] / max(1, rows.sum())
-        return ToxicityModel(np.zeros(1 << SLOT_BITS), float(np.log((share + 1e-9) / (1 - share + 1e-9))))
-    shares = (held + 0.5) / (rows[:, None] + 1)
-    ratio = np.log(shares[1] / shares[0])
-    clear = np.abs(shares[1] - shares[0]) / np.sqrt((shares * (1 - np.minimum(shares, 0.999)) / rows[:, None]).sum(axis=0))
-    limit = max(CLEAR_DIFFERENCE, np.partition(clear, -MOST_FEATURES)[-MOST_FEATURES])
-    if (clear >= limit).sum() < 20:  # few labels: take the clearest there are
-        limit = np.partition(clear, -200)[-200]
-    wanted = clear >= limit
-    context = docs.sparkSession.sparkContext
-    found = sample.coalesce(FIT_PARTS).mapInArrow(_examples(context.broadcast(wanted)), "toxic int, slots binary").toArrow()
-    kept = np.flatnonzero(wanted)
-    place = np.zeros(1 << SLOT_BITS, dtype=np.int32)
-    place[kept] = np.arange(len(kept))
-    slots = [place[np.frombuffer(x.as_buffer(), dtype=np.int32)] for x in found.column("slots")]
-    target = found.column("toxic").to_numpy().astype(float)
-    del found
+    counts = sample.coalesce(FIT_PARTS).mapInArrow(_count, "rows binary, held binary")
+    chosen = counts.repartition(1).mapInArrow(_choose, "rows array<long>, slots binary, ratio binary").first()
+    others, toxic = chosen.rows if chosen else (0, 0)
     weights = np.zeros(1 << SLOT_BITS)
-    weights[kept], intercept = _logistic(slots, ratio[kept], target)
-    return ToxicityModel(weights, intercept)
+    if not (others and toxic):
+        share = toxic / max(1, others + toxic)
+        return ToxicityModel(weights, float(np.log((share + 1e-9) / (1 - share + 1e-9))))
+    slots, ratio = np.frombuffer(chosen.slots, dtype=np.int64), np.frombuffer(chosen.ratio)
+    context = docs.sparkSession.sparkContext
+    examples = written(sample.coalesce(FIT_PARTS).mapInArrow(_examples(context.broadcast(slots)), "toxic int, places binary"), "labelled-features")
+    # At most two times most_rows rows of numbers: one task holds them, and the driver only gets the weights.
+    fitted = examples.coalesce(1).mapInArrow(_fit(context.broadcast(ratio)), "weights binary, intercept double").first()
+    weights[slots] = np.frombuffer(fitted.weights)
+    return ToxicityModel(weights, fitted.intercept)
 
 
 def _score(model):
