@@ -15,6 +15,9 @@ document with a smaller ``doc_id``.  Equal strings are found with suffix arrays:
    their substrings' names, and their order induces that of all others.  Common prefixes,
    computed in text order up to ``LENGTH``, give the groups of equal strings and the
    smallest document of each.
+   A key whose segments exceed ``KEY_BYTES``, such as one at the edge of a passage that very
+   many documents quote, doesn't go to a shard: its segments are split into single
+   strings, and the smallest document of each is found by aggregation.
 4. Documents look up their segments and cut what an earlier document has.
 
 A null text is empty.  Documents with a null id neither lose nor claim anything,
@@ -39,6 +42,13 @@ from fleetlens.llm.tables import written
 LENGTH = 50
 KEY_LENGTH = 18
 SHARD_BYTES = 4 << 20
+KEY_BYTES = 1 << 20
+
+
+def _single_strings(row: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, first byte and number of strings (1) of each string in the given segments."""
+    inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(row, count), np.repeat(first, count) + inside, np.ones(len(inside), dtype=np.int64)
 
 
 def _segments(chunk: tx.Chunk, length: int) -> tuple[np.ndarray, ...]:
@@ -75,10 +85,11 @@ def _first_copies(batches: Iterator[pa.RecordBatch], first) -> Iterator[pa.Recor
         yield batch.filter(pa.array(first.value.holds(batch.column(batch.num_columns - 1).to_numpy())))
 
 
-def _send_segments(counts, first_copies, length: int, mixed=None):
+def _send_segments(counts, first_copies, length: int, mixed=None, large=None):
     """Each distinct segment of a chunk with its smallest and largest document.
 
-    With ``mixed``, a bitmap of keys, only those keys' segments, and their bytes.
+    With ``mixed``, a bitmap of keys, only those keys' segments, and their bytes;
+    keys in the bitmap ``large`` are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +99,8 @@ def _send_segments(counts, first_copies, length: int, mixed=None):
                 wanted = counts.value.shared(keys)
                 if mixed is not None:
                     wanted &= mixed.value.holds(keys.view(np.int64))
+                if large is not None:
+                    wanted &= ~large.value.holds(keys.view(np.int64))
                 row, first, count, keys = row[wanted], first[wanted], count[wanted], keys[wanted]
                 if not len(row):
                     continue
@@ -230,15 +243,40 @@ def _owners(length: int):
     return run
 
 
-def _places(counts, first_copies, owned, length: int):
-    """Where segments flagged in the bitmap ``owned`` stand."""
+def _send_strings(counts, first_copies, large, length: int):
+    """Each distinct string of a chunk whose key is in the bitmap ``large``, with its smallest and largest document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _first_copies(batches, first_copies):
+            for chunk in tx.chunks(batch.column(1)):
+                row, first, count, keys = _segments(chunk, length)
+                wanted = counts.value.shared(keys) & large.value.holds(keys.view(np.int64))
+                row, first, count = _single_strings(row[wanted], first[wanted], count[wanted])
+                if not len(row):
+                    continue
+                docs = batch.column(0).to_numpy()[chunk.first_row + row]
+                names = _names(chunk, first, count, length)
+                order = np.lexsort([docs, names])
+                new = np.flatnonzero(np.diff(names[order], prepend=names[order][:1] ^ 1))
+                one, last = order[new], order[np.append(new[1:], len(order)) - 1]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (names[one], docs[one], docs[last])], names=["segment", "least", "most"])
+
+    return run
+
+
+def _places(counts, first_copies, owned, large, length: int):
+    """Where segments flagged in the bitmap ``owned`` stand; those of keys in ``large`` as single strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _first_copies(batches, first_copies):
             for chunk in tx.chunks(batch.column(1)):
                 row, first, count, keys = _segments(chunk, length)
                 shared = counts.value.shared(keys)
-                row, first, count = row[shared], first[shared], count[shared]
+                row, first, count, keys = row[shared], first[shared], count[shared], keys[shared]
+                if large is not None:
+                    split = large.value.holds(keys.view(np.int64))
+                    strings = _single_strings(row[split], first[split], count[split])
+                    row, first, count = (np.append(whole[~split], own) for whole, own in zip((row, first, count), strings, strict=True))
                 names = _names(chunk, first, count, length)
                 wanted = owned.value.holds(names)
                 row, first, names = row[wanted], first[wanted], names[wanted]
@@ -293,18 +331,26 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     known = known.select("doc_id", "text", "text_hash", row)
     schema = "key long, segment long, strings long, least long, most long"
     keys = known.mapInArrow(_send_segments(counts, first_copy, length), schema).groupBy("key").agg(
-        F.min("segment").alias("segment"), F.max("segment").alias("other"), F.max("strings").alias("strings"), F.min("least").alias("least"), F.max("most").alias("most")
+        F.min("segment").alias("segment"), F.max("segment").alias("other"), F.max("strings").alias("strings"), F.min("least").alias("least"), F.max("most").alias("most"),
+        F.sum(F.col("strings") + length - 1).alias("bytes"),
     )
-    keys = written(keys.where("least < most"), "string-keys")
+    is_large = (F.col("segment") != F.col("other")) & (F.col("bytes") > KEY_BYTES)
+    keys = written(keys.where("least < most").withColumn("large", is_large).drop("bytes"), "string-keys")
     alone = keys.where("segment = other").select("segment", F.lit(0).cast("long").alias("from"), F.col("strings").alias("until"), F.col("least").alias("owner"))
-    mixed = context.broadcast(bitmap_of(keys.where("segment != other"), F.col("key")))
-    segments = known.mapInArrow(_send_segments(counts, first_copy, length, mixed), schema + ", bytes binary")
+    mixed = context.broadcast(bitmap_of(keys.where("segment != other and not large"), F.col("key")))
+    large = None if keys.where("large").isEmpty() else context.broadcast(bitmap_of(keys.where("large"), F.col("key")))
+    segments = known.mapInArrow(_send_segments(counts, first_copy, length, mixed, large), schema + ", bytes binary")
     total = ids.agg(F.sum("size")).first()[0] or 0
     shards = F.pmod(F.xxhash64("key"), F.lit(total // SHARD_BYTES + 1))
     owners = segments.groupBy(shards.alias("shard")).applyInPandas(_owners(length), "segment long, from long, until long, owner long")
-    owners = written(owners.unionByName(alone), "string-owners")
+    owners = owners.unionByName(alone)
+    if large is not None:
+        strings = known.mapInArrow(_send_strings(counts, first_copy, large, length), "segment long, least long, most long")
+        strings = strings.groupBy("segment").agg(F.min("least").alias("owner"), F.max("most").alias("most")).where("owner < most")
+        owners = owners.unionByName(strings.select("segment", F.lit(0).cast("long").alias("from"), F.lit(1).cast("long").alias("until"), "owner"))
+    owners = written(owners, "string-owners")
     owned = context.broadcast(bitmap_of(owners, F.col("segment")))
-    places = known.mapInArrow(_places(counts, first_copy, owned, length), "doc_id long, text_hash long, segment long, start long")
+    places = known.mapInArrow(_places(counts, first_copy, owned, large, length), "doc_id long, text_hash long, segment long, start long")
     found = places.join(owners, "segment").where(F.col("owner") < F.col("doc_id")).select(
         "doc_id", "text_hash", F.struct((F.col("start") + F.col("from")).alias("a"), (F.col("start") + F.col("until") + length - 1).alias("b")).alias("span")
     )

@@ -266,6 +266,29 @@ def test_repeated_passages_of_few_letters(spark):
         assert rows(repeats.without_repeats(table, length).drop("kept")) == without_repeats(docs, length)
 
 
+def test_widely_quoted_passage(spark, monkeypatch):
+    """However many documents quote a passage between words of their own, no key brings more than its limit to a shard."""
+    limit, owners = 4_000, repeats._owners
+
+    def checked(length):
+        def run(frame):
+            assert frame["bytes"].str.len().groupby(frame["key"]).sum().max() <= limit
+            return owners(length)(frame)
+
+        return run
+
+    monkeypatch.setattr(repeats, "KEY_BYTES", limit, raising=False)
+    monkeypatch.setattr(repeats, "_owners", checked)
+    random = np.random.default_rng(4)
+    own = lambda: "".join(random.choice(list("abcdefghij "), 60))
+    passage = own() + own()
+    texts = [own() + passage[: 120 - i % 3] + own() for i in range(300)] + [own() * 2, passage[30:100]]
+    texts += [texts[5][:150] + own(), texts[-2][10:90]]
+    docs = list(enumerate(texts))
+    found = repeats.without_repeats(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert rows(found.drop("kept")) == without_repeats(docs, 50)
+
+
 def test_suffix_order():
     random = np.random.default_rng(2)
     for size, letters in ((1, 2), (2, 1), (50, 1), (400, 2), (3000, 3), (2000, 200)):
