@@ -9,7 +9,9 @@ don't differ clearly between the classes are left out, which makes scoring one
 table look-up for each byte of text.
 
 The classifier is fitted on at most ``most_rows`` labelled texts of each class,
-those with the smallest hash of their id; scoring covers every whole text.  A
+those with the smallest hash of their id.  Where that leaves out more of one class
+than of the other, the intercept is corrected, so scores follow the share of toxic
+texts among all labels.  Scoring covers every whole text.  A
 null or empty text has no features and gets the score of the intercept.
 Repeated labels count as one, toxic if any of them says so; null labels are left out.  Without
 labels of both classes there is nothing to tell apart, and every score is the share
@@ -168,6 +170,7 @@ def _logistic(slots: list[np.ndarray], scale: np.ndarray, target: np.ndarray, pe
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 15_000) -> ToxicityModel:
     """Fit on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers."""
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max((F.col("toxic") != 0).cast("int")).alias("toxic"))
+    labelled = dict(labels.groupBy("toxic").count().collect())
     chosen = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows) for k in (0, 1)]
     # At most two times most_rows ids, so the texts needn't be shuffled to meet them.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic")
@@ -185,7 +188,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 15_000) ->
     # At most two times most_rows rows of numbers: one task holds them, and the driver only gets the weights.
     fitted = examples.coalesce(1).mapInArrow(_fit(context.broadcast(ratio)), "weights binary, intercept double").first()
     weights[slots] = np.frombuffer(fitted.weights)
-    return ToxicityModel(weights, fitted.intercept)
+    per_other, per_toxic = (max(1.0, labelled[k] / most_rows) for k in (0, 1))  # labels for each one in the sample
+    return ToxicityModel(weights, fitted.intercept + float(np.log(per_toxic / per_other)))
 
 
 def _score(model):

@@ -201,6 +201,18 @@ def test_toxicity_on_held_out_rows(spark):
     assert all(r.toxicity < 0.01 for r in toxicity.with_toxicity(docs, none).collect())
 
 
+def test_toxicity_follows_the_share_of_labels(spark):
+    """A bounded sample with as many toxic as other texts gives scores for the true share, a tenth."""
+    random = np.random.default_rng(6)
+    word = lambda: "".join(random.choice(list("abcdefghij"), 5))
+    toxic = [i % 10 == 0 for i in range(2000)]
+    texts = [" ".join([word(), "utterly worthless nincompoops" if random.random() < (0.6 if bad else 0.15) else word(), word()]) for bad in toxic]
+    docs, labels = made(spark, texts), spark.createDataFrame([(i, int(bad)) for i, bad in enumerate(toxic)], "doc_id long, toxic int")
+    for most_rows in (2000, 200):
+        model = toxicity.fit_toxicity(docs, labels, most_rows)
+        assert toxicity.with_toxicity(docs, model).agg(F.avg("toxicity")).first()[0] == pytest.approx(0.1, abs=0.03)
+
+
 def test_packing_round_trip(spark, folder, docs):
     from tokenizers import Tokenizer
 
