@@ -405,6 +405,21 @@ def test_secrets_are_found_and_masked(spark):
     assert masked == {i: (t, len(t or "")) for i, t in enumerate(expected)}
 
 
+def test_credentials_of_known_form_or_place(spark):
+    """All credentials here are made up for the test."""
+    block = "-----BEGIN RSA PRIVATE KEY-----\n" + "\n".join((fake_secret(i) * 2)[:64] for i in range(5)) + "\n-----END RSA PRIVATE KEY-----"
+    web_token = f"eyJ{fake_secret(1)}.eyJ{fake_secret(2)}.{fake_secret(3)}"
+    hidden = {
+        "key file:\n%s\nend": block, "id %s here": "AKIA" + "EXAMPLE7" * 2, "use %s now": "ghp_" + fake_secret(4)[:36], "Authorization: Bearer %s\n": fake_secret(5), "sent %s.": web_token,
+        'password = "%s"': "S3cret!pass", "postgres://user:%s@host/db": "pass", "password=%s\n": "hunter22", "'secret': '%s'": "correcthorse",
+    }
+    harmless = [f"order {10**15 + i * 7919} and commit {fake_secret(100 + i)}" for i in range(40)] + ["the password: ask the owner", "http://host:8080/a@b"]
+    known = [f'token = "{fake_secret(200 + i)}"' for i in range(40)]
+    texts = [k % v for k, v in hidden.items()] + harmless + known
+    masked = [r.text for r in secrets.without_secrets(made(spark, texts)).orderBy("doc_id").collect()]
+    assert masked == [k % "[secret]" for k in hidden] + harmless + ['token = "[secret]"'] * 40
+
+
 def test_pipeline(spark, folder):
     pieces = corpus_pipeline.run(spark, folder)
     assert pieces.count() > 50
