@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.config import run_folder
-from fleetlens.llm import decontaminate, language_model, licenses, near_duplicates, packing, quality, repeats, secrets, toxicity, warc
+from fleetlens.llm import (
+    decontaminate, language_model, licenses, near_duplicates, packing, phrases, quality, repeats, secrets, shards, token_alignment, toxicity, warc,
+)
 from fleetlens.llm.tables import table
 
 TOXIC_SCORE = 0.7
@@ -24,9 +26,9 @@ def _remainder(divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % divisor
 
 
-def vocabulary_file() -> str:
-    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary, by default the word-level BPE one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +88,26 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and similar notices in each document."""
     return licenses.license_labels(table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language, the phrases whose words stick together most."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in each document; groups only as a hash."""
+    aligned = token_alignment.aligned_tokens(table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
+    return aligned.select("*", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")).drop("groups")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and place of each document among 24 shards of nearly equal bytes.
+
+    A document weighs the bytes of its text and 8 for its length.
+    """
+    size = shards.text_bytes(F.col("text")) + 8
+    return shards.balanced_shards(table(spark, data_dir, "documents"), 24, size).select(
+        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -40,3 +40,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     folder = run_folder(df.sparkSession, f"llm/{name}")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
