@@ -97,8 +97,8 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece vocabulary line up in each document; groups only as a hash."""
-    aligned = token_alignment.aligned_tokens(table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
-    return aligned.select("*", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")).drop("groups")
+    files = vocabulary_file("byte_bpe_50k.tiktoken"), vocabulary_file("piece_bpe_32k.model")
+    return token_alignment.aligned_tokens(table(spark, data_dir, "documents"), *files, with_groups=False).drop("groups")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,39 +5,34 @@ at different places.  Where a token of both ends at the same byte, the text is
 cut into groups; the tokens that end there are linked.
 
 Neither vocabulary has a token that goes on beyond a single space between two
-other characters, so every such space begins a new group in both, and the parts
-between them are aligned one by one.  Most parts are words that come again and
-again, so their alignments are kept for the next texts, and a text of any length
-is worked through in small parts.  Only a stretch without single spaces is taken
-whole.
+other characters, so a long text is cut at such spaces and worked through in
+stretches.  Only what has no such space is taken whole.
 """
 
 from __future__ import annotations
 
+import base64
 import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
+from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CACHED_PARTS = 400_000
-CACHED_LETTERS = 60
+from fleetlens.llm.tables import written
 
-_SINGLE_SPACE = re.compile(r" (?<=\S )(?=\S)")
-_BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
+STRETCH = 100_000
+COUNTED_TOGETHER = 4_000_000
 
-SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+#: How the byte-level vocabulary splits a text into words before merging bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_SINGLE_SPACE = re.compile(r" (?<=\S )(?=\S)")
+_BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
-def _letters_of_bytes() -> dict[str, int]:
-    """Byte-level vocabularies write printable bytes as themselves and the others as letters from U+0100 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = (b for b in range(256) if b not in printable)
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups string, links binary"
 
 
 def _piece_bytes(piece: str) -> bytes:
@@ -45,76 +40,70 @@ def _piece_bytes(piece: str) -> bytes:
     return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
 
 
-@dataclass(eq=False, slots=True)
-class Aligned:
-    """Alignment of one part: token counts, linked id pairs, and the groups as text."""
-
-    n_a: int
-    n_b: int
-    links: list[tuple[int, int]]
-    groups: str
-
-
-def align(a_ids: list[int], b_ids: list[int], a_sizes: list[int], b_sizes: list[int]) -> Aligned:
-    """Group two token lists over the same bytes; ``sizes`` give each token's bytes, none of them 0."""
-    a_ends = {end: i for i, end in enumerate(accumulate(a_sizes), 1)}
-    b_ends = {end: i for i, end in enumerate(accumulate(b_sizes), 1)}
-    links, groups, a_from, b_from = [], [], 0, 0
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        a_to, b_to = a_ends[end], b_ends[end]
-        # Only the last tokens of a slice end where it ends.
-        links.append((a_ids[a_to - 1], b_ids[b_to - 1]))
-        groups.append(f"{','.join(map(str, a_ids[a_from:a_to]))}|{','.join(map(str, b_ids[b_from:b_to]))}")
-        a_from, b_from = a_to, b_to
-    return Aligned(len(a_ids), len(b_ids), links, ";".join(groups))
+def common_ends(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each list lie before each byte at which tokens of both end."""
+    a_at, b_at = (dict(zip(np.cumsum(sizes).tolist(), range(1, len(sizes) + 1), strict=True)) for sizes in (a_sizes, b_sizes))
+    common = sorted(a_at.keys() & b_at.keys())
+    return tuple(np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (a_at, b_at))
 
 
 class Aligner:
-    """Both tokenizers, and the alignments of parts seen before."""
+    """Both tokenizers, with the size of each token and its id as text."""
 
-    def __init__(self, byte_vocabulary: str, piece_model: bytes):
+    def __init__(self, ranks: bytes, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_str(byte_vocabulary)
-        self.a.encode_special_tokens = True
+        entries = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.a = Encoding("bytes", pat_str=WORDS, mergeable_ranks=entries, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=piece_model)
-        letters = _letters_of_bytes()
-        entries = self.a.get_vocab(with_added_tokens=False)
-        self.a_bytes = {i: bytes(letters[c] for c in entry) for entry, i in entries.items() if all(c in letters for c in entry)}
+        missing = [i for i in range(256) if bytes([i]) not in entries]
+        if missing:
+            raise ValueError(f"the byte-level vocabulary has no entries for the bytes {missing}")
+        self.a_sizes = np.zeros(max(entries.values()) + 1, dtype=np.int64)
+        self.a_sizes[[*entries.values()]] = [*map(len, entries)]
         self.b_bytes = [_piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.known: dict[str, Aligned | None] = {}
-
-    def _learn(self, parts: list[str]) -> Iterator[tuple[str, Aligned | None]]:
-        """Align new parts; one whose token bytes differ from its own has no alignment."""
-        found = self.a.encode_batch([" " + p for p in parts], add_special_tokens=False)
-        for part, a, b_ids in zip(parts, found, self.b.encode(parts, num_threads=1), strict=True):
-            a_ids = a.ids
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-            same = b"".join(a_bytes) == b"".join(b_bytes) == b" " + part.encode()
-            yield part, align(a_ids, b_ids, [*map(len, a_bytes)], [*map(len, b_bytes)]) if same else None
-
-    def parts(self, texts: list[str | None]) -> list[list[Aligned]]:
-        """The aligned parts of each text; none if it is null or empty or any part has no alignment."""
-        split = [_SINGLE_SPACE.split(t) if t else [] for t in texts]
-        if len(self.known) > CACHED_PARTS:
-            self.known.clear()
-        known = self.known
-        new = list(set().union(*split).difference(known))
-        for at in range(0, len(new), 2_000):
-            known.update(self._learn(new[at : at + 2_000]))
-        aligned = [[known[p] for p in parts] for parts in split]
-        for part in new:
-            if len(part) > CACHED_LETTERS:
-                del known[part]
-        return [[] if None in a else a for a in aligned]
+        self.b_sizes = np.array([*map(len, self.b_bytes)])
+        self.written = [b"%d%c" % (i, end) for i in range(max(len(self.a_sizes), len(self.b_sizes))) for end in b",|;"]
+
+    def _aligned(self, text: str) -> tuple[int, int, np.ndarray, bytes] | None:
+        """Token counts, linked pairs and groups of a space and ``text``; None if the tokens' bytes differ from that."""
+        a, b = self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(self.b.encode(text), dtype=np.int64)
+        data = b" " + text.encode()
+        # With an entry for each byte, ``a`` writes every text back.
+        if b"".join(map(self.b_bytes.__getitem__, b.tolist())) != data:
+            return None
+        a_to, b_to = common_ends(self.a_sizes[a], self.b_sizes[b])
+        a_in, b_in = np.diff(a_to, prepend=0), np.diff(b_to, prepend=0)
+        # No token is empty, so of the tokens in a group only the last of each side end together.
+        links = a[a_to - 1] * len(self.b_bytes) + b[b_to - 1]
+        # Each group's tokens of one side, then of the other, each followed by its sign.
+        shown, a_end, b_end = np.empty(len(a) + len(b), dtype=np.int64), np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
+        a_end[a_to - 1], b_end[b_to - 1] = 1, 2
+        shown[np.arange(len(a)) + np.repeat(b_to - b_in, a_in)] = 3 * a + a_end
+        shown[np.arange(len(b)) + np.repeat(a_to, b_in)] = 3 * b + b_end
+        return len(a), len(b), links, b"".join(map(self.written.__getitem__, shown.tolist()))
+
+    def aligned(self, text: str | None) -> tuple[int, int, np.ndarray, bytes]:
+        """Token counts, linked pairs and groups of a whole text; nothing if it has no tokens."""
+        nothing, found, start = (0, 0, np.empty(0, dtype=np.int64), b""), [], 0
+        while text and start < len(text):
+            cut = _SINGLE_SPACE.search(text, start + STRETCH)
+            found.append(self._aligned(text[start : cut.start() if cut else len(text)]))
+            if found[-1] is None:
+                return nothing
+            start = cut.end() if cut else len(text)
+        if not found:
+            return nothing
+        n_a, n_b, links, groups = zip(*found, strict=True)
+        return sum(n_a), sum(n_b), np.concatenate(links), b"".join(groups)[:-1]
 
 
 _loaded: dict[int, Aligner] = {}
 
 
 def _aligner(files) -> Aligner:
-    """The worker's tokenizers; one task after another uses them and their known parts."""
+    """The worker's tokenizers; one task after another uses them."""
     key = hash(files.value)
     if key not in _loaded:
         _loaded.clear()
@@ -122,76 +111,82 @@ def _aligner(files) -> Aligner:
     return _loaded[key]
 
 
-def _texts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
-            yield part, part.column(column).to_pylist()
-
-
-def _count_links(files):
+def _align(files, with_groups: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, links = _aligner(files), Counter()
-        for _, texts in _texts(batches, "text"):
-            seen: Counter[Aligned] = Counter()
-            for aligned in aligner.parts(texts):
-                seen.update(aligned)
-            for part, times in seen.items():
-                for link in part.links:
-                    links[link] += times
-        if links:
-            a, b = zip(*links, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (a, b, links.values())], names=["a", "b", "links"])
+        aligner = _aligner(files)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part, rows = batch.slice(at, 256), []
+                for text in part.column("text"):
+                    n_a, n_b, links, groups = aligner.aligned(text.as_py())
+                    rows.append((n_a, n_b, len(links), len(links), sha256(groups).hexdigest() if groups else "", groups if with_groups else None, links.astype("<i8").tobytes()))
+                kinds = [pa.int64()] * 4 + [pa.string(), pa.binary(), pa.binary()]
+                columns = [part.column("doc_id"), *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))]
+                columns[6] = columns[6].cast(pa.string())
+                yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in ALIGNED.split(", ")])
 
     return run
 
 
-def _measure(files, counts):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(files)
-        links = dict(zip(zip(*(counts.value[c].tolist() for c in "ab"), strict=True), zip(counts.value["best"].tolist(), counts.value["links"].tolist(), strict=True), strict=True))
-        measured: dict[Aligned, tuple[int, ...]] = {}
-
-        def numbers(part: Aligned) -> tuple[int, ...]:
-            if part not in measured:
-                found = [links[x] for x in part.links]
-                measured[part] = (part.n_a, part.n_b, len(found), sum(best for best, _ in found), sum(n for _, n in found))
-            return measured[part]
-
-        for batch, texts in _texts(batches, "text"):
-            aligned = aligner.parts(texts)
-            totals = [tuple(map(sum, zip(*map(numbers, parts), strict=True))) if parts else (0,) * 5 for parts in aligned]
-            n_a, n_b, n_links, n_best, count_sum = (pa.array(x, pa.int64()) for x in zip(*totals, strict=True))
-            groups = pa.array([";".join([x.groups for x in parts]) for parts in aligned])
-            columns = [batch.column("doc_id"), n_a, n_b, n_links, n_links, n_best, count_sum, groups]
-            yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in SCHEMA.split(", ")])
-            if len(measured) > CACHED_PARTS:
-                measured.clear()
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
 
-    return run
+    def counted() -> pa.RecordBatch:
+        pairs, times = np.unique(np.concatenate(held), return_counts=True)
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times, pa.int64())], names=["pair", "times"])
 
+    for batch in batches:
+        for links in batch.column("links"):
+            held.append(np.frombuffer(links.as_buffer(), dtype="<i8"))
+            size += len(held[-1])
+            if size >= COUNTED_TOGETHER:
+                yield counted()
+                size = 0
+    if held:
+        yield counted()
 
-def link_counts(docs: DataFrame, files) -> DataFrame:
-    """How often each id pair is linked in all texts, and whether no other pair of its ``b`` is linked more often."""
-    counted = docs.select("text").mapInArrow(_count_links(files), "a long, b long, links long").groupBy("a", "b").agg(F.sum("links").alias("links"))
-    return counted.select("*", (F.col("links") == F.max("links").over(Window.partitionBy("b"))).alias("best"))
+
+def _rate(counts):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, times, best = counts.value
+        for batch in batches:
+            links = [np.frombuffer(x.as_buffer(), dtype="<i8") for x in batch.column("links")]
+            sums = []
+            for found in links:
+                at = np.searchsorted(pairs, found)
+                sums.append((int(best[at].sum()), int(times[at].sum())))
+            n_best, count_sum = zip(*sums, strict=True) if sums else ((), ())
+            kept = batch.drop_columns(["links"])
+            columns = [*kept.columns, pa.array(n_best, pa.int64()), pa.array(count_sum, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept.schema.names, "n_best", "count_sum"])
+
+    return run
 
 
-def aligned_tokens(docs: DataFrame, byte_vocabulary_file: str, piece_model_file: str) -> DataFrame:
+def aligned_tokens(docs: DataFrame, ranks_file: str, piece_model_file: str, with_groups: bool = True) -> DataFrame:
     """Token groups of each document's ``text``, one row for each row of ``docs``.
 
     A space is put before each text.  ``groups`` lists the ids of both
-    vocabularies, ``a1,a2|b1;a3|b2,b3``; ``n_a``, ``n_b``, ``n_groups`` and
-    ``n_links`` count tokens, groups and links.  ``count_sum`` adds up how often
-    the pair of each link is linked in all texts, and ``n_best`` counts links
-    that are the most frequent ones of their ``b`` id.  Null and empty texts, and
-    those that a vocabulary can't write back byte for byte, have no tokens:
-    zeros and no groups.  Other columns of ``docs`` are left out.
+    vocabularies, ``a1,a2|b1;a3|b2,b3`` (null without ``with_groups``), and
+    ``groups_sha256`` is its hash; ``n_a``, ``n_b``, ``n_groups`` and ``n_links``
+    count tokens, groups and links.  ``count_sum`` adds up how often the pair of
+    each link is linked in all texts, and ``n_best`` counts links that are the
+    most frequent ones of their ``b`` id.  Null and empty texts, and those that
+    a vocabulary can't write back byte for byte, have no tokens: zeros and empty
+    strings.  Other columns of ``docs`` are left out.
+
+    ``ranks_file`` lists the byte-level vocabulary's entries by rank.
     """
-    with open(byte_vocabulary_file, encoding="utf-8") as vocabulary, open(piece_model_file, "rb") as model:
-        files = docs.sparkSession.sparkContext.broadcast((vocabulary.read(), model.read()))
+    context = docs.sparkSession.sparkContext
+    with open(ranks_file, "rb") as ranks, open(piece_model_file, "rb") as model:
+        files = context.broadcast((ranks.read(), model.read()))
+    aligned = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_align(files, with_groups), ALIGNED), "alignments")
+    pieces = len(Aligner(*files.value).b_bytes)
+    counts = aligned.select("links").mapInArrow(_count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
+    most = F.max("times").over(Window.partitionBy(F.col("pair") % pieces))
     # Tokens that end together end in the same bytes, so the shorter is the end of the longer: there are
     # no more pairs than bytes in both vocabularies, however large the corpus.
-    found = link_counts(docs, files).toArrow()
-    counts = docs.sparkSession.sparkContext.broadcast({c: found.column(c).to_numpy() for c in found.column_names})
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_measure(files, counts), SCHEMA)
+    found = counts.select("pair", "times", (F.col("times") == most).alias("best")).orderBy("pair").toArrow()
+    rated = context.broadcast(tuple(c.to_numpy() for c in found.columns))
+    return aligned.mapInArrow(_rate(rated), ALIGNED.replace("links binary", "n_best long, count_sum long"))

@@ -2,7 +2,9 @@
 
 import os
 import random
+from bisect import bisect_right
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +13,13 @@ from tokenizers import Tokenizer
 
 from fleetlens.llm.token_alignment import aligned_tokens
 
-FILES = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+FOLDER = os.environ["TOKENIZER_DIR"]
+FILES = [os.path.join(FOLDER, f) for f in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
 
 
 @pytest.fixture(scope="module")
 def encoders():
-    a, b = Tokenizer.from_file(FILES[0]), SentencePieceProcessor(model_file=FILES[1])
+    a, b = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json")), SentencePieceProcessor(model_file=FILES[1])
     a.encode_special_tokens = True
     return a, b
 
@@ -52,16 +55,18 @@ def test_matches_whole_texts(spark, encoders):
     rng = random.Random(3)
     signs = ["a", "The", "ing", "'s", " ", " ", " ", "  ", "\n", "\t", "12", "É", "日本", " ", "　", "é", "😀", "\x1f", "\x85", "<|endoftext|>", "</s>", "<0x41>", "▁", ".", "!!", "᠎", "ß", "\x00"]
     texts = ["".join(rng.choice(signs[: rng.choice([5, 12, len(signs)])]) for _ in range(rng.randrange(40))) for _ in range(1500)]
-    texts += [None, "", " ", "   ", "Hello world", "Hello world", "x" * 5000, "word " * 5000, "naïve café " * 300]
+    texts += [None, "", " ", "   ", "Hello world", "Hello world", "x" * 5000, "word " * 50_000, "naïve café " * 300]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5).withColumn("groups", F.lit(1))
-    got = {r.doc_id: r for r in aligned_tokens(docs, *FILES).collect()}
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "groups_sha256"]
+    got = {r.doc_id: r for r in aligned_tokens(docs, *FILES).select(columns).collect()}
     assert len(got) == len(texts)
 
     letters, links = byte_letters(), {}
     found = [whole_alignment(t, *encoders, letters) for t in texts]
     assert sum(x is not None for x in found) > 1000
     for doc, x in enumerate(found):
-        links[doc] = [(i, j) for i, e in zip(x[0], x[2]) for j in [dict(zip(x[3], x[1])).get(e)] if j is not None] if x else []
+        by_end = dict(zip(x[3], x[1])) if x else {}
+        links[doc] = [(i, by_end[e]) for i, e in zip(x[0], x[2]) if e in by_end] if x else []
     counts = Counter(p for pairs in links.values() for p in pairs)
     most = Counter()
     for (_, b), n in counts.items():
@@ -69,16 +74,18 @@ def test_matches_whole_texts(spark, encoders):
     for doc, x in enumerate(found):
         r = got[doc]
         if x is None:
-            assert tuple(r) == (doc, 0, 0, 0, 0, 0, 0, "")
+            assert tuple(r) == (doc, 0, 0, 0, 0, 0, 0, "", "")
             continue
         a_ids, b_ids, a_ends, b_ends = x
-        groups, at = [], 0
+        groups, a_from, b_from = [], 0, 0
         for end in sorted(set(a_ends) & set(b_ends)):
-            groups.append("|".join(",".join(str(i) for i, e in zip(ids, all_ends) if at < e <= end) for ids, all_ends in ((a_ids, a_ends), (b_ids, b_ends))))
-            at = end
+            a_to, b_to = bisect_right(a_ends, end), bisect_right(b_ends, end)
+            groups.append("|".join(",".join(map(str, ids)) for ids in (a_ids[a_from:a_to], b_ids[b_from:b_to])))
+            a_from, b_from = a_to, b_to
         pairs = links[doc]
         assert tuple(r) == (
-            doc, len(a_ids), len(b_ids), len(groups), len(pairs), sum(counts[p] == most[p[1]] for p in pairs), sum(counts[p] for p in pairs), ";".join(groups)
+            doc, len(a_ids), len(b_ids), len(groups), len(pairs), sum(counts[p] == most[p[1]] for p in pairs), sum(counts[p] for p in pairs),
+            ";".join(groups), sha256(";".join(groups).encode()).hexdigest(),
         ), texts[doc]
 
 
