@@ -14,9 +14,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from fleetlens.plans import logs, messages, models, pings, streams
+from fleetlens.plans import logs, messages, models, pings, routes, streams
 
-MODULES = (pings, logs, messages, models, streams)
+MODULES = (pings, logs, messages, models, routes, streams)
 
 
 def find_job(name: str):

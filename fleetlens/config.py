@@ -5,6 +5,9 @@ UTC, so every job pins the session time zone.  Jobs that must cut lineage,
 keep streaming checkpoints or land tables write below the shared folder that
 the cluster names in ``spark.checkpoint.dir``; only a session without that
 setting (a laptop or a test) gets a private temporary folder instead.
+
+Checkpoint folders are cleared now and then.  Models, landed tables and sinks that
+must last can have a shared folder of their own: ``spark.fleetlens.dir``.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 TIME_ZONE = "UTC"
+LASTING_DIR = "spark.fleetlens.dir"
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -67,7 +71,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables, sinks, stream checkpoints and saved models."""
-    configured = _configured_checkpoint_dir(spark)
+    configured = spark.conf.get(LASTING_DIR, None) or _configured_checkpoint_dir(spark)
     if configured:
         return configured.rstrip("/")
     return ensure_checkpoint_dir(spark).rstrip("/")

@@ -97,3 +97,15 @@ def per_label_quality(scored: DataFrame, label: str = "congestion", prediction:
         _f1(F.col("precision"), F.col("recall")).alias("f_measure"),
         "accuracy",
     )
+
+
+def hourly_errors(scored: DataFrame, guess: float | None) -> DataFrame:
+    """Errors of ``prediction`` for each hour of ``event_time``, beside those of one constant ``guess``."""
+    error = F.col("prediction") - F.col("speed")
+    return scored.groupBy(F.date_trunc("hour", "event_time").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(error).alias("bias"),
+        F.sqrt(F.avg((F.lit(guess).cast("double") - F.col("speed")) ** 2)).alias("baseline_rmse"),
+    )

@@ -1,11 +1,15 @@
-"""Streaming jobs over the message table, run until the available records are consumed.
+"""Streaming jobs over a folder's message table or any other stream of message records.
 
-Each job reads ``ping_messages`` as a stream from its first record with an
+By default a job reads its message table from the first record, with an
 ``availableNow`` trigger, so it processes everything present in as many
-micro-batches as the source hands out and then stops, keeping its checkpoint
-and sink in a fresh run folder below the shared work folder.  The returned
-DataFrame is the sink's current contents.  A live deployment starts the same
-queries on a Kafka source with a processing-time trigger instead.
+micro-batches as the source hands out and then stops, in a fresh run folder below
+the shared work folder.  The returned DataFrame is the sink's current contents.
+
+A live deployment passes three more arguments to the same jobs: ``messages``, a
+stream of records such as ``kafka_message_stream`` gives; ``folder``, where the sink
+and checkpoint stay, so that the next run finds them and goes on where this one
+stopped; and ``trigger``, for example ``{"processingTime": "10 seconds"}``, with which
+a job runs until its query is stopped.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.config import prepare_session, run_folder, table_path
+from fleetlens.ml.metrics import hourly_errors
 from fleetlens.plans import models
 from fleetlens.plans.messages import (
     FEED_HEALTH_SQL,
@@ -26,9 +31,12 @@ from fleetlens.plans.messages import (
     TYPED_MESSAGES_SQL,
     window_start_sql,
 )
+from fleetlens.plans.routes import ROUTE_MESSAGES_SQL, VEHICLE_POSITIONS_SQL
 from fleetlens.sources.messages import decode_messages, typed_messages
 from fleetlens.sources.tables import read_areas
 from fleetlens.streaming import monitors
+from fleetlens.streaming.archive import TopicArchive
+from fleetlens.streaming.positions import fleet_positions_query, read_board
 from fleetlens.streaming.scoring import points_query, scoring_query
 from fleetlens.streaming.sources import message_file_stream
 from fleetlens.streaming.validation import validation_query
@@ -53,109 +61,162 @@ STREAM_AREAS_WINDOW_STATS_SQL = (
     "GROUP BY a.area_id, window_start"
 )
 
+STREAM_TOPIC_ARCHIVE_SQL = (
+    "SELECT event_time, bus_id, bus_line, latitude, longitude, speed, sent_at, arrival_time, CAST(event_time AS DATE) AS event_date "
+    "FROM (SELECT m.*, row_number() OVER (PARTITION BY r.msg_value, r.arrival_time ORDER BY r.msg_offset) AS copy "
+    f"FROM ({ROUTE_MESSAGES_SQL}) AS m JOIN (SELECT DISTINCT msg_offset, msg_value, arrival_time FROM route_messages) AS r "
+    "ON m.msg_offset = r.msg_offset) AS c WHERE copy = 1"
+)
+STREAM_FLEET_POSITIONS_SQL = (
+    "SELECT bus_id, bus_line, event_time, latitude, longitude, speed, arrival_time, msg_offset FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY bus_id ORDER BY event_time DESC, arrival_time DESC, msg_offset DESC) AS place "
+    f"FROM ({VEHICLE_POSITIONS_SQL}) AS v) AS p WHERE place = 1"
+)
+
 # ---------------------------------------------------------------- jobs
 
 
 FILES_PER_TRIGGER = 1000
 
 
-def messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
-    """The message table as a stream; a folder of many files is consumed in bounded micro-batches."""
+def messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+                    name: str = "ping_messages") -> DataFrame:
+    """A message table as a stream; a folder of many files is consumed in bounded micro-batches."""
     prepare_session(spark)
-    return message_file_stream(spark, table_path(data_dir, "ping_messages"), max_files_per_trigger)
+    return message_file_stream(spark, table_path(data_dir, name), max_files_per_trigger)
 
 
-def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = run_folder(spark, job)
+def _folders(spark: SparkSession, job: str, folder: str | None) -> tuple[str, str]:
+    base = folder.rstrip("/") if folder else run_folder(spark, job)
     return f"{base}/sink", f"{base}/checkpoint"
 
 
-def _typed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_messages(decode_messages(messages_stream(spark, data_dir)))
+def _records(spark: SparkSession, data_dir: str, messages: DataFrame | None, name: str = "ping_messages") -> DataFrame:
+    prepare_session(spark)
+    return messages_stream(spark, data_dir, name=name) if messages is None else messages
 
 
-def stream_area_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def _typed_stream(spark: SparkSession, data_dir: str, messages: DataFrame | None) -> DataFrame:
+    return typed_messages(decode_messages(_records(spark, data_dir, messages)))
+
+
+def stream_area_window_stats(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                             folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Running speed statistics in the standard area per 10-second window, upserted."""
-    sink_path, checkpoint = _folders(spark, "stream_area_window_stats")
-    query, sink = monitors.area_stats_query(_typed_stream(spark, data_dir), sink_path, checkpoint)
+    sink_path, checkpoint = _folders(spark, "stream_area_window_stats", folder)
+    query, sink = monitors.area_stats_query(_typed_stream(spark, data_dir, messages), sink_path, checkpoint, trigger=trigger)
     query.awaitTermination()
     return sink.read_latest_per_key(spark, monitors.AREA_WINDOW_KEYS)
 
 
-def stream_areas_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_areas_window_stats(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                              folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Running speed statistics for every valid named area per 10-second window, upserted."""
-    sink_path, checkpoint = _folders(spark, "stream_areas_window_stats")
+    sink_path, checkpoint = _folders(spark, "stream_areas_window_stats", folder)
     areas = read_areas(spark, data_dir)
-    query, sink = monitors.areas_stats_query(_typed_stream(spark, data_dir), areas, sink_path, checkpoint)
+    query, sink = monitors.areas_stats_query(_typed_stream(spark, data_dir, messages), areas, sink_path, checkpoint, trigger=trigger)
     query.awaitTermination()
     return sink.read_latest_per_key(spark, monitors.AREAS_WINDOW_KEYS)
 
 
-def stream_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_cells(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                     folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """The latest snapshot of the five busiest (10-second window, cell) pairs."""
-    sink_path, checkpoint = _folders(spark, "stream_top_cells")
-    query, sink = monitors.top_cells_query(_typed_stream(spark, data_dir), sink_path, checkpoint)
+    sink_path, checkpoint = _folders(spark, "stream_top_cells", folder)
+    query, sink = monitors.top_cells_query(_typed_stream(spark, data_dir, messages), sink_path, checkpoint, trigger=trigger)
     query.awaitTermination()
     return sink.read_latest_batch(spark)
 
 
-def stream_line_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_line_window_stats(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                             folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Per-line statistics of each closed 10-second window, appended once."""
-    sink_path, checkpoint = _folders(spark, "stream_line_window_stats")
-    query, sink = monitors.line_stats_query(messages_stream(spark, data_dir), sink_path, checkpoint)
+    sink_path, checkpoint = _folders(spark, "stream_line_window_stats", folder)
+    query, sink = monitors.line_stats_query(_records(spark, data_dir, messages), sink_path, checkpoint, trigger=trigger)
     query.awaitTermination()
     return sink.read_all(spark)
 
 
-def stream_line_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_line_top_cells(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                          folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Per line and closed 30-second window, its three busiest cells as a ranking text."""
-    sink_path, checkpoint = _folders(spark, "stream_line_top_cells")
-    query, sink = monitors.line_top_cells_query(messages_stream(spark, data_dir), sink_path, checkpoint)
+    sink_path, checkpoint = _folders(spark, "stream_line_top_cells", folder)
+    query, sink = monitors.line_top_cells_query(_records(spark, data_dir, messages), sink_path, checkpoint, trigger=trigger)
     query.awaitTermination()
     return sink.read_all(spark)
 
 
-def stream_window_top_cells_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_top_cells_closed(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                                   folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Per closed 10-second window, its five busiest three-decimal cells."""
-    sink_path, checkpoint = _folders(spark, "stream_window_top_cells_closed")
-    query, sink = monitors.closed_top_cells_query(messages_stream(spark, data_dir), sink_path, checkpoint)
+    sink_path, checkpoint = _folders(spark, "stream_window_top_cells_closed", folder)
+    query, sink = monitors.closed_top_cells_query(_records(spark, data_dir, messages), sink_path, checkpoint, trigger=trigger)
     query.awaitTermination()
     return sink.read_all(spark)
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_health(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                       folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Per closed 10-second window of the live feed: records, rejections by reason, redeliveries."""
-    sink_path, checkpoint = _folders(spark, "stream_feed_health")
-    query, sink = monitors.feed_health_query(messages_stream(spark, data_dir), sink_path, checkpoint)
+    sink_path, checkpoint = _folders(spark, "stream_feed_health", folder)
+    query, sink = monitors.feed_health_query(_records(spark, data_dir, messages), sink_path, checkpoint, trigger=trigger)
     query.awaitTermination()
     return sink.read_all(spark)
 
 
-def stream_message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_message_validation(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                              folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Typed valid records (returned) and rejected records with a reason (quarantined)."""
-    base = run_folder(spark, "stream_message_validation")
+    base = folder.rstrip("/") if folder else run_folder(spark, "stream_message_validation")
     query, valid, _ = validation_query(
-        messages_stream(spark, data_dir), f"{base}/valid", f"{base}/quarantine", f"{base}/checkpoint"
+        _records(spark, data_dir, messages), f"{base}/valid", f"{base}/quarantine", f"{base}/checkpoint", trigger
     )
     query.awaitTermination()
     return valid.read_all(spark)
 
 
-def stream_speed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_speed_scoring(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                         folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Predicted speed of every usable message from the saved speed model."""
     model = models.speed_model(spark, data_dir)
-    sink_path, checkpoint = _folders(spark, "stream_speed_scoring")
-    query, sink = scoring_query(model, messages_stream(spark, data_dir), sink_path, checkpoint)
+    sink_path, checkpoint = _folders(spark, "stream_speed_scoring", folder)
+    query, sink = scoring_query(model, _records(spark, data_dir, messages), sink_path, checkpoint, trigger=trigger)
     query.awaitTermination()
     return sink.read_all(spark)
 
 
-def prediction_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the saved speed model for each hour of the feed, beside those of always guessing the training rows' mean."""
+    scored = stream_speed_scoring(spark, data_dir)
+    guess = models.training_rows(spark, data_dir).where("split = 'train'").agg(F.avg("speed")).first()[0]
+    return hourly_errors(scored, guess)
+
+
+def stream_topic_archive(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                         folder: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Every usable report of the topic once, stored by date; rejected records go to a quarantine beside it."""
+    prepare_session(spark)
+    archive = TopicArchive(spark, folder or run_folder(spark, "stream_topic_archive"))
+    archive.start(_records(spark, data_dir, messages, "route_messages"), trigger).awaitTermination()
+    return archive.read()
+
+
+def stream_fleet_positions(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                           folder: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Each vehicle's newest position, line and speed."""
+    sink_path, checkpoint = _folders(spark, "stream_fleet_positions", folder)
+    query, sink = fleet_positions_query(_records(spark, data_dir, messages, "route_messages"), sink_path, checkpoint, trigger)
+    query.awaitTermination()
+    return read_board(sink, spark)
+
+
+def prediction_points(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                      folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Time-series points of the scored feed, written in whole batches."""
     model = models.speed_model(spark, data_dir)
-    base = run_folder(spark, "prediction_points")
+    base = folder.rstrip("/") if folder else run_folder(spark, "prediction_points")
     query, sink = points_query(
-        model, messages_stream(spark, data_dir), f"{base}/points", f"{base}/line_protocol", f"{base}/checkpoint"
+        model, _records(spark, data_dir, messages), f"{base}/points", f"{base}/line_protocol", f"{base}/checkpoint", trigger
     )
     query.awaitTermination()
     return sink.read_all(spark)
@@ -191,11 +252,12 @@ def await_monitors(spark: SparkSession, running: dict, finite: bool = True) -> N
                 query.stop()
 
 
-def stream_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monitors(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                    folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Run both monitors over the message source; one row per monitor with its sink's size."""
-    base = run_folder(spark, "stream_monitors")
-    running = run_monitors(spark, messages_stream(spark, data_dir), base)
-    await_monitors(spark, running)
+    base = folder.rstrip("/") if folder else run_folder(spark, "stream_monitors")
+    running = run_monitors(spark, _records(spark, data_dir, messages), base, trigger)
+    await_monitors(spark, running, finite=trigger is None or not {"processingTime", "continuous"} & trigger.keys())
     stats_sink = running["area_window_stats"][1]
     cells_sink = running["top_cells"][1]
     stats_rows = stats_sink.read_latest_per_key(spark, monitors.AREA_WINDOW_KEYS).agg(

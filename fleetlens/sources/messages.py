@@ -207,13 +207,13 @@ def message_rejects(messages: DataFrame) -> DataFrame:
     )
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Classify each record once: strict columns, ``reason`` (null when valid) and ``raw_value``.
+def classify_messages(messages: DataFrame, *kept: Column) -> DataFrame:
+    """Classify each record once: strict columns, ``reason`` (null when valid), ``raw_value`` and what else is ``kept``.
 
     Lets one pass feed both a table of valid records and a quarantine table.
     """
     return _classified(messages).select(
-        *_strict_columns(), F.col("_reason").alias("reason"), F.col("_body").alias("raw_value")
+        *_strict_columns(), F.col("_reason").alias("reason"), F.col("_body").alias("raw_value"), *kept
     )
 
 

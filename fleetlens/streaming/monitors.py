@@ -75,13 +75,14 @@ def append_handler(sink: BatchFolderSink):
     return handle
 
 
-def upsert_handler(sink: BatchFolderSink, keys: list[str], compact_every: int = COMPACT_EVERY):
+def upsert_handler(sink: BatchFolderSink, keys: list[str], compact_every: int = COMPACT_EVERY,
+                   newest_by: list[str] | None = None):
     """Land each batch of changed rows; every ``compact_every`` batches, compact the sink."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sink.write(batch, batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            sink.compact(batch.sparkSession, keys, batch_id)
+            sink.compact(batch.sparkSession, keys, batch_id, newest_by)
 
     return handle
 

@@ -7,7 +7,8 @@ and written anew.  No file is ever overwritten or deleted.  Readers derive the c
 contents from the batch folders:
 
 * ``read_all``: every row of every batch (append sinks);
-* ``read_latest_per_key``: for each key, the row of the newest batch (upserts);
+* ``read_latest_per_key``: for each key, the row of the newest batch, or the one
+  that is newest by its own columns (upserts);
 * ``read_latest_batch``: the rows of the newest batch (full snapshots).
 
 Upsert sinks are compacted every so many batches: the newest row per key
@@ -34,9 +35,10 @@ _BATCH = re.compile(r"/batch_id=(\d+)/")
 
 
 class BatchFolderSink:
-    def __init__(self, path: str, schema: T.StructType):
+    def __init__(self, path: str, schema: T.StructType, partition_by: tuple[str, ...] = ()):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_COLUMN}={int(batch_id)}"
@@ -48,18 +50,20 @@ class BatchFolderSink:
         """Land one micro-batch unless it already landed; returns True when written."""
         if self.landed(df.sparkSession, batch_id):
             return False
-        df.select(*self.schema.fieldNames()).write.parquet(new_attempt(self.batch_path(batch_id)))
+        df.select(*self.schema.fieldNames()).write.partitionBy(*self.partition_by).parquet(new_attempt(self.batch_path(batch_id)))
         return True
 
-    def _read(self, spark: SparkSession) -> DataFrame:
+    def _read(self, spark: SparkSession, after: int | None = None, through: int | None = None) -> DataFrame:
+        """Rows of the batches after ``after`` and up to ``through``, with their batch ids."""
         full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
-        folders = complete_attempts(spark, f"{self.path}/{BATCH_COLUMN}=*")
+        numbered = [(int(_BATCH.search(f"{f}/").group(1)), f) for f in complete_attempts(spark, f"{self.path}/{BATCH_COLUMN}=*")]
+        folders = [f for i, f in numbered if (after is None or i > after) and (through is None or i <= through)]
         if not folders:
             return spark.createDataFrame([], full)
         return spark.read.schema(full).option("basePath", self.path).parquet(*folders).select(*full.fieldNames())
 
-    def read_all(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark).select(*self.schema.fieldNames())
+    def read_all(self, spark: SparkSession, through: int | None = None) -> DataFrame:
+        return self._read(spark, through=through).select(*self.schema.fieldNames())
 
     def _ids(self, spark: SparkSession, folders: str, pattern: re.Pattern) -> list[int]:
         """Ids of the complete folders that ``folders`` matches (a listing; no data is read)."""
@@ -74,29 +78,27 @@ class BatchFolderSink:
         base = self.latest_compaction(spark)
         if base is not None and through is not None and base > through:
             base = None
-        rows = self._read(spark)
-        if through is not None:
-            rows = rows.where(F.col(BATCH_COLUMN) <= through)
+        rows = self._read(spark, base, through)
         if base is None:
             return rows
         snapshot = spark.read.schema(self.schema).parquet(*complete_attempts(spark, f"{self.path}/{COMPACTED}/through={base}"))
-        return rows.where(F.col(BATCH_COLUMN) > base).unionByName(
-            snapshot.withColumn(BATCH_COLUMN, F.lit(base).cast("long"))
-        )
+        return rows.unionByName(snapshot.withColumn(BATCH_COLUMN, F.lit(base).cast("long")))
 
-    def read_latest_per_key(self, spark: SparkSession, keys: list[str], through: int | None = None) -> DataFrame:
+    def read_latest_per_key(self, spark: SparkSession, keys: list[str], through: int | None = None,
+                            newest_by: list[str] | None = None) -> DataFrame:
+        """The newest row per key: that of the newest batch, or the one with the largest ``newest_by`` columns."""
         values = [c for c in self.schema.fieldNames() if c not in keys]
         latest = self._upserts(spark, through).groupBy(*keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
+            F.max_by(F.struct(*values), F.struct(*(newest_by or [BATCH_COLUMN]))).alias("_row")
         )
         return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*self.schema.fieldNames())
 
-    def compact(self, spark: SparkSession, keys: list[str], through: int) -> bool:
+    def compact(self, spark: SparkSession, keys: list[str], through: int, newest_by: list[str] | None = None) -> bool:
         """Write the newest row per key through batch ``through`` once; True when written."""
         target = f"{self.path}/{COMPACTED}/through={int(through)}"
         if complete_attempts(spark, target):
             return False
-        self.read_latest_per_key(spark, keys, through).write.parquet(new_attempt(target))
+        self.read_latest_per_key(spark, keys, through, newest_by).write.parquet(new_attempt(target))
         return True
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:

@@ -39,7 +39,7 @@ def tmp_dir():
     return tempfile.mkdtemp(prefix="fleetlens-test-")
 
 
-TABLES = ("ping_records", "log_lines", "ping_messages", "areas")
+TABLES = ("ping_records", "log_lines", "ping_messages", "route_messages", "areas")
 
 
 def duck_connection(folder: str):

@@ -7,9 +7,12 @@ import os
 
 import pytest
 
+from fleetlens.config import LASTING_DIR, run_folder
 from fleetlens.operators.scope import Period
 from fleetlens.operators.stats import speed_stats
+from fleetlens.schema import PING_SCHEMA
 from fleetlens.sources.attempts import complete_attempts, new_attempt
+from fleetlens.sources.landing import land_once, read_landed, with_event_date
 from fleetlens.streaming.sinks import BatchFolderSink
 
 
@@ -37,3 +40,19 @@ def test_period_bounds():
     assert Period(dt.datetime(2025, 3, 2, 12, tzinfo=zone), "2025-03-02 15:00:00")
     with pytest.raises(ValueError):
         Period(dt.datetime(2025, 3, 2, 12, tzinfo=zone), "2025-03-02 14:59:59")
+
+
+def test_tables_written_elsewhere_are_left_alone(spark, tmp_dir):
+    pings = spark.createDataFrame([(None, "b", "l", 1.0, 2.0, 3.0)], PING_SCHEMA)
+    with_event_date(pings).write.partitionBy("event_date").parquet(f"{tmp_dir}/there")
+    assert not land_once(pings.unionAll(pings), f"{tmp_dir}/there")
+    assert read_landed(spark, f"{tmp_dir}/there").count() == 1
+
+
+def test_lasting_folder(spark, tmp_dir):
+    assert not run_folder(spark, "job").startswith(tmp_dir)
+    spark.conf.set(LASTING_DIR, tmp_dir)
+    try:
+        assert run_folder(spark, "job").startswith(f"{tmp_dir}/fleetlens/job/")
+    finally:
+        spark.conf.unset(LASTING_DIR)
