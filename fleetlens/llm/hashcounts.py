@@ -25,7 +25,7 @@ BITMAP_BITS = 19  # for each range
 SEEN_BITS = 27
 FREQUENT_IN_RANGE = 2_048
 FREQUENT = 8
-SENT_TOGETHER = 2_000_000
+SENT_TOGETHER = 1_000_000
 
 
 def _pack(hashes_of: Callable[[pa.Array], Iterator[np.ndarray]]):

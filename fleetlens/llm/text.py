@@ -1,7 +1,7 @@
 """Words, word windows and their hashes for whole Arrow batches of texts.
 
 Tasks see their documents as Arrow batches; these helpers cut a batch into
-chunks of a few megabytes (a longer text is a chunk of its own) and find all
+chunks of half a megabyte (a longer text is a chunk of its own) and find all
 words of a chunk with a handful of numpy passes over its UTF-8 bytes.  A null
 text counts as empty.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
