@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import prepare_session, run_folder, table_path
 from fleetlens.operators.cleaning import usable_speed
+from fleetlens.operators.rollup import SpeedRollup
 from fleetlens.operators.scope import STANDARD_BOX, STANDARD_PERIOD, Box, Period, day_period
 from fleetlens.plans import reports
 from fleetlens.plans.pings import typed_select_sql
@@ -83,6 +84,12 @@ CLOCK_REPORT_SQL = report_sql(
     reports.PERIOD_SECTIONS,
 )
 
+LOG_SPEED_ROLLUP_SQL = (
+    "SELECT CAST(event_time AS DATE) AS event_date, bus_line, count(*) AS pings, avg(speed) AS mean_speed, "
+    "var_pop(speed) * count(*) AS squared_deviation, min(speed) AS min_speed, max(speed) AS max_speed "
+    f"FROM ({_CLEAN_LOG_PINGS_SQL}) AS p GROUP BY 1, 2"
+)
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -165,3 +172,11 @@ def landed_pings(spark: SparkSession, path: str) -> DataFrame:
     """Typed pings from a landed, date-partitioned table (for reports at scale)."""
     prepare_session(spark)
     return read_landed(spark, path)
+
+
+def log_speed_rollup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Speed summary for each date and line, stored in ``folder`` and extended by the files it lacks."""
+    lines = log_lines(spark, data_dir)
+    rollup = SpeedRollup(spark, folder or run_folder(spark, "log_speed_rollup"))
+    rollup.add(lines)
+    return rollup.read()

@@ -36,6 +36,7 @@ from fleetlens.sources.messages import decode_messages, typed_messages
 from fleetlens.sources.tables import read_areas
 from fleetlens.streaming import monitors
 from fleetlens.streaming.archive import TopicArchive
+from fleetlens.streaming.frequent import frequent_cells, frequent_cells_query
 from fleetlens.streaming.positions import fleet_positions_query, read_board
 from fleetlens.streaming.scoring import points_query, scoring_query
 from fleetlens.streaming.sources import message_file_stream
@@ -210,6 +211,15 @@ def stream_fleet_positions(spark: SparkSession, data_dir: str, messages: DataFra
     return read_board(sink, spark)
 
 
+def stream_frequent_cells(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
+                          folder: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Cells with a thousandth or more of the feed's pings, with counts from a summary of fixed size."""
+    sink_path, checkpoint = _folders(spark, "stream_frequent_cells", folder)
+    query, sink = frequent_cells_query(_typed_stream(spark, data_dir, messages), sink_path, checkpoint, trigger)
+    query.awaitTermination()
+    return frequent_cells(sink.read_latest_batch(spark))
+
+
 def prediction_points(spark: SparkSession, data_dir: str, messages: DataFrame | None = None,
                       folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Time-series points of the scored feed, written in whole batches."""
