@@ -15,6 +15,7 @@ import base64
 import re
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +43,11 @@ def _piece_bytes(piece: str) -> bytes:
 
 def common_ends(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each list lie before each byte at which tokens of both end."""
-    a_at, b_at = (dict(zip(np.cumsum(sizes).tolist(), range(1, len(sizes) + 1), strict=True)) for sizes in (a_sizes, b_sizes))
-    common = sorted(a_at.keys() & b_at.keys())
-    return tuple(np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (a_at, b_at))
+    a_at = dict(zip(np.cumsum(a_sizes).tolist(), range(1, len(a_sizes) + 1), strict=True))
+    # Looked up in order, so what both have comes out sorted.
+    found = np.fromiter(map(a_at.get, np.cumsum(b_sizes).tolist(), repeat(0)), np.int64, len(b_sizes))
+    common = np.flatnonzero(found)
+    return found[common], common + 1
 
 
 class Aligner:
