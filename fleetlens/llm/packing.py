@@ -34,8 +34,10 @@ PIECES_SCHEMA = (
 
 # Latin texts without special tokens, which can be lower-cased and split here just
 # as the tokenizer does it; others it takes whole.
-_BEYOND = re.compile("[^\t\n\r -~¡-¬®-įı-ɏ]|<\\|")
 _LETTER = "a-zªµºß-öø-ɏ"
+# Capitals whose small letters lie elsewhere.
+_FAR = "".join(c for c in map(chr, range(0xC0, 0x250)) if not re.fullmatch(f"[{_LETTER}×]", c.lower()))
+_BEYOND = re.compile(f"[^\t\n\r -~¡-¬®-ɏ]|[{_FAR}]|<\\|")
 _NUMBER = "0-9²³¹¼-¾"
 _PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_NUMBER}]|[^\\s{_LETTER}{_NUMBER}]+")
 
