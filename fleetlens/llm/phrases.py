@@ -36,9 +36,9 @@ REPORTED = 2_000
 #: Parts of the corpus that are mined by themselves: few enough that a part's share of the support is several places.
 PARTS = 16
 #: Phrases that a task gathers before it sends them, and that a mining task gets on average.
-SENT_TOGETHER = 4_000_000
-MINED_TOGETHER = 4_000_000
-STRETCH_BYTES = 2 << 20
+SENT_TOGETHER = 1_000_000
+MINED_TOGETHER = 1_000_000
+STRETCH_BYTES = 1 << 19
 
 _END = re.compile(rb"[.,;:!?\n-\r]")
 _ENDS = np.zeros(256, dtype=bool)
