@@ -1,10 +1,12 @@
-"""Which hashes do several documents share, and which are the most frequent?
+"""Which hashes do several documents share, and how many hold each?
 
 Tasks send the distinct hashes of many documents together, as packed arrays by
 hash range, instead of a row for each hash; the tasks that gather a range count them.
+There are as many ranges as the input needs, so none grows with it.
 The answer has a fixed size whatever the input's: a bitmap of hashes that two or
 more documents hold (on very large inputs more bits are set by chance, which
-costs time but never loses a shared hash) and the most frequent hashes of each range.
+costs time but never loses a shared hash), and a table of how frequent they are, in
+which the most frequent hash of a slot speaks for all, so no frequent one is ever missing.
 """
 
 from __future__ import annotations
@@ -19,24 +21,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RANGE_BITS = 9
+LEAST_RANGE_BITS = 9
+MOST_RANGE_BITS = 24
+RANGE_BYTES = 16 << 20  # of text, for each range
 REST_BITS = 32
-BITMAP_BITS = 19  # for each range
+BITMAP_BITS = 28
+CLASS_BITS = 24
 SEEN_BITS = 27
-FREQUENT_IN_RANGE = 2_048
 FREQUENT = 8
 SENT_TOGETHER = 1_000_000
 
 
-def _pack(hashes_of: Callable[[pa.Array], Iterator[np.ndarray]]):
+def range_bits(text_bytes: int) -> int:
+    """Binary logarithm of the number of hash ranges for that much text."""
+    return min(MOST_RANGE_BITS, max(LEAST_RANGE_BITS, (text_bytes // RANGE_BYTES).bit_length()))
+
+
+def _pack(hashes_of: Callable[[pa.Array], Iterator[np.ndarray]], bits: int):
     """``hashes_of`` gives arrays that hold each hash once for each document."""
 
     def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(held) >> np.uint64(64 - RANGE_BITS - REST_BITS), return_counts=True)
+        values, counts = np.unique(np.concatenate(held) >> np.uint64(64 - bits - REST_BITS), return_counts=True)
         held.clear()
-        cuts = np.searchsorted(values, np.arange(1, 1 << RANGE_BITS, dtype=np.uint64) << np.uint64(REST_BITS))
-        parts = [[x.tobytes() for x in np.split(v.astype(np.uint32), cuts)] for v in (values & np.uint64(0xFFFFFFFF), counts)]
-        return pa.RecordBatch.from_arrays([pa.array(np.arange(1 << RANGE_BITS, dtype=np.int32)), *(pa.array(p, pa.binary()) for p in parts)], names=["part", "hashes", "counts"])
+        parts = (values >> np.uint64(REST_BITS)).astype(np.int32)
+        first = np.flatnonzero(np.diff(parts, prepend=-1))
+        columns = [[x.tobytes() for x in np.split(v.astype(np.uint32), first[1:])] for v in (values & np.uint64(0xFFFFFFFF), counts)] if len(first) else [[], []]
+        return pa.RecordBatch.from_arrays([pa.array(parts[first]), *(pa.array(c, pa.binary()) for c in columns)], names=["part", "hashes", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -51,19 +61,26 @@ def _pack(hashes_of: Callable[[pa.Array], Iterator[np.ndarray]]):
     return run
 
 
-def _count(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-    hashes, counts = (np.frombuffer(b"".join(frame[c]), dtype=np.uint32) for c in ("hashes", "counts"))
-    order = np.argsort(hashes, kind="stable")
-    hashes, counts = hashes[order], counts[order].astype(np.int64)
-    first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] ^ np.uint32(1)))
-    counts = np.add.reduceat(counts, first) if len(first) else counts
-    hashes = hashes[first]
-    bits = np.zeros(1 << BITMAP_BITS, dtype=bool)
-    bits[hashes[counts > 1] >> np.uint32(REST_BITS - BITMAP_BITS)] = True
-    often = np.flatnonzero(counts >= FREQUENT)
-    often = np.sort(often[np.argsort(-counts[often], kind="stable")[:FREQUENT_IN_RANGE]])
-    classes = np.log2(counts[often]).astype(np.uint8)
-    return pd.DataFrame({"part": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()], "hashes": [hashes[often].tobytes()], "classes": [classes.tobytes()]})
+def _count(bits: int, ranked: bool):
+    """The range's part of the bitmap and, if ``ranked``, of the table of frequencies, both compressed."""
+
+    def run(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        hashes, counts = (np.frombuffer(b"".join(frame[c]), dtype=np.uint32) for c in ("hashes", "counts"))
+        order = np.argsort(hashes, kind="stable")
+        hashes, counts = hashes[order], counts[order]
+        first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] ^ np.uint32(1)))
+        counts, hashes = np.add.reduceat(counts, first, dtype=np.int64), hashes[first]
+        slot = lambda chosen, size: hashes[chosen].astype(np.int64) >> (REST_BITS + bits - size)
+        shared = np.zeros(1 << (BITMAP_BITS - bits), dtype=bool)
+        shared[slot(counts > 1, BITMAP_BITS)] = True
+        classes = np.zeros(1 << (CLASS_BITS - bits) if ranked else 0, dtype=np.uint8)
+        if ranked:
+            often = counts >= FREQUENT
+            np.maximum.at(classes, slot(often, CLASS_BITS), np.log2(counts[often]).astype(np.uint8))
+        packed = [zlib.compress(x.tobytes(), 1) for x in (np.packbits(shared, bitorder="little"), classes)]
+        return pd.DataFrame({"part": [key[0]], "bits": packed[:1], "classes": packed[1:]})
+
+    return run
 
 
 def _unpacked(packed: bytes) -> Bitmap:
@@ -87,39 +104,44 @@ class Bitmap:
         return _unpacked, (zlib.compress(self.packed, 1),)
 
 
+def _unpacked_counts(bitmap: Bitmap, classes: bytes) -> HashCounts:
+    return HashCounts(bitmap, np.frombuffer(zlib.decompress(classes), dtype=np.uint8))
+
+
 @dataclass
 class HashCounts:
-    """``bitmap`` of shared hashes; ``frequent`` hashes, sorted, with the binary logarithm of their counts."""
+    """``bitmap`` of shared hashes; ``classes``, the binary logarithm of the largest count in each slot, 0 below ``FREQUENT``."""
 
     bitmap: Bitmap
-    frequent: np.ndarray
     classes: np.ndarray
 
     def shared(self, hashes: np.ndarray) -> np.ndarray:
         """Whether two documents may hold each hash; never false if they do."""
-        return self.bitmap.holds(hashes >> np.uint64(64 - RANGE_BITS - BITMAP_BITS))
+        return self.bitmap.holds(hashes >> np.uint64(64 - BITMAP_BITS))
 
     def frequency_class(self, hashes: np.ndarray) -> np.ndarray:
-        """0 for all but frequent hashes; the same for equal hashes anywhere."""
-        if not len(self.frequent):
-            return np.zeros(len(hashes), dtype=np.uint8)
-        short = hashes >> np.uint64(64 - RANGE_BITS - REST_BITS)
-        at = np.minimum(np.searchsorted(self.frequent, short), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == short, self.classes[at], 0)
-
-
-def count_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.ndarray]]) -> HashCounts:
-    """Count the hashes of the one text column of ``texts`` over all its rows."""
-    packed = texts.mapInArrow(_pack(hashes_of), "part int, hashes binary, counts binary")
-    parts = packed.groupBy("part").applyInPandas(_count, "part int, bits binary, hashes binary, classes binary")
-    size = 1 << (BITMAP_BITS - 3)
-    bitmap = np.zeros(size << RANGE_BITS, dtype=np.uint8)
-    frequent, classes = [np.empty(0, np.uint64)], [np.empty(0, np.uint8)]
-    for part in sorted(parts.collect()):
-        bitmap[part.part * size : (part.part + 1) * size] = np.frombuffer(part.bits, dtype=np.uint8)
-        frequent.append(np.frombuffer(part.hashes, dtype=np.uint32).astype(np.uint64) | np.uint64(part.part << REST_BITS))
-        classes.append(np.frombuffer(part.classes, dtype=np.uint8))
-    return HashCounts(Bitmap(bitmap), np.concatenate(frequent), np.concatenate(classes))
+        """At least the binary logarithm of each frequent hash's count; the same for equal hashes anywhere."""
+        return self.classes[(hashes >> np.uint64(64 - CLASS_BITS)).astype(np.int64)]
+
+    def __reduce__(self):
+        return _unpacked_counts, (self.bitmap, zlib.compress(self.classes, 1))
+
+
+def count_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.ndarray]], text_bytes: int, ranked: bool = False) -> HashCounts:
+    """Count the hashes of the one text column of ``texts``, of ``text_bytes`` in all, over all its rows.
+
+    Only with ``ranked`` does the result have frequency classes.
+    """
+    bits = range_bits(text_bytes)
+    packed = texts.mapInArrow(_pack(hashes_of, bits), "part int, hashes binary, counts binary")
+    parts = packed.groupBy("part").applyInPandas(_count(bits, ranked), "part int, bits binary, classes binary")
+    bitmap = np.zeros(1 << (BITMAP_BITS - 3), dtype=np.uint8)
+    classes = np.zeros(1 << CLASS_BITS if ranked else 0, dtype=np.uint8)
+    for part in parts.collect():
+        for whole, own in ((bitmap, part.bits), (classes, part.classes)):
+            own = np.frombuffer(zlib.decompress(own), dtype=np.uint8)
+            whole[part.part * len(own) : (part.part + 1) * len(own)] = own
+    return HashCounts(Bitmap(bitmap), classes)
 
 
 def bitmap_of(rows: DataFrame, value: Column) -> Bitmap:

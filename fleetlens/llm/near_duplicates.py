@@ -163,7 +163,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     def hashes_of(texts: pa.Array) -> Iterator[np.ndarray]:
         return (_shingles(chunk, shingle)[0] for chunk in tx.chunks(texts))
 
-    counts = context.broadcast(count_hashes(docs.select("text"), hashes_of))
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = context.broadcast(count_hashes(docs.select("text"), hashes_of, text_bytes, ranked=True))
     rows = written(docs.mapInArrow(_prefixes(counts, shingle, percent), SETS_SCHEMA), "shingle-prefixes")
     sets = rows.where("size > 0").select("set", "group").distinct()
     groups = rows.where("size > 0").dropDuplicates(["group"])

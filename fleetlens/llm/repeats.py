@@ -327,7 +327,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         texts = column.field(0).filter(pa.array(first_copy.value.holds(column.field(1).to_numpy())))
         return (_segments(chunk, length)[3] for chunk in tx.chunks(texts))
 
-    counts = context.broadcast(count_hashes(known.select(F.struct("text", row)), keys_of))
+    total = ids.agg(F.sum("size")).first()[0] or 0
+    counts = context.broadcast(count_hashes(known.select(F.struct("text", row)), keys_of, total))
     known = known.select("doc_id", "text", "text_hash", row)
     schema = "key long, segment long, strings long, least long, most long"
     keys = known.mapInArrow(_send_segments(counts, first_copy, length), schema).groupBy("key").agg(
@@ -340,7 +341,6 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     mixed = context.broadcast(bitmap_of(keys.where("segment != other and not large"), F.col("key")))
     large = None if keys.where("large").isEmpty() else context.broadcast(bitmap_of(keys.where("large"), F.col("key")))
     segments = known.mapInArrow(_send_segments(counts, first_copy, length, mixed, large), schema + ", bytes binary")
-    total = ids.agg(F.sum("size")).first()[0] or 0
     shards = F.pmod(F.xxhash64("key"), F.lit(total // SHARD_BYTES + 1))
     owners = segments.groupBy(shards.alias("shard")).applyInPandas(_owners(length), "segment long, from long, until long, owner long")
     owners = owners.unionByName(alone)
