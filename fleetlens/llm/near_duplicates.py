@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm import text as tx
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.hashcounts import Bitmap, HashCounts, bitmap_of, count_hashes
-from fleetlens.llm.tables import written
+from fleetlens.llm.tables import free_name, written
 
 SETS_SCHEMA = "doc_id long, set long, size int, group long, places array<int>, prefix array<long>"
 
@@ -205,7 +205,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 def one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each component of near duplicates: that of the smallest ``doc_id``.
 
-    Rows without an id, or without words, all stay, and equal ids are one document.
+    Rows are told apart by id and text, so copies that share an id, or have none, go
+    too; a null id comes after all others.  Rows without words all stay.
     """
-    extra = near_duplicates(docs, shingle, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    key = free_name(docs, "_row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    found = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), shingle, percent).where("n_shingles > 0")
+    found = found.groupBy(F.col("doc_id").alias(key), "component_id").agg(F.count("*").alias("copies"))
+    named = written(found.join(keyed.select(key, F.col("doc_id").alias("id")).distinct(), key), "row-components")
+    first = F.min(F.struct(F.col("id").isNull(), "id", key))[key].alias("kept")
+    # Most rows are alone and need no mention.
+    marked = named.join(named.groupBy("component_id").agg(first), "component_id").where(f"{key} != kept or copies > 1").select(key, (F.col(key) == F.col("kept")).alias("_kept"))
+    marked = written(marked, "row-copies")
+    rest = keyed.join(marked.select(key), key, "left_anti")
+    if not marked.where("_kept").isEmpty():
+        rest = rest.unionByName(keyed.join(marked.where("_kept").select(key), key, "left_semi").dropDuplicates([key]))
+    return rest.select(*docs.columns)
