@@ -420,6 +420,25 @@ def test_credentials_of_known_form_or_place(spark):
     assert masked == [k % "[secret]" for k in hidden] + harmless + ['token = "[secret]"'] * 40
 
 
+def test_placeholders_stay(spark):
+    """Placeholders are no secrets; credentials in the same places are.  All are made up for the test."""
+    places = ['password = "%s"', 'token: "%s"', "api_key = '%s'"]
+    fillers = ["your-password-here", "placeholder", "changeme", "xxxxxxxx", "enter_your_token_here"]
+    real = ["S3cret!pass", "hunter22", "correcthorse", fake_secret(7)]
+    texts = [p % v for p in places for v in fillers + real]
+    texts += [f"see order {10**15 + i * 7919}" for i in range(50)] + [f'token = "{fake_secret(i)}"' for i in range(300)]
+    masked = {r.doc_id: r.text for r in secrets.without_secrets(made(spark, texts)).collect()}
+    expected = [p % (v if v in fillers else "[secret]") for p in places for v in fillers + real]
+    assert [masked[i] for i in range(len(expected))] == expected
+
+
+def test_many_candidates_in_one_text(spark):
+    """Places are right, and a text of 40,000 candidates takes no more than its share of time."""
+    text = " ".join(f"é{10**15 + i * 7919}" for i in range(40_000))
+    found = secrets.candidates(made(spark, [text, None, "", "x " + text[:40]])).select("doc_id", "start", "value").collect()
+    assert len(found) == 40_002 and all(text[r.start : r.start + len(r.value)] == r.value for r in found if r.doc_id == 0)
+
+
 def test_pipeline(spark, folder):
     pieces = corpus_pipeline.run(spark, folder)
     assert pieces.count() > 50
