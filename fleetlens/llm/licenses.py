@@ -1,12 +1,15 @@
 """Find license notices in texts, word for word and by similarity.
 
 Exact phrases are counted wherever their words stand consecutively.  On top of
-that, every line is compared with license notices by a set-similarity join: a line
-matches a notice if it holds at least ``CONTAINMENT`` of its distinct words.  Notice
-words are ordered by how many lines of the corpus hold them.  A line that matches must hold one
-of the notice's rarest words (its prefix), so only those are joined; lines with too few words
-and those whose first shared prefix word leaves too few to come are dropped before
-the sets are compared.
+that, texts are compared with license notices by a set-similarity join: a notice is
+found where as many consecutive words as it has hold at least ``CONTAINMENT`` of its distinct
+words, among them all that tell it from similar notices, and none that belong to another.
+
+Texts with a telling word are cut into overlapping blocks, so that every such place
+lies whole in one.  Notice words are ordered by how many blocks
+hold them.  A block that matches must hold one of the notice's rarest words (its prefix), so only
+those are joined; blocks with too few words and those whose first shared prefix word leaves too
+few to come are dropped before the places in them are compared.
 
 Words are ASCII letters and digits, with A-Z in lower case, and everything beyond
 ASCII.  Null and empty texts have no words and no labels.  Each of several equal
@@ -18,6 +21,10 @@ from __future__ import annotations
 import math
 import re
 import string
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,21 +33,40 @@ from fleetlens.llm.tables import written
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Short notices by label, as they stand in files and on pages.
-NOTICES = {
-    "mit": "Released under the MIT License",
-    "apache-2": "Licensed under the Apache License, Version 2.0",
-    "gpl-3": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-2": "This work is licensed under the GNU General Public License, version 2",
-    "lgpl-3": "This library is licensed under the GNU Lesser General Public License, version 3",
-    "agpl-3": "This work is licensed under the GNU Affero General Public License, version 3",
-    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "bsd": "Use of this source code is governed by a BSD-style license",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "cc-by-sa": "Licensed under CC BY-SA 4.0",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "cc0": "To the extent possible under law, the author has waived all copyright and related rights to this work",
-}
+
+
+@dataclass(frozen=True)
+class Notice:
+    """A notice as it stands in files and on pages; ``telling`` words must be there, ``foreign`` ones must not."""
+
+    label: str
+    text: str
+    telling: str
+    foreign: str = ""
+
+
+NOTICES = (
+    Notice("mit", "Released under the MIT License", "mit"),
+    Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "hereby charge"),
+    Notice("apache-2", "Licensed under the Apache License, Version 2.0", "apache 2"),
+    Notice("gpl-3", "Licensed under the GNU General Public License, version 3", "gnu 3", "lesser affero"),
+    Notice("gpl-3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3", "gnu 3", "lesser affero"),
+    Notice("gpl-2", "Licensed under the GNU General Public License, version 2", "gnu 2", "lesser affero"),
+    Notice("gpl-2", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2", "gnu 2", "lesser affero"),
+    Notice("lgpl-3", "Licensed under the GNU Lesser General Public License, version 3", "gnu lesser 3"),
+    Notice("agpl-3", "Licensed under the GNU Affero General Public License, version 3", "gnu affero 3"),
+    Notice("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"),
+    Notice("bsd", "Use of this source code is governed by a BSD-style license", "bsd"),
+    Notice("bsd", "Released under the BSD License", "bsd"),
+    Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "redistribution binary"),
+    Notice("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc nc"),
+    Notice("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc sa"),
+    Notice("cc-by", "Licensed under CC BY 4.0", "cc by", "nc sa nd"),
+    Notice("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "creative attribution", "noncommercial sharealike noderivatives"),
+    Notice("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "creative noncommercial"),
+    Notice("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "creative sharealike"),
+    Notice("cc0", "To the extent possible under law, the author has waived all copyright and related rights to this work", "waived copyright"),
+)
 CONTAINMENT = 0.8
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -86,56 +112,72 @@ def phrase_columns(words: Column, phrases: dict[str, str] = PHRASES) -> dict[str
 
 
 def _notice_words(notice: str) -> list[str]:
-    return list(dict.fromkeys(re.sub(_SEPARATORS, " ", notice.lower()).split()))
+    return re.sub(_SEPARATORS, " ", notice.lower()).split()
 
 
-def _needed(words: list[str], containment: float) -> int:
-    return math.ceil(containment * len(words) - 1e-9)
+def _needed(words: int, containment: float) -> int:
+    return math.ceil(containment * words - 1e-9)
 
 
-def _strings(values: list[str]) -> Column:
-    return F.array(*map(F.lit, values))
+def _strings(values: Iterable[str]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<string>")
 
 
-def notice_lines(text: Column, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> Column:
-    """Lines of a text with enough notice words to match any notice, as numbers and distinct notice words."""
-    known = sorted(set().union(*map(_notice_words, notices.values())))
-    least = min(_needed(_notice_words(n), containment) for n in notices.values())
-    shared = lambda line: F.array_intersect(F.split(spaced_words(line), " +"), _strings(known))
-    lines = F.transform(F.split(text, "\n", -1), lambda line, k: F.struct(k.alias("line"), shared(line).alias("words")))
-    return F.filter(lines, lambda x: F.size(x["words"]) >= least)
+def notice_blocks(words: Column, notices: Sequence[Notice] = NOTICES) -> Column:
+    """Blocks of ``words`` (from ``spaced_words``) that hold all telling words of a notice, as ``block`` and ``words``; null if there is none.
 
-
-def notice_matches(lines: DataFrame, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """``row``, ``line`` (from 0), ``label`` and ``containment`` of the best notice for each of ``row``, ``line``, ``words``."""
-    words_of = {label: _notice_words(notice) for label, notice in notices.items()}
-    held = dict(lines.select(F.explode("words").alias("word")).groupBy("word").count().collect())
+    Each block reaches half into the next, and half of one is as long as the longest notice.
+    """
+    half = max(len(_notice_words(n.text)) for n in notices)
+    telling = sorted({n.telling for n in notices})
+    first = F.rlike(words, F.lit(f" (?:{'|'.join(sorted({t.split()[0] for t in telling}))}) "))
+    every = F.split(F.trim(words), "  ")
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(every) - 1) / half).cast("int")), lambda k: F.struct(k.alias("block"), F.slice(every, k * half + 1, F.lit(2 * half)).alias("words")))
+    return F.when(first, F.filter(blocks, lambda x: reduce(or_, (reduce(and_, (F.array_contains(x["words"], w) for w in t.split())) for t in telling))))
+
+
+def _containment(words: Column, notice: Column, length: Column, telling: Column, foreign: Column) -> Column:
+    """The most distinct notice words in any ``length`` consecutive ``words`` with all ``telling`` and no ``foreign`` ones."""
+    places = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1))), lambda k: F.slice(words, k, length))
+    fits = lambda place: (F.size(F.array_except(telling, place)) == 0) & ~F.arrays_overlap(foreign, place)
+    return F.coalesce(F.array_max(F.transform(places, lambda place: F.when(fits(place), F.size(F.array_intersect(notice, place))))), F.lit(0))
+
+
+def notice_matches(blocks: DataFrame, notices: Sequence[Notice] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
+    """``row``, ``block``, ``label`` and ``containment`` of every notice found in ``row``, ``block``, ``words``."""
+    known = sorted(set().union(*(_notice_words(n.text) for n in notices)))
+    blocks = blocks.withColumn("shared", F.array_intersect("words", _strings(known)))
+    held = dict(blocks.select(F.explode("shared").alias("word")).groupBy("word").count().collect())  # notice words only
     rows = []  # one for each prefix word of each notice
-    for label, words in words_of.items():
-        words.sort(key=lambda w: (held.get(w, 0), w))
-        needed = _needed(words, containment)
+    for number, notice in enumerate(notices):
+        every = _notice_words(notice.text)
+        words = sorted(set(every), key=lambda w: (held.get(w, 0), w))
+        needed = _needed(len(words), containment)
         rows += [
-            F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"), F.lit(k).alias("place"), F.lit(needed).alias("needed"), _strings(words).alias("notice"))
+            F.struct(
+                F.lit(word).alias("word"), F.lit(number).alias("number"), F.lit(notice.label).alias("label"), F.lit(k).alias("place"), F.lit(needed).alias("needed"), F.lit(len(every)).alias("length"),
+                _strings(words).alias("notice"), _strings(notice.telling.split()).alias("telling"), _strings(notice.foreign.split()).alias("foreign"),
+            )
             for k, word in enumerate(words[: len(words) - needed + 1])
         ]
-    prefixes = lines.sparkSession.range(1).select(F.inline(F.array(*rows)))
-    pairs = lines.withColumn("word", F.explode("words")).join(prefixes, "word")
-    # Place k of the first shared word: at most the words from there on can be common.
-    pairs = pairs.where((F.size("notice") - F.col("place") >= F.col("needed")) & (F.size("words") >= F.col("needed")))
-    common = F.size(F.array_intersect("words", "notice"))
-    pairs = pairs.select("row", "line", "label", common.alias("common"), F.size("notice").alias("size")).where(F.col("common") >= F.ceil(containment * F.col("size") - 1e-9))
-    best = F.max(F.struct("common", (F.col("common") / F.col("size")).alias("containment"), "label")).alias("best")
-    return pairs.groupBy("row", "line").agg(best).select("row", "line", "best.label", "best.containment")
+    prefixes = blocks.sparkSession.range(1).select(F.inline(F.array(*rows)))
+    pairs = blocks.withColumn("word", F.explode("shared")).join(F.broadcast(prefixes), "word")  # as many rows as the notices have prefix words
+    # Only the first prefix word that both have counts; at most the words from there on can be common.
+    earlier = F.arrays_overlap(F.slice("notice", F.lit(1), F.col("place")), "shared")
+    pairs = pairs.where((F.size("notice") - F.col("place") >= F.col("needed")) & (F.size("shared") >= F.col("needed")) & ~earlier)
+    common = _containment(*map(F.col, ("words", "notice", "length", "telling", "foreign")))
+    found = pairs.select("row", "block", "label", "needed", common.alias("common"), F.size("notice").alias("size")).where("common >= needed")
+    return found.groupBy("row", "block", "label").agg(F.max(F.col("common") / F.col("size")).alias("containment"))
 
 
 def license_labels(docs: DataFrame) -> DataFrame:
     """For each document its words, exact phrases and license labels; ``score`` is 1 for an exact phrase, else the best containment."""
-    text = F.coalesce("text", F.lit(""))
-    spaced = docs.select("doc_id", text.alias("text"), spaced_words(text).alias("words"))
-    base = spaced.select(F.monotonically_increasing_id().alias("row"), "doc_id", notice_lines(F.col("text")).alias("lines"), *[c.alias(n) for n, c in phrase_columns(F.col("words")).items()])
+    spaced = docs.select("doc_id", spaced_words(F.coalesce("text", F.lit(""))).alias("words"))
+    words = F.col("words")
+    base = spaced.select(F.monotonically_increasing_id().alias("row"), "doc_id", notice_blocks(words).alias("blocks"), *[c.alias(n) for n, c in phrase_columns(words).items()])
     base = written(base, "license-phrases")
-    lines = base.select("row", F.inline("lines"))
-    similar = notice_matches(lines).groupBy("row").agg(F.collect_set("label").alias("similar"), F.max("containment").alias("containment"))
+    blocks = base.select("row", F.inline("blocks"))
+    similar = notice_matches(blocks).groupBy("row").agg(F.collect_set("label").alias("similar"), F.max("containment").alias("containment"))
     labels = F.array_sort(F.array_union("base_labels", F.coalesce("similar", F.array().cast("array<string>"))))
     return base.join(similar, "row", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", F.concat_ws(",", "base_labels").alias("base_labels"), F.concat_ws(",", labels).alias("labels"),

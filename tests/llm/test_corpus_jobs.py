@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fleetlens.llm import decontaminate, jobs, language_model, near_duplicates, packing, quality, repeats, secrets, tables, toxicity, warc
+from fleetlens.llm import decontaminate, jobs, language_model, licenses, near_duplicates, packing, quality, repeats, secrets, tables, toxicity, warc
 from fleetlens.llm.hashcounts import bitmap_of
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -381,12 +381,47 @@ def test_license_notices(spark, folder, docs):
     assert all(set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) for r in found.collect())
 
 
-def test_similar_notices(spark):
-    from fleetlens.llm import licenses
+def notice_labels(text, containment=licenses.CONTAINMENT):
+    """Every notice whose words stand in as many consecutive words as it has."""
+    words, found = alphanumeric(text), set()
+    for notice in licenses.NOTICES:
+        own = alphanumeric(notice.text)
+        telling, foreign = set(notice.telling.split()), set(notice.foreign.split())
+        for i in range(max(1, len(words) - len(own) + 1)):
+            place = set(words[i : i + len(own)])
+            if telling <= place and not foreign & place and len(place & set(own)) >= containment * len(set(own)) - 1e-9:
+                found.add(notice.label)
+    return found
+
+
+def test_all_license_labels(spark, folder, docs):
+    found = rows(jobs.license_notices(spark, folder).select("doc_id", "labels"))
+    phrases = {f" {phrase} ": label for phrase, label in licenses.PHRASES.items()}
+    expected = Counter()
+    for doc_id, text in docs.itertuples(index=False):
+        spaced_text = f" {' '.join(alphanumeric(text))} "
+        expected[doc_id, ",".join(sorted(notice_labels(text) | {label for phrase, label in phrases.items() if phrase in spaced_text}))] += 1
+    assert found == expected
+
 
-    texts = ["x\nReleased under an MIT License.", "This work is licensed under GNU general public license (version 3)", "the mit", "cc by nc cc by nc", None, ""]
-    found = {r.doc_id: (r.n_base, r.labels, r.last_word) for r in licenses.license_labels(made(spark, texts)).collect()}
-    assert found == {0: (0, "mit", None), 1: (0, "gpl-3", None), 2: (0, "", None), 3: (2, "cc-by-nc", 3), 4: (0, "", None), 5: (0, "", None)}
+def test_similar_notices(spark):
+    """Notices broken over lines, several in one line, full license texts, and similar names."""
+    filler = " ".join(f"w{i}" for i in range(45))
+    expected = {
+        "x\nReleased under an MIT License.": "mit", "This work is licensed under GNU general public license (version 3)": "gpl-3", "the mit": "",
+        "cc by nc cc by nc": "cc-by-nc", None: "", "": "",
+        f"{filler}\n# This work is licensed under the GNU General\n# Public License, version 3 {filler}": "gpl-3",
+        f"Released under the BSD License. Licensed under CC BY-SA 4.0. {filler} Licensed under the Apache License, Version 2.0": "apache-2,bsd,cc-by-sa",
+        "Released under the BSD license": "bsd", "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by-nc",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal": "mit",
+        "licensed under the GNU Lesser General Public License, version 3": "lgpl-3",
+    }
+    for shift in range(0, 60, 7):
+        expected[" ".join(f"s{i}" for i in range(shift)) + " Use of this source code is governed by a BSD-style license " + filler] = "bsd"
+    texts = list(expected)
+    found = {r.doc_id: r.labels for r in licenses.license_labels(made(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == list(expected.values())
+    assert all(notice_labels(t) | ({"cc-by-nc"} if t and "cc by nc" in t else set()) == set(filter(None, x.split(","))) for t, x in expected.items())
 
 
 # Credentials and numbers below are made up for the tests.
