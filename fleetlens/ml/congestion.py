@@ -9,13 +9,14 @@ rows' extremes and clamped to [0, 1] for unseen rows.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.ml.features import TIME_SECONDS, IndexedModel, feature_names, fit_indexed, scaler
+from fleetlens.ml.features import TIME_SECONDS, IndexedModel, feature_names, indexed_rows, scaler
 
 LOGISTIC = "logistic"
 BAYES = "bayes"
@@ -62,9 +63,8 @@ def clamp_unit(df: DataFrame, source: str = "minmax_features", target: str = "un
     return df.withColumn(target, array_to_vector(clamped))
 
 
-def _prepared(prep: IndexedModel, rows: DataFrame, kinds) -> DataFrame:
-    out = prep.transform(rows)
-    return clamp_unit(out) if BAYES in kinds else out
+def _clamped(rows: DataFrame, kinds) -> DataFrame:
+    return clamp_unit(rows) if BAYES in kinds else rows
 
 
 class CongestionModel:
@@ -74,7 +74,7 @@ class CongestionModel:
         self.kind, self.prep, self.model = kind, prep, model
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        out = self.model.transform(_prepared(self.prep, rows, [self.kind]))
+        out = self.model.transform(_clamped(self.prep.transform(rows), [self.kind]))
         return out.withColumn("prediction", F.col("prediction").cast("int"))
 
     def save(self, path: str) -> None:
@@ -103,8 +103,9 @@ def fit_congestion_models(train: DataFrame, kinds=MODELS, include_speed: bool =
     which gives a model that always predicts 0.
     """
     kinds = list(kinds)
-    prep = fit_indexed(train, preparation(kinds, include_speed, time_feature), time_feature)
-    prepared = _prepared(prep, train, kinds)
+    prep, rows = indexed_rows(train, time_feature)
+    prep.pipeline = Pipeline(stages=preparation(kinds, include_speed, time_feature)).fit(rows)
+    prepared = _clamped(prep.pipeline.transform(rows), kinds)
     return {
         kind: CongestionModel(kind, prep, classifier(kind, reg_param, elastic_net_param).fit(prepared))
         for kind in kinds

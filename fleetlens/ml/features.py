@@ -10,19 +10,23 @@
   training rows (most frequent 0, ties by code point); unseen or null values
   take the next free index, so scoring never stops on a new vehicle.
 
-The index is a table, not a dictionary on the driver: it is ranked with a
+Each index is a table, not a dictionary on the driver: it is ranked with a
 distributed sort (``dense_index``), saved beside the fitted stages, and
 attached to rows by a join that Spark broadcasts when its size allows and
-shuffles otherwise, so the number of vehicles may grow without bound.
+shuffles otherwise, so the number of vehicles may grow without bound while the
+small table of lines is still broadcast.  Rows to fit on get their indexes once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.config import run_folder
 from fleetlens.functions.timekeys import congestion_flag, seconds_of_day, time_key
 from fleetlens.operators.cleaning import complete_pings
 from fleetlens.operators.ranking import dense_index
@@ -93,19 +97,33 @@ def category_table(train: DataFrame, columns=tuple(CATEGORY_COLUMNS)) -> DataFra
     return dense_index(counts, "feature", [F.col("frequency").desc(), F.col("value").asc()])
 
 
+INDEX_SCHEMA = "value string, frequency bigint, idx double"
+
+
+def write_indexes(table: DataFrame, path: str) -> None:
+    """Save a ``category_table`` with a folder for each feature."""
+    table.select("feature", *(x.split()[0] for x in INDEX_SCHEMA.split(", "))).write.partitionBy("feature").parquet(path)
+
+
+def read_indexes(spark: SparkSession, path: str, sizes: dict) -> dict:
+    """The index of each feature in ``sizes``; a feature without values has no folder."""
+    return {
+        c: spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/feature={c}") if size else spark.createDataFrame([], INDEX_SCHEMA)
+        for c, size in sizes.items()
+    }
+
+
 class IndexedModel:
-    """Category indexes attached by a join, followed by fitted pipeline stages."""
+    """Category indexes (a table for each column) attached by joins, followed by fitted pipeline stages."""
 
-    def __init__(self, indexes: DataFrame, sizes: dict, columns: dict, pipeline: PipelineModel):
+    def __init__(self, indexes: dict, sizes: dict, columns: dict, pipeline: PipelineModel | None):
         self.indexes, self.sizes, self.columns, self.pipeline = indexes, sizes, columns, pipeline
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add one index column per category; absent values get the next free index."""
         for column, out in self.columns.items():
             key = f"_key_{column}"
-            table = self.indexes.where(F.col("feature") == column).select(
-                F.col("value").alias(key), F.col("idx").alias(out)
-            )
+            table = self.indexes[column].select(F.col("value").alias(key), F.col("idx").alias(out))
             rows = rows.join(table, rows[column].cast("string") == table[key], "left").drop(key)
             rows = rows.withColumn(out, F.coalesce(F.col(out), F.lit(float(self.sizes.get(column, 0)))))
         return rows
@@ -114,30 +132,37 @@ class IndexedModel:
         return self.pipeline.transform(self.attach(rows))
 
     def save(self, path: str) -> None:
-        spark = self.indexes.sparkSession
-        self.indexes.select("feature", "value", "frequency", "idx").write.parquet(f"{path}/indexes")
+        tables = [table.withColumn("feature", F.lit(column)) for column, table in self.indexes.items()]
+        write_indexes(reduce(DataFrame.unionByName, tables), f"{path}/indexes")
         meta = [(c, out, int(self.sizes.get(c, 0))) for c, out in self.columns.items()]
+        spark = tables[0].sparkSession
         spark.createDataFrame(meta, "feature string, output string, size bigint").coalesce(1).write.json(f"{path}/categories")
         self.pipeline.write().save(f"{path}/pipeline")
 
     @classmethod
-    def load(cls, spark, path: str) -> "IndexedModel":
+    def load(cls, spark: SparkSession, path: str) -> "IndexedModel":
         meta = spark.read.schema("feature string, output string, size bigint").json(f"{path}/categories").collect()
         columns = {r.feature: r.output for r in meta}
-        sizes = {r.feature: r.size for r in meta}
-        indexes = spark.read.parquet(f"{path}/indexes")
-        return cls(indexes, sizes, columns, PipelineModel.load(f"{path}/pipeline"))
+        sizes = {r.feature: r["size"] for r in meta}
+        return cls(read_indexes(spark, f"{path}/indexes", sizes), sizes, columns, PipelineModel.load(f"{path}/pipeline"))
+
+
+def indexed_rows(train: DataFrame, time_feature: str = TIME_SECONDS) -> tuple[IndexedModel, DataFrame]:
+    """A model with the categories of ``train`` but no stages yet, and ``train`` with its indexes, written once."""
+    spark, columns = train.sparkSession, category_columns(time_feature)
+    folder = run_folder(spark, "category_indexes")
+    write_indexes(category_table(train, tuple(columns)), folder)
+    written = spark.read.schema(f"{INDEX_SCHEMA}, feature string").parquet(folder)
+    sizes = dict.fromkeys(columns, 0) | dict(written.groupBy("feature").count().collect())
+    model = IndexedModel(read_indexes(spark, folder, sizes), sizes, columns, None)
+    return model, model.attach(train).checkpoint(eager=True)
 
 
 def fit_indexed(train: DataFrame, stages: list, time_feature: str = TIME_SECONDS) -> IndexedModel:
     """Rank categories on the train rows, attach them, and fit ``stages`` on the result."""
-    columns = category_columns(time_feature)
-    # Cut the table's lineage: every pass of an iterative fit joins it again.
-    table = category_table(train, tuple(columns)).checkpoint(eager=True)
-    sizes = {r.feature: r["count"] for r in table.groupBy("feature").count().collect()}
-    shell = IndexedModel(table, sizes, columns, None)
-    pipeline = Pipeline(stages=stages).fit(shell.attach(train))
-    return IndexedModel(table, sizes, columns, pipeline)
+    model, rows = indexed_rows(train, time_feature)
+    model.pipeline = Pipeline(stages=stages).fit(rows)
+    return model
 
 
 def assembler(time_feature: str = TIME_SECONDS) -> VectorAssembler:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Version of the saved artifact layout; models saved under another layout are
 # never loaded, so changing what a model folder holds only needs a new value.
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 REGISTRY = "_registry"
 REGISTRY_SCHEMA = "version string, path string, saved_at string"
 

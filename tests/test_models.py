@@ -45,7 +45,7 @@ def test_indexes_by_frequency_and_unseen_take_next_index(spark):
     table = category_table(train)
     ranked = {r.value: r.idx for r in table.where("feature = 'bus_id'").collect()}
     assert ranked == {"c": 0.0, "a": 1.0, "b": 2.0}
-    model = IndexedModel(table, {"bus_id": 3, "bus_line": 1}, dict(CATEGORY_COLUMNS), None)
+    model = IndexedModel({c: table.where(F.col("feature") == c) for c in CATEGORY_COLUMNS}, {"bus_id": 3, "bus_line": 1}, dict(CATEGORY_COLUMNS), None)
     scored = model.attach(spark.createDataFrame([("z", "9"), (None, None), ("a", "1")], "bus_id string, bus_line string"))
     got = sorted((r.bus_id or "", r.bus_index, r.line_index) for r in scored.collect())
     assert got == [("", 3.0, 1.0), ("a", 1.0, 0.0), ("z", 3.0, 1.0)]
