@@ -62,15 +62,18 @@ def _with_body(messages: DataFrame, with_keys: bool) -> DataFrame:
 def _malformed() -> Column:
     """Whether the body is anything but one complete JSON object, white space around it aside."""
     body = F.col("_body")
-    # The parser stops after the first object.  Only if nothing follows is the body both a list's one item and a field's value.
+    trimmed = F.trim(body, F.lit(" \t\r\n"))
+    # The parser stops after the first object, and takes bare NaN and infinities, which JSON doesn't have.
+    # Nothing can follow the object if the body's first closing brace is its last character.
+    plain = trimmed.startswith("{") & (F.instr(trimmed, "}") == F.length(trimmed)) & ~trimmed.rlike("NaN|INF|Inf")
+    # Else, only if nothing follows is the body both a list's one item and a field's value.
     items = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
     fields = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))
     return (
         F.col("_m").isNull()
         | F.col(f"_m.{CORRUPT_FIELD}").isNotNull()
-        | ~F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
-        | ~items.eqNullSafe(1)
-        | fields.isNull()
+        | ~trimmed.endswith("}")
+        | F.when(plain, False).otherwise(~items.eqNullSafe(1) | fields.isNull())
     )
 
 

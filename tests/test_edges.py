@@ -215,13 +215,13 @@ def test_distinct_estimates_for_any_split(spark):
 def test_complete_message_bodies(spark):
     # Message bodies below are made up for the test, including the broken ones.
     whole = [body() + "\n", body() + "\t \r\n", " " + body()]
-    broken = [body() + body(), body() + "," + body(), body() + " junk}", body() + "] junk}", body() + "} junk}"]
+    broken = [body() + body(), body() + "," + body(), body() + " junk}", body() + "] junk}", body() + "} junk}", body(speed="NaN")]
     endless = [body(speed='"1e999"'), body(speed='"-1e999"')]
     df = _messages(spark, list(enumerate(whole + broken + endless)))
     assert {r.msg_offset for r in msg.decode_strict(df).collect()} == {0, 1, 2}
     reasons = {r.msg_offset: r.reason for r in msg.message_rejects(df).collect()}
-    assert reasons == {k: "malformed" for k in range(3, 8)} | {8: "bad_measure", 9: "bad_measure"}
-    assert {r.msg_offset: r.speed for r in msg.decode_coerce(df).collect()} == {0: 12.5, 1: 12.5, 2: 12.5, 8: 0.0, 9: 0.0}
+    assert reasons == {k: "malformed" for k in range(3, 9)} | {9: "bad_measure", 10: "bad_measure"}
+    assert {r.msg_offset: r.speed for r in msg.decode_coerce(df).collect()} == {0: 12.5, 1: 12.5, 2: 12.5, 9: 0.0, 10: 0.0}
 
 
 def test_encode_round_trip(spark):
