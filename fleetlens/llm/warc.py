@@ -3,7 +3,9 @@
 ``write_archives`` gives each page a record.  Of pages with equal payloads, the
 one with the largest id keeps the payload in a ``response`` record and the
 others become ``revisit`` records that point to it.  A revisit keeps the HTTP
-header, whose ``Content-Length`` still tells the payload's size.
+header, whose ``Content-Length`` still tells the payload's size.  In a gzipped
+archive each record is a member of its own, so damage to one leaves the others
+readable.
 
 ``read_archives`` takes plain and gzipped archives.  A record counts only if its
 header is complete, its length is right and a response's payload has the stated
@@ -18,6 +20,7 @@ empty.  Repeated pages with the largest id are all responses.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import time
@@ -39,6 +42,8 @@ _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _FIELD = re.compile(rb"([!-9;-~]+):[ \t]*([^\r\n]*)\r\n")
 _CONTROL = re.compile(r"[\x00-\x20\x7f]")
 _MEMBER = b"\x1f\x8b\x08"
+#: Ends a record, as the standard demands.
+_RECORD_END = "\r\n\r\n"
 
 
 def _digest(payload: bytes) -> str:
@@ -65,12 +70,18 @@ def _record(page_id: int | None, url: str | None, html: str | None, holder: int
     return "\r\n".join(fields) + "\r\n\r\n" + http + ("" if revisit else payload)
 
 
-def _records(date: str):
+def _records(date: str, packed: bool):
+    """Records as text, or each with its end as a gzip member."""
+
+    def written(row: tuple) -> str | bytes:
+        record = _record(*row, date)
+        return gzip.compress((record + _RECORD_END).encode(), 6, mtime=0) if packed else record
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = zip(*(c.to_pylist() for c in batch.slice(at, 500).columns), strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array([_record(*row, date) for row in rows], pa.string())], names=["value"])
+                yield pa.RecordBatch.from_arrays([pa.array([written(row) for row in rows], pa.binary() if packed else pa.string())], names=["value"])
 
     return run
 
@@ -86,9 +97,12 @@ def write_archives(pages: DataFrame, folder: str, smallest_revisit: int = 0, com
     held = keyed.where(F.col("size") >= smallest_revisit).groupBy("sha", "size").agg(F.max("page_id").alias("holder"), F.count("*").alias("n"))
     records = keyed.join(held.where("n > 1").drop("n"), ["sha", "size"], "left").select("page_id", "url", "html", "holder")
     date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
-    # A record ends with two empty lines' breaks, which the text writer puts after each row.
-    (records.mapInArrow(_records(date), "value string").write
-     .option("lineSep", "\r\n\r\n").option("compression", compression).option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder))
+    packed = compression == "gzip"
+    rows = records.mapInArrow(_records(date, packed), f"value {'binary' if packed else 'string'}").select(F.col("value").cast("string"))
+    # The text writer passes bytes on as they are, and puts something after each row:
+    # the record's end, or an empty gzip member, which unpacks to nothing.
+    between = gzip.compress(b"", mtime=0).decode("latin-1") if packed else _RECORD_END
+    rows.write.option("encoding", "ISO-8859-1").option("lineSep", between).option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder)
 
 
 def _number(text: bytes | None) -> int | None:
@@ -149,6 +163,17 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict]]:
         at = end
 
 
+def _before_damage(data: bytes, at: int) -> list[bytes]:
+    """What the damaged member at ``at`` gives up to the damage, unpacked in small steps."""
+    member, parts = zlib.decompressobj(31), []
+    try:
+        for k in range(at, len(data), 64):
+            parts.append(member.decompress(data[k : k + 64]))
+    except zlib.error:
+        pass
+    return parts
+
+
 def _unpacked(data: bytes) -> Iterator[tuple[int, int, bytes, str | None]]:
     """Offset, packed length, content and problem of each gzip member."""
     at = 0
@@ -163,7 +188,7 @@ def _unpacked(data: bytes) -> Iterator[tuple[int, int, bytes, str | None]]:
             else:
                 end, problem = len(data), "member cut short"
         except zlib.error:
-            end, problem = len(data), "damaged member"
+            end, problem, parts = len(data), "damaged member", _before_damage(data, at)
         if problem:
             following = data.find(_MEMBER, at + 1)
             while following >= 0:
@@ -222,7 +247,7 @@ def _read(with_payload: bool):
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """Every record of the archives under ``path``, and every gap, whose ``problem`` says why.
 
-    One task reads an archive at a time and holds it in memory.
+    One task reads an archive at a time and holds it in memory, unpacked only member by member.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_read(with_payload), RECORDS_SCHEMA)
