@@ -1,11 +1,16 @@
 """Score texts with a log-bilinear language model over word counts of the corpus.
 
-Words are counted over all training texts.  The ``COMMON_WORDS`` most frequent
-words and the end of a text are symbols of their own; any other word belongs to
-one of ``ENDINGS`` symbols by its last two bytes, and within that symbol its
-probability follows its count.  A log-bilinear model predicts each symbol from
-the one before: the context's vector goes through a matrix and meets the
-vector of each candidate symbol, plus its bias.  It is trained by noise-contrastive
+Words are counted over all training texts.  The most frequent words and the end of
+a text are symbols of their own; any other word belongs to one of ``ENDINGS``
+symbols by its last two bytes, and within that symbol its probability follows its
+count.  The number of words with a symbol grows with the cube root of the corpus
+(``vocabulary_size``): some 2,500 for 10^8 training words, 100,000 for 10^13.
+
+Symbols that follow similar endings form classes, about as many as the root of the
+number of symbols.  Two log-bilinear models predict a symbol from the one before:
+one its class from the symbol before, the other the symbol within its class from the
+class before.  In each, the context's vector goes through a matrix and meets the
+vector of each candidate, plus its bias.  They are trained by noise-contrastive
 estimation on the pair counts of all training texts, which makes a step over the
 whole corpus a few matrix products; one more product gives the normalised
 log-probabilities that scoring looks up.
@@ -28,7 +33,6 @@ from pyspark.sql import functions as F
 from fleetlens.llm import text as tx
 from fleetlens.llm.tables import written
 
-COMMON_WORDS = 512
 ENDINGS = 64
 BROADCAST_WORDS = 1 << 20
 COUNTED_TOGETHER = 2_000_000
@@ -41,6 +45,11 @@ PARTS_SCHEMA = (
 )
 
 
+def vocabulary_size(total: int) -> int:
+    """How many words get a symbol of their own after ``total`` training tokens."""
+    return 500 + round(5 * total ** (1 / 3))
+
+
 def _tokens(chunk: tx.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and ending symbol of each token, an end after each row's words, and each row's bounds."""
     words = tx.words(chunk)
@@ -72,11 +81,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Symbols:
-    """Maps tokens to the model's symbols: 0 the end, then common words, then endings."""
+    """Maps tokens to the model's symbols: 0 the end, then common words, then endings.
+
+    ``classes`` has the class of each symbol and, last, that of a text's start.
+    """
 
-    def __init__(self, common: np.ndarray):
+    def __init__(self, common: np.ndarray, classes: np.ndarray | None = None):
         self.common = np.sort(common)
         self.size = 1 + len(common) + ENDINGS
+        self.classes = np.arange(self.size + 1) if classes is None else np.append(classes, classes.max() + 1)
+        self.n_classes = int(self.classes[-1])
 
     def of(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self.common, hashes)
@@ -91,25 +105,83 @@ def _contexts(symbols: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray
     return before
 
 
-def _count_pairs(known):
+def _after_endings(known):
+    """For each token, the cell of its symbol and the ending before it."""
+
+    def cells(chunk: tx.Chunk) -> np.ndarray:
+        hashes, endings, bounds = _tokens(chunk)
+        return known.value.of(hashes, endings) * (ENDINGS + 1) + _contexts(endings, bounds, ENDINGS)
+
+    return cells
+
+
+def _pairs(known):
+    """For each token, the cells of (symbol before, class) and, after all of those, (class before, symbol)."""
+
+    def cells(chunk: tx.Chunk) -> np.ndarray:
+        model = known.value
+        hashes, endings, bounds = _tokens(chunk)
+        symbols = model.of(hashes, endings)
+        before = _contexts(symbols, bounds, model.size)
+        by_class = before * model.n_classes + model.classes[symbols]
+        return np.concatenate([by_class, (model.size + 1) * model.n_classes + model.classes[before] * model.size + symbols])
+
+    return cells
+
+
+def _count_cells(training: DataFrame, cells_of, size: int) -> np.ndarray:
+    """How often each of ``size`` cells occurs among those that ``cells_of`` gives for the chunks of all texts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = known.value.size
-        pairs = np.zeros((size + 1) * size, dtype=np.int64)
+        held: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            cells, counts = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], names=["cell", "n"])
+
         for batch in batches:
             for chunk in tx.chunks(batch.column(0)):
-                hashes, endings, bounds = _tokens(chunk)
-                symbols = known.value.of(hashes, endings)
-                pairs += np.bincount(_contexts(symbols, bounds, size) * size + symbols, minlength=len(pairs))
-        cells = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(pairs[cells])], names=["cell", "n"])
+                held.append(cells_of(chunk))
+                if sum(map(len, held)) >= COUNTED_TOGETHER:
+                    yield counted()
+        if held:
+            yield counted()
+
+    found = training.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size)
+    counts[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    return counts
 
-    return run
+
+def symbol_classes(profiles: np.ndarray, wanted: int, rounds: int = 10) -> np.ndarray:
+    """A class for each row of counts, at most ``wanted`` of them, by spherical k-means on the roots of the rows' shares.
+
+    The rows with the highest counts are the first centres; each row weighs as its count.
+    """
+    weight = profiles.sum(axis=1, keepdims=True)
+    points = np.sqrt(profiles / np.maximum(weight, 1))
+    centres = points[np.argsort(-weight[:, 0], kind="stable")[:wanted]]
+    for _ in range(rounds):
+        nearest = (points @ centres.T).argmax(axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, points * weight)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 0, sums / np.maximum(length, 1e-300), centres)
+    return np.unique((points @ centres.T).argmax(axis=1), return_inverse=True)[1]
+
+
+def within_classes(table: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Log-probabilities of symbols (columns), normalised anew among the symbols of each class."""
+    order = np.argsort(classes, kind="stable")
+    first = np.searchsorted(classes[order], np.arange(classes.max() + 1))
+    return table - np.log(np.add.reduceat(np.exp(table[:, order]), first, axis=1))[:, classes]
 
 
 def fit_log_bilinear(pairs: np.ndarray, width: int = 32, noise: int = 10, steps: int = 400, rate: float = 0.03, prior: float = 20.0, seed: int = 1) -> np.ndarray:
-    """Natural log-probabilities of each symbol (column) after each context (row).
+    """Natural log-probabilities of each outcome (column) after each context (row).
 
-    ``pairs`` holds how often they follow each other.  The noise is the symbols'
+    ``pairs`` holds how often they follow each other.  The noise is the outcomes'
     own frequency, and its expectation is taken exactly instead of by drawing.
     Each context starts with ``prior`` counts at those frequencies, so rare ones
     stay close to them.
@@ -142,16 +214,17 @@ def fit_log_bilinear(pairs: np.ndarray, width: int = 32, noise: int = 10, steps:
 
 
 def _score(model):
-    """``model``: symbols, log10 table, log10 size of each ending, sorted words and their counts."""
+    """``model``: symbols, log10 tables of classes and of symbols, log10 size of each ending, sorted words and their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols_of, table, ending_log, known, counts = model.value
+        symbols_of, class_table, symbol_table, ending_log, known, counts = model.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for chunk in tx.chunks(batch.column(2)):
                 hashes, endings, bounds = _tokens(chunk)
                 symbols = symbols_of.of(hashes, endings)
-                own = table[_contexts(symbols, bounds, symbols_of.size), symbols]
+                before, classes = _contexts(symbols, bounds, symbols_of.size), symbols_of.classes
+                own = class_table[before, classes[symbols]] + symbol_table[classes[before], symbols]
                 words, where = np.unique(hashes, return_inverse=True)
                 at = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
                 found = known[at] == words if len(known) else np.zeros(len(words), dtype=bool)
@@ -187,21 +260,27 @@ def text_log_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     counted = training.mapInArrow(_count_words, "word long, ending int, n long").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
     counts = written(counted, "word-counts")
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    common = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    words = counts.where(F.col("word") != END)
+    common = words.orderBy(F.desc("n"), "word").limit(vocabulary_size(total)).toArrow()
     symbols = Symbols(common.column("word").to_numpy())
-    cells = training.mapInArrow(_count_pairs(context.broadcast(symbols)), "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros((symbols.size + 1) * symbols.size)
-    pairs[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-    table = fit_log_bilinear(pairs.reshape(symbols.size + 1, symbols.size)) / np.log(10)
-
-    by_ending = counts.where((F.col("word") != END) & ~F.col("word").isin(symbols.common.tolist())).groupBy("ending").agg((F.sum("n") + F.count("*") + 1).alias("size"))
+    profiles = _count_cells(training, _after_endings(context.broadcast(symbols)), symbols.size * (ENDINGS + 1))
+    symbols = Symbols(symbols.common, symbol_classes(profiles.reshape(symbols.size, -1), round(symbols.size**0.5)))
+    split = (symbols.size + 1) * symbols.n_classes
+    pairs = _count_cells(training, _pairs(context.broadcast(symbols)), split + (symbols.n_classes + 1) * symbols.size)
+    class_table = fit_log_bilinear(pairs[:split].reshape(symbols.size + 1, -1))
+    symbol_table = within_classes(fit_log_bilinear(pairs[split:].reshape(-1, symbols.size)), symbols.classes[:-1])
+
+    # What the words without a symbol weigh in each ending, with one more for unseen words.
     ending_size = np.ones(ENDINGS)
-    for ending, size in by_ending.collect():
-        ending_size[ending] = size
-    # At most BROADCAST_WORDS words can be as frequent as this; the model's own words join them.
-    is_frequent = (F.col("n") > total / BROADCAST_WORDS) | F.col("word").isin([END, *symbols.common.tolist()])
+    for ending, size in words.groupBy("ending").agg(F.sum("n") + F.count("*")).collect():
+        ending_size[ending] += size
+    np.subtract.at(ending_size, common.column("ending").to_numpy(), common.column("n").to_numpy() + 1)
+    # Few words can be as frequent as this; those with a symbol are among them.
+    least = min([total / BROADCAST_WORDS, *common.column("n").to_pylist()])
+    is_frequent = (F.col("n") >= least) | (F.col("word") == END)
     frequent = counts.where(is_frequent).select("word", "n").toArrow().sort_by("word")
-    model = symbols, table, np.log10(ending_size), frequent.column("word").to_numpy(), frequent.column("n").to_numpy()
+    tables = ((t / np.log(10)).astype(np.float32) for t in (class_table, symbol_table))
+    model = symbols, *tables, np.log10(ending_size), frequent.column("word").to_numpy(), frequent.column("n").to_numpy()
     parts = written(docs.mapInArrow(_score(context.broadcast(model)), PARTS_SCHEMA), "text-scores")
     rare = (
         parts.select("row", F.explode("rare").alias("word")).join(counts.where(~is_frequent).select("word", "n"), "word")
