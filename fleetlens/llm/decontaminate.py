@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import text as tx
-from fleetlens.llm.tables import written
+from fleetlens.llm.tables import numbered, written
 
 WINDOW = 13
 BLOCK_WINDOWS = 1_000_000
@@ -167,7 +167,8 @@ def contaminated():
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated documents; other rows stay as they are."""
-    return benchmark_hits(docs, benchmark).where(~contaminated()).select(*docs.columns)
+    own = numbered(docs)
+    return benchmark_hits(own, benchmark).where(~contaminated()).select(*own.columns).toDF(*docs.columns)
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +189,9 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with each marked passage cut out of its text; every row stays."""
-    marked = benchmark_hits(docs, benchmark)
-    return marked.mapInArrow(_cut_spans, marked.schema).select(*docs.columns)
+    own = numbered(docs)
+    marked = benchmark_hits(own, benchmark)
+    return marked.mapInArrow(_cut_spans, marked.schema).select(*own.columns).toDF(*docs.columns)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but ``text`` named by their place, so that no column added later can clash."""
+    return docs.toDF(*("text" if c == "text" else f"column_{k}" for k, c in enumerate(docs.columns)))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or a longer one if ``df`` has a column of that name in any case."""
     taken = {c.lower() for c in df.columns}

@@ -4,9 +4,9 @@ A text's features are the five-character strings it holds (ASCII letters in lowe
 case, other ASCII characters as blanks), hashed to 2^20 slots; how often one
 occurs doesn't matter.  Each feature is scaled by its naive Bayes log-count
 ratio, the log of how much more often toxic than other texts hold it, and a
-logistic regression is fitted on the scaled features.  Slots whose frequencies
-don't differ clearly between the classes are left out, which makes scoring one
-table look-up for each byte of text.
+logistic regression is fitted on the scaled features.  A feature counts if at least
+``LEAST_TEXTS`` labelled texts hold it and one class holds it ``LEAST_RATIO`` times as
+often as the other; nearer to 1, its scale would be next to nothing.
 
 The classifier is fitted on at most ``most_rows`` labelled texts of each class,
 those with the smallest hash of their id.  Where that leaves out more of one class
@@ -29,13 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import text as tx
-from fleetlens.llm.tables import written
+from fleetlens.llm.tables import numbered, written
 
 LENGTH = 5
 SLOT_BITS = 20
 FIT_PARTS = 8
-CLEAR_DIFFERENCE = 4.5
-MOST_FEATURES = 50_000
+LEAST_TEXTS = 5
+LEAST_RATIO = 1.5
 
 _SHOWN = np.arange(256, dtype=np.uint64)
 _SHOWN[:128] = [b if 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(128)]
@@ -88,7 +88,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the counts of all tasks, and name the slots whose frequencies differ clearly with their log-count ratios."""
+    """Add the counts of all tasks, and name the slots that count with their log-count ratios."""
     rows, held = np.zeros(2, dtype=np.int64), np.zeros((2, 1 << SLOT_BITS))
     for batch in batches:
         for own_rows, own_held in zip(*batch.columns, strict=True):
@@ -97,12 +97,9 @@ def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     slots, ratio = np.empty(0, dtype=np.int64), np.empty(0)
     if rows.all():
         shares = (held + 0.5) / (rows[:, None] + 1)
-        clear = np.abs(shares[1] - shares[0]) / np.sqrt((shares * (1 - np.minimum(shares, 0.999)) / rows[:, None]).sum(axis=0))
-        limit = max(CLEAR_DIFFERENCE, np.partition(clear, -MOST_FEATURES)[-MOST_FEATURES])
-        if (clear >= limit).sum() < 20:  # few labels: take the clearest there are
-            limit = np.partition(clear, -200)[-200]
-        slots = np.flatnonzero(clear >= limit)
-        ratio = np.log(shares[1, slots] / shares[0, slots])
+        ratio = np.log(shares[1] / shares[0])
+        slots = np.flatnonzero((held.sum(axis=0) >= LEAST_TEXTS) & (np.abs(ratio) >= np.log(LEAST_RATIO)))
+        ratio = ratio[slots]
     yield pa.RecordBatch.from_pydict({"rows": [rows.tolist()], "slots": [slots.tobytes()], "ratio": [ratio.tobytes()]})
 
 
@@ -209,3 +206,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     docs = docs.drop("toxicity").withColumn("toxicity", F.lit(0.0))
     known = docs.sparkSession.sparkContext.broadcast(model)
     return docs.mapInArrow(_score(known), docs.schema)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float) -> DataFrame:
+    """``docs`` without the rows that score ``limit`` or more; other rows stay as they are."""
+    own = numbered(docs)
+    return with_toxicity(own, model).where(F.col("toxicity") < limit).select(*own.columns).toDF(*docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import re
@@ -213,6 +214,21 @@ def test_toxicity_follows_the_share_of_labels(spark):
         assert toxicity.with_toxicity(docs, model).agg(F.avg("toxicity")).first()[0] == pytest.approx(0.1, abs=0.03)
 
 
+def test_cleaning_keeps_clashing_columns(spark):
+    """Columns named like those that the operators add come back as they were."""
+    passage = " ".join(f"item{k}" for k in range(13))
+    texts = [passage, "a clean text " * 20, f"{'before ' * 400}{passage} after", None]
+    docs = spark.createDataFrame([(i, "own", t, i * 1.5, [i], f"h{i}") for i, t in enumerate(texts)], "doc_id long, items string, text string, toxicity double, n_words array<long>, hit_spans string")
+    benchmark = spark.createDataFrame([("b1", passage)], "item_id string, text string")
+    kept = {r.doc_id: r for r in docs.collect()}
+    assert {r.doc_id: r for r in decontaminate.without_contaminated(docs, benchmark).collect()} == {k: kept[k] for k in (1, 2, 3)}
+    cut = {r.doc_id: r for r in decontaminate.without_passages(docs, benchmark).collect()}
+    assert "item" not in cut[2].text and cut[1] == kept[1] and [r[3:] for r in cut.values()] == [kept[k][3:] for k in cut]
+    model = toxicity.ToxicityModel(np.zeros(1 << toxicity.SLOT_BITS), 0.0)
+    assert {r.doc_id: r for r in toxicity.without_toxic(docs, model, 0.6).collect()} == kept
+    assert toxicity.without_toxic(docs, model, 0.5).columns == docs.columns
+
+
 def test_packing_round_trip(spark, folder, docs):
     from tokenizers import Tokenizer
 
@@ -331,8 +347,6 @@ def test_salvage(spark):
     data = b"".join([records[0], broken, b"junk", records[2], records[3][:200], records[4], records[5][:-9]])
     assert ids(data) == [0, "wrong payload digest", 2, "incomplete header", 4, "wrong length"]
     assert sum(length for _, length, _, _ in warc.salvage_archive(data)) == len(data)
-    import gzip
-
     packed = [gzip.compress(r) for r in records]
     assert ids(b"".join(packed)) == [0, 1, 2, 3, 4, 5]
     packed[2] = packed[2][:40] + b"\xff\xff\xff\xff" + packed[2][44:]
@@ -340,6 +354,27 @@ def test_salvage(spark):
     assert [x for x in found if isinstance(x, int)] == [0, 1, 3, 4, 5] and "damaged member" in found
 
 
+def test_damaged_archives_lose_single_records(spark, tmp_path):
+    """Four bytes overwritten for this test, a tenth of the way into an archive written here."""
+    pages = spark.range(400).selectExpr("id as page_id", "concat('http://example.com/', id) as url", "repeat(concat('<p>', id, ' é</p>'), 30) as html")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "archives"))
+    (archive,) = (tmp_path / "archives").glob("part-*")
+    data = bytearray(archive.read_bytes())
+    assert sorted(f["page_id"] for _, _, _, f in warc.salvage_archive(bytes(data))) == list(range(400))
+    data[len(data) // 10 : len(data) // 10 + 4] = b"\xff\x00\xff\x00"
+    found = list(warc.salvage_archive(bytes(data)))
+    assert len({f["page_id"] for _, _, problem, f in found if problem is None}) >= 398
+    assert any(problem for _, _, problem, _ in found)
+
+
+def test_damaged_member_gives_what_lies_before(spark):
+    """One member with many records, overwritten near its end for this test."""
+    records = "".join(warc._record(i, "http://example.com", f"<p>{i * 7919}</p>" * 9, None, "2025-01-01T00:00:00Z") + "\r\n\r\n" for i in range(300))
+    data = bytearray(gzip.compress(records.encode()))
+    data[len(data) * 9 // 10 : len(data) * 9 // 10 + 8] = b"\xff" * 8
+    assert len([1 for _, _, problem, _ in warc.salvage_archive(bytes(data)) if problem is None]) > 240
+
+
 def test_likelihoods(spark, folder, docs):
     found = jobs.text_likelihoods(spark, folder).collect()
     texts = [(d, [*spaced(t), None]) for d, t in docs.itertuples(index=False)]
@@ -368,6 +403,22 @@ def test_log_bilinear_probabilities():
     assert (pairs * table).sum() > (pairs * unigram).sum() * 0.9
 
 
+def test_classes_of_symbols():
+    """Probabilities of classes and of symbols within them add up to 1, and symbols of like company share a class."""
+    random = np.random.default_rng(1)
+    company = np.repeat([[90, 5, 5], [5, 90, 5], [5, 5, 90]], 7, axis=0)
+    classes = language_model.symbol_classes(company * random.integers(1, 50, (21, 1)), 5)
+    assert all(set(classes[k : k + 7]).isdisjoint(classes[k + 7 :]) for k in (0, 7))
+    table = language_model.within_classes(np.log(random.dirichlet(np.ones(21), 4)), classes)
+    for k in range(classes.max() + 1):
+        assert np.exp(table[:, classes == k]).sum(axis=1) == pytest.approx(1)
+
+
+def test_vocabulary_grows_with_the_corpus():
+    sizes = [language_model.vocabulary_size(10**k) for k in range(14)]
+    assert sizes == sorted(set(sizes)) and sizes[-1] > 100_000
+
+
 def test_license_notices(spark, folder, docs):
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
     expected = Counter()
