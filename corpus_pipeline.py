@@ -17,7 +17,7 @@ from fleetlens.llm.tables import prepared, table, written
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
     model = toxicity.fit_toxicity(docs, table(spark, data_dir, "labels"))
-    return toxicity.with_toxicity(docs, model).where(f"toxicity < {jobs.TOXIC_SCORE}").select(*docs.columns)
+    return toxicity.without_toxic(docs, model, jobs.TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
