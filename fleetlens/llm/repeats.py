@@ -43,6 +43,7 @@ LENGTH = 50
 KEY_LENGTH = 18
 SHARD_BYTES = 4 << 20
 KEY_BYTES = 1 << 20
+BLOCK = 1 << 15
 
 
 def _single_strings(row: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -51,32 +52,43 @@ def _single_strings(row: np.ndarray, first: np.ndarray, count: np.ndarray) -> tu
     return np.repeat(row, count), np.repeat(first, count) + inside, np.ones(len(inside), dtype=np.int64)
 
 
-def _segments(chunk: tx.Chunk, length: int) -> tuple[np.ndarray, ...]:
-    """Row, first byte, number of strings and key of each segment."""
-    data, short = chunk.data, min(KEY_LENGTH, length)
-    size = len(data) - length + 1
+def _segments(chunk: tx.Chunk, sums: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Row, first byte, number of strings and key of each segment; ``sums`` are those of the chunk."""
+    short, offsets = min(KEY_LENGTH, length), chunk.offsets
+    size = len(chunk.data) - length + 1
     if size <= 0:
         return tuple(np.empty(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64))
-    at = np.arange(len(data) - short + 1)
-    keys = tx.span_hashes(tx.CASED[data], at, at + short)
-    width, reach = length - short + 1, 1
-    while 2 * reach <= width:  # the smallest of 2, 4, 8, ... neighbours
-        keys = np.minimum(keys[:-reach], keys[reach:])
-        reach *= 2
-    if width > reach:
-        keys = np.minimum(keys[: reach - width], keys[width - reach :])
-    row = np.repeat(np.arange(chunk.rows), np.diff(chunk.offsets))[:size]
-    valid = np.arange(size) + length <= chunk.offsets[1:][row]
-    new = np.ones(size, dtype=bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1]) | (valid[1:] != valid[:-1])
+    smallest = np.empty(size, dtype=np.uint64)
+    for at in range(0, size, BLOCK):  # pieces that fit into a processor's cache
+        keys = tx.hashes_of_length(sums[at : min(at + BLOCK, size) + length], short, at)
+        width, reach = length - short + 1, 1
+        while 2 * reach <= width:  # the smallest of 2, 4, 8, ... neighbours
+            keys = np.minimum(keys[:-reach], keys[reach:])
+            reach *= 2
+        if width > reach:
+            keys = np.minimum(keys[: reach - width], keys[width - reach :])
+        smallest[at : at + BLOCK] = keys
+    keys = smallest
+    new = np.empty(size, dtype=bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    # Segments end with their row's last string.
+    ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
+    new[0] = True
+    new[offsets[:-1][offsets[:-1] < size]] = True
+    new[ends[ends < size]] = True
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, size))
-    kept = valid[first]
-    return row[first][kept], first[kept], count[kept], keys[first][kept]
+    row = np.searchsorted(offsets, first, side="right") - 1
+    kept = first + length <= offsets[row + 1]
+    return row[kept], first[kept], count[kept], keys[first[kept]]
+
+
+def _sums(chunk: tx.Chunk) -> np.ndarray:
+    return tx.running_sums(tx.CASED[chunk.data])
 
 
-def _names(chunk: tx.Chunk, first: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
-    return tx.span_hashes(tx.CASED[chunk.data], first, first + count + length - 1).view(np.int64)
+def _names(sums: np.ndarray, first: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    return tx.hashes_between(sums, first, first + count + length - 1).view(np.int64)
 
 
 def _first_copies(batches: Iterator[pa.RecordBatch], first) -> Iterator[pa.RecordBatch]:
@@ -95,7 +107,8 @@ def _send_segments(counts, first_copies, length: int, mixed=None, large=None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _first_copies(batches, first_copies):
             for chunk in tx.chunks(batch.column(1)):
-                row, first, count, keys = _segments(chunk, length)
+                sums = _sums(chunk)
+                row, first, count, keys = _segments(chunk, sums, length)
                 wanted = counts.value.shared(keys)
                 if mixed is not None:
                     wanted &= mixed.value.holds(keys.view(np.int64))
@@ -105,7 +118,7 @@ def _send_segments(counts, first_copies, length: int, mixed=None, large=None):
                 if not len(row):
                     continue
                 docs = batch.column(0).to_numpy()[chunk.first_row + row]
-                names = _names(chunk, first, count, length)
+                names = _names(sums, first, count, length)
                 order = np.lexsort([docs, names])
                 new = np.flatnonzero(np.diff(names[order], prepend=names[order][:1] ^ 1))
                 one, last = order[new], order[np.append(new[1:], len(order)) - 1]
@@ -120,13 +133,15 @@ def _send_segments(counts, first_copies, length: int, mixed=None, large=None):
 
 def _spread(symbols: np.ndarray, preceding: np.ndarray, heads: np.ndarray, out: np.ndarray, step: int) -> None:
     """Append ``preceding`` in order to the buckets of their symbols; ``step`` is the direction."""
+    if not len(symbols):
+        return
     order = np.argsort(symbols, kind="stable")
     ranked = symbols[order]
-    first = np.flatnonzero(np.diff(ranked, prepend=-1))
+    first = np.append(0, np.flatnonzero(ranked[1:] != ranked[:-1]) + 1)
     sizes = np.diff(np.append(first, len(ranked)))
-    places = heads[ranked] + step * (np.arange(len(ranked)) - np.repeat(first, sizes))
-    out[places] = preceding[order]
-    heads[ranked[first]] += step * sizes
+    heads_of = heads[ranked[first]]
+    out[np.repeat(heads_of - step * first, sizes) + step * np.arange(len(ranked))] = preceding[order]
+    heads[ranked[first]] = heads_of + step * sizes
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
@@ -139,7 +154,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
     ends = np.cumsum(sizes)
     starts = ends - sizes
     order = np.full(len(text), -1, dtype=np.int64)
-    _spread(text[leftmost[::-1]].astype(np.int64), leftmost[::-1], ends - 1, order, -1)
+    _spread(text[leftmost[::-1]], leftmost[::-1], ends - 1, order, -1)
     seeds = order.copy()
     for upwards in (True, False):
         heads = starts.copy() if upwards else ends - 1
@@ -156,11 +171,11 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
                 done = heads[symbol]
                 before = part[part > 0] - 1
                 before = before[smaller[before] != upwards]
-                _spread(text[before].astype(np.int64), before, heads, order, step)
+                _spread(text[before], before, heads, order, step)
             rest = seeds[heads[symbol] : ends[symbol]] if upwards else order[starts[symbol] : heads[symbol] + 1][::-1]
             before = rest[rest > 0] - 1
             before = before[smaller[before] != upwards]
-            _spread(text[before].astype(np.int64), before, heads, order, step)
+            _spread(text[before], before, heads, order, step)
     return order
 
 
@@ -170,7 +185,8 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     ``text`` holds small non-negative integers and ends with a 0 found nowhere else.
     """
     changes = np.flatnonzero(text[:-1] != text[1:])
-    following = changes[np.minimum(np.searchsorted(changes, np.arange(len(text))), len(changes) - 1)] if len(changes) else np.zeros(len(text), dtype=np.int64)
+    changes = np.append(changes, changes[-1:] if len(changes) else 0)
+    following = np.repeat(changes, np.diff(np.append(changes[:-1], len(text) - 1), prepend=-1))
     smaller = text[following] < text[np.minimum(following + 1, len(text) - 1)]
     smaller[-1] = True
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
@@ -232,13 +248,16 @@ def _owners(length: int):
         least = np.minimum.reduceat(frame["least"].to_numpy()[piece[order]], first)
         owner = np.empty(len(data), dtype=np.int64)
         owner[order] = np.repeat(least, np.diff(np.append(first, len(order))))
-        found = []
-        for name, start, size, most in zip(frame["segment"], starts.tolist(), sizes.tolist(), frame["most"], strict=True):
-            own = owner[start : start + size - length + 1]
-            if own.min() < most:
-                edges = [0, *(np.flatnonzero(np.diff(own)) + 1).tolist(), len(own)]
-                found += [(name, a, b, int(own[a])) for a, b in zip(edges, edges[1:]) if own[a] < most]
-        return pd.DataFrame(found, columns=["segment", "from", "until", "owner"]).astype("int64")
+        # Stretches of strings with one owner, within each segment.
+        at = np.flatnonzero(whole)
+        own, inside = owner[at], piece[at]
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = (own[1:] != own[:-1]) | (inside[1:] != inside[:-1])
+        first = np.flatnonzero(new)
+        count, own, inside = np.diff(np.append(first, len(at))), own[first], inside[first]
+        start = at[first] - starts[inside]
+        found = pd.DataFrame({"segment": frame["segment"].to_numpy()[inside], "from": start, "until": start + count, "owner": own})
+        return found[own < frame["most"].to_numpy()[inside]]
 
     return run
 
@@ -249,13 +268,14 @@ def _send_strings(counts, first_copies, large, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _first_copies(batches, first_copies):
             for chunk in tx.chunks(batch.column(1)):
-                row, first, count, keys = _segments(chunk, length)
+                sums = _sums(chunk)
+                row, first, count, keys = _segments(chunk, sums, length)
                 wanted = counts.value.shared(keys) & large.value.holds(keys.view(np.int64))
                 row, first, count = _single_strings(row[wanted], first[wanted], count[wanted])
                 if not len(row):
                     continue
                 docs = batch.column(0).to_numpy()[chunk.first_row + row]
-                names = _names(chunk, first, count, length)
+                names = _names(sums, first, count, length)
                 order = np.lexsort([docs, names])
                 new = np.flatnonzero(np.diff(names[order], prepend=names[order][:1] ^ 1))
                 one, last = order[new], order[np.append(new[1:], len(order)) - 1]
@@ -265,25 +285,37 @@ def _send_strings(counts, first_copies, large, length: int):
 
 
 def _places(counts, first_copies, owned, large, length: int):
-    """Where segments flagged in the bitmap ``owned`` stand; those of keys in ``large`` as single strings."""
+    """Where segments flagged in the bitmap ``owned`` stand; those of keys in ``large`` as single strings.
+
+    Copies of a segment that overlap or touch, as in a text that repeats a few words over and over,
+    are one row from the ``start`` of the first to the ``last`` one's: together they leave no gap.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _first_copies(batches, first_copies):
             for chunk in tx.chunks(batch.column(1)):
-                row, first, count, keys = _segments(chunk, length)
+                sums = _sums(chunk)
+                row, first, count, keys = _segments(chunk, sums, length)
                 shared = counts.value.shared(keys)
                 row, first, count, keys = row[shared], first[shared], count[shared], keys[shared]
                 if large is not None:
                     split = large.value.holds(keys.view(np.int64))
                     strings = _single_strings(row[split], first[split], count[split])
                     row, first, count = (np.append(whole[~split], own) for whole, own in zip((row, first, count), strings, strict=True))
-                names = _names(chunk, first, count, length)
+                names = _names(sums, first, count, length)
                 wanted = owned.value.holds(names)
                 row, first, names = row[wanted], first[wanted], names[wanted]
+                order = np.lexsort([first, names, row])
+                row, first, names = row[order], first[order], names[order]
+                new = np.ones(len(row), dtype=bool)
+                new[1:] = (row[1:] != row[:-1]) | (names[1:] != names[:-1]) | (first[1:] - first[:-1] > length)
+                one = np.flatnonzero(new)
+                last = first[np.append(one[1:], len(row))[: len(one)] - 1]
+                row, first, names = row[one], first[one], names[one]
                 whole = pa.array(chunk.first_row + row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(whole), batch.column(2).take(whole), pa.array(names), pa.array(first - chunk.offsets[row])],
-                    names=["doc_id", "text_hash", "segment", "start"],
+                    [batch.column(0).take(whole), batch.column(2).take(whole), *map(pa.array, (names, first - chunk.offsets[row], last - chunk.offsets[row]))],
+                    names=["doc_id", "text_hash", "segment", "start", "last"],
                 )
 
     return run
@@ -325,7 +357,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def keys_of(column: pa.Array) -> Iterator[np.ndarray]:
         texts = column.field(0).filter(pa.array(first_copy.value.holds(column.field(1).to_numpy())))
-        return (_segments(chunk, length)[3] for chunk in tx.chunks(texts))
+        return (_segments(chunk, _sums(chunk), length)[3] for chunk in tx.chunks(texts))
 
     total = ids.agg(F.sum("size")).first()[0] or 0
     counts = context.broadcast(count_hashes(known.select(F.struct("text", row)), keys_of, total))
@@ -350,9 +382,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         owners = owners.unionByName(strings.select("segment", F.lit(0).cast("long").alias("from"), F.lit(1).cast("long").alias("until"), "owner"))
     owners = written(owners, "string-owners")
     owned = context.broadcast(bitmap_of(owners, F.col("segment")))
-    places = known.mapInArrow(_places(counts, first_copy, owned, large, length), "doc_id long, text_hash long, segment long, start long")
+    places = known.mapInArrow(_places(counts, first_copy, owned, large, length), "doc_id long, text_hash long, segment long, start long, last long")
     found = places.join(owners, "segment").where(F.col("owner") < F.col("doc_id")).select(
-        "doc_id", "text_hash", F.struct((F.col("start") + F.col("from")).alias("a"), (F.col("start") + F.col("until") + length - 1).alias("b")).alias("span")
+        "doc_id", "text_hash", F.struct((F.col("start") + F.col("from")).alias("a"), (F.col("last") + F.col("until") + length - 1).alias("b")).alias("span")
     )
     whole = ids.join(copies, ["text_hash", "size"]).where("doc_id > first").select("doc_id", "text_hash", F.struct(F.lit(0).cast("long").alias("a"), F.col("size").alias("b")).alias("span"))
     spans = found.unionByName(whole).groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("spans"))

@@ -57,20 +57,40 @@ def _power_table(base: int, length: int) -> np.ndarray:
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+    h = h ^ (h >> np.uint64(30))
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(27)
+    h *= np.uint64(0x94D049BB133111EB)
+    h ^= h >> np.uint64(31)
+    return h
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash for each span of ``values``; equal spans hash equally wherever they stand."""
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which ``hashes_between`` makes the hash of any span of ``values``."""
     sums = np.empty(len(values) + 1, dtype=np.uint64)
     sums[0] = 0
     np.cumsum(values * _power_table(_MULTIPLIER, len(values))[: len(values)], out=sums[1:])
-    spans = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(values) + 1)[starts]
+    return sums
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each span; equal spans hash equally wherever they stand."""
+    spans = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(sums))[starts]
     return mix(spans + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
+def hashes_of_length(sums: np.ndarray, length: int, first: int = 0) -> np.ndarray:
+    """The hashes of all spans of ``length`` values, from the running sums from value ``first`` on."""
+    spans = sums[length:] - sums[:-length]
+    spans *= _power_table(_INVERSE, first + len(sums))[first : first + len(spans)]
+    return mix(spans + np.uint64(length * 0xD6E8FEB86659FD93 % (1 << 64)))
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each span of ``values``; equal spans hash equally wherever they stand."""
+    return hashes_between(running_sums(values), starts, ends)
+
+
 @dataclass
 class Chunk:
     """Consecutive rows of a batch: their UTF-8 bytes and where each row's begin."""

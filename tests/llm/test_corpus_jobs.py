@@ -10,8 +10,10 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from math import log10
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -317,6 +319,17 @@ def test_widely_quoted_passage(spark, monkeypatch):
     assert rows(found.drop("kept")) == without_repeats(docs, 50)
 
 
+def test_words_repeated_over_and_over_are_few_places():
+    """Such a text has as many places as the repeated words have letters, not one for each of its own."""
+    every = SimpleNamespace(value=SimpleNamespace(holds=lambda x: np.ones(len(x), dtype=bool), shared=lambda x: np.ones(len(x), dtype=bool)))
+    text = "spam and eggs " * 100
+    batch = pa.RecordBatch.from_pydict({"doc_id": [7], "text": [text], "text_hash": [1], "row": [1]})
+    (places,) = repeats._places(every, every, every, every, 50)([batch])
+    spans = sorted(zip(places["start"].to_pylist(), places["last"].to_pylist(), strict=True))
+    assert [a for a, _ in spans] == list(range(14))
+    assert sorted(b for _, b in spans) == list(range(len(text) - 50 - 13, len(text) - 49))
+
+
 def test_suffix_order():
     random = np.random.default_rng(2)
     for size, letters in ((1, 2), (2, 1), (50, 1), (400, 2), (3000, 3), (2000, 200)):
