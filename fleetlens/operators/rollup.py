@@ -75,18 +75,22 @@ class SpeedRollup:
 
     def add(self, lines: DataFrame) -> int:
         """Add the files of a ``file_name, line`` table that the summary doesn't hold yet; returns their number."""
-        new = lines.join(self._stored().select("file_name").distinct(), "file_name", "left_anti")
+        # The names of the stored files go to the lines: by file name, all lines of a file would meet in one task.
+        new = lines.join(F.broadcast(self._stored().select("file_name").distinct()), "file_name", "left_anti")
         parts = summarized(clean_pings(type_log_lines(new, keep=("file_name",))), ["file_name", *DAY_KEYS])
         # A file without a usable ping leaves a row as well, so that it isn't read again.
         names = new.select("file_name").distinct().withColumn("pings", F.lit(0).cast("long"))
         target = f"{self.folder}/added={uuid.uuid4().hex}"
-        parts.unionByName(names, allowMissingColumns=True).coalesce(1).write.parquet(new_attempt(target))
+        parts.unionByName(names, allowMissingColumns=True).write.parquet(new_attempt(target))
         return self.spark.read.parquet(*complete_attempts(self.spark, target)).select("file_name").distinct().count()
 
     def _parts(self) -> DataFrame:
         """Each file's summaries, from one of its writes if two runs added it at once."""
-        first = F.min("added").over(Window.partitionBy("file_name"))
-        return self._stored().withColumn("_first", first).where("added = _first and pings > 0").drop("_first")
+        stored = self._stored()
+        first = stored.groupBy("file_name").agg(F.min("added").alias("added")).withColumnRenamed("file_name", "_name")
+        # The comparison of names holds for null as well.
+        same = F.col("file_name").eqNullSafe(F.col("_name")) & (stored["added"] == first["added"])
+        return stored.where("pings > 0").join(F.broadcast(first), same, "left_semi")
 
     def read(self) -> DataFrame:
         """One summary for each date and line."""

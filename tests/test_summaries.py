@@ -36,6 +36,19 @@ def test_rollup_grows_file_by_file(spark, lines, tmp_dir):
     assert close_rows(rollup.read().collect(), logs.log_speed_rollup(spark, FOLDER).collect(), rel=1e-9, abs_tol=1e-6)
 
 
+def test_rollup_is_made_by_many_tasks(spark, lines, tmp_dir):
+    """The summaries don't all pass through one task."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rollup = SpeedRollup(spark, tmp_dir)
+        rollup.add(lines)
+        written = spark.read.parquet(f"{tmp_dir}/added=*/attempt=*").select(F.input_file_name().alias("part"), "bus_line")
+        rows = [r["count"] for r in written.groupBy("part").count().collect()]
+        assert len(rows) > 4 and max(rows) < sum(rows) / 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 @pytest.mark.parametrize("start,end", [
     ("2025-03-01 10:30:00", "2025-03-05 18:00:00"), ("2025-03-02 08:00:00", "2025-03-02 09:00:00"),
     ("2025-03-02 00:00:00", "2025-03-04 00:00:00"), ("2020-01-01 00:00:00", "2020-01-02 00:00:00"),
