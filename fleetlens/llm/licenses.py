@@ -130,10 +130,16 @@ def notice_blocks(words: Column, notices: Sequence[Notice] = NOTICES) -> Column:
     """
     half = max(len(_notice_words(n.text)) for n in notices)
     telling = sorted({n.telling for n in notices})
-    first = F.rlike(words, F.lit(f" (?:{'|'.join(sorted({t.split()[0] for t in telling}))}) "))
-    every = F.split(F.trim(words), "  ")
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(every) - 1) / half).cast("int")), lambda k: F.struct(k.alias("block"), F.slice(every, k * half + 1, F.lit(2 * half)).alias("words")))
-    return F.when(first, F.filter(blocks, lambda x: reduce(or_, (reduce(and_, (F.array_contains(x["words"], w) for w in t.split())) for t in telling))))
+    # Plain searches are many times faster than a pattern of alternatives, and most texts end here.
+    first = reduce(or_, (F.contains(words, F.lit(f" {w} ")) for w in sorted({t.split()[0] for t in telling})))
+    tells = lambda x: reduce(or_, (reduce(and_, (F.array_contains(x["words"], w) for w in t.split())) for t in telling))
+
+    def cut(every: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(every) - 1) / half).cast("int"))
+        return F.filter(F.transform(numbers, lambda k: F.struct(k.alias("block"), F.slice(every, k * half + 1, F.lit(2 * half)).alias("words"))), tells)
+
+    # As the element of an array the text is split once, not once for each of its blocks.
+    return F.when(first, F.transform(F.array(F.split(F.trim(words), "  ")), cut)[0])
 
 
 def _containment(words: Column, notice: Column, length: Column, telling: Column, foreign: Column) -> Column:

@@ -338,6 +338,11 @@ def test_suffix_order():
         assert repeats.suffix_order(text, len(text)).tolist() == expected
 
 
+def test_license_blocks_split_a_text_once(spark):
+    """Within the function that cuts a block, the text would be split again for each block."""
+    assert str(licenses.notice_blocks(F.col("words"))).count("split(") == 1
+
+
 def test_archives(spark, folder):
     pages = [tuple(r) for r in tables.table(spark, folder, "pages").select("page_id", "html").collect()]
     largest = {}
