@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-GROUP_PIECES = 50_000
-CACHED_WORDS = 1_000_000
+GROUP_PIECES = 10_000
+#: Pieces that leave a task together: with their ids, some megabytes.
+SENT_TOGETHER = 1_000
+#: Words with their ids take some 200 bytes each.
+CACHED_WORDS = 250_000
 
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -142,15 +145,18 @@ def _pack(vocabulary, capacity: int, end_id: int, with_ids: bool):
         sequences = TaskContext.get().partitionId() << 33
         pieces: list[tuple] = []
 
-        def packed() -> pa.RecordBatch:
+        def packed() -> Iterator[pa.RecordBatch]:
             nonlocal sequences
-            doc, start, length, crc, total, ids = zip(*pieces, strict=True)
-            sequence, offset = best_fit_decreasing(np.array(length), capacity)
-            columns = [doc, start, length, crc, total, sequence + sequences, offset, ids]
-            sequences += int(sequence.max()) + 1
-            pieces.clear()
+            sequence, offset = best_fit_decreasing(np.array([length for _, _, length, *_ in pieces]), capacity)
+            sequence += sequences
+            sequences = int(sequence.max()) + 1
             kinds = [pa.int64()] * 7 + [pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=[x.split()[0] for x in PIECES_SCHEMA.split(", ")])
+            for at in range(0, len(pieces), SENT_TOGETHER):
+                own = slice(at, at + SENT_TOGETHER)
+                doc, start, length, crc, total, ids = zip(*pieces[own], strict=True)
+                columns = [doc, start, length, crc, total, sequence[own], offset[own], ids]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=[x.split()[0] for x in PIECES_SCHEMA.split(", ")])
+            pieces.clear()
 
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
@@ -161,9 +167,9 @@ def _pack(vocabulary, capacity: int, end_id: int, with_ids: bool):
                         piece = ids[start : start + 4 * capacity]
                         pieces.append((doc, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece if with_ids else None))
                 if len(pieces) >= GROUP_PIECES:
-                    yield packed()
+                    yield from packed()
         if pieces:
-            yield packed()
+            yield from packed()
 
     return run
 

@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 import fleetlens
 from fleetlens.config import prepare_session, run_folder, table_path
 
+#: Tasks get their texts in batches of about this size.  Counted in rows alone, a batch
+#: grows with its texts, and an executor holds several copies of it for each task.
+BATCH_BYTES = 4 << 20
+
 _shipped: set[str] = set()
 
 
 def prepared(spark: SparkSession) -> SparkSession:
     """The session, ready for jobs whose tasks import this package: executors get a copy of it once."""
     prepare_session(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     application = spark.sparkContext.applicationId
     if application not in _shipped:
         package = Path(fleetlens.__file__).parent
