@@ -1,14 +1,10 @@
 """Find phrases whose words stand together more often than chance, for each language.
 
-Phrases are mined by partitioning.  The corpus is dealt into a fixed number of
-parts; a phrase that reaches the support over all of them reaches its
-proportional share of it in at least one.  So each part is mined completely at
-its share of the support, and only phrases that are frequent in some part are
-counted exactly over the whole corpus.
-
-While mining, a phrase is a hash, sent in packed arrays by hash range; a phrase
-with a rare word can't be frequent and isn't sent.  Hashes that meet by chance
-only add candidates: the exact counts are those of the phrases' own text.
+First all phrases are counted by hash: tasks send them in packed arrays by hash
+range, and those that gather a range add them up.  A phrase with a rare word can't
+be frequent and isn't sent.  Then only the phrases whose hash is frequent are counted
+by their own text, so hashes that meet by chance change nothing.  A task adds up
+what it has read before it sends it, again in packed arrays.
 """
 
 from __future__ import annotations
@@ -22,7 +18,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +28,11 @@ from fleetlens.llm.text import CASED, mix, span_hashes
 SUPPORT = 100
 LONGEST = 5
 REPORTED = 2_000
-#: Parts of the corpus that are mined by themselves: few enough that a part's share of the support is several places.
-PARTS = 16
-#: Phrases that a task gathers before it sends them, and that a mining task gets on average.
+#: Hashes that a task gathers before it sends them, and that a task which adds up a range gets at most on average.
 SENT_TOGETHER = 1_000_000
-MINED_TOGETHER = 1_000_000
+ADDED_TOGETHER = 1_000_000
+#: Different phrases that a task counts before it sends them.
+COUNTED_TOGETHER = 250_000
 STRETCH_BYTES = 1 << 19
 
 _END = re.compile(rb"[.,;:!?\n-\r]")
@@ -102,69 +97,93 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack(frequent_words, ranges: int):
-    """Distinct phrases of many texts with their counts, as arrays by hash range; ``words`` of the texts go with each."""
+    """Distinct phrase hashes of many texts with their counts, as arrays by hash range."""
 
-    def packed(language: str, support: float, words: int, held: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate(held) if held else np.empty(0, np.uint64), return_counts=True)
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
+        held.clear()
         # A count over 255 is sent as several.
         times = -(-counts // 255)
         last = np.cumsum(times) - 1
         hashes, sent = np.repeat(hashes, times), np.full(times.sum(), 255, dtype=np.uint8)
         sent[last] = counts - 255 * (times - 1)
-        in_range = (hashes >> np.uint64(32)) % np.uint64(ranges)
+        in_range = ((hashes >> np.uint64(32)) % np.uint64(ranges)).astype(np.int32)
         order = np.argsort(in_range, kind="stable")
-        cuts = np.searchsorted(in_range[order], np.arange(1, ranges, dtype=np.uint64))
-        parts = [[x.tobytes() for x in np.split(v[order], cuts)] for v in ((hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32), sent)]
-        part = TaskContext.get().partitionId() % PARTS
-        columns = [pa.array([x] * ranges, kind) for x, kind in ((language, pa.string()), (part, pa.int32()), (support, pa.float64()), (words, pa.int64()))]
-        return pa.RecordBatch.from_arrays(
-            [*columns, pa.array(np.arange(ranges, dtype=np.int32)), *(pa.array(p, pa.binary()) for p in parts)],
-            names=["lang", "part", "support", "words", "range", "hashes", "counts"],
-        )
+        used, first = np.unique(in_range[order], return_index=True)
+        parts = [[x.tobytes() for x in np.split(v[order], first[1:])] for v in ((hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32), sent)]
+        return pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(p, pa.binary()) for p in parts)], names=["range", "hashes", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, words, shares, size = defaultdict(list), defaultdict(int), {}, 0
+        held, size = [], 0
         for batch in batches:
-            shares.update(zip(batch.column("lang").to_pylist(), batch.column("support").to_pylist(), strict=True))
-            for language, found in stretches(batch):
-                words[language] += len(found.codes)
+            for _, found in stretches(batch):
                 for _, _, hashes in found.phrases(frequent_words.value.holds(found.hashes)):
-                    held[language].append(hashes)
-                    size += len(hashes)
+                    if len(hashes):
+                        held.append(hashes)
+                        size += len(hashes)
                 if size >= SENT_TOGETHER:
-                    for key in words:
-                        yield packed(key, shares[key], words[key], held.pop(key, []))
-                    words.clear()
+                    yield packed(held)
                     size = 0
-        for key in words:
-            yield packed(key, shares[key], words[key], held.pop(key, []))
+        if held:
+            yield packed(held)
+
+    return run
+
+
+def _frequent_hashes(support: int):
+    """Hashes of one range with at least ``support`` places."""
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        hashes = np.frombuffer(b"".join(frame["hashes"]), dtype=np.uint32)
+        counts = np.frombuffer(b"".join(frame["counts"]), dtype=np.uint8)
+        order = np.argsort(hashes, kind="stable")
+        hashes = hashes[order]
+        first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] ^ np.uint32(1)))
+        enough = np.add.reduceat(counts[order], first, dtype=np.int64) >= support
+        return pd.DataFrame({"hash": hashes[first[enough]].astype(np.int64)})
 
     return run
 
 
-def _mine(frame: pd.DataFrame) -> pd.DataFrame:
-    """Hashes of one range that reach their part's share of the support."""
-    hashes = np.frombuffer(b"".join(frame["hashes"]), dtype=np.uint32)
-    counts = np.frombuffer(b"".join(frame["counts"]), dtype=np.uint8)
-    order = np.argsort(hashes, kind="stable")
-    hashes = hashes[order]
-    first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] ^ np.uint32(1)))
-    totals = np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else first
-    # ``support`` is that of one word of the language, so a part's share is that of its words.
-    enough = totals >= frame["support"].iloc[0] * frame["words"].sum() * (1 - 1e-9)
-    return pd.DataFrame({"hash": hashes[first[enough]].astype(np.int64)})
+def _count(frequent_words, candidates, ranges: int):
+    """Candidates of many texts with their counts, for each language and range: phrases on lines, and an array."""
 
+    def packed(language: str, counts: dict[bytes, int]) -> pa.RecordBatch:
+        phrases, times = np.array([*counts], dtype=object), np.fromiter(counts.values(), np.int64, len(counts))
+        in_range = (np.fromiter(map(zlib.crc32, counts), np.int64, len(counts)) % ranges).astype(np.int32)
+        order = np.argsort(in_range, kind="stable")
+        used, first = np.unique(in_range[order], return_index=True)
+        phrases, times = (np.split(x[order], first[1:]) for x in (phrases, times))
+        columns = [pa.array([language] * len(used), pa.string()), pa.array(used), pa.array([b"\n".join(x) for x in phrases], pa.binary()), pa.array([x.tobytes() for x in times], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "range", "phrases", "counts"])
 
-def _count(frequent_words, candidates):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, dict[bytes, int]] = defaultdict(dict)
         for batch in batches:
             for language, found in stretches(batch):
+                counts = held[language]
                 for size, first, hashes in found.phrases(frequent_words.value.holds(found.hashes)):
                     first = first[candidates.value.holds(hashes & np.uint64(0xFFFFFFFF))]
                     words = [found.entries.take(pa.array(found.codes[first + i])) for i in range(size)]
                     seen = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).value_counts()
-                    phrases, times = seen.field("values").cast(pa.large_string()).cast(pa.string()), seen.field("counts")
-                    yield pa.RecordBatch.from_arrays([pa.array([language] * len(times), pa.string()), phrases, times], names=["lang", "phrase", "f"])
+                    for phrase, times in zip(seen.field("values").to_pylist(), seen.field("counts").to_pylist(), strict=True):
+                        counts[phrase] = counts.get(phrase, 0) + times
+                if sum(map(len, held.values())) >= COUNTED_TOGETHER:
+                    yield from (packed(*x) for x in held.items() if x[1])
+                    held.clear()
+        yield from (packed(*x) for x in held.items() if x[1])
+
+    return run
+
+
+def _frequent_phrases(support: int):
+    """Phrases of one language and range with at least ``support`` places."""
+
+    def run(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        counts = np.frombuffer(b"".join(frame["counts"]), dtype=np.int64)
+        f = pd.Series(counts).groupby(np.array(b"\n".join(frame["phrases"]).split(b"\n"), dtype=object), sort=False).sum()
+        f = f[f >= support]
+        return pd.DataFrame({"lang": key[0], "phrase": [x.decode() for x in f.index], "f": f.to_numpy()})
 
     return run
 
@@ -182,15 +201,14 @@ def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     frequent = words.where(F.col("f") >= SUPPORT)
     frequent_words = context.broadcast(bitmap_of(frequent, F.col("hash")))
 
-    largest = totals.agg(F.max("n")).first()[0] or 0
-    ranges = max(1, (LONGEST - 1) * largest // (PARTS * MINED_TOGETHER))
-    shares = texts.join(totals.select("lang", (SUPPORT / F.col("n")).alias("support")), "lang")
-    packed = shares.mapInArrow(_pack(frequent_words, ranges), "lang string, part int, support double, words long, range int, hashes binary, counts binary")
-    local = packed.groupBy("lang", "part", "range").applyInPandas(_mine, "hash long")
-    candidates = context.broadcast(bitmap_of(local, F.col("hash")))
+    # As many ranges as keep each small even if no two phrases are the same.
+    ranges = max(1, (LONGEST - 1) * (totals.agg(F.sum("n")).first()[0] or 0) // ADDED_TOGETHER)
+    packed = texts.mapInArrow(_pack(frequent_words, ranges), "range int, hashes binary, counts binary")
+    hashes = packed.groupBy("range").applyInPandas(_frequent_hashes(SUPPORT), "hash long")
+    candidates = context.broadcast(bitmap_of(hashes, F.col("hash")))
 
-    phrases = texts.mapInArrow(_count(frequent_words, candidates), "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-    phrases = phrases.where(F.col("f") >= SUPPORT)
+    counted = texts.mapInArrow(_count(frequent_words, candidates, ranges), "lang string, range int, phrases binary, counts binary")
+    phrases = counted.groupBy("lang", "range").applyInPandas(_frequent_phrases(SUPPORT), "lang string, phrase string, f long")
     return written(phrases.unionByName(frequent.select("lang", F.col("word").alias("phrase"), "f")), "phrases"), totals
 
 

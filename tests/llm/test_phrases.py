@@ -3,7 +3,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +56,24 @@ def test_matches_plain_counts(spark, low_support):
     assert {r[0] for r in got} >= {"en", "de", "und", "", "long"}
 
 
+def test_many_small_ranges(spark, low_support, monkeypatch):
+    for name, size in (("SENT_TOGETHER", 300), ("ADDED_TOGETHER", 500), ("COUNTED_TOGETHER", 50)):
+        monkeypatch.setattr(phrases, name, size)
+    rng = random.Random(6)
+    rows = [(" ".join(rng.choice("abcdeé") for _ in range(30)), rng.choice(["en", "de"])) for _ in range(100)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], SCHEMA).repartition(3)
+    assert sorted(map(tuple, phrases.collocations(docs, reported=40).collect())) == plain_collocations(rows, 8, 40)
+
+
+def test_a_task_adds_up_its_phrases_before_it_sends_them():
+    every = SimpleNamespace(value=SimpleNamespace(holds=lambda hashes: np.ones(len(hashes), dtype=bool)))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": ["One two three", "one two"]})
+    (sent,) = phrases._count(every, every, 1)(iter([batch] * 50))
+    (row,) = sent.to_pylist()
+    counts = np.frombuffer(row["counts"], dtype=np.int64).tolist()
+    assert dict(zip(row["phrases"].split(b"\n"), counts, strict=True)) == {b"one two": 100, b"two three": 50, b"one two three": 50}
+
+
 def test_scores_beyond_64_bits(spark):
     counts = spark.createDataFrame([("en", "a b", 3 * 10**9), ("en", "a", 4 * 10**9), ("en", "b", 5 * 10**9)], "lang string, phrase string, f long")
     totals = spark.createDataFrame([("en", 10**13)], "lang string, n long")
