@@ -16,20 +16,26 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm import text as tx
+
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_PIECES = 10_000
 #: Pieces that leave a task together: with their ids, some megabytes.
 SENT_TOGETHER = 1_000
-#: Words with their ids take some 200 bytes each.
-CACHED_WORDS = 250_000
+#: Words with their ids take some 40 bytes each.
+CACHED_WORDS = 500_000
+#: Text whose words are looked up together.
+TOGETHER_BYTES = 4 << 20
 
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -40,59 +46,74 @@ PIECES_SCHEMA = (
 _LETTER = "a-zªµºß-öø-ɏ"
 # Capitals whose small letters lie elsewhere.
 _FAR = "".join(c for c in map(chr, range(0xC0, 0x250)) if not re.fullmatch(f"[{_LETTER}×]", c.lower()))
-_BEYOND = re.compile(f"[^\t\n\r -~¡-¬®-ɏ]|[{_FAR}]|<\\|")
+_BEYOND = f"[^\t\n\r -~¡-¬®-ɏ]|[{_FAR}]|<\\|"
 _NUMBER = "0-9²³¹¼-¾"
 _PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_NUMBER}]|[^\\s{_LETTER}{_NUMBER}]+")
 
+# Bytes of small ASCII letters, and of ASCII signs that are neither letters, digits nor white space.
+_SMALL = np.isin(np.arange(256), list(range(97, 123)))
+_SIGN = tx.SPACED & ~tx.ALPHANUMERIC
+
 
 class WordTokens:
     """Token ids of texts under a word-splitting BPE vocabulary, as little-endian 32-bit bytes.
 
     The tokenizer splits a text into letters, single digits and other signs and
-    encodes each piece by itself, so words seen before come from a cache, which
-    is emptied when it holds ``CACHED_WORDS``.
+    encodes each piece by itself.  So only words not seen before are encoded; the
+    others' ids are kept in two Arrow arrays.  Beyond ``CACHED_WORDS``, only those
+    that the latest texts hold are kept.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.cache: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        split = [_PIECES.findall(w) for w in words]
-        new = list(set().union(*split).difference(self.cache))
-        for at in range(0, len(new), 1000):
-            part = new[at : at + 1000]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            data = np.array(found.ids, dtype="<u4").tobytes()
-            bounds = (4 * np.searchsorted(found.word_ids, np.arange(len(part) + 1))).tolist()
-            self.cache.update(zip(part, [data[a:b] for a, b in zip(bounds, bounds[1:])], strict=True))
-        get = self.cache.__getitem__
-        self.cache.update((w, b"".join(map(get, pieces))) for w, pieces in zip(words, split, strict=True) if len(pieces) > 1)
+        self.words = pa.array([], pa.large_string())
+        self.tokens = pa.array([], pa.large_binary())
+
+    def _learn(self, words: pa.Array) -> None:
+        tokens = [self.tokens]
+        for at in range(0, len(words), 1000):
+            split = [(w,) if w.isalpha() else _PIECES.findall(w) for w in words[at : at + 1000].to_pylist()]
+            found = self.tokenizer.encode(" ".join(chain.from_iterable(split)), add_special_tokens=False)
+            bounds = 4 * np.searchsorted(found.word_ids, np.cumsum([0, *map(len, split)]))
+            tokens.append(_spans(pa.large_binary(), bounds, np.array(found.ids, dtype="<u4")))
+        self.words, self.tokens = pa.concat_arrays([self.words, words]), pa.concat_arrays(tokens)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        split = [None if _BEYOND.search(t) else t.lower().split() for t in texts]
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        self._learn(list(set().union(*(w for w in split if w)).difference(self.cache)))
-        get = self.cache.__getitem__
-        return [self._whole(t) if w is None else b"".join(map(get, w)) for t, w in zip(texts, split, strict=True)]
+    def _plain(self, chunk: tx.Chunk) -> list[bytes]:
+        """The ids of each lower-case text of ``chunk``."""
+        first = np.zeros(len(chunk.data), dtype=bool)
+        first[tx.words(chunk).starts] = True
+        # Signs after a letter are pieces of their own, so "word," needs no entry beside "word".
+        first[1:] |= _SMALL[chunk.data[:-1]] & _SIGN[chunk.data[1:]]
+        starts = np.flatnonzero(first)
+        # Each word with the white space after it, so that the words lie end to end.
+        spaced = _spans(pa.large_string(), np.append(starts, len(chunk.data)), chunk.data).dictionary_encode()
+        distinct = pc.ascii_trim_whitespace(spaced.dictionary)
+        if len(self.words) > CACHED_WORDS:
+            again = pc.is_in(self.words, distinct)
+            self.words, self.tokens = self.words.filter(again), self.tokens.filter(again)
+        known, places = len(self.words), pc.index_in(distinct, self.words)
+        new = distinct.filter(places.is_null()).unique()
+        self._learn(new)
+        places = pc.coalesce(places, pc.add(pc.index_in(distinct, new), pa.scalar(known, pa.int32())))
+        _, ends, data = self.tokens.take(places.take(spaced.indices)).buffers()
+        ends = np.frombuffer(ends, dtype=np.int64)[np.searchsorted(starts, chunk.offsets)].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
 
-
-_loaded: dict[int, WordTokens] = {}
+    def ids(self, texts: list[str]) -> list[bytes]:
+        column = pa.array(texts, pa.large_string())
+        beyond = pc.match_substring_regex(column, _BEYOND)
+        plain = chain.from_iterable(map(self._plain, tx.chunks(pc.utf8_lower(pc.if_else(beyond, "", column)), TOGETHER_BYTES)))
+        return [self._whole(t) if b else ids for t, b, ids in zip(texts, beyond.to_pylist(), plain, strict=True)]
 
 
-def _word_tokens(vocabulary: str) -> WordTokens:
-    """The worker's tokenizer; one task after another uses it and its cache."""
-    key = hash(vocabulary)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = WordTokens(vocabulary)
-    return _loaded[key]
+def _spans(kind: pa.DataType, bounds: np.ndarray, data: np.ndarray) -> pa.Array:
+    """The parts of ``data`` between neighbouring ``bounds``, in bytes."""
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +162,8 @@ def _pack(vocabulary, capacity: int, end_id: int, with_ids: bool):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _word_tokens(vocabulary.value)
+        # Made anew for each task: workers live on, and later jobs need the memory.
+        tokens = WordTokens(vocabulary.value)
         sequences = TaskContext.get().partitionId() << 33
         pieces: list[tuple] = []
 
@@ -159,8 +181,8 @@ def _pack(vocabulary, capacity: int, end_id: int, with_ids: bool):
             pieces.clear()
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
                 for doc, ids in zip(part.column(0).to_pylist(), tokens.ids([t or "" for t in part.column(1).to_pylist()]), strict=True):
                     ids += end
                     for start in range(0, len(ids), 4 * capacity):
@@ -187,5 +209,5 @@ def packed_pieces(
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
     chosen = docs.select(F.col("doc_id").cast("long"), "text")
-    pieces = chosen.mapInArrow(_pack(vocabulary, sequence_tokens, end_id, with_ids), PIECES_SCHEMA)
+    pieces = chosen.mapInArrow(tx.freeing(_pack(vocabulary, sequence_tokens, end_id, with_ids)), PIECES_SCHEMA)
     return pieces if with_ids else pieces.drop("ids")

@@ -8,7 +8,8 @@ text counts as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +37,24 @@ def byte_values(seed: int, fold_case: bool) -> np.ndarray:
     return values
 
 
+def freeing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run``, a function for ``mapInArrow``, that gives its memory back to the system at the end.
+
+    Workers live on after a task.  What Arrow and the C library keep for later use
+    would be missing to the executor beside them.
+    """
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        # Only glibc has it.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return whole
+
+
 CASED = byte_values(1, False)
 FOLDED = byte_values(1, True)
 #: A second, independent hash, to confirm what the first one finds.

@@ -1,10 +1,12 @@
 """Ids from cached words equal those of the tokenizer itself."""
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from fleetlens.llm import packing
 from fleetlens.llm.packing import WordTokens
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -18,3 +20,21 @@ def test_every_latin_character():
     texts = [t for c in signs for t in (c, f"a{c}b {c}{c} x{c}1 {c}", f"{c.upper()}n, {c}")]
     expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
     assert [t for t, got, ids in zip(texts, words.ids(texts), expected, strict=True) if got != ids] == []
+
+
+def test_words_in_use_are_not_encoded_again(monkeypatch):
+    """When too many words are known, those of the latest texts stay."""
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+    with open(FILE, encoding="utf-8") as file:
+        words = WordTokens(file.read())
+    tokenizer, encoded = words.tokenizer, []
+
+    def encode(text, **options):
+        encoded.append(text)
+        return tokenizer.encode(text, **options)
+
+    words.tokenizer = SimpleNamespace(encode=encode)
+    first = words.ids(["some words, and others"])
+    assert words.ids(["some words, and others"]) == first and len(encoded) == 1
+    words.ids(["some new words"])
+    assert encoded[1:] == ["new"]
