@@ -146,7 +146,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, bl
     for k in range(blocks):
         own = windows.where(F.pmod(F.xxhash64("hash"), F.lit(blocks)) == k).toArrow()
         known = spark.sparkContext.broadcast(WindowSet(own))
-        marked = marked.mapInArrow(_scan(known, marked.columns), marked.schema)
+        marked = marked.mapInArrow(tx.freeing(_scan(known, marked.columns)), marked.schema)
         if k + 1 < blocks:
             marked = written(marked, "benchmark-hits")
     return marked.select(*columns, "n_words", "hit_spans", "items")

@@ -21,6 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.tables import free_name, written
+from fleetlens.llm.text import freeing
+
 LEAST_RANGE_BITS = 9
 MOST_RANGE_BITS = 24
 RANGE_BYTES = 16 << 20  # of text, for each range
@@ -133,7 +136,7 @@ def count_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.n
     Only with ``ranked`` does the result have frequency classes.
     """
     bits = range_bits(text_bytes)
-    packed = texts.mapInArrow(_pack(hashes_of, bits), "part int, hashes binary, counts binary")
+    packed = texts.mapInArrow(freeing(_pack(hashes_of, bits)), "part int, hashes binary, counts binary")
     parts = packed.groupBy("part").applyInPandas(_count(bits, ranked), "part int, bits binary, classes binary")
     bitmap = np.zeros(1 << (BITMAP_BITS - 3), dtype=np.uint8)
     classes = np.zeros(1 << CLASS_BITS if ranked else 0, dtype=np.uint8)
@@ -144,17 +147,39 @@ def count_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.n
     return HashCounts(Bitmap(bitmap), classes)
 
 
+def _place(value: Column) -> Column:
+    """The bit of ``value`` among 2^27; Spark's bitmaps count from 1."""
+    return value.bitwiseAND(F.lit((1 << SEEN_BITS) - 1)) + 1
+
+
+def _bitmap_parts(rows: DataFrame, value: Column) -> DataFrame:
+    """``bucket`` and ``bits`` of each part of the bitmap in which a bit is set."""
+    parts = rows.select(_place(value).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    return parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+
+
 def bitmap_of(rows: DataFrame, value: Column) -> Bitmap:
     """The ``value`` of each row, in 2^27 bits.
 
     The size is fixed; with very many rows more bits are set by chance.
     """
-    # Spark's bitmaps count from 1.
-    place = value.bitwiseAND(F.lit((1 << SEEN_BITS) - 1)) + 1
-    parts = rows.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     packed = np.zeros((1 << SEEN_BITS) // 8, dtype=np.uint8)
-    found = parts.toArrow()
+    found = _bitmap_parts(rows, value).toArrow()
     for bucket, bits in zip(found.column("bucket").to_pylist(), found.column("bits"), strict=True):
         own = np.frombuffer(bits.as_buffer(), dtype=np.uint8)
         packed[(bucket - 1) * len(own) : bucket * len(own)] = own
     return Bitmap(packed)
+
+
+def with_seen(df: DataFrame, rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``df`` with a column ``name``: whether ``rows`` may hold the row's 64-bit ``key``; never false if they do.
+
+    ``rows`` go to the tasks as a bitmap of at most 16 MB, so no row of ``df`` is shuffled.
+    """
+    bucket, bits = free_name(df, "_bucket"), free_name(df, "_bits")
+    parts = written(_bitmap_parts(rows, F.col(key)), "seen-keys").toDF(bucket, bits)
+    place = F.bitmap_bit_position(_place(F.col(key)))
+    byte = F.conv(F.hex(F.substring(bits, F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) > 0
+    found = df.withColumn(bucket, F.bitmap_bucket_number(_place(F.col(key)))).join(F.broadcast(parts), bucket, "left")
+    return found.select(*df.columns, F.coalesce(is_set, F.lit(False)).alias(name))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import text as tx
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.hashcounts import Bitmap, HashCounts, bitmap_of, count_hashes
+from fleetlens.llm.hashcounts import Bitmap, HashCounts, bitmap_of, count_hashes, with_seen
 from fleetlens.llm.tables import free_name, written
 
 SETS_SCHEMA = "doc_id long, set long, size int, group long, places array<int>, prefix array<long>"
@@ -129,7 +129,7 @@ class _Verifier:
         bits = bitmap_of(pairs.select(F.explode(F.array("a", "b")).alias("set")), F.col("set")).packed & ~self.made
         if bits.any():
             wanted = self.texts.sparkSession.sparkContext.broadcast(Bitmap(bits))
-            sets = self.texts.mapInArrow(_wanted_sets(wanted, self.size), "set long, shingles array<long>").dropDuplicates(["set"])
+            sets = self.texts.mapInArrow(tx.freeing(_wanted_sets(wanted, self.size)), "set long, shingles array<long>").dropDuplicates(["set"])
             sets = written(sets, "shingle-sets")
             self.sets = sets if self.sets is None else self.sets.unionByName(sets)
             self.made = self.made | bits
@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counts = context.broadcast(count_hashes(docs.select("text"), hashes_of, text_bytes, ranked=True))
-    rows = written(docs.mapInArrow(_prefixes(counts, shingle, percent), SETS_SCHEMA), "shingle-prefixes")
+    rows = written(docs.mapInArrow(tx.freeing(_prefixes(counts, shingle, percent)), SETS_SCHEMA), "shingle-prefixes")
     sets = rows.where("size > 0").select("set", "group").distinct()
     groups = rows.where("size > 0").dropDuplicates(["group"])
     entries = written(groups.select("group", "size", F.explode(F.arrays_zip("prefix", "places")).alias("e")).select("group", "size", F.col("e.prefix").alias("shingle"), F.col("e.places").alias("place")), "prefix-entries")
@@ -217,7 +217,10 @@ def one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     # Most rows are alone and need no mention.
     marked = named.join(named.groupBy("component_id").agg(first), "component_id").where(f"{key} != kept or copies > 1").select(key, (F.col(key) == F.col("kept")).alias("_kept"))
     marked = written(marked, "row-copies")
-    rest = keyed.join(marked.select(key), key, "left_anti")
+    # Only rows that may be marked meet the marks; the texts of all others stay where they are.
+    seen = free_name(keyed, "_seen")
+    keyed = with_seen(keyed, marked, key, seen)
+    rest = keyed.where(~F.col(seen)).unionByName(keyed.where(seen).join(marked.select(key), key, "left_anti"))
     if not marked.where("_kept").isEmpty():
-        rest = rest.unionByName(keyed.join(marked.where("_kept").select(key), key, "left_semi").dropDuplicates([key]))
+        rest = rest.unionByName(keyed.where(seen).join(marked.where("_kept").select(key), key, "left_semi").dropDuplicates([key]))
     return rest.select(*docs.columns)

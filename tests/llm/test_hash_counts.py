@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fleetlens.llm import near_duplicates
-from fleetlens.llm.hashcounts import CLASS_BITS, FREQUENT, RANGE_BYTES, count_hashes, range_bits
+from fleetlens.llm.hashcounts import CLASS_BITS, FREQUENT, RANGE_BYTES, count_hashes, range_bits, with_seen
 from fleetlens.llm.tables import prepared
 
 
@@ -53,3 +54,16 @@ def test_common_paragraph_gives_no_pairs(spark, monkeypatch):
     docs = [(i, " ".join(f"own{i}x{k}" for k in range(60)) + " " + paragraph) for i in range(200)]
     found = near_duplicates.near_duplicates(prepared(spark).createDataFrame(docs, "doc_id long, text string"))
     assert found.where("doc_id = component_id").count() == 200 and compared == [0, 0]
+
+
+def test_seen_keys_without_a_shuffle(spark, capsys):
+    """All keys of the other table are seen, and hardly any others; the rows themselves stay in place."""
+    keys = prepared(spark).range(0, 4000, 1, 4).select(F.xxhash64("id").alias("key"), "id")
+    found = with_seen(keys, keys.where("id % 3 = 0"), "key", "seen")
+    rows = found.collect()
+    assert len(rows) == 4000 and found.columns == ["key", "id", "seen"]
+    assert all(r.seen for r in rows if r.id % 3 == 0)
+    assert sum(r.seen for r in rows if r.id % 3) < 10
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
