@@ -13,6 +13,7 @@ piece of one token.  Repeated rows are packed as often as they occur.
 
 from __future__ import annotations
 
+import codecs
 import re
 import zlib
 from collections.abc import Iterator
@@ -36,6 +37,8 @@ SENT_TOGETHER = 1_000
 CACHED_WORDS = 500_000
 #: Text whose words are looked up together.
 TOGETHER_BYTES = 4 << 20
+#: Bytes of new words that the tokenizer gets at once.
+ENCODED_TOGETHER = 10_000
 
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -48,11 +51,35 @@ _LETTER = "a-zªµºß-öø-ɏ"
 _FAR = "".join(c for c in map(chr, range(0xC0, 0x250)) if not re.fullmatch(f"[{_LETTER}×]", c.lower()))
 _BEYOND = f"[^\t\n\r -~¡-¬®-ɏ]|[{_FAR}]|<\\|"
 _NUMBER = "0-9²³¹¼-¾"
-_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_NUMBER}]|[^\\s{_LETTER}{_NUMBER}]+")
+_PIECES = f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_NUMBER}]|[^\\s{_LETTER}{_NUMBER}]+"
 
-# Bytes of small ASCII letters, and of ASCII signs that are neither letters, digits nor white space.
-_SMALL = np.isin(np.arange(256), list(range(97, 123)))
-_SIGN = tx.SPACED & ~tx.ALPHANUMERIC
+# A word begins between two bytes that share a bit here: after white space (1), and at an ASCII sign after a
+# small letter (2), which is a piece of its own, so that "word," needs no entry beside "word".
+_BEFORE = np.where(tx.SPACED, 0, 1).astype(np.uint8)
+_BEFORE[97:123] = 2
+_AFTER = np.where(tx.SPACED, np.where(tx.ALPHANUMERIC, 1, 3), 0).astype(np.uint8)
+
+# Byte-level vocabularies write each byte as a visible character; the space stays, to part pieces.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_HIDDEN = [b for b in range(256) if b not in _VISIBLE]
+_CHARACTERS = "".join(chr(b) if b in _VISIBLE or b == 32 else chr(256 + _HIDDEN.index(b)) for b in range(256))
+
+
+class PieceTokenizer:
+    """The BPE model of ``tokenizer`` for texts whose pieces are already parted by spaces.
+
+    Without the tokenizer's own search for pieces it takes half the time.
+    """
+
+    def __init__(self, tokenizer):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer = Tokenizer(tokenizer.model)
+        self.tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+
+    def encode(self, text: str) -> list[int]:
+        characters, _ = codecs.charmap_decode(text.encode(), "strict", _CHARACTERS)
+        return self.tokenizer.encode_batch_fast([characters], add_special_tokens=False)[0].ids
 
 
 class WordTokens:
@@ -67,41 +94,52 @@ class WordTokens:
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.whole = Tokenizer.from_str(vocabulary)
+        self.tokenizer = PieceTokenizer(self.whole)
+        # Whether a token ends a piece.
+        self.last = np.zeros(self.whole.get_vocab_size(), dtype=bool)
+        self.last[[i for token, i in self.whole.get_vocab().items() if token.endswith(self.whole.model.end_of_word_suffix)]] = True
         self.words = pa.array([], pa.large_string())
         self.tokens = pa.array([], pa.large_binary())
 
     def _learn(self, words: pa.Array) -> None:
+        # Each piece of a word with a space after it; most words are one piece.
+        mixed = pc.invert(pc.utf8_is_alpha(words))
+        pieces = pc.binary_join_element_wise(words, *pa.array(["", " "], pa.large_string()))
+        pieces = pc.replace_with_mask(pieces, mixed, pc.replace_substring_regex(words.filter(mixed), _PIECES, r"\0 "))
         tokens = [self.tokens]
-        for at in range(0, len(words), 1000):
-            split = [(w,) if w.isalpha() else _PIECES.findall(w) for w in words[at : at + 1000].to_pylist()]
-            found = self.tokenizer.encode(" ".join(chain.from_iterable(split)), add_special_tokens=False)
-            bounds = 4 * np.searchsorted(found.word_ids, np.cumsum([0, *map(len, split)]))
-            tokens.append(_spans(pa.large_binary(), bounds, np.array(found.ids, dtype="<u4")))
+        for some in tx.chunks(pieces, ENCODED_TOGETHER):
+            ids = np.array(self.tokenizer.encode(some.data[:-1].tobytes().decode()), dtype="<u4")
+            ends = np.append(0, np.flatnonzero(self.last[ids]) + 1)
+            tokens.append(_spans(pa.large_binary(), 4 * ends[np.searchsorted(np.flatnonzero(some.data == 32), some.offsets)], ids))
         self.words, self.tokens = pa.concat_arrays([self.words, words]), pa.concat_arrays(tokens)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _plain(self, chunk: tx.Chunk) -> list[bytes]:
         """The ids of each lower-case text of ``chunk``."""
-        first = np.zeros(len(chunk.data), dtype=bool)
-        first[tx.words(chunk).starts] = True
-        # Signs after a letter are pieces of their own, so "word," needs no entry beside "word".
-        first[1:] |= _SMALL[chunk.data[:-1]] & _SIGN[chunk.data[1:]]
-        starts = np.flatnonzero(first)
-        # Each word with the white space after it, so that the words lie end to end.
-        spaced = _spans(pa.large_string(), np.append(starts, len(chunk.data)), chunk.data).dictionary_encode()
-        distinct = pc.ascii_trim_whitespace(spaced.dictionary)
+        inside = tx.SPACED[chunk.data]
+        first = np.empty(len(chunk.data), dtype=bool)
+        np.not_equal(_BEFORE[chunk.data[:-1]] & _AFTER[chunk.data[1:]], 0, out=first[1:])
+        begins = chunk.offsets[:-1][np.diff(chunk.offsets) > 0]
+        first[begins] = inside[begins]
+        # Without white space the words lie end to end.
+        data = chunk.data[inside]
+        found = _spans(pa.large_string(), np.append(np.flatnonzero(first[inside]), len(data)), data).dictionary_encode()
+        distinct = found.dictionary
+        # Looked up this way round, a hash table holds these few words instead of all known ones.
+        again = pc.index_in(self.words, distinct)
         if len(self.words) > CACHED_WORDS:
-            again = pc.is_in(self.words, distinct)
-            self.words, self.tokens = self.words.filter(again), self.tokens.filter(again)
-        known, places = len(self.words), pc.index_in(distinct, self.words)
-        new = distinct.filter(places.is_null()).unique()
-        self._learn(new)
-        places = pc.coalesce(places, pc.add(pc.index_in(distinct, new), pa.scalar(known, pa.int32())))
-        _, ends, data = self.tokens.take(places.take(spaced.indices)).buffers()
-        ends = np.frombuffer(ends, dtype=np.int64)[np.searchsorted(starts, chunk.offsets)].tolist()
+            kept = again.is_valid()
+            self.words, self.tokens, again = self.words.filter(kept), self.tokens.filter(kept), again.filter(kept)
+        places = np.full(len(distinct) + 1, -1)
+        places[again.fill_null(len(distinct))] = np.arange(len(again))
+        new = places[:-1] < 0
+        places[:-1][new] = len(again) + np.arange(np.count_nonzero(new))
+        self._learn(distinct.filter(pa.array(new)))
+        _, ends, data = self.tokens.take(pa.array(places[found.indices])).buffers()
+        ends = np.frombuffer(ends, dtype=np.int64)[np.searchsorted(np.flatnonzero(first), chunk.offsets)].tolist()
         return [data[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
 
     def ids(self, texts: list[str]) -> list[bytes]:
@@ -181,9 +219,9 @@ def _pack(vocabulary, capacity: int, end_id: int, with_ids: bool):
             pieces.clear()
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                for doc, ids in zip(part.column(0).to_pylist(), tokens.ids([t or "" for t in part.column(1).to_pylist()]), strict=True):
+            documents = list(zip(batch.column(0).to_pylist(), tokens.ids([t or "" for t in batch.column(1).to_pylist()]), strict=True))
+            for at in range(0, len(documents), 1024):
+                for doc, ids in documents[at : at + 1024]:
                     ids += end
                     for start in range(0, len(ids), 4 * capacity):
                         piece = ids[start : start + 4 * capacity]
@@ -204,7 +242,8 @@ def packed_pieces(
     ``ids`` holds the piece's ids as little-endian 32-bit integers (null without
     ``with_ids``); a sequence is its pieces' ids ordered by ``offset``, then
     padding.  ``vocabulary_file`` is a tokenizer file that splits texts into
-    words before encoding them; its few megabytes are read once and broadcast.
+    words before encoding them, with tokens of their own for the ends of words; its
+    few megabytes are read once and broadcast.
     """
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())

@@ -1,6 +1,8 @@
 """Ids from cached words equal those of the tokenizer itself."""
 
 import os
+import random
+import time
 from types import SimpleNamespace
 
 import numpy as np
@@ -38,3 +40,31 @@ def test_words_in_use_are_not_encoded_again(monkeypatch):
     assert words.ids(["some words, and others"]) == first and len(encoded) == 1
     words.ids(["some new words"])
     assert encoded[1:] == ["new"]
+
+
+def test_ids_stay_right_while_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 20)
+    with open(FILE, encoding="utf-8") as file:
+        words = WordTokens(file.read())
+    drawn, stock = random.Random(1), ["it's", "word", "word,", "(a1)", "été", "été.", "x-y", "12", "...", *map(str, range(20))]
+    for _ in range(20):
+        texts = ["", *(drawn.choice([" ", "\n", " \t"]).join(drawn.choices(stock, k=9)) for _ in range(3)), " "]
+        assert words.ids(texts) == [words._whole(t) for t in texts]
+
+
+def test_new_words_take_less_time_than_in_the_tokenizer():
+    with open(FILE, encoding="utf-8") as file:
+        vocabulary = file.read()
+    drawn = random.Random(1)
+    # Made up, so that no word occurs twice.
+    text = " ".join({"".join(drawn.choices(["th", "an", "er", "ing", "on", "re", "st"], k=6)) for _ in range(30_000)})
+
+    def seconds(encode):
+        begun = time.process_time()
+        encode()
+        return time.process_time() - begun
+
+    tokenizer, rounds = Tokenizer.from_str(vocabulary), [WordTokens(vocabulary) for _ in range(4)]
+    taken = [(seconds(lambda w=words: w.ids([text])), seconds(lambda: tokenizer.encode(text, add_special_tokens=False).ids)) for words in rounds]
+    own, whole = map(min, zip(*taken, strict=True))
+    assert own < 0.9 * whole
