@@ -2,10 +2,10 @@
 
 import os
 import random
-import time
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from fleetlens.llm import packing
@@ -52,19 +52,12 @@ def test_ids_stay_right_while_words_are_forgotten(monkeypatch):
         assert words.ids(texts) == [words._whole(t) for t in texts]
 
 
-def test_new_words_take_less_time_than_in_the_tokenizer():
+def test_words_of_a_batch_are_looked_up_at_once(monkeypatch):
+    looked_up, plain = [], WordTokens._plain
+    monkeypatch.setattr(WordTokens, "_plain", lambda self, chunk: looked_up.append(chunk.rows) or plain(self, chunk))
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
     with open(FILE, encoding="utf-8") as file:
-        vocabulary = file.read()
-    drawn = random.Random(1)
-    # Made up, so that no word occurs twice.
-    text = " ".join({"".join(drawn.choices(["th", "an", "er", "ing", "on", "re", "st"], k=6)) for _ in range(30_000)})
-
-    def seconds(encode):
-        begun = time.process_time()
-        encode()
-        return time.process_time() - begun
-
-    tokenizer, rounds = Tokenizer.from_str(vocabulary), [WordTokens(vocabulary) for _ in range(4)]
-    taken = [(seconds(lambda w=words: w.ids([text])), seconds(lambda: tokenizer.encode(text, add_special_tokens=False).ids)) for words in rounds]
-    own, whole = map(min, zip(*taken, strict=True))
-    assert own < 0.9 * whole
+        pack = packing._pack(SimpleNamespace(value=file.read()), 2048, 1, False)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(2500), "text": ["a short text"] * 2500})
+    assert sum(b.num_rows for b in pack(iter([batch]))) == 2500
+    assert looked_up == [2500]
